@@ -122,4 +122,5 @@ def _median_pay(warehouse: Warehouse, rules: CurationRules) -> DataFrame:
         .groupBy("company_id", in_usd(salary, F.col("country"), rules).alias("usd"))
         .count()
     )
-    return exact_median(warehouse.with_names(amounts), ["company"], "usd", "median_min_usd", "count")
+    named = warehouse.with_names(amounts)
+    return exact_median(named, ["company"], "usd", "median_min_usd", weight="count")

@@ -7,6 +7,7 @@ from hirelake.config import BOARD_COUNTRY
 from hirelake.functions.common import sum_or_zero
 from hirelake.functions.text import compact_key, plain_company_name, tidy
 from hirelake.operators.components import links_between, links_by_key, with_component
+from hirelake.operators.joins import hot_key_join
 from hirelake.operators.star import Warehouse
 from hirelake.sources.scratch import materialize
 
@@ -19,7 +20,8 @@ def cross_feed_matches(postings: DataFrame, max_days: int = 14) -> DataFrame:
     """
     vacancy = ["company", "title"]
     comparable = materialize(
-        postings.select("seq", "country", "posted_date", *(tidy(F.col(n)).alias(n) for n in vacancy))
+        postings.select("seq", "country", "posted_date", *vacancy)
+        .withColumns({name: tidy(F.col(name)) for name in vacancy})
         .where(F.col("company") != "")
         .dropna(subset="posted_date")
         .withColumn("period", F.floor(F.unix_date("posted_date") / (max_days + 1)))
@@ -66,7 +68,7 @@ def repost_groups(postings: DataFrame) -> DataFrame:
     groups = grouped.groupBy("group_seq").agg(
         F.count("*").alias("group_size"), F.min("posted_date").alias("first_posted")
     )
-    return grouped.join(groups, "group_seq").select("seq", "id", "country", *groups.columns)
+    return hot_key_join(grouped.drop("posted_date", "keys"), groups, ["group_seq"])
 
 
 def company_aliases(warehouse: Warehouse, min_typo_length: int = 8) -> DataFrame:
@@ -90,7 +92,7 @@ def company_aliases(warehouse: Warehouse, min_typo_length: int = 8) -> DataFrame
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), sum_or_zero("count").alias("group_postings"))
     )
-    return grouped.join(groups, "group_id").select(*companies.columns, *groups.columns)
+    return hot_key_join(grouped, groups, ["group_id"])
 
 
 def _one_edit_links(forms: DataFrame) -> DataFrame:

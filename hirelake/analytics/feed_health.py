@@ -40,7 +40,8 @@ def crawl_health(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFra
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the paged feed's records, and when it was seen."""
     pages = without_copies(responses.where(succeeded(F.col("status"))), "response_id")
-    results = let(well_formed(F.col("body")), lambda page: array_objects(page, paged_feed.RESULTS_KEY))
+    document = well_formed(F.col("body"))
+    results = let(document, lambda page: array_objects(page, paged_feed.RESULTS_KEY))
     records = pages.select("run_date", F.explode(F.array_compact(results)).alias("record"))
     # Each record also counts under a null field, which gives the total in the same pass.
     fields = F.array_append(value_types(F.col("record")), F.lit(None))

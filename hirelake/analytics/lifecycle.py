@@ -1,7 +1,6 @@
 """The life of a posting: how long it stays listed and how it is edited meanwhile."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.functions.parsing import period_number
-from hirelake.operators.curation import accepted, screen
-from hirelake.operators.versions import pair_versions
+from hirelake.functions.text import compact_key
+from hirelake.operators.versions import revisions
 from hirelake.schemas import POSTING_KEY
 
 # The fields whose change is worth reporting.
@@ -35,19 +34,20 @@ def has_identity() -> Column:
 
 
 def snapshot_changes(
-    raw: DataFrame,
-    old_date: date,
-    new_date: date,
+    earlier: DataFrame,
+    later: DataFrame,
     fields: Sequence[str] = CONTENT_FIELDS,
     rules: CurationRules = CURATION_RULES,
 ) -> DataFrame:
-    """The postings that were 'added' or 'changed' between the snapshots of two run dates.
+    """The postings that the `later` valid rows 'added', or 'changed' in one of `fields`.
 
-    Both snapshots come out of one aggregation of the raw rows, so they need not be joined.
+    Either side may be a stored snapshot or rows that are not deduplicated yet, and `later` need
+    only hold what landed since. Descriptions are compared by digest, and so never shuffled.
     """
-    rules = replace(rules, extra_columns=("run_date",))
-    valid = accepted(screen(raw.where(F.col("run_date") <= new_date), rules))
-    pairs = pair_versions(valid, F.col("run_date") <= old_date, rules)
+    digest = {"description": compact_key(F.col("description"))}
+    needed = (*POSTING_KEY, *rules.version_order, *fields)
+    earlier, later = (rows.withColumns(digest).select(*needed) for rows in (earlier, later))
+    pairs = revisions(earlier, later, (*rules.tiebreak, *fields), rules)
     old, new = F.col("previous"), F.col("current")
     differing = [
         F.when(old.isNotNull() & ~old[name].eqNullSafe(new[name]), name) for name in sorted(fields)
@@ -114,10 +114,11 @@ def listing_survival(raw: DataFrame, as_of: date, gap: timedelta = SPELL_GAP) ->
         .groupBy("country", (F.datediff("last_run", "first_run") + 1).alias("duration_days"))
         .agg(F.count_if(has_ended).alias("ended"), F.count_if(~has_ended).alias("censored"))
     )
-    country = Window.partitionBy("country")
-    at_risk = F.sum(F.col("ended") + F.col("censored")).over(country.orderBy(F.desc("duration_days")))
-    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(country.orderBy("duration_days"))
-    table = durations.select("country", "duration_days", at_risk.alias("at_risk"), "ended", "censored")
+    longest_first = Window.partitionBy("country").orderBy(F.desc("duration_days"))
+    shortest_first = Window.partitionBy("country").orderBy("duration_days")
+    at_risk = F.sum(F.col("ended") + F.col("censored")).over(longest_first).alias("at_risk")
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first)
+    table = durations.select("country", "duration_days", at_risk, "ended", "censored")
     return table.withColumn("survival", survival)
 
 
@@ -147,4 +148,5 @@ def merge_spells(spells: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
     in_order = Window.partitionBy(*POSTING_KEY).orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     returned = F.unix_micros("first_seen") - F.unix_micros(seen_until) > gap_micros
-    return merged_by(periods.withColumn("returned", returned), F.count_if("returned").over(in_order))
+    marked = periods.withColumn("returned", returned)
+    return merged_by(marked, F.count_if("returned").over(in_order))

@@ -188,7 +188,11 @@ def volume_alerts(
     before = F.sort_array(F.collect_list("landed").over(days_before))
     median = F.when(F.size(before) == baseline_days, before[baseline_days // 2])
     landed, baseline = F.col("landed"), F.col("baseline")
-    alerts = [("silent", landed == 0), ("low", 2 * landed < baseline), ("high", landed > 2 * baseline)]
+    alerts = [
+        ("silent", landed == 0),
+        ("low", 2 * landed < baseline),
+        ("high", landed > 2 * baseline),
+    ]
     return daily.withColumn("baseline", median).withColumn("alert", first_label(alerts, "ok"))
 
 

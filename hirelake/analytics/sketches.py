@@ -61,7 +61,8 @@ def hiring_companies(warehouse: Warehouse, days: int = DEFAULT_LOOKBACK_DAYS) ->
         .groupBy(*day)
         .agg(F.sum("count").alias("count"), _distinct_sketch("company").alias("names"))
     )
-    period = Window.partitionBy("country").orderBy(F.unix_date("posted_date")).rangeBetween(-days, 0)
+    by_date = Window.partitionBy("country").orderBy(F.unix_date("posted_date"))
+    period = by_date.rangeBetween(-days, 0)
     return daily.select(
         *day,
         F.sum("count").over(period).alias("job_count"),

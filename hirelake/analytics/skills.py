@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.analytics.salaries import PEERS
 from hirelake.functions.common import is_positive_finite
 from hirelake.functions.text import WORD_CHARACTERS, clean_tags
+from hirelake.operators.joins import hot_key_join
 from hirelake.operators.ranking import exact_median, exact_quantiles
 from hirelake.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ def weekly_tag_demand(postings: DataFrame) -> DataFrame:
     )
     tagged = counts.groupBy("week_start").agg(F.sum("as_first_tag").alias("tagged"))
     week_before = Window.partitionBy("tag").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    return counts.join(tagged, "week_start").select(
+    return hot_key_join(counts, tagged, ["week_start"]).select(
         "week_start",
         "tag",
         "postings",
@@ -65,7 +66,7 @@ def frequent_tag_sets(
     )
     total = baskets.count()
     needed = max(min_postings, math.ceil(Fraction(str(min_share)) * total))
-    # The miner rounds its share up to a count; half a posting of slack keeps that exact.
+    # The miner takes the ceiling of share times total; half a posting of slack keeps that exact.
     miner = FPGrowth(itemsCol="tags", minSupport=min(1.0, (needed - 0.5) / max(total, 1)))
     found = materialize(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed))
     sets = found.select(
@@ -128,7 +129,7 @@ def _tokens(text: Column) -> Column:
 def _with_anchor(tags: DataFrame) -> DataFrame:
     """Give each tag the token that it shares with the fewest other tags, the longest of equals."""
     tokens = tags.withColumn("anchor", F.explode(_tokens(F.col("tag"))))
-    counted = tokens.join(tokens.groupBy("anchor").count(), "anchor")
+    counted = hot_key_join(tokens, tokens.groupBy("anchor").count(), ["anchor"])
     rarest = F.min(F.struct("count", -F.length("anchor"), "anchor"))["anchor"]
     return counted.groupBy("tag").agg(rarest.alias("anchor"))
 

@@ -29,17 +29,9 @@ def parse_salary(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 date with optional time, fraction and offset as a timestamp; UTC by default."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _INSTANT, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.format_string(
-        "%sT%s:%s:%s.%s%s",
-        F.regexp_extract(text, _INSTANT, 1),
-        *(part(group, "00") for group in (2, 3, 4, 5)),
-        part(6, "Z"),
-    )
+    with_separators = F.regexp_replace(text, _INSTANT, r"$1T$2:$3:$4.$5\0$6")
+    with_time = F.regexp_replace(with_separators, "(?<=[T:])(?=[:.])", "00")
+    completed = F.regexp_replace(with_time, r"\.\d+\z", "$0Z")
     readable = F.when(text.rlike(_COMPLETE_INSTANT), text).when(text.rlike(_INSTANT), completed)
     return readable.try_cast("timestamp")
 

@@ -20,12 +20,6 @@ def prefixed(terms: Column, prefix: str) -> Column:
     return F.transform(terms, lambda term: F.concat(F.lit(f"{prefix}="), term))
 
 
-def word_pairs(words: Column) -> Column:
-    """Each word together with the next."""
-    following = F.slice(words, 2, F.size(words))
-    return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
-
-
 def with_every_label(examples: DataFrame, labels: int, slots: int) -> DataFrame:
     """Weighted examples plus one without features per label: add-one smoothing of the priors.
 

@@ -28,8 +28,11 @@ def forecast_volume(counts: DataFrame, last_known: date, days: int = 14) -> Data
     `counts` are `daily_counts`. Those after `last_known` are only reported, as `actual`.
     """
     is_history = F.col("posted_date") <= last_known
-    first = last_known - timedelta(weeks=HISTORY_WEEKS, days=-1)
-    calendar = fill_calendar(counts.where(is_history), first, last_known + timedelta(days))
+    history = counts.where(is_history)
+    # A history that is shorter than the window must not be padded with quiet days.
+    recent = history.where(F.col("posted_date") > last_known - timedelta(weeks=HISTORY_WEEKS))
+    first = recent.agg(F.min("posted_date")).first()[0] or last_known
+    calendar = fill_calendar(history, first, last_known + timedelta(days))
     series = materialize(
         calendar.withColumns(
             {
@@ -49,7 +52,8 @@ def forecast_volume(counts: DataFrame, last_known: date, days: int = 14) -> Data
         .select("country", "posted_date", (level * F.col("shape")).alias("forecast"))
         .where(~is_history)
         .join(counts.withColumnRenamed("job_count", "actual"), ["country", "posted_date"], "left")
-        .select("country", "posted_date", F.coalesce("actual", F.lit(0)).alias("actual"), "forecast")
+        .fillna(0, "actual")
+        .select("country", "posted_date", "actual", "forecast")
     )
 
 
@@ -61,12 +65,20 @@ def _market_shape(totals: DataFrame) -> DataFrame:
     is_spike = total > _SPIKE_FACTOR * usual + 3 * F.sqrt(usual + 1)
     calm = totals.withColumn("calm", F.when(is_spike, F.greatest(usual, F.lit(1))).otherwise(total))
 
-    weeks = calm.groupBy(F.ceil(day / 7).alias("week")).agg(F.sum("calm").alias("volume"))
-    slope = F.regr_slope(F.log1p("volume"), "week") / 7
+    growth = F.exp(day * _daily_growth(calm))
+    rhythm = F.avg(F.col("calm") / growth).over(weekday)
+    # A weekday that was never seen is an average day, and no day's shape is quite zero.
+    shape = growth * (F.coalesce(rhythm, F.avg("calm").over(Window.partitionBy())) + 0.01)
+    usual_share = F.coalesce(F.try_divide("calm", total), F.lit(1.0))
+    return calm.select(day, shape.alias("shape"), usual_share.alias("usual_share"))
+
+
+def _daily_growth(calm: DataFrame) -> float:
+    """The log-linear trend of the whole weeks' volumes; 0 if there are too few to tell."""
+    weeks = calm.groupBy(F.ceil(F.col("day") / 7).alias("week")).agg(
+        F.sum("calm").alias("volume"), F.count("calm").alias("days")
+    )
+    slope = F.regr_slope(F.log("volume"), "week") / 7
     bounded = F.greatest(F.least(slope, F.lit(_MAX_DAILY_GROWTH)), F.lit(-_MAX_DAILY_GROWTH))
     rate = F.when(F.count("*") >= _MIN_WEEKS_FOR_GROWTH, bounded).otherwise(0.0)
-    growth = F.exp(day * weeks.where(F.col("volume") > 0).select(rate).first()[0])
-
-    rhythm = (F.sum(F.col("calm") / growth).over(weekday) + 1) / HISTORY_WEEKS
-    usual_share = F.coalesce(F.try_divide("calm", total), F.lit(1.0))
-    return calm.select(day, (growth * rhythm).alias("shape"), usual_share.alias("usual_share"))
+    return weeks.where((F.col("days") == 7) & (F.col("volume") > 0)).select(rate).first()[0]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.common import is_positive_finite
 from hirelake.functions.text import compact_key
+from hirelake.operators.joins import hot_key_join
 from hirelake.operators.star import Warehouse
 from hirelake.sources.scratch import materialize
 
@@ -34,18 +35,18 @@ def company_pay_effects(
     titles = cells.groupBy("title").agg(
         (F.sum("n") + penalty).alias("title_load"), F.sum("y").alias("title_y")
     )
+    cells = cells.join(_numbered(titles, "title_no"), "title")
     pull = F.col("n") / F.col("title_load")
-    cells = materialize(
-        cells.join(titles, "title").select(
-            "company", "title", "n", pull.alias("pull"), (F.col("y") - pull * F.col("title_y")).alias("r")
-        )
-    )
-    equations = cells.groupBy("company").agg(
+    companies = cells.groupBy("company").agg(
         F.sum("n").alias("job_count"),
-        (F.sum(F.col("n") * (1 - F.col("pull"))) + penalty).alias("diagonal"),
-        F.sum("r").alias("residual"),
+        (F.sum(F.col("n") * (1 - pull)) + penalty).alias("diagonal"),
+        F.sum(F.col("y") - pull * F.col("title_y")).alias("residual"),
+    )
+    equations = _numbered(companies, "company_no")
+    counts = materialize(
+        cells.join(equations, "company").select("company_no", "title_no", "n", pull.alias("pull"))
     )
-    solved = _solve(equations, cells, penalty, max_residual=penalty * math.log1p(tolerance))
+    solved = _solve(equations, counts, penalty, max_residual=penalty * math.log1p(tolerance))
     return solved.select("company", "job_count", F.exp("effect").alias("pay_factor"))
 
 
@@ -63,11 +64,18 @@ def _cells(warehouse: Warehouse) -> DataFrame:
     named = warehouse.with_names(by_key)
     means = named.groupBy("country").agg((F.sum("logs") / F.sum("n")).alias("country_mean"))
     above = F.col("logs") - F.col("n") * F.col("country_mean")
-    centred = named.join(means, "country").groupBy("company", "title")
+    centred = hot_key_join(named, means, ["country"]).groupBy("company", "title")
     return centred.agg(F.sum("n").alias("n"), F.sum(above).alias("y"))
 
 
-def _solve(equations: DataFrame, cells: DataFrame, penalty: float, max_residual: float) -> DataFrame:
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows stored with a unique number, which the passes join on instead of text."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _solve(
+    equations: DataFrame, counts: DataFrame, penalty: float, max_residual: float
+) -> DataFrame:
     """Add the `effect` that brings every `residual` within `max_residual`."""
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     scaled = residual / F.col("diagonal")
@@ -78,7 +86,7 @@ def _solve(equations: DataFrame, cells: DataFrame, penalty: float, max_residual:
         if worst <= max_residual:
             return state
         state = state.withColumn("direction", scaled + energy / previous_energy * direction)
-        state = materialize(_with_product(state, cells, penalty))
+        state = materialize(_with_product(state, counts, penalty))
         (curvature,) = _totals(state, F.sum(direction * product))
         step, previous_energy = energy / curvature, energy
         state = state.withColumns(
@@ -87,20 +95,20 @@ def _solve(equations: DataFrame, cells: DataFrame, penalty: float, max_residual:
     raise RuntimeError(f"The company effects did not converge in {_MAX_PASSES} passes")
 
 
-def _with_product(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+def _with_product(state: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
     """Add `product`: the left side of each company's equation, evaluated at `direction`."""
     by_title = (
-        cells.join(state.select("company", "direction"), "company")
-        .groupBy("title")
+        counts.join(state.select("company_no", "direction"), "company_no")
+        .groupBy("title_no")
         .agg(F.sum(F.col("n") * F.col("direction")).alias("title_sum"))
     )
     by_company = (
-        cells.join(by_title, "title")
-        .groupBy("company")
+        hot_key_join(counts, by_title, ["title_no"])
+        .groupBy("company_no")
         .agg(F.sum(F.col("pull") * F.col("title_sum")).alias("pulled"))
     )
     product = (F.col("job_count") + penalty) * F.col("direction") - F.col("pulled")
-    return state.join(by_company, "company").withColumn("product", product).drop("pulled")
+    return state.join(by_company, "company_no").withColumn("product", product).drop("pulled")
 
 
 def _totals(rows: DataFrame, *aggregates: Column) -> list[float]:

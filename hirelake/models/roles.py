@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.common import is_positive_finite
 from hirelake.functions.text import tidy
 from hirelake.models.features import with_features
+from hirelake.operators.joins import hot_key_join
 from hirelake.operators.ranking import exact_median
 from hirelake.sources.scratch import materialize
 
@@ -31,18 +32,18 @@ _SLOTS = 1 << 12
 
 def role_of(title: Column) -> Column:
     """The title without its level and all after a comma, dash or bracket; or else all of it."""
-    head = F.regexp_replace(F.lower(title), r"(?s)\s*(?:[,(\[|]|\s[-–]\s).*", "")
+    head = F.regexp_replace(tidy(title), r"(?s)(?:[,(\[|]|\s[-–]\s).*", "")
     bare = F.regexp_replace(head, rf"(?U)\b(?:{LEVEL_WORDS})\b|[^\p{{L}}\p{{M}}\p{{Nd}}+#]", " ")
     return F.coalesce(F.nullif(tidy(bare), F.lit("")), tidy(title))
 
 
 def role_families(postings: DataFrame, max_families: int = 64) -> DataFrame:
     """Each trusted posting's `role` and `family`. A family is named after its commonest role."""
-    text = F.concat_ws(" ", "role", "tags", "description")
+    text = F.lower(F.concat_ws(" ", "role", "tags", "description"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0)).alias("words")
     described = materialize(
         postings.withColumn("role", role_of(F.col("title"))).select(
-            *("seq", "title", "country", "seniority", "salary_min_usd", "role"),
-            F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0)).alias("words"),
+            "seq", "title", "country", "seniority", "salary_min_usd", "role", words
         )
     )
     roles = materialize(described.groupBy("role").agg(F.count("*").alias("postings")))
@@ -68,12 +69,12 @@ def family_comparison(families: DataFrame) -> DataFrame:
 def _signatures(described: DataFrame, roles: DataFrame) -> DataFrame:
     """Per role, the words that add most to its divergence from the market's use of words."""
     total = described.count()
-    uses = described.select("role", F.explode("words").alias("word")).groupBy("role", "word").count()
+    uses = described.withColumn("word", F.explode("words")).groupBy("role", "word").count()
     market = uses.groupBy("word").agg((F.sum("count") / total).alias("market_share"))
     share = F.col("count") / F.col("postings")
     most_telling = Window.partitionBy("role").orderBy(F.desc("divergence"), "word")
     return (
-        uses.join(market, "word")
+        hot_key_join(uses, market, ["word"])
         .join(roles, "role")
         .withColumn("divergence", share * F.log(share / F.col("market_share")))
         .where(F.col("divergence") > 0)
@@ -85,7 +86,7 @@ def _signatures(described: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def _cluster(signatures: DataFrame, max_families: int) -> DataFrame:
-    """Add `cluster`. K-means cuts too finely on purpose; merging then finds the number of families."""
+    """Add `cluster`. K-means cuts too finely on purpose, and merging finds the true number."""
     vectors = with_features(signatures, F.col("signature"), _SLOTS)
     if vectors.isEmpty():
         return signatures.select("role", "postings", F.lit(0).alias("cluster"))

@@ -31,8 +31,8 @@ def train_salary_model(listing: DataFrame, folder: str) -> LinearRegressionModel
     logs = paid.withColumn("label", F.log(salary))
     medians = materialize(exact_median(logs, PEERS, "label", "peer_log"))
     plausible = F.abs(F.col("label") - F.col("peer_log")) <= F.log(F.lit(IMPLAUSIBLE_FACTOR))
-    examples = with_features(null_safe_join(logs, medians, PEERS).where(plausible), _terms(), _SLOTS)
-    examples = materialize(examples.select("label", "features"))
+    trusted = null_safe_join(logs, medians, PEERS).where(plausible)
+    examples = materialize(with_features(trusted, _terms(), _SLOTS).select("label", "features"))
     if not (count := examples.count()):
         raise ValueError("There is no salary to learn from")
 

@@ -1,12 +1,18 @@
-"""Learning skill tags from the postings that have them, to suggest tags for those that do not."""
+"""Learning skill tags from the postings that have them, to suggest tags for those that do not.
+
+Naive Bayes finds, from the words of title and description, the one tag that is most characteristic
+of a posting: its profile. On its own it overlooks tags that many kinds of job share, such as 'sql'.
+The suggestions are therefore the tags that training postings with the same profile carry most.
+"""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import clean_tags, words
 from hirelake.models.features import prefixed, with_every_label, with_features
+from hirelake.operators.joins import null_safe_join, union_all
+from hirelake.sources.scratch import materialize
 
 _SLOTS = 1 << 14
 
@@ -16,35 +22,42 @@ def suggest_tags(
 ) -> DataFrame:
     """For each posting, by `seq`, its likeliest tags among the training postings' commonest.
 
-    A naive Bayes model of the words in title and description ranks the tags; it is trained in one
-    pass. `score` is the tag's probability under that model.
+    `score` estimates the chance that the posting would carry the tag.
     """
-    tag = F.explode(clean_tags(F.col("tags"))).alias("tag")
-    commonest = training.select(tag).groupBy("tag").count().orderBy(F.desc("count"), "tag")
-    names = [row["tag"] for row in commonest.take(vocabulary_size)]
-    vocabulary = F.lit(names).cast("array<string>")
-
-    label = (F.array_position(vocabulary, F.col("tag")) - 1).cast("double")
-    examples = (
-        _with_text_features(training.where(F.size("tags") > 0))
-        .select("features", tag)
-        .where(F.col("tag").isin(names))
-        .withColumns({"label": label, "weight": F.lit(1.0)})
-    )
-    smoothed = with_every_label(examples, max(len(names), 1), _SLOTS)
-    model = NaiveBayes(smoothing=0.1, weightCol="weight").fit(smoothed)
-
-    # Log-likelihoods decide the order, since all probabilities but the first can underflow to 0.
-    odds = F.arrays_zip(
-        F.transform(vector_to_array(F.col("rawPrediction")), lambda log: -log).alias("surprise"),
-        vocabulary.alias("tag"),
-        vector_to_array(F.col("probability")).alias("score"),
+    tags = clean_tags(F.col("tags")).alias("tags")
+    tagged = materialize(_with_text_features(training).select("features", tags))
+    uses = tagged.select("features", F.explode("tags").alias("tag"))
+    commonest = uses.groupBy("tag").count().orderBy(F.desc("count"), "tag").take(vocabulary_size)
+    vocabulary = [row["tag"] for row in commonest]
+
+    label = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("tag")) - 1
+    examples = uses.withColumns({"label": label.cast("double"), "weight": F.lit(1.0)})
+    learner = NaiveBayes(smoothing=0.1, weightCol="weight", predictionCol="profile")
+    model = learner.fit(with_every_label(examples.where(label >= 0), len(vocabulary) or 1, _SLOTS))
+
+    # One row per profile and suggestion, so at most `vocabulary_size` times `suggestions`.
+    best = _ranked_tags(model.transform(tagged), vocabulary).where(F.col("row_no") <= suggestions)
+    profiled = model.transform(_with_text_features(postings))
+    suggested = null_safe_join(profiled, F.broadcast(best), ["profile"])
+    return suggested.select("seq", "row_no", "tag", "score")
+
+
+def _ranked_tags(profiled: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """For every profile, all vocabulary tags ranked by the smoothed share of its postings."""
+    every_profile = profiled.sparkSession.range(len(vocabulary)).toDF("profile")
+    uses = [F.count_if(F.array_contains("tags", tag)) for tag in vocabulary]
+    counted = (
+        union_all([profiled.select("profile", "tags"), every_profile])
+        .groupBy("profile")
+        .agg(F.count("tags").alias("postings"), F.array(*uses).cast("array<long>").alias("uses"))
+        .select("profile", "postings", F.posexplode("uses").alias("tag_no", "uses"))
     )
-    best = F.slice(F.sort_array(odds), 1, min(suggestions, len(names)))
-    return (
-        model.transform(_with_text_features(postings))
-        .select("seq", F.posexplode(best).alias("place", "choice"))
-        .select("seq", (F.col("place") + 1).alias("row_no"), "choice.tag", "choice.score")
+    best_first = Window.partitionBy("profile").orderBy(F.desc("uses"), "tag_no")
+    return counted.select(
+        "profile",
+        F.row_number().over(best_first).alias("row_no"),
+        F.lit(vocabulary).cast("array<string>")[F.col("tag_no")].alias("tag"),
+        ((F.col("uses") + 0.5) / (F.col("postings") + 1)).alias("score"),
     )
 
 

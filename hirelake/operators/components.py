@@ -9,6 +9,7 @@ grows, and no step gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.joins import hot_key_join
 from hirelake.sources.scratch import materialize
 
 
@@ -26,7 +27,7 @@ def links_by_key(keyed: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("parent"), F.max("node").alias("last"))
         .where(F.col("parent") < F.col("last"))
     )
-    return links_between(keyed.join(shared, "key"), "node", "parent")
+    return links_between(hot_key_join(keyed, shared, ["key"]), "node", "parent")
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -45,14 +46,14 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's least parent, if it has one."""
     onward = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(onward, "parent", "left")
+    moved = hot_key_join(links, onward, ["parent"], "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and all its other parents, to its least parent."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    attached = links.join(_least_parents(links), "node")
+    attached = hot_key_join(links, _least_parents(links), ["node"])
     return attached.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Joins on keys in which null is a value like any other, and unions of many tables."""
+"""Joins that cope with null keys and with hot keys, and unions of many tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -16,6 +16,18 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def hot_key_join(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, any share of which may have one key, to a table aggregated by those keys.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle and nothing downstream relies on their partitioning. A plain join would reuse the
+    aggregate's partitioning and so rule that out, whereas a null-safe join partitions on its own.
+    """
+    return null_safe_join(rows, totals, keys, how)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -96,9 +96,9 @@ def _salary_step(searches: DataFrame) -> Column:
 
     With many different salaries asked for, it is left as it is, and the cells are just finer.
     """
-    salary = F.col("salary_min")
-    asked = searches.select(F.col("wanted_salary_min").alias("step")).dropna().distinct()
-    steps = [row["step"] for row in asked.orderBy(F.desc("step")).take(_MAX_SALARY_STEPS + 1)]
+    salary, least = F.col("salary_min"), F.col("wanted_salary_min")
+    asked = searches.where(least.isNotNull()).select(least).distinct().orderBy(least.desc())
+    steps = [step for (step,) in asked.take(_MAX_SALARY_STEPS + 1)]
     if len(steps) > _MAX_SALARY_STEPS:
         return salary
     return F.coalesce(*(F.when(salary >= step, step) for step in steps), F.lit(None).cast("double"))

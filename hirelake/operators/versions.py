@@ -16,7 +16,7 @@ from hirelake.schemas import POSTING_KEY
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by `order`, nulls losing. Null is a key like any other."""
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
+    newest_first = Window.partitionBy(*_sortable(keys)).orderBy(*map(F.desc_nulls_last, order))
     ranked = rows.withColumn("_place", F.row_number().over(newest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
 
@@ -31,43 +31,44 @@ def latest_versions(postings: DataFrame, rules: CurationRules = CURATION_RULES)
     return latest_per_key(postings, POSTING_KEY, rules.version_order)
 
 
-def pair_versions(
-    postings: DataFrame, is_earlier: Column, rules: CurationRules = CURATION_RULES
+def merge_versions(
+    stored: DataFrame,
+    incoming: DataFrame,
+    remembered: Sequence[str],
+    rules: CurationRules = CURATION_RULES,
 ) -> DataFrame:
-    """Per posting, its `previous` and `current` version as structs, and the `action` between them.
+    """Merge new rows into stored postings. A late, older version replaces nothing.
 
-    `previous` is the latest of the rows that satisfy `is_earlier`, or null; `current` is the latest
-    of all. The action is 'inserted', 'updated' or 'kept'.
+    Per posting: the winning version as the struct `current`, the `remembered` columns of the stored
+    one as `previous` (null if there was none), and the `action`: 'inserted', 'updated' or 'kept'.
     """
-    version, order = F.struct(*postings.columns), F.struct(*rules.version_order)
-    pairs = postings.groupBy(*POSTING_KEY).agg(
-        F.max_by(version, F.when(is_earlier, order)).alias("previous"),
-        F.max_by(version, F.when(~is_earlier, order)).alias("later"),
-    )
-    previous, later = F.col("previous"), F.col("later")
-    previous_order, later_order = (
-        F.struct(*(side[name].alias(name) for name in rules.version_order))
-        for side in (previous, later)
+    is_stored = F.col("_is_stored")
+    both = union_all(
+        rows.withColumn("_is_stored", F.lit(flag))
+        for rows, flag in ((incoming, False), (stored, True))
     )
-    inserted, updated = previous.isNull(), later.isNotNull() & (later_order > previous_order)
-    return pairs.select(
-        previous,
-        F.when(inserted | updated, later).otherwise(previous).alias("current"),
-        F.when(inserted, "inserted").when(updated, "updated").otherwise("kept").alias("action"),
+    order = F.struct(*rules.version_order, is_stored)
+    action = F.when(F.max_by(is_stored, order), "kept").when(F.max(is_stored), "updated")
+    merged = both.groupBy(*_sortable(POSTING_KEY)).agg(
+        F.max_by(F.struct(*incoming.columns), order).alias("current"),
+        F.max_by(F.struct(*remembered), F.when(is_stored, order)).alias("previous"),
+        action.otherwise("inserted").alias("action"),
     )
+    return merged.select("current", "previous", "action")
 
 
-def merge_versions(
-    stored: DataFrame, incoming: DataFrame, rules: CurationRules = CURATION_RULES
+def revisions(
+    stored: DataFrame,
+    incoming: DataFrame,
+    remembered: Sequence[str],
+    rules: CurationRules = CURATION_RULES,
 ) -> DataFrame:
-    """`pair_versions` of stored postings and new rows. A late, older version replaces nothing.
+    """The rows of `merge_versions` for the postings that the incoming rows add or replace."""
+    needed = dict.fromkeys((*POSTING_KEY, *rules.version_order, *remembered))
+    merged = merge_versions(stored.select(*needed), incoming, remembered, rules)
+    return merged.where(F.col("action") != "kept")
 
-    Beyond the key and the version order, `stored` needs only the columns wanted in `previous`.
-    """
-    flag = "_is_stored"
-    shared = [name for name in incoming.columns if name in stored.columns]
-    both = union_all(
-        [incoming.withColumn(flag, F.lit(False)), stored.select(*shared, F.lit(True).alias(flag))]
-    )
-    unflagged = {side: F.col(side).dropFields(flag) for side in ("previous", "current")}
-    return pair_versions(both, F.col(flag), rules).withColumns(unflagged)
+
+def _sortable(keys: Sequence[str]) -> list[Column | str]:
+    """The keys led by their hash. Spark sorts on the first 8 bytes, which ids tend to share."""
+    return [F.xxhash64(*keys), *keys]

@@ -16,7 +16,6 @@ from hirelake.operators.curation import (
     screen,
     trusted_postings,
 )
-from hirelake.schemas import LANDED_RECORD
 from hirelake.sources import raw_layer
 from hirelake.sources.scratch import cached
 from hirelake.sources.snapshots import read_snapshot, write_quarantine, write_trusted
@@ -89,9 +88,8 @@ def curate_raw_layer(
     rules: CurationRules = CURATION_RULES,
 ) -> RunSummary:
     """`curate` everything that ingestion has landed, parsing the JSON once."""
-    schema = raw_layer.with_corrupt_text(LANDED_RECORD)
     rules = replace(rules, tiebreak=raw_layer.LANDED_ORDER)
-    with cached(raw_layer.read_feed_days(spark, raw_folder, schema)) as raw:
+    with cached(raw_layer.read_landed(spark, raw_folder)) as raw:
         return curate(raw, trusted_folder, quarantine_folder, run_date, run_time, rules)
 
 

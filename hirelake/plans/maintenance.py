@@ -11,7 +11,7 @@ from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.functions.parsing import leading_date
 from hirelake.operators.curation import REASON, accepted, enrich, rejected, screen, validate
 from hirelake.operators.joins import null_safe_join
-from hirelake.operators.versions import latest_per_key, merge_versions
+from hirelake.operators.versions import latest_per_key, latest_versions, merge_versions
 from hirelake.schemas import CORRUPT_COLUMN, INT, POSTING_KEY, RAW_RECORD, TEXT, schema_of
 from hirelake.session import concurrently
 from hirelake.sources.raw_layer import read_feed_days, write_feed_days
@@ -43,7 +43,8 @@ def merge_increment(
     incoming = enrich(accepted(screened), rules)
     stored = read_snapshot(spark, trusted_folder, stored_date, incoming.schema)
     previous = [F.col("previous")[name].alias(f"previous_{name}") for name in rules.tiebreak]
-    merged = merge_versions(stored, incoming, rules).select("current.*", "action", *previous)
+    pairs = merge_versions(stored, incoming, rules.tiebreak, rules)
+    merged = pairs.select("current.*", "action", *previous)
     write_quarantine(rejected(screened, run_time), quarantine_folder, run_date)
     write_trusted(merged, trusted_folder, run_date)
     return read_snapshot(spark, trusted_folder, run_date, merged.schema).select(*merged.columns)
@@ -115,8 +116,8 @@ def replay_quarantine(
     stored = empty_table(spark, readmitted.schema)
     if published := is_published(spark, trusted_folder, run_date):
         stored = read_snapshot(spark, trusted_folder, run_date, readmitted.schema)
-    pairs = merge_versions(stored.where(F.col("country").isin(countries)), readmitted, rules)
-    merged = materialize(pairs.select("current.*"))
+    affected = stored.where(F.col("country").isin(countries))
+    merged = materialize(latest_versions(affected.unionByName(readmitted), rules))
     if countries:
         write_trusted(merged, trusted_folder, run_date, keep_other_countries=published)
     still_invalid = rechecked.where(F.col(REASON).isNotNull()).drop("old_reason")

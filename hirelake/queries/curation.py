@@ -32,7 +32,8 @@ def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_lake(spark).quarantine
     screened = curation.screen(raw_postings(spark, data_dir))
     snapshots.write_quarantine(curation.rejected(screened, RUN_TIME), folder, RUN_DATE)
-    rows = union_all([curation.accepted(screened), snapshots.read_snapshot(spark, folder, RUN_DATE)])
+    quarantine = snapshots.read_snapshot(spark, folder, RUN_DATE)
+    rows = union_all([curation.accepted(screened), quarantine])
     checked = ("seq", "id", "title", "country", "salary_min", "salary_max")
     return rows.select(*checked, curation.REASON, "quarantined_at")
 
@@ -47,7 +48,8 @@ def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently ingested version of every posting, valid or not."""
     latest = raw_quality.latest_sightings(raw_postings(spark, data_dir))
-    return latest.select("id", "country", "seq", "ingested_at", "title", "company", "url", "versions")
+    shown = ("seq", "ingested_at", "title", "company", "url", "versions")
+    return latest.select("id", "country", *shown)
 
 
 def curate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,8 @@ def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, raw = new_lake(spark), raw_postings(spark, data_dir)
     first_date = WEEK_AGO + timedelta(days=1)
     dates = maintenance.backfill(raw, lake.trusted, lake.quarantine, first_date, RUN_DATE, RUN_TIME)
-    written = snapshots.read_snapshots(spark, lake.trusted, dates, schema_of(TRUSTED, run_date=DATE))
+    schema = schema_of(TRUSTED, run_date=DATE)
+    written = snapshots.read_snapshots(spark, lake.trusted, dates, schema)
     return written.groupBy("snapshot_date", "country").agg(
         F.count("*").alias("postings"),
         F.count_if(F.col("seniority") == "senior").alias("senior_postings"),

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.analytics import (
     companies,
@@ -14,6 +15,7 @@ from hirelake.analytics import (
     skills,
     volume,
 )
+from hirelake.operators.curation import accepted, screen
 from hirelake.queries.inputs import RUN_DATE, raw_postings, trusted
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.warehouse import read_warehouse
@@ -73,7 +75,10 @@ def remote_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings added and the fields changed since the snapshot at the end of last month."""
-    return lifecycle.snapshot_changes(raw_postings(spark, data_dir), END_OF_LAST_MONTH, RUN_DATE)
+    raw = raw_postings(spark, data_dir).where(F.col("run_date") <= RUN_DATE)
+    is_old = F.col("run_date") <= END_OF_LAST_MONTH
+    earlier, later = (accepted(screen(raw.where(side))) for side in (is_old, ~is_old))
+    return lifecycle.snapshot_changes(earlier, later)
 
 
 def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:

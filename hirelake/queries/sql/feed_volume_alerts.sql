@@ -8,7 +8,8 @@ WITH days AS (
         USING (feed, run_date)
     GROUP BY ALL
 ), compared AS (
-    SELECT *, CASE WHEN count(*) OVER week = 7 THEN (median(landed) OVER week)::BIGINT END AS baseline
+    SELECT *,
+        CASE WHEN count(*) OVER week = 7 THEN (median(landed) OVER week)::BIGINT END AS baseline
     FROM counted
     WINDOW week AS (PARTITION BY feed ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )

@@ -5,7 +5,8 @@ WITH titled AS (
 )
 SELECT seq, id, title, tags,
     list_filter(sought, lambda word:
-        contains(lower(title), word) OR len(list_filter(tags, lambda t: contains(lower(t), word))) > 0
+        contains(lower(title), word)
+        OR len(list_filter(tags, lambda tag: contains(lower(tag), word))) > 0
     ) AS keywords,
     len(list_filter(sought, lambda word: contains(lower(title), word))) > 0 AS title_match
 FROM titled

@@ -5,5 +5,6 @@ WITH durations AS (
         count(*) FILTER (last_run >= DATE '2026-03-24') AS censored
     FROM ${listing_spans} GROUP BY country, duration_days
 )
-SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY country ORDER BY duration_days) AS survival
+SELECT *,
+    product(1 - ended / at_risk) OVER (PARTITION BY country ORDER BY duration_days) AS survival
 FROM durations

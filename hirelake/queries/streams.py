@@ -26,7 +26,8 @@ from hirelake.streaming.warehouse import warehouse_stream
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer as kept current while responses arrive late, twice and out of order."""
-    paged, board = Replay(paged_responses(spark, data_dir)), Replay(board_responses(spark, data_dir))
+    paged = Replay(paged_responses(spark, data_dir))
+    board = Replay(board_responses(spark, data_dir))
     job = ingest_stream(paged.stream, board.stream, new_lake(spark).raw, _job_folder(spark))
     return run_replayed(job, paged, board).select(
         *("run_date", "crawl_id", "_country", "page", "item", "route"),

@@ -5,7 +5,8 @@ in mid-write thus leaves the previous version readable, and a replayed batch cha
 Reading `before` a batch gives the table as that batch first found it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from hirelake.operators.joins import null_safe_join
 from hirelake.schemas import LONG, schema_of
+from hirelake.session import concurrently
 from hirelake.sources import files
 from hirelake.sources.tables import empty_table
 
@@ -135,8 +137,8 @@ class KeyedTable(AppendTable):
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of the keys in `wanted`; all others are dropped as they are scanned."""
-        stored = self._read(self._live_batches(before))
-        return self._newest(null_safe_join(stored, wanted.select(*self.keys), self.keys, "semi"))
+        stored, keys = self._read(self._live_batches(before)), wanted.select(*self.keys).distinct()
+        return self._newest(null_safe_join(stored, keys, self.keys, "semi"))
 
     def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(self._without_keys_of(older, newer))
@@ -147,3 +149,9 @@ class KeyedTable(AppendTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _BATCH)
+
+
+def add_to_tables(additions: Mapping[AppendTable, DataFrame], batch_id: int) -> None:
+    """Add one batch's rows to several tables side by side."""
+    spark = next(iter(additions)).spark
+    concurrently(spark, [partial(table.add, rows, batch_id) for table, rows in additions.items()])

@@ -39,7 +39,7 @@ class Database:
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Create the table, with a unique index on `id`, unless it exists."""
         if not self._has_table(table):
-            self._write(empty_table(self.spark, schema), table, "errorifexists")
+            self._write(self._storable(empty_table(self.spark, schema)), table, "errorifexists")
             self.execute([f'CREATE UNIQUE INDEX {table}_by_id ON {table} ("id")'])
 
     def read(self, table: str, schema: StructType) -> DataFrame:
@@ -70,16 +70,15 @@ class Database:
 
         Executors load staging tables in parallel, and the database merges them in one transaction.
         """
-        suffix = uuid.uuid4().hex[:12]
-        staging = {table: f"{table}_{suffix}" for table in tables}
+        stored = {table: self._storable(rows) for table, rows in tables.items()}
+        staging = {table: f"{table}_{uuid.uuid4().hex[:12]}" for table in tables}
         try:
-            for table, rows in tables.items():
+            for table, rows in stored.items():
                 self._stage(rows, staging[table])
-            self.execute(
-                [_merge(table, staging[table], rows.columns) for table, rows in tables.items()]
-            )
+            self.execute([_merge(table, staging[table], stored[table].columns) for table in tables])
         finally:
-            self.execute([f"DROP TABLE {name}" for name in staging.values() if self._has_table(name)])
+            created = filter(self._has_table, staging.values())
+            self.execute([f"DROP TABLE {name}" for name in created])
 
     def execute(self, statements: Sequence[str]) -> None:
         """Run the statements in one transaction."""
@@ -103,18 +102,20 @@ class Database:
         raise RuntimeError(f"{staging} did not receive exactly {expected} rows")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, table, mode, self._options())
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
         for name, stand_in in self._stand_ins(rows.schema).items():
             value = F.col(name)
             text = F.when(~is_finite(value), value.cast("string"))
             rows = rows.withColumns({stand_in: text, name: finite(value)})
-        writer = rows.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, table, mode, self._options())
+        return rows
 
     def _stand_ins(self, schema: StructType) -> dict[str, str]:
         """Derby's doubles cannot be NaN or infinite, so there each has a text column for those."""
-        if not self.url.startswith("jdbc:derby:"):
-            return {}
-        return {column.name: f"{column.name}_text" for column in schema if column.dataType == DOUBLE}
+        doubles = [column.name for column in schema if column.dataType == DOUBLE]
+        return {name: f"{name}_text" for name in doubles if self.url.startswith("jdbc:derby:")}
 
     def _has_table(self, table: str) -> bool:
         with closing(self._connect()) as connection:

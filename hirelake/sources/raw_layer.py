@@ -58,20 +58,24 @@ def read_feed_days(
     return spark.read.json(folder, schema=schema_of(schema, FEED_DAY))
 
 
-def with_corrupt_text(schema: StructType) -> StructType:
-    """`schema` plus the column in which Spark keeps a line that it cannot read."""
-    return schema_of(schema, **{CORRUPT_COLUMN: TEXT})
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON Lines layer as input for curation: a damaged line is a row with its corrupt text."""
+    return read_feed_days(spark, folder, _with_corrupt_text(LANDED_RECORD))
 
 
-def stream_json_lines(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+def stream_landed(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The JSON Lines files that land below `folder`, as a stream."""
-    return (
-        spark.readStream.options(pathGlobFilter="*.json")
-        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-        .json(folder, schema=with_corrupt_text(schema))
-    )
+    """`read_landed` as a stream of new files. A day that is landed again arrives again."""
+    schema = schema_of(_with_corrupt_text(LANDED_RECORD), FEED_DAY)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # A file that is replaced before its turn is skipped; its replacement is read instead.
+    return spark.readStream.options(ignoreMissingFiles=True, **limit).json(folder, schema=schema)
+
+
+def stream_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of the JSON Lines files that appear at `path`, damaged lines included."""
+    return spark.readStream.json(path, schema=_with_corrupt_text(schema))
 
 
 def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +86,8 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     because Spark's JSON reader ignores trailing damage, yet rejects a whole file for one field of
     an unexpected type.
     """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
     texts = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
@@ -118,6 +124,10 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_corrupt_text(schema: StructType) -> StructType:
+    return schema_of(schema, **{CORRUPT_COLUMN: TEXT})
+
+
 def _path_below(spark: SparkSession, folder: str) -> Column:
     """The path of the file that a row came from, relative to `folder`."""
     depth = urlsplit(files.qualified(spark, folder)).path.rstrip("/").count("/")

@@ -19,10 +19,8 @@ def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "overwrite") -> None:
     """Write the named tables into `folder`, side by side."""
     spark = next(iter(tables.values())).sparkSession
-    concurrently(
-        spark,
-        [partial(rows.write.parquet, table_path(folder, name), mode) for name, rows in tables.items()],
-    )
+    writers = {table_path(folder, name): rows.write for name, rows in tables.items()}
+    concurrently(spark, [partial(writer.parquet, path, mode) for path, writer in writers.items()])
 
 
 def check_schemas(spark: SparkSession, folder: str) -> None:

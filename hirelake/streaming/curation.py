@@ -1,17 +1,14 @@
 """Curating raw rows as they land, without reading the raw history again."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.operators.curation import accepted, enrich, rejected, screen
-from hirelake.operators.versions import merge_versions
+from hirelake.operators.versions import revisions
 from hirelake.schemas import POSTING_KEY
-from hirelake.session import concurrently
-from hirelake.sources.batch_tables import AppendTable, KeyedTable
+from hirelake.sources.batch_tables import AppendTable, KeyedTable, add_to_tables
 from hirelake.streaming.job import StreamJob
 
 
@@ -26,7 +23,7 @@ def curate_stream(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         writes = {valid: enrich(accepted(batch), rules), quarantine: rejected(batch, run_time)}
-        concurrently(spark, [partial(table.add, rows, batch_id) for table, rows in writes.items()])
+        add_to_tables(writes, batch_id)
 
     return StreamJob(screened, folder, apply_batch, valid.read)
 
@@ -45,10 +42,10 @@ def trusted_stream(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = accepted(batch)
-        stored = trusted.lookup(incoming, batch_id).select(*POSTING_KEY, *rules.version_order)
-        winners = revisions(stored, incoming, rules).select("current.*")
+        stored = trusted.lookup(incoming, batch_id)
+        winners = revisions(stored, incoming, rules.tiebreak, rules).select("current.*")
         writes = {trusted: enrich(winners, rules), quarantine: rejected(batch, run_time)}
-        concurrently(spark, [partial(table.add, rows, batch_id) for table, rows in writes.items()])
+        add_to_tables(writes, batch_id)
 
     return StreamJob(screened, folder, apply_batch, trusted.read)
 
@@ -59,11 +56,6 @@ def quarantine_table(screened: DataFrame, folder: str, run_time: datetime) -> Ap
     return AppendTable(screened.sparkSession, f"{folder}/quarantine", schema, compact_every=None)
 
 
-def revisions(stored: DataFrame, incoming: DataFrame, rules: CurationRules) -> DataFrame:
-    """The `previous` and `current` version of each posting that the incoming rows add or change."""
-    return merge_versions(stored, incoming, rules).where(F.col("action") != "kept")
-
-
 def valid_versions(raw: DataFrame, columns: tuple[str, ...], rules: CurationRules) -> DataFrame:
     """The valid rows with just `columns` and what it takes to tell their versions apart."""
     needed = dict.fromkeys((*POSTING_KEY, *rules.version_order, *columns))

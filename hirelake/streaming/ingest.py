@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.config import BOARD_COUNTRY, FEED_RULES, FeedRules
-from hirelake.operators.joins import union_all
 from hirelake.plans.ingest import land_feeds
 from hirelake.sources.raw_layer import FEED_DAY, read_feed_days
 from hirelake.sources.scratch import cached
@@ -23,8 +22,8 @@ def ingest_stream(
     """
     spark = paged.sparkSession
     ingested = paged.where(F.col("country").isin(*rules.countries))
-    responses = union_all(
-        [ingested.withColumn("feed", F.col("country")), board.withColumn("feed", F.lit(BOARD_COUNTRY))]
+    responses = ingested.withColumn("feed", F.col("country")).unionByName(
+        board.withColumn("feed", F.lit(BOARD_COUNTRY)), allowMissingColumns=True
     )
     archive = f"{folder}/responses"
 
@@ -35,8 +34,10 @@ def ingest_stream(
             return
         batch.hint("rebalance", "run_date").write.parquet(archive, "append", "run_date")
         known = spark.read.schema(batch.schema).option("basePath", archive).parquet(*day_folders)
-        with cached(known.join(touched, FEED_DAY.names, "semi")) as affected:
-            from_board = F.col("feed") == BOARD_COUNTRY
+        # `touched` has at most one row per configured feed and calendar day.
+        affected = known.join(F.broadcast(touched), FEED_DAY.names, "semi")
+        from_board = F.col("feed") == BOARD_COUNTRY
+        with cached(affected):
             land_feeds(affected.where(~from_board), affected.where(from_board), raw_folder, rules)
 
     return StreamJob(responses, folder, apply_batch, lambda: read_feed_days(spark, raw_folder))

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,7 @@ from hirelake.operators.joins import null_safe_join, union_all
 from hirelake.operators.searches import CELL, cell_columns, match_cells, search_filters
 from hirelake.operators.star import Warehouse
 from hirelake.schemas import DATE, LONG, POSTING_KEY, schema_of
-from hirelake.session import concurrently
-from hirelake.sources.batch_tables import AppendTable, KeyedTable, ReplacedTable
+from hirelake.sources.batch_tables import AppendTable, KeyedTable, ReplacedTable, add_to_tables
 from hirelake.sources.scratch import cached
 from hirelake.streaming.job import StreamJob
 
@@ -63,12 +61,13 @@ def listing_spells_stream(
     spells = KeyedTable(spark, f"{folder}/result", single_spells(sightings).schema, POSTING_KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        repeated = null_safe_join(seen.read(batch_id), batch.select(*record), record, "semi")
-        with cached(null_safe_join(batch.distinct(), repeated, record, "anti")) as new:
-            merged = merge_spells(single_spells(new).unionByName(spells.lookup(batch, batch_id)), gap)
-            concurrently(
-                spark, [partial(seen.add, new, batch_id), partial(spells.add, merged, batch_id)]
-            )
+        records = batch.distinct()
+        # Narrowing `seen` to this batch first spares shuffling all of it when the batch is small.
+        repeated = null_safe_join(seen.read(batch_id), records.select(*record), record, "semi")
+        with cached(null_safe_join(records, repeated, record, "anti")) as new:
+            stored = spells.lookup(batch, batch_id)
+            merged = merge_spells(single_spells(new).unionByName(stored), gap)
+            add_to_tables({seen: new, spells: merged}, batch_id)
 
     return StreamJob(sightings, folder, apply_batch, spells.read)
 

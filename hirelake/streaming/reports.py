@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from hirelake.config import CURATION_RULES, DEFAULT_TOP_N, MAX_LOOKBACK_DAYS, CurationRules
 from hirelake.operators.salary_means import MEASURES, salary_means, salary_totals
 from hirelake.operators.serving import country_leaders, within_lookback
+from hirelake.operators.versions import revisions
 from hirelake.schemas import POSTING_KEY
 from hirelake.session import concurrently
 from hirelake.sources.batch_tables import KeyedTable, ReplacedTable
 from hirelake.sources.scratch import cached
-from hirelake.streaming.curation import revisions, valid_versions
+from hirelake.streaming.curation import valid_versions
 from hirelake.streaming.job import StreamJob
 
 
@@ -102,7 +103,8 @@ def _revised_report(
         result.replace(present(totals.read()), batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(revisions(versions.lookup(batch, batch_id), batch, rules)) as revised:
+        stored = versions.lookup(batch, batch_id)
+        with cached(revisions(stored, batch, batch.columns, rules)) as revised:
             store_versions = partial(versions.add, revised.select("current.*"), batch_id)
             concurrently(spark, [store_versions, partial(update_report, revised, batch_id)])
 

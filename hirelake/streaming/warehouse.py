@@ -10,12 +10,13 @@ from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.operators import dimensions
 from hirelake.operators.keys import assign_keys
 from hirelake.operators.star import DIMENSIONS, Warehouse
+from hirelake.operators.versions import revisions
 from hirelake.plans.warehouse import LOADED_COLUMNS
 from hirelake.schemas import FACTS, POSTING_KEY, TEXT, WAREHOUSE_TABLES, schema_of
 from hirelake.session import concurrently
-from hirelake.sources.batch_tables import AppendTable, KeyedTable
+from hirelake.sources.batch_tables import AppendTable, KeyedTable, add_to_tables
 from hirelake.sources.scratch import cached
-from hirelake.streaming.curation import revisions, valid_versions
+from hirelake.streaming.curation import valid_versions
 from hirelake.streaming.job import StreamJob
 
 # A posting's columns -> their names in the fact table, whose `id` is the fact's own.
@@ -43,7 +44,8 @@ class StreamedWarehouse:
         """Add the members that the batch's winning versions need, and then their facts."""
         with cached(self._winners(postings, batch_id)) as winners:
             stored = dimensions.stored_members(self.read(batch_id))
-            with cached(dimensions.find_members(dimensions.needed_members(winners), stored)) as found:
+            found = dimensions.find_members(dimensions.needed_members(winners), stored)
+            with cached(found):
                 members, identified = concurrently(
                     self.spark,
                     [
@@ -61,17 +63,14 @@ class StreamedWarehouse:
             *self.rules.version_order,
             *(F.col(fact_name).alias(name) for name, fact_name in _FACT_NAMES.items()),
         )
-        revised = revisions(stored, postings.withColumn("job_id", F.lit(None)), self.rules)
-        winner = F.col("current").withField("job_id", F.col("previous.job_id"))
-        return revised.select(winner.alias("winner")).select("winner.*")
+        revised = revisions(stored, postings, ["job_id"], self.rules)
+        return revised.select("current.*", "previous.job_id")
 
     def _add_members(self, found: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
         members = dimensions.key_members(found, stored)
         additions = dimensions.dimension_tables(members.where(F.col("existing_id").isNull()))
-        concurrently(
-            self.spark,
-            [partial(self.dimensions[name].add, rows, batch_id) for name, rows in additions.items()],
-        )
+        tables = {self.dimensions[name]: rows for name, rows in additions.items()}
+        add_to_tables(tables, batch_id)
         return members
 
     def _with_job_ids(self, winners: DataFrame, batch_id: int) -> DataFrame:

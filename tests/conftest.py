@@ -4,8 +4,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from hirelake.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 settings.register_profile(
     "spark",
@@ -37,6 +37,39 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_root() -> str:
-    """The folder that holds the sample tables at three sizes."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """The sample tables: realistic data with realistic dirt."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make Spark treat small tables as it would large ones: many partitions and no broadcasts."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    usual = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in usual.items():
+        spark.conf.set(name, value)

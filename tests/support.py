@@ -1,18 +1,21 @@
 """Building small inputs, and comparing results with what SQL or plain Python gives."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hirelake.schemas import RAW_POSTINGS, TABLES
+from hirelake.operators.star import Warehouse
+from hirelake.queries import sql_statement
+from hirelake.schemas import RAW_POSTINGS, TABLES, TEXT, WAREHOUSE_TABLES, schema_of
 
 TODAY = date(2026, 3, 31)
 NOW = datetime(2026, 3, 31, 9, tzinfo=timezone.utc)
@@ -30,13 +33,24 @@ def frame(spark: SparkSession, schema: StructType, records: Iterable[Mapping]) -
 def raw_row(seq: int, **values) -> dict:
     """A valid raw row, unless `values` say otherwise."""
     usual = {"id": str(seq), "title": "Data Engineer", "_country": "us", "_source": "paged"}
-    return {"seq": seq, "run_date": TODAY, "_ingested_at": "2026-03-31T08:00:00Z", **usual, **values}
+    return {"seq": seq, "run_date": TODAY, "_ingested_at": "2026-03-31T08:00:00Z"} | usual | values
 
 
 def raw_frame(spark: SparkSession, *records: Mapping) -> DataFrame:
     return frame(spark, RAW_POSTINGS, records)
 
 
+def warehouse_of(spark: SparkSession, **tables: Iterable[Mapping]) -> Warehouse:
+    return Warehouse(
+        *(frame(spark, schema, tables.get(name, ())) for name, schema in WAREHOUSE_TABLES.items())
+    )
+
+
+def stored_files(folder: Path | str) -> dict[Path, int]:
+    """Every file below the folder with the time it was written, to show that none was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with all known tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -57,12 +71,28 @@ def column(result: DataFrame, name: str) -> list:
     return [row[name] for row in rows(result)]
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable) -> list:
+    """The expression's value for each text, in order."""
+    inputs = frame(spark, schema_of(text=TEXT), ({"text": text} for text in texts))
+    return column(inputs.select(expression(F.col("text")).alias("value")), "value")
+
+
+def project(records: Iterable[Mapping], names: Iterable[str]) -> list[dict]:
+    """The records with exactly the named keys."""
+    return [{name: record.get(name) for name in names} for record in records]
+
+
+def sql_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of one of the library's SQL statements."""
+    return run_sql(data_dir, sql_statement(name)).to_pylist()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
@@ -80,7 +110,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     )
     for one, other in zip(found, wanted):
         assert one.keys() == other.keys()
-        different = {name: (one[name], other[name]) for name in one if not _same(one[name], other[name])}
+        pairs = {name: (one[name], other[name]) for name in one}
+        different = {name: pair for name, pair in pairs.items() if not _same(*pair)}
         assert not different, f"(found, expected) differ in {different} of {one}"
     assert len(found) == len(wanted)
 
