@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from hirelake.config import CURATION_RULES, FEED_RULES, CurationRules
 from hirelake.functions.common import first_label, sum_or_zero
-from hirelake.functions.parsing import parse_instant, parse_posted_date, parse_salary, utc_date
+from hirelake.functions.parsing import (
+    parse_informal_salary,
+    parse_instant,
+    parse_posted_date,
+    parse_salary,
+    utc_date,
+)
 from hirelake.functions.text import compact_key
 from hirelake.operators.curation import REASON, reason_counts, screen
 from hirelake.schemas import POSTING_KEY
@@ -118,6 +124,19 @@ def field_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def unread_salaries(raw: DataFrame) -> DataFrame:
+    """Per source, each salary text that normalization loses, and the `amount` it meant, if any."""
+    text = F.col("text")
+    counts = (
+        raw.select(F.col("_source").alias("source"), "salary_min", "salary_max")
+        .unpivot("source", None, "field", "text")
+        .groupBy("source", "text")
+        .agg(F.count("*").alias("occurrences"))
+    )
+    lost = counts.where((F.trim(text) != "") & parse_salary(text).isNull())
+    return lost.withColumn("amount", parse_informal_salary(text))
+
+
 def latest_sightings(raw: DataFrame) -> DataFrame:
     """The most recently ingested raw row of each posting, valid or not, and its `versions`."""
     order = [parse_instant(F.col("_ingested_at")).alias("ingested_at"), "seq"]

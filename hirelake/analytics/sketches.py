@@ -9,6 +9,7 @@ from hirelake.config import DEFAULT_LOOKBACK_DAYS
 from hirelake.functions.common import is_finite
 from hirelake.functions.text import tidy
 from hirelake.operators.star import Warehouse
+from hirelake.sources.tables import write_partitions
 
 # HyperLogLog sketches of 2^14 registers: 16 kB at most, with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -27,15 +28,13 @@ def write_daily_sketches(raw: DataFrame, folder: str) -> None:
 
     The summaries of other dates stay, so a daily job passes only the new day's rows.
     """
-    (
+    sketches = (
         raw.withColumn("country", F.lower("_country"))
         .where(has_identity())
         .groupBy("country", "run_date")
         .agg(F.count("*").alias("row_count"), _distinct_sketch("id").alias("ids"))
-        .hint("rebalance", "run_date")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(folder, mode="overwrite", partitionBy="run_date")
     )
+    write_partitions(sketches, folder, ["run_date"])
 
 
 def distinct_postings(spark: SparkSession, folder: str) -> DataFrame:

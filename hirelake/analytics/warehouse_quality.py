@@ -1,4 +1,4 @@
-"""Audits of the warehouse: broken keys and implausible salaries."""
+"""Audits of the warehouse: broken keys, facts loaded twice and implausible salaries."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from hirelake.analytics.salaries import PEERS
 from hirelake.functions.common import finite, first_label, is_finite, sum_or_zero
 from hirelake.operators.dimensions import stored_members
-from hirelake.operators.joins import null_safe_join, union_all
+from hirelake.operators.joins import hot_key_join, null_safe_join, union_all
 from hirelake.operators.ranking import exact_median
 from hirelake.operators.star import DIMENSIONS, Warehouse
 from hirelake.sources.scratch import materialize
+from hirelake.sources.tables import constants
+
+# Usual mistakes in a yearly salary, each with the factor that undoes it.
+PAY_CORRECTIONS = {"hourly": 2080.0, "monthly": 12.0, "tenfold": 0.1}
 
 
 def key_integrity(warehouse: Warehouse) -> DataFrame:
@@ -28,9 +32,7 @@ def key_integrity(warehouse: Warehouse) -> DataFrame:
     different = members.groupBy("dimension").agg(
         F.count_distinct(F.struct("member", "country")).alias("different")
     )
-    names = warehouse.facts.sparkSession.range(1).select(
-        F.explode(F.lit(list(DIMENSIONS))).alias("dimension")
-    )
+    names = constants(keys.sparkSession, F.explode(F.lit(list(DIMENSIONS))).alias("dimension"))
 
     def total(name: str, condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col(name)))
@@ -51,6 +53,18 @@ def key_integrity(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def reloaded_facts(facts: DataFrame) -> DataFrame:
+    """The facts that equal one with a lesser id in all else, and so inflate every count."""
+    content = [name for name in facts.columns if name != "id"]
+    repeated = (
+        facts.groupBy(*content)
+        .agg(F.min("id").alias("original_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    copies = hot_key_join(facts, repeated, content).where(F.col("id") != F.col("original_id"))
+    return copies.select(F.col("id").alias("job_id"), "original_id", "copies", "title")
+
+
 def salary_outliers(warehouse: Warehouse, factor: float = 3) -> DataFrame:
     """Salaries that are valid yet distort averages: zero, swapped, or `factor` off their peers'."""
     salary, median = F.col("salary_min"), F.col("peer_median")
@@ -69,3 +83,33 @@ def salary_outliers(warehouse: Warehouse, factor: float = 3) -> DataFrame:
         .select("job_id", *PEERS, salary, "salary_max", median, issue.alias("issue"))
         .where(F.col("issue").isNotNull())
     )
+
+
+def salary_corrections(outliers: DataFrame, factor: float = 3) -> DataFrame:
+    """Yearly salaries for those `salary_outliers` that a usual mistake explains.
+
+    Swapped bounds are put in order. Otherwise the `correction` is the one that comes nearest to
+    the peers' median, provided that it comes within `factor` of it.
+    """
+    low, high, median = F.col("salary_min"), F.col("salary_max"), F.col("peer_median")
+    nearest = F.least(
+        *(
+            F.struct(
+                F.abs(F.log(low * times / median)).alias("miss"),
+                F.lit(name).alias("correction"),
+                (low * times).alias("yearly_min"),
+                (high * times).alias("yearly_max"),
+            )
+            for name, times in PAY_CORRECTIONS.items()
+        )
+    )
+    is_swapped, rescaled = F.col("issue") == "swapped", F.col("rescaled")
+    swapped = {"correction": F.lit("swapped"), "yearly_min": high, "yearly_max": low}
+    explained = outliers.withColumn("rescaled", nearest).where(
+        is_swapped | (rescaled["miss"] <= F.log(F.lit(factor)))
+    )
+    corrected = [
+        F.when(is_swapped, value).otherwise(rescaled[name]).alias(name)
+        for name, value in swapped.items()
+    ]
+    return explained.select("job_id", low, high, median, *corrected)

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:e[+-]?\d++)?|nan|-?infinity"
+_CURRENCY = r"(?:R\$|[$€£])?"
+_INFORMAL_AMOUNT = (
+    rf"\A *{_CURRENCY} ?([1-9]\d{{0,2}}(?:[,. ]\d{{3}})+|\d+)(?:[.,](\d\d?))?"
+    rf" ?([kK]?) ?{_CURRENCY} *\z"
+)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _INSTANT = (
     rf"\A{_SPACE}({_DATE})(?:[T ](\d\d)(?::(\d\d)(?::(\d\d)(?:[.,](\d+))?)?)?"
@@ -27,6 +32,14 @@ def parse_salary(text: Column) -> Column:
     return number.try_cast("double")
 
 
+def parse_informal_salary(text: Column) -> Column:
+    """An amount as people write it, with a currency sign, thousands separators or a 'k'."""
+    digits = F.translate(F.regexp_extract(text, _INFORMAL_AMOUNT, 1), ",. ", "")
+    fraction = F.regexp_extract(text, _INFORMAL_AMOUNT, 2)
+    exponent = F.when(F.regexp_extract(text, _INFORMAL_AMOUNT, 3) != "", "e3").otherwise("")
+    return F.when(digits != "", F.concat(digits, F.lit("."), fraction, exponent)).try_cast("double")
+
+
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 date with optional time, fraction and offset as a timestamp; UTC by default."""
     with_separators = F.regexp_replace(text, _INSTANT, r"$1T$2:$3:$4.$5\0$6")

@@ -31,8 +31,8 @@ def train_salary_model(listing: DataFrame, folder: str) -> LinearRegressionModel
     logs = paid.withColumn("label", F.log(salary))
     medians = materialize(exact_median(logs, PEERS, "label", "peer_log"))
     plausible = F.abs(F.col("label") - F.col("peer_log")) <= F.log(F.lit(IMPLAUSIBLE_FACTOR))
-    trusted = null_safe_join(logs, medians, PEERS).where(plausible)
-    examples = materialize(with_features(trusted, _terms(), _SLOTS).select("label", "features"))
+    sound = null_safe_join(logs, medians, PEERS).where(plausible)
+    examples = materialize(with_features(sound, _terms(), _SLOTS).select("label", "features"))
     if not (count := examples.count()):
         raise ValueError("There is no salary to learn from")
 
@@ -41,7 +41,7 @@ def train_salary_model(listing: DataFrame, folder: str) -> LinearRegressionModel
         regParam=2 / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
     )
     model = learner.fit(examples)
-    model.write().overwrite().save(f"{folder}/salary_model")
+    model.save(f"{folder}/salary_model")
     return model
 
 

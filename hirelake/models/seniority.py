@@ -35,7 +35,7 @@ def train_seniority_model(postings: DataFrame, folder: str) -> LogisticRegressio
         weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4
     )
     model = learner.fit(examples)
-    model.write().overwrite().save(f"{folder}/seniority_model")
+    model.save(f"{folder}/seniority_model")
     return model
 
 

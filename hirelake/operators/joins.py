@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 8-byte hashes that are broadcast.
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,6 +31,17 @@ def hot_key_join(
     return null_safe_join(rows, totals, keys, how)
 
 
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a key of `wanted`, and on rare occasions with another key of the same hash.
+
+    If `wanted` is counted to be small enough, its hashes are broadcast and `rows` is not shuffled.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_hash")).distinct()
+    if wanted.count() <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

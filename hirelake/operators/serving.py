@@ -11,6 +11,7 @@ from hirelake.functions.common import all_of
 from hirelake.operators.salary_means import salary_means, salary_totals
 from hirelake.operators.searches import answer_requests
 from hirelake.operators.star import LISTING_COLUMNS, Warehouse
+from hirelake.sources.tables import constants
 
 # Up to this many leading rows, a page is cut from a top-k. Deeper ones are located by counting.
 MAX_TOP_K = 10_000
@@ -130,8 +131,9 @@ def _numbered(page: DataFrame, order: list[Column], skipped: int = 0) -> DataFra
 
 
 def _deep_page(warehouse: Warehouse, filters: Filters, limit: int, offset: int) -> DataFrame:
-    request = warehouse.facts.sparkSession.range(1).select(
-        F.col("id").alias("request_id"),
+    request = constants(
+        warehouse.facts.sparkSession,
+        F.lit(0).alias("request_id"),
         F.lit(filters.country).cast("string").alias("country"),
         F.lit(filters.seniority).cast("string").alias("seniority"),
         F.lit(filters.salary_min).cast("double").alias("salary_min"),

@@ -6,7 +6,7 @@ versions sends only a row or two from each task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.config import CURATION_RULES, CurationRules
@@ -16,7 +16,7 @@ from hirelake.schemas import POSTING_KEY
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by `order`, nulls losing. Null is a key like any other."""
-    newest_first = Window.partitionBy(*_sortable(keys)).orderBy(*map(F.desc_nulls_last, order))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
     ranked = rows.withColumn("_place", F.row_number().over(newest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
 
@@ -49,7 +49,7 @@ def merge_versions(
     )
     order = F.struct(*rules.version_order, is_stored)
     action = F.when(F.max_by(is_stored, order), "kept").when(F.max(is_stored), "updated")
-    merged = both.groupBy(*_sortable(POSTING_KEY)).agg(
+    merged = both.groupBy(*POSTING_KEY).agg(
         F.max_by(F.struct(*incoming.columns), order).alias("current"),
         F.max_by(F.struct(*remembered), F.when(is_stored, order)).alias("previous"),
         action.otherwise("inserted").alias("action"),
@@ -67,8 +67,3 @@ def revisions(
     needed = dict.fromkeys((*POSTING_KEY, *rules.version_order, *remembered))
     merged = merge_versions(stored.select(*needed), incoming, remembered, rules)
     return merged.where(F.col("action") != "kept")
-
-
-def _sortable(keys: Sequence[str]) -> list[Column | str]:
-    """The keys led by their hash. Spark sorts on the first 8 bytes, which ids tend to share."""
-    return [F.xxhash64(*keys), *keys]

@@ -19,7 +19,7 @@ from hirelake.operators.paged_feed import paged_records
 from hirelake.schemas import LANDED_RECORD
 from hirelake.sources.raw_layer import read_feed_days, write_feed_days
 from hirelake.sources.scratch import materialize
-from hirelake.sources.tables import empty_table
+from hirelake.sources.tables import constants, empty_table
 
 
 @dataclass(frozen=True)
@@ -117,9 +117,8 @@ def _report(
     landed: DataFrame, offered: DataFrame | None, feeds: list[str], dates: list[date]
 ) -> DataFrame:
     every_day = (
-        landed.sparkSession.range(1)
-        .select(F.explode(F.lit(dates).cast("array<date>")).alias("run_date"))
-        .withColumn("feed", F.explode(F.lit(feeds)))
+        constants(landed.sparkSession, F.explode(F.lit(feeds)).alias("feed"))
+        .withColumn("run_date", F.explode(F.lit(dates).cast("array<date>")))
         .withColumns({"unwanted": F.lit(0), "failed_runs": F.lit(0)})
     )
     counts = [

@@ -17,7 +17,7 @@ from hirelake.schemas import DATE, TRUSTED, schema_of
 from hirelake.session import concurrently
 from hirelake.sources import snapshots
 from hirelake.sources.archive import restore_to_scratch
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import constants, read_table
 
 WEEK_AGO = RUN_DATE - timedelta(days=7)
 
@@ -65,7 +65,8 @@ def curate_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = daily_curation.curate_array_files(
         spark, folder, lake.trusted, lake.quarantine, RUN_DATE, RUN_TIME
     )
-    return spark.range(1).select(
+    return constants(
+        spark,
         F.lit(summary.run_date).alias("run_date"),
         *(F.lit(count).cast("long").alias(name) for name, count in summary.counts().items()),
     )
@@ -128,6 +129,11 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_quality.field_profile(raw_postings(spark, data_dir))
 
 
+def unread_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary texts that normalization loses, such as '50k', and the amounts they meant."""
+    return raw_quality.unread_salaries(raw_postings(spark, data_dir))
+
+
 def id_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and reused ids under which deduplication merges different vacancies."""
     return raw_quality.id_collisions(raw_postings(spark, data_dir))

@@ -100,3 +100,13 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salaries that are zero, swapped, or three times off the median of their peers."""
     return warehouse_quality.salary_outliers(read_warehouse(spark, data_dir))
+
+
+def salary_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed yearly salaries for the outliers that are hourly, monthly, tenfold or swapped."""
+    return warehouse_quality.salary_corrections(salary_outliers(spark, data_dir))
+
+
+def reloaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that were loaded again under another id, each with its original."""
+    return warehouse_quality.reloaded_facts(read_warehouse(spark, data_dir).facts)

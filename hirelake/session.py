@@ -1,7 +1,8 @@
 """Starting a session, and running independent Spark jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,11 +10,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these; they make hot join keys split and timestamps print in UTC.
+# Results never depend on these settings, only speed and the way timestamps print.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -28,6 +31,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of the block."""
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master

@@ -12,30 +12,62 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.joins import null_safe_join
+from hirelake.operators.joins import narrow_to_keys, null_safe_join
 from hirelake.schemas import LONG, schema_of
 from hirelake.session import concurrently
 from hirelake.sources import files
 from hirelake.sources.tables import empty_table
 
-# Every so many batches a table is written in full, which bounds the folders that a read opens.
-COMPACT_EVERY = 24
+# How many folders of one size a table merges into a larger one.
+MERGE_FACTOR = 8
 
 _BATCH = "batch"
 
 
 class BatchTable:
-    """A folder per batch, all with one schema."""
+    """A folder per batch, all with one schema. Together they are the table."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.spark, self.folder, self.schema = spark, folder, schema
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The complete batches, ascending. They run in turn, so only the last can be unfinished."""
-        found = sorted(map(int, files.partition_values(self.spark, self.folder, _BATCH)))
-        if found and not files.is_complete(self.spark, self._path(found[-1])):
-            found.pop()
-        return [batch_id for batch_id in found if before is None or batch_id < before]
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, unless that was done before."""
+        last = self.last_batch()
+        if batch_id not in (last, last + 1):
+            raise RuntimeError(
+                f"{self.folder} is at batch {last}, so batch {batch_id} is from another checkpoint"
+            )
+        if batch_id > last:
+            typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+            self._content(typed, batch_id).write.parquet(self._path(batch_id), mode="overwrite")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows."""
+        return self.stored_rows(before)
+
+    def stored_rows(self, before: int | None = None) -> DataFrame:
+        """All that the `live_batches` hold, without any shuffle."""
+        return self._read(self.live_batches(before)).drop(_BATCH)
+
+    def last_batch(self) -> int:
+        """The last complete batch, or -1. Batches run in turn, so only one can be unfinished."""
+        last = max(map(int, files.partition_values(self.spark, self.folder, _BATCH)), default=-1)
+        return last if last < 0 or files.is_complete(self.spark, self._path(last)) else last - 1
+
+    def live_batches(self, before: int | None = None) -> list[int]:
+        """The batches whose folders a read opens, oldest first."""
+        batch_id, live = self.last_batch() if before is None else before - 1, []
+        while batch_id >= 0:
+            live.append(batch_id)
+            batch_id -= self._span(batch_id)
+        return live[::-1]
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to and including its own, a folder stands for."""
+        return 1
+
+    def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/{_BATCH}={batch_id}"
@@ -47,111 +79,68 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*map(self._path, batches))
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        last = max(self.batches(), default=-1)
-        if batch_id not in (last, last + 1):
-            raise RuntimeError(
-                f"{self.folder} is at batch {last}, so batch {batch_id} is from another checkpoint"
-            )
-        if batch_id > last:
-            typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-            typed.write.parquet(self._path(batch_id), mode="overwrite")
-
 
 class ReplacedTable(BatchTable):
     """A small table, such as a report, that each batch writes in full."""
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make `rows` the table's content."""
-        self._write(rows, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the latest batch."""
-        return self._read(self.batches(before)[-1:]).drop(_BATCH)
-
-
-class AppendTable(BatchTable):
-    """A table that only grows. With `compact_every` None, it is never rewritten."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        compact_every: int | None = COMPACT_EVERY,
-    ):
-        super().__init__(spark, folder, schema)
-        self.compact_every = compact_every
+    def _span(self, batch_id: int) -> int:
+        return batch_id + 1
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows."""
-        if self._is_full_copy(batch_id):
-            rows = self._combine(self.read(before=batch_id), rows.select(*self.schema.names))
-        self._write(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows."""
-        return self.stored_rows(before)
+class MergedTable(BatchTable):
+    """A growing table that is read by every batch, and so keeps its folders few.
 
-    def stored_rows(self, before: int | None = None) -> DataFrame:
-        """The rows of the last full copy and of all batches since, without any shuffle."""
-        return self._read(self._live_batches(before)).drop(_BATCH)
+    Every 8th batch takes the 7 before it into its own folder, every 64th the 63 before it, and so
+    on. Both the folders to read and the rewrites of a row grow with the logarithm of the batches.
+    """
 
-    def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(older)
+    def _span(self, batch_id: int) -> int:
+        span = 1
+        while (batch_id + 1) % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        return span
 
-    def _is_full_copy(self, batch_id: int) -> bool:
-        return self.compact_every is not None and batch_id % self.compact_every == 0
+    def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        first = batch_id - self._span(batch_id) + 1
+        if first == batch_id:
+            return rows
+        earlier = self._read([live for live in self.live_batches(batch_id) if live >= first])
+        return self._merge(rows.withColumn(_BATCH, F.lit(batch_id)).unionByName(earlier))
 
-    def _live_batches(self, before: int | None) -> list[int]:
-        batches = self.batches(before)
-        start = max(filter(self._is_full_copy, batches), default=0)
-        return [batch_id for batch_id in batches if batch_id >= start]
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(_BATCH).hint("rebalance")
 
 
-class KeyedTable(AppendTable):
-    """A table in which added rows replace all earlier rows with the same key.
+class KeyedTable(MergedTable):
+    """A table in which a batch's rows replace all earlier rows with the same key.
 
     A batch writes only the keys that it changes, so its writes do not grow with the table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str],
-        compact_every: int | None = COMPACT_EVERY,
-    ):
-        super().__init__(spark, folder, schema, compact_every)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
+        super().__init__(spark, folder, schema)
         self.keys = keys
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows. Only the batches since the last full copy have to be sorted out."""
-        batches = self._live_batches(before)
-        full_copy = self._read(batches[:1]).drop(_BATCH)
+        """The current rows. The oldest and largest folder is only filtered, not sorted."""
+        batches = self.live_batches(before)
+        oldest = self._read(batches[:1]).drop(_BATCH)
         if len(batches) < 2:
-            return full_copy
+            return oldest
         changes = self._read(batches[1:])
-        return self._newest(changes).unionByName(self._without_keys_of(full_copy, changes))
+        unchanged = null_safe_join(oldest, changes.select(*self.keys), self.keys, "anti")
+        return self._merge(changes).unionByName(unchanged)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows of the keys in `wanted`; all others are dropped as they are scanned."""
-        stored, keys = self._read(self._live_batches(before)), wanted.select(*self.keys).distinct()
-        return self._newest(null_safe_join(stored, keys, self.keys, "semi"))
-
-    def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(self._without_keys_of(older, newer))
-
-    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        return null_safe_join(rows, others.select(*self.keys), self.keys, "anti")
+        """The current rows, narrowed to the keys in `wanted` as they are scanned."""
+        return self._merge(narrow_to_keys(self._read(self.live_batches(before)), wanted, self.keys))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _BATCH)
 
 
-def add_to_tables(additions: Mapping[AppendTable, DataFrame], batch_id: int) -> None:
-    """Add one batch's rows to several tables side by side."""
-    spark = next(iter(additions)).spark
-    concurrently(spark, [partial(table.add, rows, batch_id) for table, rows in additions.items()])
+def write_batch(contents: Mapping[BatchTable, DataFrame], batch_id: int) -> None:
+    """Write one batch's rows to several tables side by side."""
+    spark = next(iter(contents)).spark
+    concurrently(spark, [partial(table.write, rows, batch_id) for table, rows in contents.items()])

@@ -1,14 +1,14 @@
 """The raw layer: postings as the feeds showed them, in JSON.
 
-Ingestion writes splittable JSON Lines under `feed=<feed>/run_date=<date>`. Folders of multi-line
-JSON array files, as a simple crawler saves them, can be read as well.
+Ingestion writes splittable UTF-8 JSON Lines under `feed=<feed>/run_date=<date>`. Folders of
+multi-line JSON array files, as a simple crawler saves them, can be read as well.
 """
 
 from collections.abc import Set
 from datetime import date
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from hirelake.functions.common import let
 from hirelake.functions.json_text import array_objects, read_paths, well_formed
 from hirelake.schemas import CORRUPT_COLUMN, DATE, LANDED_RECORD, RAW_RECORD, TEXT, schema_of
 from hirelake.sources import files
-from hirelake.sources.tables import empty_table
+from hirelake.sources.tables import empty_table, write_partitions
 
 FEED_DAY = schema_of(feed=TEXT, run_date=DATE)
 # Columns that identify a record of the JSON Lines layer, and one of a folder of array files.
@@ -34,19 +34,10 @@ def write_feed_days(
     """
     spark = records.sparkSession
     landed_before = _landed_days(spark, folder, covered)
-    written = Observation()
-    (
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
-        records.hint("rebalance", *FEED_DAY.names)
-        .observe(written, F.collect_set(F.struct(*FEED_DAY.names)).alias("days"))
-        .write.partitionBy(*FEED_DAY.names)
-        .option("partitionOverwriteMode", "dynamic")
-        .json(folder, mode="overwrite", encoding="UTF-8")
-    )
-    if landed_before:
-        for feed, run_date in landed_before - {tuple(day) for day in written.get["days"]}:
-            day_folder = f"{folder}/feed={feed}/run_date={run_date}"
-            empty_table(spark, RAW_RECORD).write.json(day_folder, mode="overwrite")
+    written = write_partitions(records, folder, FEED_DAY.names, "json")
+    for feed, run_date in landed_before - written:
+        day_folder = f"{folder}/feed={feed}/run_date={run_date}"
+        empty_table(spark, RAW_RECORD).write.json(day_folder, mode="overwrite")
 
 
 def read_feed_days(

@@ -1,10 +1,16 @@
-"""Folders of named tables, each stored as `<name>.parquet`."""
+"""Reading and writing tables: named ones, stored as `<name>.parquet`, and partitioned ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.schemas import TABLES
+from hirelake.session import with_settings
+
+# Creating a file costs more than writing a few rows, so even little data should use all cores.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,7 +23,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def write_partitions(
+    rows: DataFrame,
+    folder: str,
+    columns: Sequence[str],
+    file_format: str = "parquet",
+    mode: str = "overwrite",
+) -> set[tuple]:
+    """Replace (or append to) just the partitions that have rows, and return those partitions.
+
+    The rows are rebalanced first: a small partition gets one file and a large one many tasks.
+    """
+    written = Observation()
+    observed = rows.hint("rebalance", *columns).observe(
+        written, F.collect_set(F.struct(*columns)).alias("partitions")
+    )
+    with with_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+        writer = observed.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*columns).save(folder, file_format, mode)
+    return set(map(tuple, written.get["partitions"]))
+
+
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A table of literals: one row, or as many as a generator among them yields."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets Spark drop the joins and unions they take part in."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return constants(spark, *columns).limit(0)

@@ -8,7 +8,7 @@ from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.operators.curation import accepted, enrich, rejected, screen
 from hirelake.operators.versions import revisions
 from hirelake.schemas import POSTING_KEY
-from hirelake.sources.batch_tables import AppendTable, KeyedTable, add_to_tables
+from hirelake.sources.batch_tables import BatchTable, KeyedTable, write_batch
 from hirelake.streaming.job import StreamJob
 
 
@@ -18,12 +18,12 @@ def curate_stream(
     """Append every raw row exactly once: enriched to `accepted`, or else to `quarantine`."""
     spark, screened = raw.sparkSession, screen(raw, rules)
     schema = enrich(accepted(screened), rules).schema
-    valid = AppendTable(spark, f"{folder}/accepted", schema, compact_every=None)
+    valid = BatchTable(spark, f"{folder}/accepted", schema)
     quarantine = quarantine_table(screened, folder, run_time)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         writes = {valid: enrich(accepted(batch), rules), quarantine: rejected(batch, run_time)}
-        add_to_tables(writes, batch_id)
+        write_batch(writes, batch_id)
 
     return StreamJob(screened, folder, apply_batch, valid.read)
 
@@ -45,15 +45,15 @@ def trusted_stream(
         stored = trusted.lookup(incoming, batch_id)
         winners = revisions(stored, incoming, rules.tiebreak, rules).select("current.*")
         writes = {trusted: enrich(winners, rules), quarantine: rejected(batch, run_time)}
-        add_to_tables(writes, batch_id)
+        write_batch(writes, batch_id)
 
     return StreamJob(screened, folder, apply_batch, trusted.read)
 
 
-def quarantine_table(screened: DataFrame, folder: str, run_time: datetime) -> AppendTable:
+def quarantine_table(screened: DataFrame, folder: str, run_time: datetime) -> BatchTable:
     """The quarantine of the job in `folder`."""
     schema = rejected(screened, run_time).schema
-    return AppendTable(screened.sparkSession, f"{folder}/quarantine", schema, compact_every=None)
+    return BatchTable(screened.sparkSession, f"{folder}/quarantine", schema)
 
 
 def valid_versions(raw: DataFrame, columns: tuple[str, ...], rules: CurationRules) -> DataFrame:

@@ -7,6 +7,7 @@ from hirelake.config import BOARD_COUNTRY, FEED_RULES, FeedRules
 from hirelake.plans.ingest import land_feeds
 from hirelake.sources.raw_layer import FEED_DAY, read_feed_days
 from hirelake.sources.scratch import cached
+from hirelake.sources.tables import write_partitions
 from hirelake.streaming.job import StreamJob
 
 
@@ -28,13 +29,13 @@ def ingest_stream(
     archive = f"{folder}/responses"
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        touched = batch.select(*FEED_DAY.names).distinct()
-        day_folders = {f"{archive}/run_date={day['run_date']}" for day in touched.collect()}
-        if not day_folders:
+        dates = write_partitions(batch, archive, ["run_date"], mode="append")
+        if not dates:
             return
-        batch.hint("rebalance", "run_date").write.parquet(archive, "append", "run_date")
+        day_folders = [f"{archive}/run_date={run_date}" for (run_date,) in dates]
         known = spark.read.schema(batch.schema).option("basePath", archive).parquet(*day_folders)
-        # `touched` has at most one row per configured feed and calendar day.
+        # At most one row per configured feed and calendar day.
+        touched = batch.select(*FEED_DAY.names).distinct()
         affected = known.join(F.broadcast(touched), FEED_DAY.names, "semi")
         from_board = F.col("feed") == BOARD_COUNTRY
         with cached(affected):

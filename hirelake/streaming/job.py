@@ -1,16 +1,20 @@
 """Running a streaming job, on live input or on an archived table."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake.session import with_settings
 from hirelake.sources import files
 from hirelake.sources.raw_layer import stream_json_lines
 from hirelake.sources.scratch import cached, scratch_folder
 
+# Lets the cached results of a small batch have few partitions, and so be written as few files.
+_BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -26,17 +30,20 @@ class StreamJob:
     apply_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval`, such as '5 minutes', or else stop when none is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self._read_once)
-            .trigger(**trigger)
-            .start()
-        )
+        # A stream keeps its own copy of the settings that it was started with.
+        with with_settings(self.stream.sparkSession, {**_BATCH_SETTINGS, **self.settings}):
+            return (
+                self.stream.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .foreachBatch(self._read_once)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process all the input that has arrived, and return."""

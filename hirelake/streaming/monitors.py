@@ -10,11 +10,11 @@ from hirelake.analytics.lifecycle import SPELL_GAP, has_identity, merge_spells,
 from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.functions.common import sum_or_zero
 from hirelake.operators.curation import REASON, normalize, screen
-from hirelake.operators.joins import null_safe_join, union_all
+from hirelake.operators.joins import narrow_to_keys, null_safe_join, union_all
 from hirelake.operators.searches import CELL, cell_columns, match_cells, search_filters
 from hirelake.operators.star import Warehouse
 from hirelake.schemas import DATE, LONG, POSTING_KEY, schema_of
-from hirelake.sources.batch_tables import AppendTable, KeyedTable, ReplacedTable, add_to_tables
+from hirelake.sources.batch_tables import KeyedTable, MergedTable, ReplacedTable, write_batch
 from hirelake.sources.scratch import cached
 from hirelake.streaming.job import StreamJob
 
@@ -39,7 +39,9 @@ def reject_rates_stream(
     )
     keys = ("window_start", "source")
     result = KeyedTable(raw.sparkSession, f"{folder}/result", rates.schema, keys)
-    return StreamJob(rates, folder, result.add, result.read, output_mode="update")
+    # The state is a row per window and source, so a few partitions hold it on any cluster.
+    few_partitions = {"spark.sql.shuffle.partitions": "8"}
+    return StreamJob(rates, folder, result.write, result.read, "update", few_partitions)
 
 
 def listing_spells_stream(
@@ -57,17 +59,15 @@ def listing_spells_stream(
         .select(*POSTING_KEY, *rules.version_order)
     )
     record = ["country", *rules.tiebreak]
-    seen = AppendTable(spark, f"{folder}/seen", sightings.select(*record).schema)
+    seen = MergedTable(spark, f"{folder}/seen", sightings.select(*record).schema)
     spells = KeyedTable(spark, f"{folder}/result", single_spells(sightings).schema, POSTING_KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        records = batch.distinct()
-        # Narrowing `seen` to this batch first spares shuffling all of it when the batch is small.
-        repeated = null_safe_join(seen.read(batch_id), records.select(*record), record, "semi")
-        with cached(null_safe_join(records, repeated, record, "anti")) as new:
+        repeated = narrow_to_keys(seen.read(batch_id), batch, record)
+        with cached(null_safe_join(batch.distinct(), repeated, record, "anti")) as new:
             stored = spells.lookup(batch, batch_id)
             merged = merge_spells(single_spells(new).unionByName(stored), gap)
-            add_to_tables({seen: new, spells: merged}, batch_id)
+            write_batch({seen: new, spells: merged}, batch_id)
 
     return StreamJob(sightings, folder, apply_batch, spells.read)
 
@@ -95,10 +95,10 @@ def search_counts_stream(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         matched = match_cells(_add_matches(batch, *CELL), searches)
-        result.replace(per_request(matched, result.read(batch_id)), batch_id)
+        result.write(per_request(matched, result.read(batch_id)), batch_id)
 
     def current() -> DataFrame:
-        return result.read() if result.batches() else per_request(result.read())
+        return result.read() if result.live_batches() else per_request(result.read())
 
     return StreamJob(counts, folder, apply_batch, current)
 

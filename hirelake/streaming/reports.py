@@ -99,13 +99,13 @@ def _revised_report(
             .groupBy(*groups)
             .agg(*(F.sum(name).alias(name) for name in measures))
         )
-        totals.replace(summed.where(F.col("job_count") != 0), batch_id)
-        result.replace(present(totals.read()), batch_id)
+        totals.write(summed.where(F.col("job_count") != 0), batch_id)
+        result.write(present(totals.read()), batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stored = versions.lookup(batch, batch_id)
         with cached(revisions(stored, batch, batch.columns, rules)) as revised:
-            store_versions = partial(versions.add, revised.select("current.*"), batch_id)
+            store_versions = partial(versions.write, revised.select("current.*"), batch_id)
             concurrently(spark, [store_versions, partial(update_report, revised, batch_id)])
 
     return StreamJob(postings, folder, apply_batch, result.read)

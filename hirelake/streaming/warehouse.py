@@ -14,7 +14,7 @@ from hirelake.operators.versions import revisions
 from hirelake.plans.warehouse import LOADED_COLUMNS
 from hirelake.schemas import FACTS, POSTING_KEY, TEXT, WAREHOUSE_TABLES, schema_of
 from hirelake.session import concurrently
-from hirelake.sources.batch_tables import AppendTable, KeyedTable, add_to_tables
+from hirelake.sources.batch_tables import KeyedTable, MergedTable, write_batch
 from hirelake.sources.scratch import cached
 from hirelake.streaming.curation import valid_versions
 from hirelake.streaming.job import StreamJob
@@ -32,7 +32,7 @@ class StreamedWarehouse:
         fact_schema = schema_of(FACTS, version, **dict.fromkeys(keys, TEXT))
         self.facts = KeyedTable(spark, f"{folder}/fact_job_postings", fact_schema, keys)
         self.dimensions = {
-            name: AppendTable(spark, f"{folder}/{name}", WAREHOUSE_TABLES[name])
+            name: MergedTable(spark, f"{folder}/{name}", WAREHOUSE_TABLES[name])
             for name in (f"dim_{dimension}" for dimension in DIMENSIONS)
         }
 
@@ -55,7 +55,7 @@ class StreamedWarehouse:
                 )
                 irregular = dimensions.irregular_members(members)
                 facts = dimensions.with_foreign_keys(identified, irregular)
-                self.facts.add(facts.withColumnsRenamed(_FACT_NAMES), batch_id)
+                self.facts.write(facts.withColumnsRenamed(_FACT_NAMES), batch_id)
 
     def _winners(self, postings: DataFrame, batch_id: int) -> DataFrame:
         """The versions that beat the stored facts, with the `job_id` of the fact they replace."""
@@ -70,7 +70,7 @@ class StreamedWarehouse:
         members = dimensions.key_members(found, stored)
         additions = dimensions.dimension_tables(members.where(F.col("existing_id").isNull()))
         tables = {self.dimensions[name]: rows for name, rows in additions.items()}
-        add_to_tables(tables, batch_id)
+        write_batch(tables, batch_id)
         return members
 
     def _with_job_ids(self, winners: DataFrame, batch_id: int) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 import pytest
 from hypothesis import HealthCheck, settings
 
-from hirelake.session import build_session
+from hirelake.session import build_session, with_settings
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -67,9 +67,5 @@ def as_if_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    usual = {name: spark.conf.get(name) for name in large}
-    for name, value in large.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in usual.items():
-        spark.conf.set(name, value)
+    with with_settings(spark, large):
+        yield

@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from hirelake.operators import joins
 from hirelake.schemas import LONG, TEXT, schema_of
-from hirelake.sources.batch_tables import AppendTable, KeyedTable, ReplacedTable
+from hirelake.sources import batch_tables
+from hirelake.sources.batch_tables import BatchTable, KeyedTable, MergedTable, ReplacedTable
 from tests.support import column, frame, rows
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
@@ -17,49 +19,63 @@ def content(table_rows) -> list[tuple]:
     return sorted(((row["key"], row["value"]) for row in rows(table_rows)), key=str)
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=3)
+@pytest.fixture(autouse=True)
+def early_merges(monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_FACTOR", 2)
+
+
+def test_a_keyed_table_behaves_like_a_dictionary_across_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     rng, expected = random.Random(2), {}
-    for batch_id in range(8):
+    for batch_id in range(11):
         earlier = sorted(expected.items(), key=str)
-        changes = dict.fromkeys(rng.sample([None, "", "a", "b", "c"], batch_id % 4), batch_id)
-        table.add(entries(spark, changes), batch_id)
+        changes = dict.fromkeys(rng.sample([None, "", "a", "b", "c"], batch_id % 3), batch_id)
+        table.write(entries(spark, changes), batch_id)
         expected |= changes
         assert content(table.read()) == sorted(expected.items(), key=str)
         assert content(table.read(before=batch_id)) == earlier
-    assert content(table.lookup(entries(spark, {None: 0, "absent": 0}))) == [(None, expected[None])]
-    assert all("batch=6" in path or "batch=7" in path for path in table.read().inputFiles())
+    assert table.live_batches() == [7, 9, 10]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_lookup_finds_the_current_rows_of_its_keys(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch_id, keys in enumerate([[None, "a", "b"], ["a"], [None]]):
+        table.write(entries(spark, dict.fromkeys(keys, batch_id)), batch_id)
+    wanted = entries(spark, {None: 0, "a": 0, "absent": 0})
+    assert content(table.lookup(wanted)) == [("a", 1), (None, 2)]
 
 
-def test_compaction_keeps_an_append_tables_repeats(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA, compact_every=2)
-    for batch_id in range(4):
-        table.add(entries(spark, {"same": 1}), batch_id)
-    assert table.read().count() == 4
+def test_merging_folders_keeps_repeated_rows(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(5):
+        table.write(entries(spark, {"same": 1}), batch_id)
+    assert table.read().count() == 5
 
 
 def test_a_replayed_batch_changes_nothing(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
     for batch_id in (0, 1, 1):
-        table.add(entries(spark, {"a": batch_id}), batch_id)
+        table.write(entries(spark, {"a": batch_id}), batch_id)
     assert sorted(column(table.read(), "value")) == [0, 1]
 
 
 def test_an_unfinished_write_leaves_the_previous_version_readable(spark, tmp_path):
     table = ReplacedTable(spark, str(tmp_path), SCHEMA)
-    table.replace(entries(spark, {"a": 0}), 0)
+    table.write(entries(spark, {"a": 0}), 0)
     (tmp_path / "batch=1").mkdir()
     # Made up for the test: what a writer that was killed might leave behind.
     (tmp_path / "batch=1" / "part-0.parquet").write_text("half a file")
     assert content(table.read()) == [("a", 0)]
-    table.replace(entries(spark, {"b": 1}), 1)
+    table.write(entries(spark, {"b": 1}), 1)
     assert content(table.read()) == [("b", 1)]
 
 
 @pytest.mark.parametrize("batch_id", [0, 3])
 def test_batches_of_another_checkpoint_are_refused(spark, tmp_path, batch_id):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
     for written in range(2):
-        table.add(entries(spark, {}), written)
+        table.write(entries(spark, {}), written)
     with pytest.raises(RuntimeError):
-        table.add(entries(spark, {}), batch_id)
+        table.write(entries(spark, {}), batch_id)

@@ -26,7 +26,8 @@ def test_well_formed_agrees_with_a_strict_parser_on_damaged_documents(spark):
         at = rng.randrange(len(text) + 1)
         inserted, resume = rng.choice([*'[]{},:"\\\t 0x', ""]), at + rng.randrange(2)
         texts.append(text[:at] + inserted + text[resume:])
-    texts += ["[1],2", "[1],2]", "{} {}", "[NaN]", "{'a': 1}", "[1,]", "[/**/]", '"[]"', "7", "\ufeff[]"]
+    texts += ["[1],2", "[1],2]", "{} {}", "[NaN]", "{'a': 1}", "[1,]", "[/**/]"]
+    texts += ['"[]"', "7", "\ufeff[]"]
 
     found = evaluate(spark, well_formed, texts)
     assert [text and json.loads(text) for text in found] == list(map(strict_load, texts))

@@ -3,6 +3,7 @@ from datetime import date
 
 from hirelake.functions.parsing import (
     format_instant,
+    parse_informal_salary,
     parse_instant,
     parse_posted_date,
     parse_salary,
@@ -31,6 +32,13 @@ def test_other_salary_text_is_null(spark):
     assert set(evaluate(spark, parse_salary, texts)) == {None}
 
 
+def test_informal_salaries(spark):
+    cases = {"50k": 50000, "72.5 K": 72500, "60,000": 60000, "€48000": 48000, "1 200 €": 1200}
+    cases |= {"R$ 1.234.567,89": 1234567.89, "$1,234.5": 1234.5}
+    cases |= dict.fromkeys(["50-60k", "k", "€", "1,2345", "competitive", None])
+    assert evaluate(spark, parse_informal_salary, cases) == list(cases.values())
+
+
 def test_instants_are_utc_unless_they_have_an_offset(spark):
     cases = {
         "2026-03-01T08:04:25.816845+00:00": "2026-03-01T08:04:25.816845",

@@ -1,5 +1,7 @@
 """What the streaming jobs do batch by batch, and when they are stopped in the middle of one."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -57,8 +59,8 @@ def values(result, *names: str) -> list[tuple]:
     return sorted(tuple(row[name] for name in names) for row in rows(result))
 
 
-def stop_once(job, monkeypatch, table: str, after_writing: bool) -> None:
-    write = BatchTable._write
+def stop_once(build_job, monkeypatch, table: str, after_writing: bool) -> None:
+    write = BatchTable.write
 
     def interrupted(self, batch, batch_id):
         is_target = self.folder.endswith(f"/{table}")
@@ -68,8 +70,8 @@ def stop_once(job, monkeypatch, table: str, after_writing: bool) -> None:
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchTable, "_write", interrupted)
-        job.catch_up()
+        patch.setattr(BatchTable, "write", interrupted)
+        build_job().catch_up()
 
 
 @pytest.mark.parametrize(
@@ -92,14 +94,14 @@ def stop_once(job, monkeypatch, table: str, after_writing: bool) -> None:
 def test_a_stop_inside_a_batch_loses_and_doubles_nothing(
     inbox, folder, monkeypatch, name, table, after_writing
 ):
-    job = RAW_JOBS[name](inbox.stream, folder)
+    build_job = partial(RAW_JOBS[name], inbox.stream, folder)
+    job = build_job()
     inbox.feed(job, version(1, "a", 1, company="A", salary_min="10"), version(2, "b", 1, title=""))
     inbox.put(version(3, "a", 2, company="B", salary_min="20"), version(4, "c", 1, salary_min="5"))
-    stop_once(job, monkeypatch, table, after_writing)
+    stop_once(build_job, monkeypatch, table, after_writing)
     assert job.result().count() > 0
 
-    restarted = RAW_JOBS[name](inbox.stream, folder)
-    result = inbox.feed(restarted, version(5, "c", 1, company="B", salary_min="7"))
+    result = inbox.feed(build_job(), version(5, "c", 1, company="B", salary_min="7"))
     at_once = RAW_JOBS[name](inbox.stream, f"{folder}-at-once")
     at_once.catch_up()
     assert_same_rows(result, at_once.result())
@@ -169,10 +171,12 @@ def test_search_counts_add_up_across_a_stop(spark, tmp_path, folder, monkeypatch
     dimensions = warehouse_of(spark, dim_date=[{"id": 1, "date": TODAY}])
     saved = [{"request_id": 1}, {"request_id": 2, "country": "zz"}]
     requests = frame(spark, LISTING_REQUESTS, saved)
-    job = monitors.search_counts_stream(facts.stream, dimensions, requests, folder, TODAY)
+    arguments = facts.stream, dimensions, requests, folder, TODAY
+    build_job = partial(monitors.search_counts_stream, *arguments)
+    job = build_job()
     facts.feed(job, {"id": 5, "date_id": 1}, {"id": 1})
     facts.put({"id": 3, "date_id": 1})
-    stop_once(job, monkeypatch, "result", after_writing=True)
+    stop_once(build_job, monkeypatch, "result", after_writing=True)
     result = facts.feed(job, {"id": 4, "date_id": 1})
     assert values(result, *result.columns) == [(1, 4, 3, 3, TODAY), (2, 0, 0, None, None)]
 
