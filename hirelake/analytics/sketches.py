@@ -13,8 +13,8 @@ from hirelake.sources.tables import write_partitions
 
 # HyperLogLog sketches of 2^14 registers: 16 kB at most, with a standard error of 0.8%.
 HLL_PRECISION = 14
-# Quantile summaries are off by at most 1/2000 in rank.
-QUANTILE_ACCURACY = 2_000
+# Quantile summaries are off by at most 1/1000 in rank.
+QUANTILE_ACCURACY = 1_000
 # Frequent-item sketches of this size are off by at most 0.03% of all rows.
 TRACKED_TITLES = 10_000
 # The tasks' sketches are merged by this many reducers before the last merge.

@@ -6,7 +6,6 @@ no stale pages and touches no other day.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,17 +77,17 @@ def unite_feeds(records: Sequence[DataFrame]) -> DataFrame:
 
 def _land_both(
     paged: DataFrame, board: DataFrame, offered: DataFrame, raw_folder: str, rules: FeedRules
-) -> list[date]:
+) -> list[str]:
     records = [paged_records(paged, rules), offered.where("wanted")]
     return _land(records, [_paged_days(paged, rules), _board_days(board)], raw_folder)
 
 
-def _land(records: Sequence[DataFrame], days: Sequence[DataFrame], raw_folder: str) -> list[date]:
+def _land(records: Sequence[DataFrame], days: Sequence[DataFrame], raw_folder: str) -> list[str]:
     """Replace the feeds' `days` by their records, and return the dates among them."""
     fetched = union_all(days).distinct().collect()
     filed = unite_feeds(records).withColumn("feed", F.col("_country"))
     write_feed_days(filed, raw_folder, {(feed, day) for feed, day in fetched if feed})
-    return sorted({day for _, day in fetched})
+    return sorted({day.isoformat() for _, day in fetched})
 
 
 def _paged_days(responses: DataFrame, rules: FeedRules) -> DataFrame:
@@ -105,7 +104,7 @@ def _read_back(
     spark: SparkSession,
     raw_folder: str,
     feeds: Sequence[str],
-    dates: list[date],
+    dates: list[str],
     offered: DataFrame | None = None,
 ) -> Ingestion:
     ingested = F.col("feed").isin(*feeds) & F.col("run_date").isin(dates)
@@ -114,7 +113,7 @@ def _read_back(
 
 
 def _report(
-    landed: DataFrame, offered: DataFrame | None, feeds: list[str], dates: list[date]
+    landed: DataFrame, offered: DataFrame | None, feeds: list[str], dates: list[str]
 ) -> DataFrame:
     every_day = (
         constants(landed.sparkSession, F.explode(F.lit(feeds)).alias("feed"))

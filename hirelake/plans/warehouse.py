@@ -47,11 +47,11 @@ def build_warehouse(postings: DataFrame, id_column: str | None = None) -> Wareho
 
 
 def load_warehouse(postings: DataFrame, folder: str, id_column: str | None = None) -> Warehouse:
-    """Replace the four tables in `folder` by `build_warehouse`, then check what was written."""
-    write_tables(build_warehouse(postings, id_column).tables(), folder)
-    loaded = read_warehouse(postings.sparkSession, folder)
-    dimensions.check_keys(loaded.tables())
-    return loaded
+    """Replace the four tables in `folder` by `build_warehouse`, once its keys are found sound."""
+    tables = build_warehouse(postings, id_column).tables()
+    dimensions.check_keys(tables)
+    write_tables(tables, folder)
+    return read_warehouse(postings.sparkSession, folder)
 
 
 def merge_dimensions(postings: DataFrame, source_folder: str, target_folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hirelake.analytics.volume import daily_counts
 from hirelake.functions.common import is_positive_finite
 from hirelake.functions.text import clean_tags
 from hirelake.models import forecast, pay_effects, roles, salary, seniority, tags
+from hirelake.operators.joins import hot_key_join
 from hirelake.queries.inputs import RUN_DATE, trusted
 from hirelake.sources.scratch import materialize, scratch_folder
 from hirelake.sources.warehouse import read_warehouse
@@ -61,8 +62,7 @@ def company_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trusted posting with its role and job family, and that family's volume and pay."""
     families = materialize(roles.role_families(trusted(spark, data_dir)))
-    comparison = roles.family_comparison(families)
-    return families.join(comparison, "family").select(*families.columns, *comparison.columns[1:])
+    return hot_key_join(families, roles.family_comparison(families), ["family"])
 
 
 def _split(rows: DataFrame, is_training: Column) -> tuple[DataFrame, DataFrame]:

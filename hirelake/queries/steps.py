@@ -6,7 +6,7 @@ These answer the question "where did this value come from?" without running a wh
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.config import PAGED_FIELDS, CurationRules
+from hirelake.config import FEED_RULES, PAGED_FIELDS, CurationRules
 from hirelake.functions import parsing
 from hirelake.operators import curation, feed_records, paged_feed, serving
 from hirelake.operators.board_feed import offered_records
@@ -60,10 +60,10 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table written as JSON Lines by source and run date, and read back."""
-    folder = new_lake(spark).raw
-    filed = raw_postings(spark, data_dir).withColumn("feed", F.col("_source"))
-    raw_layer.write_feed_days(filed, folder)
+    """The raw table written as JSON Lines by feed and run date, and read back."""
+    folder, country = new_lake(spark).raw, F.lower("_country")
+    feed = F.when(country.isin(*FEED_RULES.feeds), country).otherwise("other")
+    raw_layer.write_feed_days(raw_postings(spark, data_dir).withColumn("feed", feed), folder)
     landed = raw_layer.read_feed_days(spark, folder, schema_of(RAW_RECORD, seq=LONG))
     return landed.select(*RAW_POSTINGS.names)
 

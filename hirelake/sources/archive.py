@@ -50,13 +50,17 @@ def read_archive(archive: DataFrame) -> DataFrame:
 
 def archived_path(restored_path: Column) -> Column:
     """The name that a restored file had in the archive."""
-    return F.url_decode(F.replace(restored_path, F.lit("~")))
+    return F.url_decode(F.regexp_replace(restored_path, "!/|~", ""))
 
 
 def _escaped_path(path: Column) -> Column:
-    """URL-encode the path, and put '~' before each part that is empty or starts with . or _."""
+    """URL-encode the path, and then mend its parts with marks that the encoding never leaves.
+
+    '!/' breaks a part that has grown too long; '~' defuses one that Hadoop would skip or hide.
+    """
     encoded = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))
-    return F.regexp_replace(encoded, r"(?<![^/])(?=[._/]|\z)", "~")
+    broken = F.regexp_replace(encoded, "[^/]{200}(?=[^/]{20})", "$0!/")
+    return F.regexp_replace(broken, r"(?<![^/])(?=[._/]|\z)|(?=_COPYING_)", "~")
 
 
 def _write_file(file_system: FileSystem, path: str, content: bytes) -> None:

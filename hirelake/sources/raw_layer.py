@@ -128,10 +128,11 @@ def _path_below(spark: SparkSession, folder: str) -> Column:
 
 def _landed_days(
     spark: SparkSession, folder: str, days: Set[tuple[str, date]]
-) -> set[tuple[str, date]]:
-    """Those of `days` that have a folder already."""
+) -> set[tuple[str, str]]:
+    """Those of `days` that have a folder already, as the folders name them."""
     landed = {
-        feed: set(files.partition_values(spark, f"{folder}/feed={feed}", "run_date"))
+        (feed, run_date)
         for feed in {feed for feed, _ in days}
+        for run_date in files.partition_values(spark, f"{folder}/feed={feed}", "run_date")
     }
-    return {(feed, run_date) for feed, run_date in days if run_date.isoformat() in landed[feed]}
+    return landed & {(feed, run_date.isoformat()) for feed, run_date in days}

@@ -29,15 +29,14 @@ def write_partitions(
     columns: Sequence[str],
     file_format: str = "parquet",
     mode: str = "overwrite",
-) -> set[tuple]:
-    """Replace (or append to) just the partitions that have rows, and return those partitions.
+) -> set[tuple[str, ...]]:
+    """Replace (or append to) just the partitions that have rows, and return their values as text.
 
     The rows are rebalanced first: a small partition gets one file and a large one many tasks.
     """
     written = Observation()
-    observed = rows.hint("rebalance", *columns).observe(
-        written, F.collect_set(F.struct(*columns)).alias("partitions")
-    )
+    partitions = F.collect_set(F.array(*(F.col(name).cast("string") for name in columns)))
+    observed = rows.hint("rebalance", *columns).observe(written, partitions.alias("partitions"))
     with with_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*columns).save(folder, file_format, mode)

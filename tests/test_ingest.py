@@ -1,6 +1,6 @@
 import json
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from hirelake.config import FEED_RULES, FeedRules
 from hirelake.plans.ingest import ingest_board_feed, ingest_feeds, ingest_paged_feed
@@ -141,6 +141,13 @@ def test_a_rerun_replaces_whole_days_of_the_countries_it_fetched(spark, tmp_path
     assert landed_ids(spark, tmp_path) == ["gb", "old"]
 
 
+def test_a_nonsensical_run_date_is_landed_and_replaced_like_any_other(spark, tmp_path):
+    for status, expected in ((200, [1]), (500, [0])):
+        responses = paged_frame(spark, page(1, 1, "a", run_date=date.min, status=status))
+        report = ingest_paged_feed(responses, str(tmp_path), FeedRules(countries=("us",))).report
+        assert column(report, "landed") == expected
+
+
 def test_a_board_rerun_without_jobs_empties_its_day(spark, tmp_path):
     first = board_frame(spark, board_json(1, "Data A"), board_json(2, "Data B", run_date=YESTERDAY))
     ingest_board_feed(first, str(tmp_path))

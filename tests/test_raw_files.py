@@ -44,6 +44,7 @@ def test_paths_are_relative_to_a_root_of_any_name(spark, tmp_path):
 
 def test_archived_names_cannot_leave_the_folder_and_come_back_unchanged(spark, tmp_path):
     names = ["../up.json", "/rooted.json", "a//b.json", "a/./b.json", "_x/.y.json", "ü 🚀/~.json"]
+    names += ["é" * 120 + ".json", "why!/b.json"]
     archive = frame(spark, RAW_FILES, ({"file_path": name, "body": "{}"} for name in names))
     assert restore_files(archive, str(tmp_path / "inner")) == len(names)
     assert len(stored_files(tmp_path / "inner")) == len(stored_files(tmp_path)) == len(names)

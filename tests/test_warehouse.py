@@ -19,6 +19,7 @@ from tests.support import (
     project,
     rows,
     sql_rows,
+    stored_files,
     table_rows,
     warehouse_of,
 )
@@ -94,6 +95,13 @@ def test_a_reload_gives_the_same_tables(spark, odd_dir, tmp_path):
         assert_same_rows(table, expected)
 
 
+def test_a_load_with_repeated_ids_leaves_the_warehouse_as_it_was(spark, odd_dir, own_copy):
+    before = stored_files(own_copy)
+    with pytest.raises(dimensions.IntegrityError):
+        load_warehouse(trusted(spark, odd_dir).withColumn("seq", F.lit(1)), own_copy, "seq")
+    assert stored_files(own_copy) == before
+
+
 @pytest.mark.usefixtures("colliding_hashes")
 def test_colliding_hashes_still_give_unique_keys(spark, odd_dir, tmp_path):
     loaded = load_warehouse(materialize(trusted(spark, odd_dir)), str(tmp_path)).listing()
