@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.analytics.salaries import PEERS
-from hirelake.functions.common import is_positive_finite
+from hirelake.functions.common import is_positive_finite, sum_or_zero
 from hirelake.functions.text import WORD_CHARACTERS, clean_tags
 from hirelake.operators.joins import hot_key_join
 from hirelake.operators.ranking import exact_median, exact_quantiles
 from hirelake.sources.scratch import materialize
 
+# The largest vocabulary that is broadcast, counting each tag's text and its row's overhead.
+MAX_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def weekly_tag_demand(postings: DataFrame) -> DataFrame:
     """Per week and tag: its postings, their share of the tagged ones, and last week's count."""
@@ -89,9 +93,9 @@ def frequent_tag_sets(
 def skill_mentions(postings: DataFrame) -> DataFrame:
     """Per country, the postings whose description mentions each known tag, tagged with it or not.
 
-    The vocabulary grows with the data, so it is joined rather than shipped to every task. A tag of
-    one word is found by that join alone. Any other tag ('machine learning', 'c++') is joined by
-    its rarest token, and then looked for in just the descriptions that have that token.
+    Each description is cut into tokens, which are joined with the vocabulary. A tag of one word is
+    found by that join alone. Any other tag ('machine learning', 'c++') is joined by its rarest
+    token, and then looked for in just the descriptions that have that token.
     """
     texts = materialize(
         postings.select(
@@ -102,14 +106,12 @@ def skill_mentions(postings: DataFrame) -> DataFrame:
         )
     )
     vocabulary = materialize(_with_anchor(texts.select(F.explode("tags").alias("tag")).distinct()))
-    candidates = texts.select("seq", F.explode(_tokens(F.col("text"))).alias("anchor"))
-    candidates = candidates.join(vocabulary, "anchor").select("seq", "tag")
 
     tag, text = F.col("tag"), F.col("text")
     is_word = tag.rlike(rf"\A[{WORD_CHARACTERS}]+\z")
     stands_alone = text.contains(tag) & _with_word_edges(text).contains(_with_word_edges(tag))
     mentions = (
-        texts.join(candidates, "seq")
+        _with_candidate_tags(texts, vocabulary)
         .where(is_word | stands_alone)
         .groupBy("country", "tag")
         .agg(
@@ -121,6 +123,19 @@ def skill_mentions(postings: DataFrame) -> DataFrame:
     return shared.withColumn("share", F.col("postings") / F.col("count")).drop("count")
 
 
+def _with_candidate_tags(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each text once for every `tag` whose anchor is among its tokens.
+
+    A small vocabulary goes to the texts. With a large one the tokens are shuffled, without their
+    text, and only the tags found are joined back to it.
+    """
+    tokens = texts.withColumn("anchor", F.explode(_tokens(F.col("text"))))
+    row_bytes = F.octet_length("tag") + F.octet_length("anchor") + _ROW_OVERHEAD_BYTES
+    if vocabulary.agg(sum_or_zero(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES:
+        return tokens.join(F.broadcast(vocabulary), "anchor")
+    return texts.join(tokens.select("seq", "anchor").join(vocabulary, "anchor"), "seq")
+
+
 def _tokens(text: Column) -> Column:
     """The distinct words of a text, and its distinct other characters except the space."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+|[^ ]"), 0))

@@ -78,8 +78,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Check the run date's quarantine against the current rules and re-admit what passes."""
-    folders = args.lake.trusted, args.lake.quarantine
-    outcomes = maintenance.replay_quarantine(spark, *folders, args.run_date, args.rules)
+    lake, rules = args.lake, args.rules
+    if "file_path" in read_snapshot(spark, lake.quarantine, args.run_date).columns:
+        rules = replace(rules, tiebreak=raw_layer.ARRAY_FILE_ORDER)
+    outcomes = maintenance.replay_quarantine(
+        spark, lake.trusted, lake.quarantine, args.run_date, rules
+    )
     _print(outcomes.groupBy("outcome").count())
 
 

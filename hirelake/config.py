@@ -50,6 +50,9 @@ BOARD_FIELDS = {
     "posted_date": ("date",),
 }
 
+# A tiebreak for raw rows that have no record number; normalization derives it from their content.
+CONTENT_HASH = "content_hash"
+
 # Defaults and upper bounds of the serving queries' arguments.
 DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE = 100, 500
 DEFAULT_TOP_N, MAX_TOP_N = 20, 100
@@ -102,10 +105,10 @@ class FeedRules:
 class CurationRules:
     """How raw rows become trusted postings.
 
-    `tiebreak` names raw columns that together identify a record; among versions ingested at the
-    same instant the greatest wins. They are carried into the trusted layer, and so are
-    `extra_columns`. `extra_checks` are (reason, SQL condition) pairs that a normalized row has to
-    pass after the built-in checks, such as `("missing_id", "id <> ''")`.
+    `tiebreak` names raw columns that together identify a record, or `CONTENT_HASH`; among versions
+    ingested at the same instant the greatest wins. They are carried into the trusted layer, and so
+    are `extra_columns`. `extra_checks` are (reason, SQL condition) pairs that a normalized row has
+    to pass after the built-in checks, such as `("missing_id", "id <> ''")`.
     """
 
     countries: tuple[str, ...] = (*PAGED_COUNTRIES, BOARD_COUNTRY)

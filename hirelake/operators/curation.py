@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.config import CURATION_RULES, CurationRules
+from hirelake.config import CONTENT_HASH, CURATION_RULES, CurationRules
 from hirelake.functions.common import first_label
 from hirelake.functions.parsing import parse_instant, parse_posted_date, parse_salary
 from hirelake.functions.postings import best_title, in_usd, is_remote, seniority_of
@@ -30,6 +30,8 @@ def normalize(
     `country` is the one the feed was asked for, since the payload's own is unreliable.
     """
     present = set(raw.columns)
+    if CONTENT_HASH in rules.tiebreak:
+        raw = raw.withColumn(CONTENT_HASH, F.xxhash64(F.to_json(F.struct(*sorted(present)))))
 
     def field(name: str) -> Column:
         return (F.col(name) if name in present else F.lit(None)).cast(RAW_RECORD[name].dataType)

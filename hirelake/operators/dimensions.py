@@ -63,28 +63,22 @@ def dimension_tables(members: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def irregular_members(members: DataFrame) -> DataFrame:
-    """The members whose id is not their hash: they collided, or were keyed by other means."""
-    return members.where(F.col("id") != hashed_key(MEMBER))
+def with_foreign_keys(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `company_id`, `location_id` and `date_id` to postings, from their keyed `members`.
 
-
-def with_foreign_keys(postings: DataFrame, irregular: DataFrame) -> DataFrame:
-    """Add `company_id`, `location_id` and `date_id` to postings.
-
-    A posting computes the keys of its members itself and looks up only the `irregular_members`.
-    Those are normally none, so the postings are not shuffled however large the dimensions are.
+    A posting hashes its members itself. Only a member whose id is not its hash has to be looked up,
+    so normally there is no join and no shuffle, however large the dimensions are.
     """
+    irregular = members.where(F.col("id") != hashed_key(MEMBER))
+    to_look_up = {name for (name,) in irregular.select("dimension").distinct().collect()}
     for name in DIMENSIONS:
-        member = _member_of_posting(name)
-        lookup = irregular.where(F.col("dimension") == name).select(
-            F.struct(*MEMBER).alias("_member"), F.col("id").alias("_id")
-        )
-        regular = F.when(member.isNotNull(), hashed_key([member[part] for part in MEMBER]))
-        postings = (
-            postings.join(lookup, member == F.col("_member"), "left")
-            .withColumn(f"{name}_id", F.coalesce("_id", regular))
-            .drop("_member", "_id")
-        )
+        key, member = f"{name}_id", _member_of_posting(name)
+        hashed = F.when(member.isNotNull(), hashed_key([member[part] for part in MEMBER]))
+        postings = postings.withColumn(key, hashed)
+        if name in to_look_up:
+            lookup = irregular.select(F.struct(*MEMBER).alias("_member"), F.col("id").alias("_id"))
+            found = postings.join(lookup, member == F.col("_member"), "left")
+            postings = found.withColumn(key, F.coalesce("_id", key)).drop("_member", "_id")
     return postings
 
 

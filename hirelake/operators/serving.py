@@ -11,6 +11,7 @@ from hirelake.functions.common import all_of
 from hirelake.operators.salary_means import salary_means, salary_totals
 from hirelake.operators.searches import answer_requests
 from hirelake.operators.star import LISTING_COLUMNS, Warehouse
+from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import constants
 
 # Up to this many leading rows, a page is cut from a top-k. Deeper ones are located by counting.
@@ -34,7 +35,8 @@ class Filters:
         if self.seniority:
             given.append(F.col("seniority") == self.seniority.lower())
         if self.salary_min is not None:
-            given.append(F.col("salary_min") >= float(self.salary_min))
+            # NaN is above every number, but Parquet's statistics omit it and would skip its rows.
+            given.append((F.col("salary_min") >= float(self.salary_min)) | F.isnan("salary_min"))
         if self.is_remote is not None:
             given.append(F.col("is_remote") == self.is_remote)
         return all_of(given)
@@ -141,7 +143,9 @@ def _deep_page(warehouse: Warehouse, filters: Filters, limit: int, offset: int)
         F.lit(limit).alias("page_limit"),
         F.lit(offset).alias("page_offset"),
     )
-    return answer_requests(warehouse, request).drop("request_id").orderBy("row_no").limit(limit)
+    # Stored, because Spark would fold literals into the join and leave it without a key.
+    page = answer_requests(warehouse, materialize(request))
+    return page.drop("request_id").orderBy("row_no").limit(limit)
 
 
 def _check_range(name: str, value: int, most: int) -> None:

@@ -40,8 +40,7 @@ def build_warehouse(postings: DataFrame, id_column: str | None = None) -> Wareho
     if id_column is None:
         postings = assign_keys(postings.select("id", *LOADED_COLUMNS), POSTING_KEY, "job_id")
     members = assign_keys(materialize(dimensions.needed_members(postings)), dimensions.MEMBER, "id")
-    irregular = materialize(dimensions.irregular_members(members))
-    facts = dimensions.with_foreign_keys(postings, irregular)
+    facts = dimensions.with_foreign_keys(postings, members)
     facts = facts.withColumn("id", F.col(id_column or "job_id")).select(*FACTS.names)
     return Warehouse(facts, *dimensions.dimension_tables(members).values())
 

@@ -1,6 +1,6 @@
 """Tables with an `id` column in a relational database, read and written in parallel over JDBC.
 
-The statements are standard SQL, as PostgreSQL 15 and later and Apache Derby understand it.
+The database has to support the standard MERGE statement, which PostgreSQL does from version 15.
 """
 
 import uuid

@@ -75,7 +75,7 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     A file holds an array of records, a lone record or nothing. Any other file gives one row, with
     the file's text in the corrupt column and no fields. Files are read whole and checked here
     because Spark's JSON reader ignores trailing damage, yet rejects a whole file for one field of
-    an unexpected type.
+    an unexpected type. As everywhere in Spark, names that start with . or _ are hidden.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")

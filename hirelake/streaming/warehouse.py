@@ -53,8 +53,7 @@ class StreamedWarehouse:
                         partial(self._with_job_ids, winners, batch_id),
                     ],
                 )
-                irregular = dimensions.irregular_members(members)
-                facts = dimensions.with_foreign_keys(identified, irregular)
+                facts = dimensions.with_foreign_keys(identified, members)
                 self.facts.write(facts.withColumnsRenamed(_FACT_NAMES), batch_id)
 
     def _winners(self, postings: DataFrame, batch_id: int) -> DataFrame:

@@ -71,7 +71,9 @@ def test_array_files_can_be_curated_and_compacted(spark, run, tmp_path):
     source = tmp_path / "files"
     (source / "us").mkdir(parents=True)
     (source / "us" / f"{TODAY}.json").write_text('[{"title": "Cook", "_country": "us"}]')
-    assert json.loads(*run("curate", "--lake", tmp_path, "--array-files", source))["valid"] == 1
+    today = ("--lake", tmp_path, "--run-date", TODAY)
+    assert json.loads(*run("curate", *today, "--array-files", source))["valid"] == 1
+    assert run("replay", *today) == []
     run("compact", "--source", source, "--target", tmp_path / "compact")
     assert spark.read.json(str(tmp_path / "compact" / "records")).first()["feed"] == "us"
 

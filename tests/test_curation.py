@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from hirelake.config import CURATION_RULES, CurationRules
+from hirelake.config import CONTENT_HASH, CURATION_RULES, CurationRules
 from hirelake.functions.postings import seniority_of
 from hirelake.operators.curation import (
     REASON,
@@ -114,6 +114,16 @@ def test_the_latest_valid_version_of_each_posting_is_trusted(spark, partitions):
     assert sorted(column(trusted, "seq")) == [1, 5, 6, 7, 10, 11]
 
 
+def test_without_record_numbers_a_tie_goes_the_same_way_in_any_order(spark):
+    rules = CurationRules(tiebreak=(CONTENT_HASH,))
+    tied = [{"id": "a", "company": name} for name in ("A", "B", None, "")]
+    winners = [
+        rows(trusted_postings(screen(numbered(spark, *order).drop("seq"), rules), rules))
+        for order in (tied, tied[::-1])
+    ]
+    assert len(winners[0]) == 1 and winners[0] == winners[1]
+
+
 def test_a_run_reports_its_counts_and_partitions_by_country(spark, tmp_path):
     lake = Lake.under(str(tmp_path))
     raw = numbered(spark, {"id": "a"}, {"id": "a"}, {"_country": "gb"}, {"title": ""})

@@ -68,6 +68,11 @@ def test_html_is_parsed_once(spark, odd_dir):
     assert plan_of(QUERIES["union_sources"](spark, odd_dir)).count("ArrowEvalPython") == 1
 
 
+def test_facts_get_their_keys_without_a_join(spark, odd_dir):
+    plan = plan_of(QUERIES["build_fact"](spark, odd_dir))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_a_page_is_a_top_k_over_a_filtered_scan(spark, odd_dir):
     plan = plan_of(QUERIES["list_jobs"](spark, odd_dir))
     assert "TakeOrderedAndProject(limit=105" in plan and "rangepartitioning" not in plan

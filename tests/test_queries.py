@@ -4,6 +4,7 @@ from importlib.resources import files
 
 import pytest
 
+from hirelake.analytics import skills
 from hirelake.plans.curate import NoValidPostings
 from hirelake.queries import sql_statement
 from hirelake.queries.catalog import QUERIES
@@ -25,6 +26,13 @@ def test_result_is_what_the_sql_states(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_statement(name))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["skill_mentions", "export_listing_pages", "company_profiles"])
+def test_the_plans_for_large_tables_give_the_same_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(skills, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_statement(name))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_tables_without_rows(spark, empty_dir, name):
     if name in FAIL_WITHOUT_INPUT:
