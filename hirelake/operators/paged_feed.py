@@ -27,7 +27,7 @@ RESULTS_KEY = "results"
 def crawls(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFrame:
     """One row per crawl and country, with `pages` and the number of leading good ones.
 
-    `pages` has one entry for each page up to the cap: its `problem` (null if it is good), its
+    `pages` has one entry for each `page` up to the cap: its `problem` (null if it is good), its
     `fetched_at` and its `results` as JSON text.
     """
     page_numbers = range(1, rules.page_cap + 1)
@@ -45,13 +45,8 @@ def unnest_pages(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFra
     kept = F.slice("pages", 1, F.col("pages_kept").cast("int"))
     return (
         crawls(responses.where(F.col("country").isin(*rules.countries)), rules)
-        .select(*CRAWL, F.posexplode(kept).alias("index", "content"))
-        .select(
-            *CRAWL,
-            (F.col("index") + 1).alias("page"),
-            "content.fetched_at",
-            F.posexplode("content.results").alias("item", "record"),
-        )
+        .select(*CRAWL, F.inline(kept))
+        .select(*CRAWL, "page", "fetched_at", F.posexplode("results").alias("item", "record"))
         .where(F.col("record").isNotNull())
     )
 
@@ -65,7 +60,7 @@ def paged_records(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFr
     return stamped.select("*", F.lit(SOURCE).alias("route"), *fields).drop("record")
 
 
-def _read_page(response: Column) -> Column:
+def _read_page(response: Column, index: Column) -> Column:
     def describe(document: Column, results: Column) -> Column:
         problem = F.coalesce(
             fetch_problem(response),
@@ -73,6 +68,7 @@ def _read_page(response: Column) -> Column:
             F.when(results.isNull() | (F.size(results) == 0), "empty"),
         )
         return F.struct(
+            (index + 1).alias("page"),
             problem.alias("problem"),
             response["fetched_at"].alias("fetched_at"),
             results.alias("results"),

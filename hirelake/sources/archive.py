@@ -18,7 +18,8 @@ def restore_files(archive: DataFrame, folder: str) -> int:
     """Write each archived file below `folder`, from the executors, and count the files.
 
     Ordinary names are kept. Others are escaped, so that no path from the data can leave the folder
-    or be hidden from Spark; `archived_path` gives the original back.
+    or be hidden from Spark; `archived_path` gives the original back. The folder has to be on a
+    file system that PyArrow can write to.
     """
     root_uri = files.qualified(archive.sparkSession, folder)
 

@@ -85,34 +85,29 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     if texts.isEmpty() and not texts.inputFiles():
         raise FileNotFoundError(f"There is no .json file below {folder}")
 
-    text = F.col("value")
-    objects = let(
-        well_formed(text),
-        lambda document: F.when(document.startswith("{"), F.array(document)).otherwise(
-            array_objects(document)
-        ),
-    )
+    file_path = _path_below(spark, folder).alias("file_path")
+    records = F.posexplode(_file_records(F.col("value"))).alias("item", "record")
+    columns = [F.col("record")[name].alias(name) for name in (*RAW_RECORD.names, CORRUPT_COLUMN)]
+    found = texts.where(F.col("value").rlike(r"\S")).select(file_path, records)
+    return found.select(*ARRAY_FILE_ORDER, *columns)
+
+
+def _file_records(text: Column) -> Column:
+    """A file's records; for a corrupt file, one empty record that carries the text."""
     fields = [name for name in RAW_RECORD.names if name != "tags"]
-    records = let(
-        objects,
-        lambda found: F.when(
-            F.forall(found, F.isnotnull),
-            F.transform(found, lambda record: read_paths(record, fields, ["tags"])),
-        ).otherwise(F.array(F.lit(None))),
-    )
-    return (
-        texts.where(text.rlike(r"\S"))
-        .select(
-            _path_below(spark, folder).alias("file_path"),
-            text,
-            F.posexplode(records).alias("item", "record"),
-        )
-        .select(
-            *ARRAY_FILE_ORDER,
-            *(F.col("record")[name].alias(name) for name in RAW_RECORD.names),
-            F.when(F.col("record").isNull(), text).alias(CORRUPT_COLUMN),
+
+    def objects(document: Column) -> Column:
+        elements = F.when(document.startswith("{"), F.array(document))
+        return let(
+            elements.otherwise(array_objects(document)),
+            lambda found: F.when(F.forall(found, F.isnotnull), found),
         )
-    )
+
+    def read(record: Column) -> Column:
+        parsed = read_paths(F.coalesce(record, F.lit("{}")), fields, ["tags"])
+        return let(parsed, lambda row: row.withField(CORRUPT_COLUMN, F.when(record.isNull(), text)))
+
+    return F.transform(F.coalesce(let(well_formed(text), objects), F.array(F.lit(None))), read)
 
 
 def _with_corrupt_text(schema: StructType) -> StructType:

@@ -64,6 +64,15 @@ def test_response_bodies_are_shuffled_and_parsed_once(spark, odd_dir):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["union_sources", "raw_json_scan", "feed_array_unnest"])
+def test_no_document_is_copied_into_each_of_its_records(spark, odd_dir, name):
+    plan = plan_of(QUERIES[name](spark, odd_dir))
+    carried = re.findall(r", \[([^]\[]*)\], (?:true|false), \[", plan)
+    names = set(re.findall(r"(\w+)#", " ".join(carried)))
+    small = {"run_date", "crawl_id", "country", "page", "route", "fetched_at", "response_id"}
+    assert names and names <= small | {"_metadata"}
+
+
 def test_html_is_parsed_once(spark, odd_dir):
     assert plan_of(QUERIES["union_sources"](spark, odd_dir)).count("ArrowEvalPython") == 1
 
