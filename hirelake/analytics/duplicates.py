@@ -65,10 +65,16 @@ def repost_groups(postings: DataFrame) -> DataFrame:
     )
     links = links_by_key(keyed.select(F.col("seq").alias("node"), F.explode("keys").alias("key")))
     grouped = with_component(keyed, "seq", links, "group_seq")
-    groups = grouped.groupBy("group_seq").agg(
-        F.count("*").alias("group_size"), F.min("posted_date").alias("first_posted")
+    reposted = (
+        grouped.groupBy("group_seq")
+        .agg(F.count("*").alias("group_size"), F.min("posted_date").alias("first_posted"))
+        .where(F.col("group_size") > 1)
+    )
+    return hot_key_join(grouped, reposted, ["group_seq"], "left").select(
+        *("seq", "id", "country", "group_seq"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce("first_posted", "posted_date").alias("first_posted"),
     )
-    return hot_key_join(grouped.drop("posted_date", "keys"), groups, ["group_seq"])
 
 
 def company_aliases(warehouse: Warehouse, min_typo_length: int = 8) -> DataFrame:

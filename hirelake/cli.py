@@ -19,7 +19,7 @@ from hirelake.plans.curate import curate_array_files, curate_raw_layer
 from hirelake.plans.daily import daily_run
 from hirelake.plans.database_sync import sync_database
 from hirelake.plans.ingest import ingest_board_feed, ingest_feeds, ingest_paged_feed
-from hirelake.plans.warehouse import load_warehouse
+from hirelake.plans.warehouse import export_listing, load_warehouse, relabel_seniority
 from hirelake.queries.catalog import QUERIES
 from hirelake.session import build_session
 from hirelake.sources import raw_layer
@@ -27,7 +27,9 @@ from hirelake.sources.database import URL_SETTING, Database
 from hirelake.sources.snapshots import Lake, read_snapshot
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import read_warehouse
-from hirelake.streaming.curation import trusted_stream
+from hirelake.streaming import monitors, reports
+from hirelake.streaming.curation import curate_stream, trusted_stream
+from hirelake.streaming.warehouse import warehouse_stream
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -88,9 +90,10 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Upsert newly landed raw files into a trusted table, once or at intervals."""
+    """Keep a table current from newly landed raw files, once or at intervals."""
     raw = raw_layer.stream_landed(spark, args.lake.raw, args.files_per_batch)
-    job = trusted_stream(raw, args.target, args.run_time, args.rules)
+    build_job, clock = _STREAM_JOBS[args.job]
+    job = build_job(raw, args.target, *(getattr(args, name) for name in clock), rules=args.rules)
     job.start(args.interval).awaitTermination()
 
 
@@ -99,6 +102,17 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_array_files(raw_layer.read_array_files(spark, args.source), args.target)
 
 
+def relabel(spark: SparkSession, args: Namespace) -> None:
+    """Apply the current seniority rules to all facts; the target may be the warehouse itself."""
+    changed = relabel_seniority(spark, args.warehouse, args.target, args.rules)
+    _print(changed.groupBy("new_seniority").count())
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the whole listing as numbered pages of JSON."""
+    export_listing(read_warehouse(spark, args.warehouse), args.target)
+
+
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Upsert the warehouse into the database that spark.hirelake.jdbc.url names."""
     database = Database(spark, spark.conf.get(URL_SETTING))
@@ -137,7 +151,19 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+# What `follow` can maintain: the job, and which of the clock's arguments it takes.
+_STREAM_JOBS = {
+    "trusted": (trusted_stream, ["run_time"]),
+    "accepted": (curate_stream, ["run_time"]),
+    "warehouse": (warehouse_stream, []),
+    "salaries": (reports.salary_stats_stream, []),
+    "companies": (reports.top_companies_stream, []),
+    "trends": (reports.posting_trends_stream, ["run_date"]),
+    "rejects": (monitors.reject_rates_stream, []),
+    "spells": (monitors.listing_spells_stream, []),
+}
 _ARGUMENTS = {
+    "job": {"choices": list(_STREAM_JOBS)},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--tables": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--lake": {"required": True, "type": Lake.under, "help": "root folder of the four layers"},
@@ -173,8 +199,10 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     merge: (*_RUN, "--stored-date"),
     backfill: (*_RUN, "--since"),
     replay: ("--lake", "--run-date", "--rules"),
-    follow: ("--lake", "--target", "--run-time", "--rules", "--interval", "--files-per-batch"),
+    follow: ("job", *_RUN, "--target", "--interval", "--files-per-batch"),
     compact: ("--source", "--target"),
+    relabel: ("--warehouse", "--target", "--rules"),
+    export: ("--warehouse", "--target"),
     sync: ("--warehouse",),
     jobs: (*_SERVED, "--seniority", "--salary-min", "--remote", "--limit", "--offset"),
     salaries: _SERVED,

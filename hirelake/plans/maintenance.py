@@ -104,9 +104,10 @@ def replay_quarantine(
 ) -> DataFrame:
     """Check a date's quarantined rows against new rules and move the valid ones to its snapshot.
 
-    Only countries that gain rows are rewritten. The quarantine is replaced last, so a replay that
-    stopped can be repeated. Returns each distinct record with its `old_reason`, `new_reason` and
-    `outcome`: 'rejected', 'promoted' to the snapshot or 'superseded' by a later version.
+    Only countries that gain rows are rewritten, and the quarantine is replaced last, so a repeated
+    replay changes nothing. If it stops within that last write, rebuild the date with `curate`.
+    Returns each distinct record with its `old_reason`, `new_reason` and `outcome`: 'rejected',
+    'promoted' to the snapshot or 'superseded' by a later version.
     """
     held = read_snapshot(spark, quarantine_folder, run_date).withColumnRenamed(REASON, "old_reason")
     rechecked = materialize(validate(held, rules))

@@ -33,7 +33,7 @@ def build_session(
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings of the session for the length of the block."""
+    """Change SQL settings for the block. Other threads see them too, so use it only for tuning."""
     usual = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():

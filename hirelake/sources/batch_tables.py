@@ -16,7 +16,7 @@ from hirelake.operators.joins import narrow_to_keys, null_safe_join
 from hirelake.schemas import LONG, schema_of
 from hirelake.session import concurrently
 from hirelake.sources import files
-from hirelake.sources.tables import empty_table
+from hirelake.sources.tables import read_partitions
 
 # How many folders of one size a table merges into a larger one.
 MERGE_FACTOR = 8
@@ -74,10 +74,7 @@ class BatchTable:
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
         schema = schema_of(self.schema, **{_BATCH: LONG})
-        if not batches:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches))
+        return read_partitions(self.spark, self.folder, schema, list(map(self._path, batches)))
 
 
 class ReplacedTable(BatchTable):

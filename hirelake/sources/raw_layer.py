@@ -16,7 +16,7 @@ from hirelake.functions.common import let
 from hirelake.functions.json_text import array_objects, read_paths, well_formed
 from hirelake.schemas import CORRUPT_COLUMN, DATE, LANDED_RECORD, RAW_RECORD, TEXT, schema_of
 from hirelake.sources import files
-from hirelake.sources.tables import empty_table, write_partitions
+from hirelake.sources.tables import empty_table, read_partitions, write_partitions
 
 FEED_DAY = schema_of(feed=TEXT, run_date=DATE)
 # Columns that identify a record of the JSON Lines layer, and one of a folder of array files.
@@ -44,9 +44,8 @@ def read_feed_days(
     spark: SparkSession, folder: str, schema: StructType = LANDED_RECORD
 ) -> DataFrame:
     """All records of the JSON Lines layer, with their `feed` and `run_date`."""
-    if not files.exists(spark, folder):
-        return empty_table(spark, schema_of(schema, FEED_DAY))
-    return spark.read.json(folder, schema=schema_of(schema, FEED_DAY))
+    paths = [folder] if files.exists(spark, folder) else []
+    return read_partitions(spark, folder, schema_of(schema, FEED_DAY), paths, "json")
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hirelake.schemas import DATE, schema_of
 from hirelake.sources import files
-from hirelake.sources.tables import empty_table
+from hirelake.sources.tables import read_partitions
 
 
 @dataclass(frozen=True)
@@ -68,8 +68,5 @@ def read_snapshots(
     spark: SparkSession, folder: str, run_dates: Sequence[date], schema: StructType
 ) -> DataFrame:
     """The rows of several dates' snapshots, each with its `snapshot_date`."""
-    dated = schema_of(schema, snapshot_date=DATE)
     paths = [snapshot_path(folder, run_date) for run_date in run_dates]
-    if not paths:
-        return empty_table(spark, dated)
-    return spark.read.schema(dated).option("basePath", folder).parquet(*paths)
+    return read_partitions(spark, folder, schema_of(schema, snapshot_date=DATE), paths)

@@ -43,6 +43,22 @@ def write_partitions(
     return set(map(tuple, written.get["partitions"]))
 
 
+def read_partitions(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    paths: Sequence[str],
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The rows at some `paths` of a partitioned folder. `schema` has the partition columns too."""
+    if not paths:
+        return empty_table(spark, schema)
+    # Left alone, Spark starts a task for every folder that it lists.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        return spark.read.load(list(paths), file_format, schema, basePath=folder)
+
+
 def constants(spark: SparkSession, *columns: Column) -> DataFrame:
     """A table of literals: one row, or as many as a generator among them yields."""
     return spark.range(1, numPartitions=1).select(*columns)

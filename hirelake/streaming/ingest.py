@@ -7,7 +7,7 @@ from hirelake.config import BOARD_COUNTRY, FEED_RULES, FeedRules
 from hirelake.plans.ingest import land_feeds
 from hirelake.sources.raw_layer import FEED_DAY, read_feed_days
 from hirelake.sources.scratch import cached
-from hirelake.sources.tables import write_partitions
+from hirelake.sources.tables import read_partitions, write_partitions
 from hirelake.streaming.job import StreamJob
 
 
@@ -33,7 +33,7 @@ def ingest_stream(
         if not dates:
             return
         day_folders = [f"{archive}/run_date={run_date}" for (run_date,) in dates]
-        known = spark.read.schema(batch.schema).option("basePath", archive).parquet(*day_folders)
+        known = read_partitions(batch.sparkSession, archive, batch.schema, day_folders)
         # At most one row per configured feed and calendar day.
         touched = batch.select(*FEED_DAY.names).distinct()
         affected = known.join(F.broadcast(touched), FEED_DAY.names, "semi")

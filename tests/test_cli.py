@@ -6,8 +6,10 @@ from datetime import timedelta
 import pytest
 
 from hirelake.cli import parse_arguments
+from hirelake.schemas import LANDED_RECORD, schema_of
+from hirelake.sources.raw_layer import FEED_DAY, write_feed_days
 from tests.responses import board_json, page
-from tests.support import TODAY, write_tables
+from tests.support import TODAY, frame, raw_row, write_tables
 
 YESTERDAY = TODAY - timedelta(days=1)
 
@@ -45,6 +47,9 @@ def test_a_daily_run_feeds_the_serving_commands(run, tables, tmp_path):
     leaders = run("companies", *served, "--country", "US")
     assert pairs(leaders, "company", "job_count") == {"Acme": 2}
     assert run("salaries", *served) == run("trends", *served, "--run-date", TODAY) == []
+    assert run("relabel", *served, "--target", tmp_path / "warehouse") == []
+    run("export", *served, "--target", tmp_path)
+    assert sum(len(part.read_text().splitlines()) for part in tmp_path.glob("listing/*.json")) == 3
 
 
 def test_the_stages_and_repairs_run_one_by_one(spark, run, tables, tmp_path):
@@ -63,8 +68,26 @@ def test_the_stages_and_repairs_run_one_by_one(spark, run, tables, tmp_path):
     run("load", *today)
     assert len(run("jobs", "--warehouse", tmp_path / "warehouse")) == 4
 
-    run("follow", "--lake", tmp_path, "--target", tmp_path / "live")
-    assert spark.read.parquet(str(tmp_path / "live" / "trusted")).count() == 3
+
+@pytest.mark.parametrize(
+    ("job", "table", "size"),
+    [
+        ("trusted", "trusted", 3),
+        ("accepted", "accepted", 4),
+        ("warehouse", "fact_job_postings", 3),
+        ("salaries", "result", 1),
+        ("companies", "result", 1),
+        ("trends", "result", 1),
+        ("rejects", "result", 1),
+        ("spells", "result", 3),
+    ],
+)
+def test_every_stream_can_follow_the_raw_layer(spark, run, tmp_path, job, table, size):
+    details = {"company": "Acme", "salary_min": "1", "posted_date": str(TODAY), "feed": "us"}
+    records = [raw_row(0, id=name, item=item, **details) for item, name in enumerate("abca")]
+    write_feed_days(frame(spark, schema_of(LANDED_RECORD, FEED_DAY), records), f"{tmp_path}/raw")
+    run("follow", job, "--lake", tmp_path, "--target", tmp_path / "live", "--run-date", TODAY)
+    assert spark.read.parquet(str(tmp_path / "live" / table)).count() == size
 
 
 def test_array_files_can_be_curated_and_compacted(spark, run, tmp_path):

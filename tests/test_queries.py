@@ -5,9 +5,11 @@ from importlib.resources import files
 import pytest
 
 from hirelake.analytics import skills
+from hirelake.operators import joins
 from hirelake.plans.curate import NoValidPostings
 from hirelake.queries import sql_statement
 from hirelake.queries.catalog import QUERIES
+from hirelake.sources import batch_tables
 from tests.support import assert_matches_sql
 
 STATED = [name for name in QUERIES if (files("hirelake.queries") / "sql" / f"{name}.sql").is_file()]
@@ -27,9 +29,13 @@ def test_result_is_what_the_sql_states(spark, data_dir, name):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", ["skill_mentions", "export_listing_pages", "company_profiles"])
+@pytest.mark.parametrize(
+    "name", ["skill_mentions", "export_listing_pages", "company_profiles", "stream_listing_spells"]
+)
 def test_the_plans_for_large_tables_give_the_same_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(skills, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(batch_tables, "MERGE_FACTOR", 2)
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_statement(name))
 
 

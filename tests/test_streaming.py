@@ -117,6 +117,18 @@ def test_finished_files_are_not_read_again_and_rejections_are_kept_once(inbox, f
     assert kept == [(2, "missing_title", NOW)]
 
 
+def test_a_job_can_keep_running_between_arrivals(inbox, folder):
+    job = trusted_stream(inbox.stream, folder, NOW)
+    running = job.start("100 milliseconds")
+    try:
+        for seq in (1, 2):
+            inbox.put(version(seq, "a", seq))
+            running.processAllAvailable()
+            assert column(job.result(), "seq") == [seq]
+    finally:
+        running.stop()
+
+
 def test_only_a_later_valid_version_replaces_a_trusted_posting(spark, inbox, folder):
     job = trusted_stream(inbox.stream, folder, NOW)
     inbox.feed(job, version(1, "a", 10), version(2, None, 10), version(3, "c", 10))
