@@ -24,7 +24,7 @@ LEVEL_WORDS = (
 )
 
 # Clusters whose centres have at least this cosine similarity are one family.
-SAME_FAMILY = 0.6
+SAME_FAMILY = 0.4
 
 _SIGNATURE_WORDS = 16
 _SLOTS = 1 << 12

@@ -32,7 +32,7 @@ LOADED_COLUMNS = (
 
 
 def build_warehouse(postings: DataFrame, id_column: str | None = None) -> Warehouse:
-    """The star schema of trusted postings, which should be stored since they are read twice.
+    """The star schema of trusted postings, which should be stored as they are read repeatedly.
 
     A fact's id is the unique `id_column`, or else derived from the posting's id and country.
     Keys depend only on content, so a rebuild gives the same ones.

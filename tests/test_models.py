@@ -281,6 +281,7 @@ def test_sample_families_span_languages_but_not_trades(spark, sample_dir):
         ("data analyst", "analista de dados", "datenanalyst"),
         ("data scientist", "cientista de dados"),
         ("accountant", "contador", "buchhalter"),
+        ("product manager", "gerente de produto", "produktmanager"),
     ]
-    assert [len({family[role] for role in trade}) for trade in trades] == [1, 1, 1, 1]
+    assert [len({family[role] for role in trade}) for trade in trades] == [1] * len(trades)
     assert len({family[trade[0]] for trade in trades}) == len(trades)
