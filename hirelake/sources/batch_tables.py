@@ -39,7 +39,8 @@ class BatchTable:
             )
         if batch_id > last:
             typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-            self._content(typed, batch_id).write.parquet(self._path(batch_id), mode="overwrite")
+            writer = self._content(typed, batch_id).write.options(**files.MARK_SUCCESS)
+            writer.parquet(self._path(batch_id), mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows."""

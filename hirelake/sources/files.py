@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 # Spark creates this file last, once everything else in a folder is written.
 SUCCESS_MARKER = "_SUCCESS"
+# Write options that ask for the marker even on a cluster that has turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:

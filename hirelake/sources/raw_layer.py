@@ -23,6 +23,9 @@ FEED_DAY = schema_of(feed=TEXT, run_date=DATE)
 LANDED_ORDER = ("run_date", "crawl_id", "page", "item")
 ARRAY_FILE_ORDER = ("file_path", "item")
 
+# By default, a stream would silently skip a file that is a week older than the newest one.
+_STREAM_OPTIONS = {"pathGlobFilter": "*.json", "maxFileAge": "36500d"}
+
 
 def write_feed_days(
     records: DataFrame, folder: str, covered: Set[tuple[str, date]] = frozenset()
@@ -60,12 +63,13 @@ def stream_landed(
     schema = schema_of(_with_corrupt_text(LANDED_RECORD), FEED_DAY)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # A file that is replaced before its turn is skipped; its replacement is read instead.
-    return spark.readStream.options(ignoreMissingFiles=True, **limit).json(folder, schema=schema)
+    reader = spark.readStream.options(ignoreMissingFiles=True, **_STREAM_OPTIONS, **limit)
+    return reader.json(folder, schema=schema)
 
 
 def stream_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream of the JSON Lines files that appear at `path`, damaged lines included."""
-    return spark.readStream.json(path, schema=_with_corrupt_text(schema))
+    """A stream of the `.json` JSON Lines files that appear at `path`, damaged lines included."""
+    return spark.readStream.options(**_STREAM_OPTIONS).json(path, schema=_with_corrupt_text(schema))
 
 
 def read_array_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,14 +45,15 @@ def write_trusted(
     The rows are not regrouped by country first: with a handful of countries, that would leave all
     the writing to a handful of tasks.
     """
-    postings.write.option(
-        "partitionOverwriteMode", "dynamic" if keep_other_countries else "static"
-    ).parquet(snapshot_path(folder, run_date), mode="overwrite", partitionBy="country")
+    scope = "dynamic" if keep_other_countries else "static"
+    writer = postings.write.options(partitionOverwriteMode=scope, **files.MARK_SUCCESS)
+    writer.parquet(snapshot_path(folder, run_date), mode="overwrite", partitionBy="country")
 
 
 def write_quarantine(rejected: DataFrame, folder: str, run_date: date) -> None:
     """Replace the date's quarantine. No rows empty it, so a clean rerun clears old rejections."""
-    rejected.write.parquet(snapshot_path(folder, run_date), mode="overwrite")
+    writer = rejected.write.options(**files.MARK_SUCCESS)
+    writer.parquet(snapshot_path(folder, run_date), mode="overwrite")
 
 
 def read_snapshot(

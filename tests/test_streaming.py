@@ -1,5 +1,8 @@
 """What the streaming jobs do batch by batch, and when they are stopped in the middle of one."""
 
+import json
+import os
+import time
 from functools import partial
 
 import pytest
@@ -8,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from hirelake.operators.curation import screen
 from hirelake.schemas import BOARD_RESPONSES, FACTS, LISTING_REQUESTS, PAGED_RESPONSES, RAW_POSTINGS
 from hirelake.sources.batch_tables import BatchTable
+from hirelake.sources.raw_layer import stream_json_lines
 from hirelake.streaming import ingest, monitors, reports
 from hirelake.streaming.curation import curate_stream, quarantine_table, trusted_stream
 from hirelake.streaming.warehouse import warehouse_stream
@@ -117,6 +121,18 @@ def test_finished_files_are_not_read_again_and_rejections_are_kept_once(inbox, f
     assert kept == [(2, "missing_title", NOW)]
 
 
+def test_a_file_written_long_ago_counts_and_an_unfinished_one_does_not(spark, tmp_path, folder):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = curate_stream(stream_json_lines(spark, str(landing), RAW_POSTINGS), folder, NOW)
+    for seq, (name, days_old) in enumerate([("a.json", 0), ("b.json", 90), ("c.json.tmp", 0)]):
+        (landing / name).write_text(json.dumps(raw_row(seq), default=str))
+        written = time.time() - days_old * 86_400
+        os.utime(landing / name, (written, written))
+        job.catch_up()
+    assert sorted(column(job.result(), "seq")) == [0, 1]
+
+
 def test_a_job_can_keep_running_between_arrivals(inbox, folder):
     job = trusted_stream(inbox.stream, folder, NOW)
     running = job.start("100 milliseconds")
