@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from hirelake.functions.common import let
+from hirelake.functions.common import first_label, let
 from hirelake.schemas import TEXT, TEXTS, schema_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def well_formed(text: Column) -> Column:
@@ -77,13 +78,12 @@ def value_types(record: Column) -> Column:
     """The (field, json_type) pairs of a JSON object's top-level keys."""
 
     def describe(entry: Column) -> Column:
-        kind = let(
-            F.schema_of_variant(entry["value"]),
-            lambda name: F.when(name.isNull() | (name == "VOID"), "null")
-            .when(name.rlike("^(STRING|BOOLEAN|OBJECT|ARRAY)"), F.substring_index(name, "<", 1))
-            .otherwise("number"),
-        )
-        return F.struct(entry["key"].alias("field"), F.lower(kind).alias("json_type"))
+        value = entry["value"]
+        starts = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+        kinds = [(kind, value.startswith(start)) for start, kind in starts.items()]
+        json_type = first_label([("null", value.isNull()), *kinds], default="number")
+        field = F.substr(entry["key"], F.lit(2))
+        return F.struct(field.alias("field"), json_type.alias("json_type"))
 
     def last_of_each_key(entries: Column) -> Column:
         keys = F.reverse(entries["key"])
@@ -91,7 +91,9 @@ def value_types(record: Column) -> Column:
             entries, lambda entry, at: F.array_position(keys, entry["key"]) == F.size(entries) - at
         )
 
-    entries = F.map_entries(F.from_json(record, "map<string, variant>"))
+    # With an 's' put before every string, keys included, a value's first character tells its type.
+    marked = F.regexp_replace(record, _JSON_STRING, '"s$1"')
+    entries = F.map_entries(F.from_json(marked, "map<string, string>"))
     return F.transform(let(entries, last_of_each_key), describe)
 
 

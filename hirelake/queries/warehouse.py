@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.analytics import warehouse_quality
 from hirelake.operators import serving
-from hirelake.operators.star import DIMENSIONS, LISTING_COLUMNS, WIDE_VIEW
+from hirelake.operators.star import DIMENSIONS, LISTING_COLUMNS
 from hirelake.plans import daily
 from hirelake.plans import warehouse as jobs
 from hirelake.plans.database_sync import sync_database
@@ -53,9 +53,10 @@ def warehouse_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse as one wide row per fact, through the views that it registers for SQL."""
-    read_warehouse(spark, data_dir).register_views()
-    return spark.table(WIDE_VIEW)
+    """The warehouse as one wide row per fact. It and its tables are also registered for SQL."""
+    warehouse = read_warehouse(spark, data_dir)
+    warehouse.register_views()
+    return warehouse.listing()
 
 
 def list_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

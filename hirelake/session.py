@@ -35,13 +35,15 @@ def build_session(
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the block. Other threads see them too, so use it only for tuning."""
     usual = {name: spark.conf.get(name) for name in settings}
+    # A setting that already has its value may be another thread's to put back.
+    changed = [name for name in settings if settings[name] != usual[name]]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in changed:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in usual.items():
-            spark.conf.set(name, value)
+        for name in changed:
+            spark.conf.set(name, usual[name])
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -1,5 +1,6 @@
 """Running a streaming job, on live input or on an archived table."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -14,6 +15,7 @@ from hirelake.sources.scratch import cached, scratch_folder
 
 # Lets the cached results of a small batch have few partitions, and so be written as few files.
 _BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,9 @@ class StreamJob:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval`, such as '5 minutes', or else stop when none is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        # A stream keeps its own copy of the settings that it was started with.
-        with with_settings(self.stream.sparkSession, {**_BATCH_SETTINGS, **self.settings}):
+        settings = {**_BATCH_SETTINGS, **self.settings}
+        # A stream copies the session's settings as it starts, so streams start one at a time.
+        with _STARTING, with_settings(self.stream.sparkSession, settings):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/progress")

@@ -72,3 +72,9 @@ def test_value_types_count_a_repeated_key_once(spark):
         ("e", "array"),
         ("f", "number"),
     ]
+
+
+def test_value_types_are_not_misled_by_what_is_inside_a_value(spark):
+    quoted = json.dumps('true\\", "x": {' * 50_000)
+    (found,) = evaluate(spark, value_types, [f'{{"a\\"": {quoted}, "b": {{"x": 1, "x": 2}}}}'])
+    assert found == [{"field": 'a"', "json_type": "string"}, {"field": "b", "json_type": "object"}]

@@ -1,5 +1,6 @@
 """Every query against its SQL statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -13,6 +14,10 @@ from hirelake.sources import batch_tables
 from tests.support import assert_matches_sql
 
 STATED = [name for name in QUERIES if (files("hirelake.queries") / "sql" / f"{name}.sql").is_file()]
+CASES = [
+    *((tables, name) for tables in ("odd_dir", "sample_dir") for name in STATED),
+    *(("empty_dir", name) for name in QUERIES),
+]
 FAIL_WITHOUT_INPUT = {
     "curate": NoValidPostings,
     "daily_run": NoValidPostings,
@@ -23,9 +28,32 @@ FAIL_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_result_is_what_the_sql_states(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_statement(name))
+def check(spark, folder: str, tables: str, name: str) -> None:
+    if tables == "empty_dir" and name in FAIL_WITHOUT_INPUT:
+        with pytest.raises(FAIL_WITHOUT_INPUT[name]):
+            QUERIES[name](spark, folder)
+    elif name in STATED:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, sql_statement(name))
+    else:
+        expected_rows = 4 if name == "warehouse_database_sync" else 0
+        assert len(QUERIES[name](spark, folder).collect()) == expected_rows
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> dict:
+    """The selected cases, run a few at a time because each is too small to keep Spark busy."""
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (tables, name): pool.submit(check, spark, request.getfixturevalue(tables), tables, name)
+            for tables, name in cases
+        }
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_result(outcomes, tables, name):
+    outcomes[tables, name].result()
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -37,15 +65,3 @@ def test_the_plans_for_large_tables_give_the_same_result(spark, odd_dir, monkeyp
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
     monkeypatch.setattr(batch_tables, "MERGE_FACTOR", 2)
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_statement(name))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_tables_without_rows(spark, empty_dir, name):
-    if name in FAIL_WITHOUT_INPUT:
-        with pytest.raises(FAIL_WITHOUT_INPUT[name]):
-            QUERIES[name](spark, empty_dir)
-    elif name in STATED:
-        assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_statement(name))
-    else:
-        expected_rows = 4 if name == "warehouse_database_sync" else 0
-        assert len(QUERIES[name](spark, empty_dir).collect()) == expected_rows
