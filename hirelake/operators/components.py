@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import hot_key_join
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, release
 
 
 def links_between(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -34,7 +34,8 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     """Add the column `name`: the least node connected to the row's own, or else that one itself."""
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     roots = links.select(F.col("node").alias(node), F.col("parent").alias(name))
     return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 

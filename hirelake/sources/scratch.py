@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from hirelake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
@@ -27,9 +30,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the rows, so a later join broadcasts them if, and only if, they are small.
     """
     spark = rows.sparkSession
-    table = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables from `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, so only folders that this module made are ever removed.
+    """
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            files.remove_own_folder(table.sparkSession, folder)
 
 
 @contextmanager

@@ -2,7 +2,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from hirelake.sources.scratch import CHECKPOINT_SETTING, cached, materialize, scratch_folder
+from hirelake.sources import files
+from hirelake.sources.scratch import (
+    CHECKPOINT_SETTING,
+    cached,
+    materialize,
+    release,
+    scratch_folder,
+)
 
 
 def test_materialized_rows_live_in_the_checkpoint_folder(spark):
@@ -11,6 +18,15 @@ def test_materialized_rows_live_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_only_materialized_tables_are_released(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(5))
+    own_files = own.inputFiles()
+    release(given, own, own)
+    assert given.count() == 5
+    assert not any(files.exists(spark, path) for path in own_files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
