@@ -1,5 +1,6 @@
 """The operators' results in plain Python, as slowly and as literally as need be."""
 
+import hashlib
 import re
 import string
 from collections import Counter
@@ -10,6 +11,10 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def true_runs(flags: Sequence[bool]) -> list[dict]:
     spans, at = [], 0
     for flag, run in groupby(flags):
