@@ -16,14 +16,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 from hirelake.llm.grouping import uniform
 
 UNDETERMINED = "und"
-DICTIONARY_BYTES = 64 << 10
+DICTIONARY_BYTES = 256 << 10
 MAX_LANGUAGES = 512
 MIN_MARGIN = 0.02
-COMPRESSION_LEVEL = 4
+COMPRESSION_LEVEL = 6
 
 _PASSAGE_BYTES = 256
 # Texts are compressed block by block; otherwise a long text would serve as its own dictionary.
 _BLOCK_BYTES = 2048
+# Without this easy gain, a block of a few words would be stored as it is, whatever it matches.
+_PADDING = bytes(32)
 _NOT_LETTERS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters)
 _BLANK_NOT_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 _GUESS = pa.struct([("nearest", pa.string()), ("margin", pa.float64()), ("code", pa.string())])
@@ -34,11 +36,11 @@ def learn_dictionaries(
     dictionary_bytes: int = DICTIONARY_BYTES,
     max_languages: int = MAX_LANGUAGES,
 ) -> dict[str, bytes]:
-    """A dictionary of at most `dictionary_bytes` for each `lang`, drawn from all of its texts.
+    """A dictionary of at most `dictionary_bytes` for each `lang`, the commonest first.
 
-    Passages are sampled by their content, so copies count once and row order has no effect. Rows
-    without a language or without a letter teach nothing. More than `max_languages` is an error,
-    which bounds the size of the model.
+    Passages are sampled from the whole texts by their content, so copies count once and row order
+    has no effect. Rows without a language or without a letter teach nothing. More than
+    `max_languages` is an error, which bounds the size of the model.
     """
     data = F.col("data")
     starts = F.sequence(F.lit(1), F.octet_length(data), F.lit(_PASSAGE_BYTES))
@@ -68,7 +70,9 @@ def learn_dictionaries(
     contents = {}
     for lang, passage, _ in sample.collect():
         contents.setdefault(lang, []).append(_letters(passage.decode(errors="ignore")))
-    return {lang: b"".join(contents[lang])[:dictionary_bytes] for lang in sorted(contents)}
+    sizes = dict(supplies)
+    commonest_first = sorted(contents, key=lambda lang: (-sizes[lang], lang))
+    return {lang: b"".join(contents[lang])[:dictionary_bytes] for lang in commonest_first}
 
 
 def with_language(
@@ -76,7 +80,7 @@ def with_language(
 ) -> DataFrame:
     """Add `language`, a struct that depends on the whole `text` and on nothing else.
 
-    - `nearest`: the language that compresses the text most; the first by name on a tie.
+    - `nearest`: the language that compresses the text most; the first of `dictionaries` on a tie.
     - `margin`: the share of bytes that it saves over the runner-up, or 1 if there is none.
     - `code`: `nearest`, or `und` if the margin is below `min_margin`.
 
@@ -109,6 +113,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         COMPRESSION_LEVEL,
         source_size=_BLOCK_BYTES,
         dict_size=len(content),
+        min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
         write_dict_id=False,
@@ -122,9 +127,10 @@ def _nearest(text: str, compressors: Mapping[str, zstandard.ZstdCompressor]) ->
     if not compressors or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     data = _letters(text)
-    blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
-    (least, lang), *others = sorted(
-        (sum(len(compressor.compress(block)) for block in blocks), lang)
+    blocks = [data[at : at + _BLOCK_BYTES] + _PADDING for at in range(0, len(data), _BLOCK_BYTES)]
+    sizes = {
+        lang: sum(len(compressor.compress(block)) for block in blocks)
         for lang, compressor in compressors.items()
-    )
-    return lang, 1 - least / others[0][0] if others else 1.0
+    }
+    best, *others = sorted(sizes, key=sizes.get)
+    return best, 1 - sizes[best] / sizes[others[0]] if others else 1.0

@@ -30,9 +30,7 @@ def base_secrets(text: str | None) -> list[dict]:
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
-    found = [
-        {"start": m.start(), "end": m.end(), "kind": kind} for kind in matches for m in matches[kind]
-    ]
+    found = [{"start": m.start(), "end": m.end(), "kind": k} for k in matches for m in matches[k]]
     return sorted(found, key=lambda secret: secret["start"])
 
 

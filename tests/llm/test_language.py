@@ -10,7 +10,7 @@ from tests.support import column, rows, table_rows
 
 ENGLISH = "the children walked through the garden while their mother was reading a letter. "
 GERMAN = "die kinder gingen durch den garten, während ihre mutter einen brief geschrieben hat. "
-TAUGHT = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "untold", None), (4, "12!", "xx"), (5, None, "yy")]
+TAUGHT = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "untold"), (4, "12!", "xx"), (5, None, "yy")]
 
 
 def guesses(spark, dictionaries, *texts) -> list[dict]:
@@ -20,16 +20,16 @@ def guesses(spark, dictionaries, *texts) -> list[dict]:
 
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     dictionaries = learn_dictionaries(with_clashing_columns(documents(spark, TAUGHT)))
-    assert list(dictionaries) == ["de", "en"]
-    texts = ["WHILE!! THEIR!! MOTHER!! WALKED!!", ENGLISH * 100 + GERMAN * 20_000, None, "", "1 ² ?"]
-    found = guesses(spark, dictionaries, *texts)
+    assert sorted(dictionaries) == ["de", "en"]
+    texts = ["WHILE!! THEIR!! MOTHER!! WALKED!!", ENGLISH * 100 + GERMAN * 20_000]
+    found = guesses(spark, dictionaries, *texts, None, "", "1 ² ?")
     assert [guess["code"] for guess in found] == ["en", "de", "und", "und", "und"]
     assert [guess["margin"] > 0 for guess in found] == [True, True, False, False, False]
 
 
 def test_a_tie_is_rejected_but_still_names_the_first_language(spark):
     same = dict.fromkeys(["b", "a"], ENGLISH.encode())
-    assert guesses(spark, same, ENGLISH) == [{"nearest": "a", "margin": 0, "code": "und"}]
+    assert guesses(spark, same, ENGLISH) == [{"nearest": "b", "margin": 0, "code": "und"}]
     assert guesses(spark, {"a": b" a "}, "x") == [{"nearest": "a", "margin": 1, "code": "a"}]
 
 
@@ -54,4 +54,4 @@ def test_held_out_documents_are_mostly_right(spark, sample_dir):
     found = rows(queries.predicted_languages(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in found)
     assert len(found) == len(truth) and all(0 <= row["score"] <= 1 for row in found)
-    assert mean(row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]) > 0.97
+    assert mean(row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]) > 0.98

@@ -45,7 +45,8 @@ def test_minima_and_maxima_both_estimate_the_similarity():
 
 
 def test_components_equal_those_of_comparing_all_pairs(spark):
-    odd = [None, None, "", " \t", "a b", "A\n\vB", "a b c", "É", "é", "a\u00a0b", "x " * 50, "X " * 5]
+    odd = [None, None, "", " \t", "a b", "A\n\vB", "a b c", "É", "é", "a\u00a0b"]
+    odd += ["x " * 50, "X " * 5]
     on_threshold = [prose(20, 7), prose(20, 8), prose(21, 6), prose(21, 7)]
     assert_like_brute_force(spark, odd + on_threshold + tangled_texts())
 
@@ -61,7 +62,7 @@ def test_no_link_is_lost_when_everything_shares_one_bucket(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays(spark):
     long = prose(5, 200_000)
-    records = [(7, long), (3, "start " + long), (3, "start " + long), (None, "a"), (8, None), (9, "")]
+    records = [(7, long), *[(3, "start " + long)] * 2, (None, "a"), (8, None), (9, "")]
     given = with_clashing_columns(documents(spark, records))
     assert_same_rows(drop_near_duplicates(given), [rows(given)[at] for at in (1, 4, 5)])
 

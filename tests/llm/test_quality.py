@@ -63,14 +63,16 @@ def test_text_and_site_both_count_and_odd_rows_get_results(spark):
 
 def test_without_labels_everything_is_kept(spark):
     no_labels = table(spark, LABELS, [])
-    assert column(scored(documents(spark, [(1, "$$$"), (2, None)]), no_labels), "keep") == [True] * 2
+    found = scored(documents(spark, [(1, "$$$"), (2, None)]), no_labels)
+    assert column(found, "keep") == [True, True]
     assert rows(scored(documents(spark, []), no_labels)) == []
 
 
 def test_held_out_labels_of_the_sample_are_met(spark, sample_dir):
     given, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
-    found = rows(scored(given, labels.where(~is_held_out)).join(labels.where(is_held_out), "doc_id"))
+    verdicts = scored(given, labels.where(~is_held_out))
+    found = rows(verdicts.join(labels.where(is_held_out), "doc_id"))
     assert mean((row["junk_risk"] > 0.5) == (row["quality"] == 0) for row in found) > 0.97
     assert mean((row["toxic_risk"] > 0.5) == (row["toxic"] == 1) for row in found) > 0.9
     assert mean(row["keep"] for row in found if row["quality"] and not row["toxic"]) > 0.98

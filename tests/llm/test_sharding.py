@@ -47,7 +47,8 @@ def test_the_sample_matches_sql(spark, sample_dir):
     result = queries.balanced_shards(spark, sample_dir)
     assert_matches_sql(result, sample_dir, "shard_places")
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
-    assert all(row["text_crc32"] == zlib.crc32(texts[row["doc_id"]].encode()) for row in rows(result))
+    for row in rows(result):
+        assert row["text_crc32"] == zlib.crc32(texts[row["doc_id"]].encode())
 
 
 @pytest.mark.usefixtures("as_if_large")
