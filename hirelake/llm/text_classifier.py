@@ -4,6 +4,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import arrays
 
-MAX_MARKER_WORDS = 64
-# A word is a marker only if chance would give its association far less than once per vocabulary.
-MIN_CHI_SQUARED = 30.0
+MAX_MARKER_WORDS = 256
+# A word is a marker only if its excess among the positives is five standard deviations or more.
+MIN_CHI_SQUARED = 25.0
 RIDGE = 0.1
 
 _LETTERS = arrays.byte_class([*string.ascii_letters.encode(), *range(128, 256)])
@@ -32,14 +33,23 @@ _CLASS_TABLE = np.array([arrays.byte_class(chars.encode()) for chars in _CHARACT
 _SHAPE_FEATURES = len(_CHARACTER_CLASSES) + 5
 # Shape features lie between 0 and 1. The larger scale spares them most of the ridge penalty.
 _SHAPE_SCALE = 10.0
+# The surprise, in nats, that counts as one unit of a marker's feature.
+_USUAL_SURPRISE = 5.0
 _NEWTON_STEPS = 30
 
 
+class Markers(NamedTuple):
+    """The sorted hashes of telling words, and the chance that a word of a negative text is each."""
+
+    hashes: np.ndarray
+    chances: np.ndarray
+
+
 @dataclass(frozen=True)
 class TextClassifier:
-    """Logistic weights for a text's shape, its marker words and a constant, in that order."""
+    """Logistic weights for a text's shape, each marker, all markers together and a constant."""
 
-    markers: np.ndarray
+    markers: Markers
     weights: np.ndarray
 
 
@@ -52,12 +62,14 @@ def fit_classifier(examples: DataFrame, target: str) -> TextClassifier:
     known = examples.where(F.col(target).isNotNull()).select("text", F.col(target).alias("label"))
     total, positives = known.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, total):
-        return TextClassifier(np.empty(0, np.int64), np.append(np.zeros(_SHAPE_FEATURES), -5.0))
+        none = Markers(np.empty(0, np.int64), np.empty(0))
+        return TextClassifier(none, np.append(np.zeros(_SHAPE_FEATURES + 1), -5.0))
     markers = _marker_words(known, total, positives)
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_features(texts, [markers])[0]), pa.list_(pa.float64()))
+        parts = [_features(texts[rows], [markers])[0] for rows in arrays.chunks(texts)]
+        return pa.array(list(np.concatenate(parts, dtype=np.float32)), pa.list_(pa.float32()))
 
     table = known.select(features("text").alias("features"), "label").toArrow()
     matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(total, -1)
@@ -71,14 +83,16 @@ def log_odds(text: str, classifiers: Sequence[TextClassifier]) -> Column:
 
     @F.arrow_udf("array<double>")
     def classify(texts: pa.Array) -> pa.Array:
-        scores = np.column_stack(list(map(np.dot, _features(texts, vocabularies), weights)))
-        return pa.array(scores.tolist(), pa.list_(pa.float64()))
+        scores = []
+        for rows in arrays.chunks(texts):
+            scores += zip(*map(np.dot, _features(texts[rows], vocabularies), weights))
+        return pa.array(scores, pa.list_(pa.float64()))
 
     return classify(text)
 
 
-def _marker_words(known: DataFrame, total: int, positives: int) -> np.ndarray:
-    """The sorted hashes of the words that are most clearly more common among the positives."""
+def _marker_words(known: DataFrame, total: int, positives: int) -> Markers:
+    """The words that are most clearly more common among the positives."""
 
     @F.arrow_udf("array<long>")
     def vocabulary(texts: pa.Array) -> pa.Array:
@@ -96,31 +110,49 @@ def _marker_words(known: DataFrame, total: int, positives: int) -> np.ndarray:
     best = (
         known.select("label", F.explode(vocabulary("text")).alias("word"))
         .groupBy("word")
-        .agg(chi_squared.alias("chi_squared"))
+        .agg(chi_squared.alias("chi_squared"), F.count_if(~F.col("label")).alias("negatives"))
         .where(F.col("chi_squared") >= MIN_CHI_SQUARED)
         .orderBy(F.desc("chi_squared"), "word")
         .limit(MAX_MARKER_WORDS)
     )
-    return np.array(sorted(row["word"] for row in best.collect()), np.int64)
+    found = sorted(best.collect())
+    lengths = F.sum(F.regexp_count("text", F.lit(r"\S+")))
+    negative_words = known.where(~F.col("label")).agg(lengths).first()[0] or 1
+    return Markers(
+        np.array([row["word"] for row in found], np.int64),
+        np.array([(row["negatives"] + 0.5) / negative_words for row in found]),
+    )
 
 
-def _features(texts: pa.Array, vocabularies: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _features(texts: pa.Array, vocabularies: Sequence[Markers]) -> list[np.ndarray]:
     """For each vocabulary of markers, a matrix with a row per text."""
     compressor = zstandard.ZstdCompressor(level=1)
+    data, bounds = arrays.flatten(texts)
+    words = arrays.split_words(texts, _LETTERS)
+    sizes = np.diff(arrays.flatten(words.values)[1])
     shapes = np.zeros((len(texts), _SHAPE_FEATURES))
-    present = [np.zeros((len(texts), len(markers))) for markers in vocabularies]
-    for rows in arrays.chunks(texts):
-        data, bounds = arrays.flatten(texts[rows])
-        words = arrays.split_words(texts[rows], _LETTERS)
-        hashes, sizes = words.hashes.view(np.int64), np.diff(arrays.flatten(words.values)[1])
-        for row, (first, end) in enumerate(pairwise(words.bounds.tolist())):
-            own = data[bounds[row] : bounds[row + 1]]
-            shapes[rows][row] = _shape(own, hashes[first:end], sizes[first:end], compressor)
-        for markers, flags in zip(vocabularies, present):
-            at = np.flatnonzero(arrays.is_member(hashes, markers))
-            flags[rows][arrays.owners(at, words.bounds), markers.searchsorted(hashes[at])] = 1
-    constant = np.ones(len(texts))
-    return [np.column_stack([_SHAPE_SCALE * shapes, flags, constant]) for flags in present]
+    for row, (first, end) in enumerate(pairwise(words.bounds.tolist())):
+        own = data[bounds[row] : bounds[row + 1]]
+        shapes[row] = _shape(own, words.hashes[first:end], sizes[first:end], compressor)
+    return [
+        np.column_stack([_SHAPE_SCALE * shapes, _surprises(words, markers), np.ones(len(texts))])
+        for markers in vocabularies
+    ]
+
+
+def _surprises(words: arrays.Words, markers: Markers) -> np.ndarray:
+    """How unlikely each marker that a text has is in a negative one of its length; then the total.
+
+    A long text holds some markers by chance, and is not blamed for them. The total lets markers
+    that are too rare for weights of their own share one.
+    """
+    hashes = words.hashes.view(np.int64)
+    at = np.flatnonzero(arrays.is_member(hashes, markers.hashes))
+    rows, columns = arrays.owners(at, words.bounds), markers.hashes.searchsorted(hashes[at])
+    expected = np.diff(words.bounds)[rows] * markers.chances[columns]
+    surprises = np.zeros((len(words.bounds) - 1, len(markers.hashes)))
+    surprises[rows, columns] = -np.log(-np.expm1(-expected)) / _USUAL_SURPRISE
+    return np.column_stack([surprises, 3 * np.log1p(surprises.sum(axis=1))])
 
 
 def _shape(
@@ -145,7 +177,7 @@ def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         scores = features @ weights
         return np.sum(np.logaddexp(0, scores) - labels * scores) + RIDGE / 2 * weights @ weights
 
-    weights = np.zeros(features.shape[1])
+    features, weights = features.astype(float), np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = np.exp(-np.logaddexp(0, -features @ weights))
         slope = features.T @ (chances - labels) + RIDGE * weights
