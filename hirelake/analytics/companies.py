@@ -16,6 +16,7 @@ from hirelake.operators.joins import null_safe_join
 from hirelake.operators.ranking import exact_median
 from hirelake.operators.serving import company_counts, country_leaders
 from hirelake.operators.star import Warehouse
+from hirelake.sources.scratch import materialize
 
 
 def leaderboards(warehouse: Warehouse, top_n: int = MAX_TOP_N) -> DataFrame:
@@ -44,11 +45,13 @@ def company_profiles(
     `recent_count` covers the `days` dates up to `as_of`, and `prior_count` as many before those.
     """
     postings = warehouse.with_lower_case_countries().postings("location", "date")
+    salary = F.col("salary_min")
+    usd = F.when(is_positive_finite(salary), in_usd(salary, F.col("country"), rules)).alias("usd")
 
     def count_in_period(end: date) -> Column:
         return F.count_if(F.col("posted_date").between(end - timedelta(days - 1), end))
 
-    by_key = postings.groupBy("company_id", "country").agg(
+    by_key = postings.groupBy("company_id", "country", "title", usd).agg(
         F.count("*").alias("job_count"),
         F.count_if("is_remote").alias("remote_count"),
         F.min("posted_date").alias("first_posted"),
@@ -56,21 +59,20 @@ def company_profiles(
         count_in_period(as_of).alias("recent_count"),
         count_in_period(as_of - timedelta(days)).alias("prior_count"),
     )
-    activity = (
-        warehouse.with_names(by_key)
-        .groupBy("company")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("job_count", "remote_count")),
-            F.count_distinct("country").alias("countries"),
-            F.min("first_posted").alias("first_posted"),
-            F.max("last_posted").alias("last_posted"),
-            *(F.sum(name).alias(name) for name in ("recent_count", "prior_count")),
-        )
+    cells = materialize(warehouse.with_names(by_key))
+    activity = cells.groupBy("company").agg(
+        *(F.sum(name).alias(name) for name in ("job_count", "remote_count")),
+        F.count_distinct("country").alias("countries"),
+        F.min("first_posted").alias("first_posted"),
+        F.max("last_posted").alias("last_posted"),
+        *(F.sum(name).alias(name) for name in ("recent_count", "prior_count")),
     )
-    titles = company_counts(warehouse, warehouse.facts.dropna(subset="title"), "title")
+    titled = cells.dropna(subset="title").groupBy("company", "title")
+    titles = titled.agg(F.sum("job_count").alias("job_count"))
     usual_title = titles.groupBy("company").agg(_most_posted("title").alias("top_title"))
-    with_pay = activity.join(_median_pay(warehouse, rules), "company", "left")
-    return with_pay.join(usual_title, "company", "left")
+    paid = cells.dropna(subset="usd")
+    pay = exact_median(paid, ["company"], "usd", "median_min_usd", weight="job_count")
+    return activity.join(pay, "company", "left").join(usual_title, "company", "left")
 
 
 def city_concentration(warehouse: Warehouse) -> DataFrame:
@@ -111,16 +113,3 @@ def company_cohorts(warehouse: Warehouse, as_of: date) -> DataFrame:
 def _most_posted(name: str) -> Column:
     """An aggregate: the value with the greatest `job_count`, ties going to the least value."""
     return F.min(F.struct(-F.col("job_count"), name))[name]
-
-
-def _median_pay(warehouse: Warehouse, rules: CurationRules) -> DataFrame:
-    salary = F.col("salary_min")
-    amounts = (
-        warehouse.with_lower_case_countries()
-        .postings("location")
-        .where(is_positive_finite(salary))
-        .groupBy("company_id", in_usd(salary, F.col("country"), rules).alias("usd"))
-        .count()
-    )
-    named = warehouse.with_names(amounts)
-    return exact_median(named, ["company"], "usd", "median_min_usd", weight="count")

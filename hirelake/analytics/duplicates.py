@@ -1,6 +1,6 @@
 """Duplicates that equal ids cannot reveal: across feeds, across reposts and across spellings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.config import BOARD_COUNTRY
@@ -107,14 +107,32 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
     Two forms differ by a replacement if deleting at the same place leaves the same text, and by an
     insertion if some deletion from one leaves the other. No pair of forms is ever compared.
     """
-    form, place = F.col("form"), F.col("place")
-    deletions = forms.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(form)))).select(
-        "node", place, _without_character(form, place).alias("rest")
+    deletions = materialize(_deletion_hashes(forms))
+    whole = deletions.where(F.col("place") == 0).select(
+        F.col("node").alias("shorter"), F.col("whole").alias("rest")
     )
-    whole = forms.select(F.col("node").alias("shorter"), compact_key(form).alias("rest"))
-    replaced = links_by_key(deletions.select("node", F.struct(place, "rest").alias("key")))
-    return replaced.union(links_between(deletions.join(whole, "rest"), "node", "shorter"))
+    replaced = links_by_key(deletions.select("node", F.struct("place", "rest").alias("key")))
+    inserted = deletions.select("node", "rest").distinct().join(whole, "rest")
+    return replaced.union(links_between(inserted, "node", "shorter"))
 
 
-def _without_character(text: Column, place: Column) -> Column:
-    return compact_key(F.overlay(text, F.lit(""), place, F.lit(1)))
+def _deletion_hashes(forms: DataFrame) -> DataFrame:
+    """Per form and `place`, 128-bit hashes of the `whole` and of the `rest` without that place.
+
+    A text's hash is the exclusive or of a hash of each character with its position. Running values
+    over the characters before a place and after it thus give each deletion in constant time.
+    """
+    characters = F.regexp_extract_all("form", F.lit("(?s)."), 0)
+    spelled = forms.select("node", F.posexplode(characters).alias("place", "character"))
+    in_order = Window.partitionBy("node").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def halves(seed: int) -> tuple[Column, Column]:
+        own, moved = (F.xxhash64(F.lit(seed), F.col("place") - by, "character") for by in (0, 1))
+        before = F.bit_xor(own).over(so_far).bitwiseXOR(own)
+        after = F.bit_xor(moved).over(everywhere).bitwiseXOR(F.bit_xor(moved).over(so_far))
+        return F.bit_xor(own).over(everywhere), before.bitwiseXOR(after)
+
+    whole, rest = (F.array(*both) for both in zip(halves(0), halves(1)))
+    return spelled.select("node", "place", whole.alias("whole"), rest.alias("rest"))

@@ -89,7 +89,8 @@ def salary_corrections(outliers: DataFrame, factor: float = 3) -> DataFrame:
     """Yearly salaries for those `salary_outliers` that a usual mistake explains.
 
     Swapped bounds are put in order. Otherwise the `correction` is the one that comes nearest to
-    the peers' median, provided that it comes within `factor` of it.
+    the peers' median, provided that it comes within `factor` of it and, on a log scale, leaves at
+    most half the distance.
     """
     low, high, median = F.col("salary_min"), F.col("salary_max"), F.col("peer_median")
     nearest = F.least(
@@ -105,8 +106,9 @@ def salary_corrections(outliers: DataFrame, factor: float = 3) -> DataFrame:
     )
     is_swapped, rescaled = F.col("issue") == "swapped", F.col("rescaled")
     swapped = {"correction": F.lit("swapped"), "yearly_min": high, "yearly_max": low}
+    allowed_miss = F.least(F.log(F.lit(factor)), F.abs(F.log(low / median)) / 2)
     explained = outliers.withColumn("rescaled", nearest).where(
-        is_swapped | (rescaled["miss"] <= F.log(F.lit(factor)))
+        is_swapped | (rescaled["miss"] <= allowed_miss)
     )
     corrected = [
         F.when(is_swapped, value).otherwise(rescaled[name]).alias(name)

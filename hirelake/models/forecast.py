@@ -2,24 +2,27 @@
 
 Countries share the market's weekly rhythm and growth, which are estimated from all of them together
 because a small country's own counts are mostly noise. Each country adds only its recent level.
-Facts are counted by day first, so all windows here run over a few hundred rows.
+All of the history counts, with weights that fade with its age. Facts are counted by day first, so
+the windows here run over one row per day.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.analytics.volume import fill_calendar
 from hirelake.sources.scratch import materialize
 
-HISTORY_WEEKS = 26
+SHAPE_HALF_LIFE_DAYS = 91
 LEVEL_HALF_LIFE_DAYS = 21
 
 # A day is a spike if, beyond counting noise, it has this many times its weekday's usual volume.
 _SPIKE_FACTOR = 1.5
-_MIN_WEEKS_FOR_GROWTH = 8
-_MAX_DAILY_GROWTH = 0.01
+# Pulls growth toward none, and halves that of a history of about three months.
+_GROWTH_PENALTY = 100.0
+# Growth levels off over so many days, toward the past as toward the future.
+_GROWTH_REACH_DAYS = 730
 
 
 def forecast_volume(counts: DataFrame, last_known: date, days: int = 14) -> DataFrame:
@@ -29,9 +32,7 @@ def forecast_volume(counts: DataFrame, last_known: date, days: int = 14) -> Data
     """
     is_history = F.col("posted_date") <= last_known
     history = counts.where(is_history)
-    # A history that is shorter than the window must not be padded with quiet days.
-    recent = history.where(F.col("posted_date") > last_known - timedelta(weeks=HISTORY_WEEKS))
-    first = recent.agg(F.min("posted_date")).first()[0] or last_known
+    first = history.agg(F.min("posted_date")).first()[0] or last_known
     calendar = fill_calendar(history, first, last_known + timedelta(days))
     series = materialize(
         calendar.withColumns(
@@ -44,7 +45,10 @@ def forecast_volume(counts: DataFrame, last_known: date, days: int = 14) -> Data
     market = _market_shape(series.groupBy("day").agg(F.sum("job_count").alias("total")))
 
     country = Window.partitionBy("country")
-    weight = F.when(is_history, F.pow(F.lit(2.0), F.col("day") / LEVEL_HALF_LIFE_DAYS))
+    # Weeks in which no one posted count against a country only once it has begun to.
+    has_begun = F.sum("job_count").over(country.orderBy("day")) > 0
+    is_telling = is_history & (has_begun | F.col("is_active"))
+    weight = F.when(is_telling, _fading(F.col("day"), LEVEL_HALF_LIFE_DAYS))
     seen = F.sum(weight * F.col("job_count") * F.col("usual_share")).over(country)
     level = seen / F.sum(weight * F.col("shape")).over(country)
     return (
@@ -57,28 +61,45 @@ def forecast_volume(counts: DataFrame, last_known: date, days: int = 14) -> Data
     )
 
 
+def _fading(day: Column, half_life: int) -> Column:
+    return F.pow(F.lit(2.0), day / half_life)
+
+
 def _market_shape(totals: DataFrame) -> DataFrame:
-    """Per day, the `shape` (growth times weekday factor) and the `usual_share` of its volume."""
+    """Per day, the `shape` (growth times weekday factor) and the `usual_share` of its volume.
+
+    A day `is_active` if its week has any posting. Other days say nothing about either factor.
+    """
     day, total = F.col("day"), F.col("total")
+    in_active_week = F.when(F.sum(total).over(Window.partitionBy("week")) > 0, total)
+    active = totals.withColumn("week", F.ceil(day / 7)).withColumn("total", in_active_week)
     weekday = Window.partitionBy(F.pmod(day, F.lit(7)))
     usual = F.percentile(total, 0.5).over(weekday.orderBy(day).rowsBetween(-3, 3))
     is_spike = total > _SPIKE_FACTOR * usual + 3 * F.sqrt(usual + 1)
-    calm = totals.withColumn("calm", F.when(is_spike, F.greatest(usual, F.lit(1))).otherwise(total))
+    calm = active.withColumn("calm", F.when(is_spike, F.greatest(usual, F.lit(1))).otherwise(total))
 
-    growth = F.exp(day * _daily_growth(calm))
-    rhythm = F.avg(F.col("calm") / growth).over(weekday)
+    growth = F.exp(_daily_growth(calm) * _GROWTH_REACH_DAYS * F.tanh(day / _GROWTH_REACH_DAYS))
+    weight = F.when(total.isNotNull(), _fading(day, SHAPE_HALF_LIFE_DAYS))
+    rhythm, average = (
+        F.try_divide(F.sum(weight * F.col("calm")).over(days), F.sum(weight * growth).over(days))
+        for days in (weekday, Window.partitionBy())
+    )
     # A weekday that was never seen is an average day, and no day's shape is quite zero.
-    shape = growth * (F.coalesce(rhythm, F.avg("calm").over(Window.partitionBy())) + 0.01)
+    shape = growth * (F.coalesce(rhythm, average, F.lit(0)) + 0.01)
     usual_share = F.coalesce(F.try_divide("calm", total), F.lit(1.0))
-    return calm.select(day, shape.alias("shape"), usual_share.alias("usual_share"))
+    is_active = total.isNotNull().alias("is_active")
+    return calm.select(day, is_active, shape.alias("shape"), usual_share.alias("usual_share"))
 
 
 def _daily_growth(calm: DataFrame) -> float:
-    """The log-linear trend of the whole weeks' volumes; 0 if there are too few to tell."""
-    weeks = calm.groupBy(F.ceil(F.col("day") / 7).alias("week")).agg(
-        F.sum("calm").alias("volume"), F.count("calm").alias("days")
-    )
-    slope = F.regr_slope(F.log("volume"), "week") / 7
-    bounded = F.greatest(F.least(slope, F.lit(_MAX_DAILY_GROWTH)), F.lit(-_MAX_DAILY_GROWTH))
-    rate = F.when(F.count("*") >= _MIN_WEEKS_FOR_GROWTH, bounded).otherwise(0.0)
-    return weeks.where((F.col("days") == 7) & (F.col("volume") > 0)).select(rate).first()[0]
+    """The trend of the whole weeks' log volumes, by weighted ridge regression."""
+    weeks = calm.groupBy("week").agg(F.sum("calm").alias("volume"), F.count("calm").alias("days"))
+    week, log_volume = F.col("week"), F.log("volume")
+    weight = _fading(7 * week, SHAPE_HALF_LIFE_DAYS)
+
+    def covariation(values: Column) -> Column:
+        expected = F.try_divide(F.sum(weight * week) * F.sum(weight * values), F.sum(weight))
+        return F.sum(weight * week * values) - expected
+
+    rate = covariation(log_volume) / (covariation(week) + _GROWTH_PENALTY) / 7
+    return weeks.where(F.col("days") == 7).select(rate).first()[0] or 0.0

@@ -20,7 +20,7 @@ from hirelake.functions.common import is_positive_finite
 from hirelake.functions.text import compact_key
 from hirelake.operators.joins import hot_key_join
 from hirelake.operators.star import Warehouse
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, release
 
 _MAX_PASSES = 500
 
@@ -80,13 +80,15 @@ def _solve(
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     scaled = residual / F.col("diagonal")
     state = equations.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    previous_energy = math.inf
+    previous_energy, stored = math.inf, equations
     for _ in range(_MAX_PASSES):
         energy, worst = _totals(state, F.sum(residual * scaled), F.max(F.abs(residual)))
         if worst <= max_residual:
             return state
         state = state.withColumn("direction", scaled + energy / previous_energy * direction)
         state = materialize(_with_product(state, counts, penalty))
+        release(stored)
+        stored = state
         (curvature,) = _totals(state, F.sum(direction * product))
         step, previous_energy = energy / curvature, energy
         state = state.withColumns(

@@ -1,43 +1,40 @@
 """Grouping postings into job families, across languages and wordings.
 
 'Engenheiro de Dados' and 'ETL Developer' share no word, but their descriptions do. Titles are first
-reduced to roles, without level, department or decoration. Each role is then described by the words
-that set its postings apart from the market, and roles with similar words form a family.
+reduced to roles, without level or decoration. Each role is then described by all the words that set
+its postings apart from the market, and joins the commoner role that it resembles. A role that
+resembles none founds a family, so there are as many families as the postings have trades.
 """
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.common import is_positive_finite
 from hirelake.functions.text import tidy
-from hirelake.models.features import with_features
+from hirelake.operators.components import links_between, with_component
 from hirelake.operators.joins import hot_key_join
-from hirelake.operators.ranking import exact_median
+from hirelake.operators.ranking import exact_median, number_rows
 from hirelake.sources.scratch import materialize
 
-# Words that give a title's level rather than its work.
+# Words that give a title's level, or its terms, rather than its work.
 LEVEL_WORDS = (
     "trainee|intern|graduate|entry.level|junior|júnior|jr|associate|mid.level|middle|pleno|"
     "senior|sênior|sr|lead|staff|principal|chief|head of|i|ii|iii|iv"
 )
+DECORATIONS = r"remote|hybrid|on.?site|urgent|m/w/d|m/f/d|ref\W*\d+"
 
-# Clusters whose centres have at least this cosine similarity are one family.
-SAME_FAMILY = 0.4
-
-_SIGNATURE_WORDS = 16
-_SLOTS = 1 << 12
+# A role joins another if their words have at least this cosine similarity.
+SAME_FAMILY = 0.18
 
 
 def role_of(title: Column) -> Column:
-    """The title without its level and all after a comma, dash or bracket; or else all of it."""
-    head = F.regexp_replace(tidy(title), r"(?s)(?:[,(\[|]|\s[-–]\s).*", "")
-    bare = F.regexp_replace(head, rf"(?U)\b(?:{LEVEL_WORDS})\b|[^\p{{L}}\p{{M}}\p{{Nd}}+#]", " ")
-    return F.coalesce(F.nullif(tidy(bare), F.lit("")), tidy(title))
+    """The whole title without level, decoration and punctuation; or else all of it."""
+    noise = rf"(?U)\b(?:{LEVEL_WORDS}|{DECORATIONS})\b|[^\p{{L}}\p{{M}}\p{{Nd}}+#]"
+    bare = tidy(F.regexp_replace(tidy(title), noise, " "))
+    return F.coalesce(F.nullif(bare, F.lit("")), tidy(title))
 
 
-def role_families(postings: DataFrame, max_families: int = 64) -> DataFrame:
+def role_families(postings: DataFrame, min_similarity: float = SAME_FAMILY) -> DataFrame:
     """Each trusted posting's `role` and `family`. A family is named after its commonest role."""
     text = F.lower(F.concat_ws(" ", "role", "tags", "description"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0)).alias("words")
@@ -46,14 +43,13 @@ def role_families(postings: DataFrame, max_families: int = 64) -> DataFrame:
             "seq", "title", "country", "seniority", "salary_min_usd", "role", words
         )
     )
-    roles = materialize(described.groupBy("role").agg(F.count("*").alias("postings")))
-    signatures = materialize(_signatures(described, roles))
-    clustered = materialize(_cluster(signatures, max_families))
-    commonest = F.min(F.struct(-F.col("postings"), "role"))["role"]
-    names = clustered.groupBy("cluster").agg(commonest.alias("family"))
-    families = clustered.join(names, "cluster").select("role", "family")
-    grouped = described.drop("words").join(families, "role", "left")
-    return grouped.select(*described.columns[:-1], F.coalesce("family", "role").alias("family"))
+    # Roles are numbered from the commonest, so a family's least number is that of its name.
+    counted = described.groupBy("role").agg(F.count("*").alias("postings"))
+    roles = materialize(number_rows(counted, [F.desc("postings"), F.col("role")]))
+    links = _resemblances(materialize(_word_weights(described, roles)), min_similarity)
+    names = roles.select(F.col("row_no").alias("founder"), F.col("role").alias("family"))
+    families = with_component(roles, "row_no", links, "founder").join(names, "founder")
+    return described.join(families, "role").select(*described.columns[:-1], "family")
 
 
 def family_comparison(families: DataFrame) -> DataFrame:
@@ -66,40 +62,49 @@ def family_comparison(families: DataFrame) -> DataFrame:
     return volume.join(pay, "family", "left")
 
 
-def _signatures(described: DataFrame, roles: DataFrame) -> DataFrame:
-    """Per role, the words that add most to its divergence from the market's use of words."""
+def _word_weights(described: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per role, a unit vector of what each word adds to its divergence from the market."""
     total = described.count()
     uses = described.withColumn("word", F.explode("words")).groupBy("role", "word").count()
     market = uses.groupBy("word").agg((F.sum("count") / total).alias("market_share"))
-    share = F.col("count") / F.col("postings")
-    most_telling = Window.partitionBy("role").orderBy(F.desc("divergence"), "word")
-    return (
+    share, divergence = F.col("count") / F.col("postings"), F.col("divergence")
+    telling = (
         hot_key_join(uses, market, ["word"])
         .join(roles, "role")
         .withColumn("divergence", share * F.log(share / F.col("market_share")))
-        .where(F.col("divergence") > 0)
-        .withColumn("place", F.row_number().over(most_telling))
-        .where(F.col("place") <= _SIGNATURE_WORDS)
-        .groupBy("role", "postings")
-        .agg(F.collect_list("word").alias("signature"))
+        .where(divergence > 0)
+        .select("row_no", "postings", "word", divergence)
     )
-
-
-def _cluster(signatures: DataFrame, max_families: int) -> DataFrame:
-    """Add `cluster`. K-means cuts too finely on purpose, and merging finds the true number."""
-    vectors = with_features(signatures, F.col("signature"), _SLOTS)
-    if vectors.isEmpty():
-        return signatures.select("role", "postings", F.lit(0).alias("cluster"))
-    learner = KMeans(k=max_families, distanceMeasure="cosine", weightCol="postings", seed=0)
-    model = learner.fit(vectors)
-    merged = F.lit(_merge_similar(np.array(model.clusterCenters())))
-    cluster = merged[F.col("prediction")].alias("cluster")
-    return model.transform(vectors).select("role", "postings", cluster)
-
-
-def _merge_similar(centres: np.ndarray) -> list[int]:
-    """For each of the unit-length centres, the least one that a chain of similar ones reaches."""
-    reachable = centres @ centres.T >= SAME_FAMILY
-    for _ in range(len(centres).bit_length()):
-        reachable = reachable @ reachable
-    return reachable.argmax(axis=1).tolist()
+    norms = telling.groupBy("row_no").agg(F.sqrt(F.sum(divergence**2)).alias("norm"))
+    weight = (divergence / F.col("norm")).alias("weight")
+    return hot_key_join(telling, norms, ["row_no"]).select("row_no", "postings", "word", weight)
+
+
+def _resemblances(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Link each role to the commoner one that most of its words point to, if the two are alike.
+
+    A word points to the role whose postings give it the most weight. Each role is thus compared in
+    full with a single other one, and the work grows only with the number of weights.
+    """
+    weight, product = F.col("weight"), F.sum(F.col("weight") * F.col("other_weight"))
+    evidence = F.struct(weight * F.col("postings"), -F.col("row_no"))
+    pointers = weights.groupBy("word").agg(
+        F.max_by("row_no", evidence).alias("other"),
+        F.max_by(weight, evidence).alias("other_weight"),
+    )
+    nearest = (
+        hot_key_join(weights, pointers, ["word"])
+        .where(F.col("other") < F.col("row_no"))
+        .groupBy("row_no", "other")
+        .agg(F.round(product, 9).alias("votes"))
+        .groupBy("row_no")
+        .agg(F.max_by("other", F.struct("votes", -F.col("other"))).alias("other"))
+    )
+    others = weights.select(F.col("row_no").alias("other"), "word", weight.alias("other_weight"))
+    alike = (
+        hot_key_join(weights, nearest, ["row_no"])
+        .join(others, ["other", "word"])
+        .groupBy("row_no", "other")
+        .agg(product.alias("similarity"))
+    )
+    return links_between(alike.where(F.col("similarity") >= min_similarity), "row_no", "other")

@@ -1,7 +1,9 @@
 """Learning pay from past postings, to estimate it for those that state none."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.analytics.salaries import PEERS
@@ -10,20 +12,31 @@ from hirelake.functions.text import words
 from hirelake.models.features import prefixed, with_features
 from hirelake.operators.joins import null_safe_join
 from hirelake.operators.ranking import exact_median
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, release
 
 # Pay this many times above or below its peers' is taken to be hourly, monthly or mistyped.
 IMPLAUSIBLE_FACTOR = 4
+# The penalty weighs as much as so many postings, so rare effects stay close to the market.
+PENALTY_POSTINGS = 2
 
 _SLOTS = 1 << 16
 # The largest logarithm whose exponential, and that of its negative, is a positive finite double.
 _MAX_LOG = 700.0
 
 
-def train_salary_model(listing: DataFrame, folder: str) -> LinearRegressionModel:
+@dataclass(frozen=True)
+class SalaryModel:
+    """The market's log pay, and a table of how far each `company` is above it as its `effect`."""
+
+    market: LinearRegressionModel
+    employers: DataFrame
+
+
+def train_salary_model(listing: DataFrame, folder: str) -> SalaryModel:
     """Fit a ridge regression of log `salary_min` on the postings that have one, and store it.
 
     On the log scale, country, level, title words, company and city each scale pay by a factor.
+    Companies grow in number with the data, so their effects are fitted last and kept as a table.
     Implausible salaries get no say, as a squared loss would let them dominate.
     """
     salary = F.col("salary_min")
@@ -32,28 +45,33 @@ def train_salary_model(listing: DataFrame, folder: str) -> LinearRegressionModel
     medians = materialize(exact_median(logs, PEERS, "label", "peer_log"))
     plausible = F.abs(F.col("label") - F.col("peer_log")) <= F.log(F.lit(IMPLAUSIBLE_FACTOR))
     sound = null_safe_join(logs, medians, PEERS).where(plausible)
-    examples = materialize(with_features(sound, _terms(), _SLOTS).select("label", "features"))
+    examples = with_features(sound, _terms(), _SLOTS).select("label", "features", "company")
+    examples = materialize(examples)
     if not (count := examples.count()):
         raise ValueError("There is no salary to learn from")
 
-    # The penalty weighs as much as a few postings, so rare companies stay close to the market.
-    learner = LinearRegression(
-        regParam=2 / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
-    )
-    model = learner.fit(examples)
-    model.save(f"{folder}/salary_model")
-    return model
+    learner = LinearRegression(standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
+    market = learner.setRegParam(PENALTY_POSTINGS / count).fit(examples)
+    effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PENALTY_POSTINGS)
+    named = market.transform(examples).dropna(subset="company")
+    named.groupBy("company").agg(effect.alias("effect")).write.parquet(f"{folder}/salary_employers")
+    market.save(f"{folder}/salary_model")
+    release(medians, examples)
+    return SalaryModel(market, listing.sparkSession.read.parquet(f"{folder}/salary_employers"))
 
 
-def load_salary_model(folder: str) -> LinearRegressionModel:
+def load_salary_model(folder: str) -> SalaryModel:
     """The model that `train_salary_model` stored in `folder`."""
-    return LinearRegressionModel.load(f"{folder}/salary_model")
+    employers = SparkSession.active().read.parquet(f"{folder}/salary_employers")
+    return SalaryModel(LinearRegressionModel.load(f"{folder}/salary_model"), employers)
 
 
-def predict_salary(listing: DataFrame, model: LinearRegressionModel) -> DataFrame:
+def predict_salary(listing: DataFrame, model: SalaryModel) -> DataFrame:
     """Add `predicted_min`, in local money. The postings' own salaries play no part."""
-    scored = model.transform(with_features(listing, _terms(), model.numFeatures))
-    log_pay = F.greatest(F.least("prediction", F.lit(_MAX_LOG)), F.lit(-_MAX_LOG))
+    employed = listing.join(model.employers, "company", "left")
+    scored = model.market.transform(with_features(employed, _terms(), model.market.numFeatures))
+    estimate = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
+    log_pay = F.greatest(F.least(estimate, F.lit(_MAX_LOG)), F.lit(-_MAX_LOG))
     return scored.select(*listing.columns, F.exp(log_pay).alias("predicted_min"))
 
 
@@ -62,7 +80,6 @@ def _terms() -> Column:
     attributes = {
         "country": [country],
         "seniority": [F.lower("seniority")],
-        "company": [F.col("company")],
         "city": [country, F.col("city")],
         "remote": [F.col("is_remote").cast("string")],
     }

@@ -1,63 +1,72 @@
 """Mean salaries that are exact to the cent.
 
 Sums of doubles depend on the order of addition, which makes a rounded mean flicker between runs
-and makes withdrawing a revised salary inexact. Salaries are therefore added as the decimals they
-were written as. The totals can be merged, or reduced by negative weights, without error.
+and makes withdrawing a revised salary inexact. Each salary is therefore taken as the decimal it was
+written as, an integer times a power of ten, and the integers are added per power. Such totals can
+be merged, or reduced by negative weights, without error and at any magnitude.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import is_finite, sum_or_zero
-
-# Amounts from here on could overflow a decimal sum. Such amounts are junk and rare, so they are
-# counted by value instead of being added up.
-_OUTSIZED = 1e10
-# From here on a double no longer resolves cents.
-_CENTS_RESOLVED_BELOW = 1e13
+from hirelake.functions.common import finite, sum_or_zero
+from hirelake.schemas import DOUBLE
 
 _BOUNDS = ("min", "max")
-_OUTSIZED_COLUMNS = tuple(f"outsized_{bound}" for bound in _BOUNDS)
-MEASURES = ("job_count", "sum_min", "count_min", "sum_max", "count_max")
+MEASURES = ("job_count", "digits_min", "digits_max")
 
 
 def salary_totals(
     postings: DataFrame, groups: Sequence[str], weight: Column | None = None
 ) -> DataFrame:
-    """Additive `MEASURES` of the postings with a `salary_min`; a weight of -1 withdraws one."""
+    """Additive `MEASURES` of the postings with a `salary_min`; a weight of -1 withdraws one.
+
+    A group has a row for each pair of powers of ten; the power is null where there is no amount.
+    """
     weight = F.lit(1) if weight is None else weight
     keys, measures = list(groups), [F.sum(weight).alias("job_count")]
-    for bound, outsized in zip(_BOUNDS, _OUTSIZED_COLUMNS):
-        amount = F.col(f"salary_{bound}")
-        ordinary = F.abs(amount) < _OUTSIZED
-        exact = F.when(ordinary, amount * weight).otherwise(0).cast("decimal(38, 17)")
-        keys.append(F.when(is_finite(amount) & ~ordinary, amount).alias(outsized))
-        measures.append(F.sum(exact).alias(f"sum_{bound}"))
-        measures.append(sum_or_zero(F.when(is_finite(amount), weight)).alias(f"count_{bound}"))
+    for bound in _BOUNDS:
+        digits, power = _as_decimal(finite(F.col(f"salary_{bound}")))
+        keys.append(power.alias(f"power_{bound}"))
+        measures.append(sum_or_zero(digits * weight).alias(f"digits_{bound}"))
     return postings.where(F.col("salary_min").isNotNull()).groupBy(*keys).agg(*measures)
 
 
 def salary_means(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group, `avg_min` and `avg_max` of the finite salaries to 2 places, and `job_count`."""
-    means = [
-        _rounded_mean(
-            F.sum(f"sum_{bound}"),
-            sum_or_zero(F.col(outsized) * F.col("job_count")),
-            F.sum(f"count_{bound}"),
-        ).alias(f"avg_{bound}")
-        for bound, outsized in zip(_BOUNDS, _OUTSIZED_COLUMNS)
-    ]
-    return totals.groupBy(*groups).agg(*means, F.sum("job_count").alias("job_count"))
-
-
-def _rounded_mean(exact_sum: Column, outsized_sum: Column, count: Column) -> Column:
-    """The mean with halves away from zero, found by integer division to avoid rounding twice."""
-    estimate = F.try_divide(exact_sum.cast("double") + outsized_sum, count)
-    total = exact_sum.try_cast("decimal(36, 17)") + outsized_sum.try_cast("decimal(36, 17)")
-    half_cents = count.cast("decimal(15, 0)") * F.lit("0.005").cast("decimal(3, 3)")
-    nudged = total + F.when(total < 0, -half_cents).otherwise(half_cents)
-    cents = F.call_function("div", nudged, half_cents + half_cents)
-    exact = F.when(F.abs(estimate) < _CENTS_RESOLVED_BELOW, cents / 100)
-    return F.coalesce(exact, F.round(estimate, 2))
+
+    # A sum over all powers can have hundreds of digits, more than any of Spark's types holds.
+    @F.arrow_udf(DOUBLE)
+    def rounded_means(terms: pa.Array) -> pa.Array:
+        return pa.array(map(_rounded_mean, terms.to_pylist()), pa.float64())
+
+    def mean(bound: str) -> Column:
+        term = F.struct(f"digits_{bound}", f"power_{bound}", "job_count")
+        return rounded_means(F.collect_list(term)).alias(f"avg_{bound}")
+
+    return totals.groupBy(*groups).agg(*map(mean, _BOUNDS), F.sum("job_count").alias("job_count"))
+
+
+def _as_decimal(amount: Column) -> tuple[Column, Column]:
+    """The digits and the power of ten of a double, which prints like 72000.5 or 1.25E12."""
+    number, exponent = (F.split_part(amount.cast("string"), F.lit("E"), F.lit(n)) for n in (1, 2))
+    places = F.octet_length(F.substring_index(number, ".", -1))
+    digits = F.replace(number, F.lit(".")).cast("long").cast("decimal(26)")
+    return digits, F.when(exponent == "", 0).otherwise(exponent.cast("int")) - places
+
+
+def _rounded_mean(terms: list[dict]) -> float | None:
+    """The mean to the cent, with halves away from zero."""
+    total, count = Fraction(0), 0
+    for digits, power, amounts in map(dict.values, terms):
+        if power is not None:
+            total, count = total + int(digits) * Fraction(10) ** power, count + amounts
+    if not count:
+        return None
+    cents = math.floor(abs(total) / count * 100 + Fraction(1, 2))
+    return (cents if total > 0 else -cents) / 100

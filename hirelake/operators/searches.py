@@ -17,8 +17,6 @@ from hirelake.sources.scratch import materialize
 SEGMENT = ("country", "seniority", "is_remote")
 CELL = (*SEGMENT, "salary_min")
 
-_MAX_SALARY_STEPS = 128
-
 
 def search_filters(requests: DataFrame) -> DataFrame:
     """Requests with each filter as `wanted_<column>`: lower-cased, and null where not given."""
@@ -94,14 +92,18 @@ def _segment_values() -> dict[str, Column]:
 def _salary_step(searches: DataFrame) -> Column:
     """`salary_min` lowered to the nearest salary that a search asks for, which changes no match.
 
-    With many different salaries asked for, it is left as it is, and the cells are just finer.
+    The salaries asked for, at most one per saved search, are bisected.
     """
-    salary, least = F.col("salary_min"), F.col("wanted_salary_min")
-    asked = searches.where(least.isNotNull()).select(least).distinct().orderBy(least.desc())
-    steps = [step for (step,) in asked.take(_MAX_SALARY_STEPS + 1)]
-    if len(steps) > _MAX_SALARY_STEPS:
-        return salary
-    return F.coalesce(*(F.when(salary >= step, step) for step in steps), F.lit(None).cast("double"))
+    asked = searches.agg(F.sort_array(F.collect_set("wanted_salary_min")).cast("array<string>"))
+    (steps,) = asked.first()
+    ladder = F.split(F.lit(",".join(["none", *steps])), ",").try_cast("array<double>")
+    strides = [1 << bit for bit in reversed(range(len(steps).bit_length() + 1))]
+
+    def climb(rung: Column, stride: Column) -> Column:
+        higher = rung + stride
+        return F.when(F.col("salary_min") >= F.get(ladder, higher), higher).otherwise(rung)
+
+    return F.get(ladder, F.aggregate(F.lit(strides), F.lit(0), climb))
 
 
 def _pays_enough() -> Column:

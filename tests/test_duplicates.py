@@ -101,3 +101,11 @@ def test_aliases_among_names_that_differ_very_little(spark):
     found = company_aliases(warehouse_of(spark, dim_company=companies))
     assert max(column(found, "group_size")) > 5
     assert_same_rows(found, expected_aliases(companies, []))
+
+
+def test_very_long_names_are_compared_in_full(spark):
+    long = "".join(random.Random(5).choices("abcdef", k=60_000))
+    names = [long, long[:40_000] + long[40_001:], long[:-2] + "xy"]
+    companies = [{"id": number, "name": name} for number, name in enumerate(names)]
+    found = company_aliases(warehouse_of(spark, dim_company=companies))
+    assert column(found.orderBy("company_id"), "group_id") == [0, 0, 2]

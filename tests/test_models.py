@@ -1,9 +1,11 @@
 """Held-out accuracy of the models, and that held-out answers never reach them."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import mean, median
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -24,6 +26,7 @@ from tests.support import (
     rows,
     sql_rows,
     table_rows,
+    warehouse_of,
     write_tables,
 )
 
@@ -81,6 +84,16 @@ def test_held_out_salaries_influence_no_prediction(spark, odd_dir, tmp_path):
     assert again == pytest.approx(found, rel=1e-6)
 
 
+def test_each_employer_has_an_effect_of_its_own(spark, tmp_path):
+    facts = [{"company_id": n % 2, "salary_min": 100.0 * (1 + n % 2)} for n in range(200)]
+    companies = [{"id": n, "name": name} for n, name in enumerate(["Low", "High", "Unseen"])]
+    facts.append({"company_id": 2})
+    stored = warehouse_of(spark, fact_job_postings=facts, dim_company=companies)
+    model = salary.train_salary_model(stored.listing(), str(tmp_path))
+    found = by_key(rows(salary.predict_salary(stored.listing(), model)), "predicted_min", "company")
+    assert found == pytest.approx({("Low",): 100, ("High",): 200, ("Unseen",): 141}, rel=0.01)
+
+
 def test_seniority_is_mostly_right(spark, sample_dir):
     found = rows(predictions.predict_seniority(spark, sample_dir).dropna())
     assert len(found) > 1000
@@ -188,6 +201,17 @@ def test_the_forecast_follows_the_week_and_ignores_spikes_and_the_future(spark,
         assert row["forecast"] == pytest.approx(expected, rel=0.02)
 
 
+def test_old_history_still_counts_in_the_forecast(spark):
+    schema = schema_of(country=TEXT, posted_date=DATE, job_count=LONG)
+
+    def total_forecast(long_ago: int) -> float:
+        series = [("us", TODAY - timedelta(n), 100 if n < 200 else long_ago) for n in range(400)]
+        counts = frame(spark, schema, (dict(zip(schema.names, values)) for values in series))
+        return sum(column(forecast.forecast_volume(counts, TODAY), "forecast"))
+
+    assert total_forecast(long_ago=50) > 1.02 * total_forecast(long_ago=100)
+
+
 def exact_pay_factors(data_dir: str) -> dict[str, tuple]:
     needed = ("title", "company", "country")
     postings = sql_rows(data_dir, "market_postings")
@@ -235,7 +259,9 @@ def test_pay_effects_converge_when_companies_hardly_share_titles(spark, tmp_path
 
 def test_a_role_is_a_title_without_level_and_decoration(spark):
     cases = {
-        "Sr. Data  Engineer II, Fraud": "data engineer",
+        "Sr. Data  Engineer II, Fraud": "data engineer fraud",
+        "Remote - Nurse (Ref 40177)": "nurse",
+        "Manager, Sales": "manager sales",
         "Entry  Level C++ Developer (m/w/d) 🚀": "c++ developer",
         "Analista de Dados Sênior - Remote": "analista de dados",
         "International Sales Manager": "international sales manager",
@@ -259,6 +285,22 @@ def test_families_join_titles_that_share_no_word(spark):
     assert column(found.orderBy("seq"), "family") == [family for _, _, family in jobs]
 
 
+def test_there_are_as_many_families_as_unrelated_trades(spark):
+    rng = random.Random(4)
+
+    def made_up(words: int) -> str:
+        return " ".join("".join(rng.choices(ascii_lowercase, k=9)) for _ in range(words))
+
+    jobs = [(made_up(1), made_up(30)) for _ in range(150)]
+    jobs += [("Remote - Nurse", "wards"), ("Remote - Data Engineer", "pipelines")]
+    raw = [
+        raw_row(seq, title=title, description=f"Join our team and look after {work}.")
+        for seq, (title, work) in enumerate(jobs * 2)
+    ]
+    found = roles.role_families(trusted_postings(screen(raw_frame(spark, *raw))))
+    assert len(set(column(found, "family"))) == len(jobs)
+
+
 def test_every_posting_has_one_family_with_its_totals(spark, data_dir):
     found = rows(predictions.role_families(spark, data_dir))
     postings = sql_rows(data_dir, "curate")

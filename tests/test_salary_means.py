@@ -10,7 +10,8 @@ from hirelake.schemas import DOUBLE, LONG, schema_of
 from tests.support import frame, rows
 
 SCHEMA = schema_of(group=LONG, salary_min=DOUBLE, salary_max=DOUBLE)
-AMOUNTS = st.integers(-(10**9), 10**9).map(lambda mills: mills / 1000) | st.floats(1, 1e9)
+NEAR_POWERS = [(size, offset) for size in (8, 10, 13) for offset in range(-50, 50)]
+AMOUNTS = st.integers(-(10**9), 10**9).map(lambda mills: mills / 1000) | st.floats(1e-9, 1e15)
 
 
 def means(spark, *groups: list[tuple]) -> list[tuple]:
@@ -31,7 +32,8 @@ def exact_mean(amounts: list[float]) -> float:
 
 @given(st.lists(st.lists(AMOUNTS, min_size=1, max_size=4), min_size=20))
 @example([[1.00, 1.01], [-1.00, -1.01], [1.005], [2.675], [1.0049999999999]])
-@example([[2e10, 0.01], [-0.001]])
+@example([[2e10, 0.01], [-0.001], [1e300, 0.03, -1e300], [0.01, -1e-300], [1.7e308, 1.7e308]])
+@example([[float(f"{10**size + n}.24"), float(f"{10**size + n}.25")] for size, n in NEAR_POWERS])
 def test_means_are_exact_and_halves_go_away_from_zero(spark, groups):
     found = means(spark, *([(amount, None) for amount in amounts] for amounts in groups))
     assert found == [(exact_mean(amounts), None, len(amounts)) for amounts in groups]
