@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.config import FEED_RULES, FeedRules
-from hirelake.functions.common import let
-from hirelake.functions.json_text import array_objects, value_types, well_formed
+from hirelake.functions.json_text import array_objects, value_types
 from hirelake.operators import board_feed, paged_feed
 from hirelake.operators.feed_records import succeeded
 from hirelake.operators.versions import without_copies
@@ -16,7 +15,7 @@ from hirelake.sources.scratch import materialize
 
 def board_routes(responses: DataFrame) -> DataFrame:
     """Which route served each board run, why the JSON feed was passed over, and the attempts."""
-    routes = board_feed.routed_runs(responses).drop("fetched_at", "body")
+    routes = board_feed.routed_runs(responses).drop("fetched_at", "objects", "page")
     return _with_attempts(routes, responses, board_feed.RUN)
 
 
@@ -40,8 +39,7 @@ def crawl_health(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFra
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the paged feed's records, and when it was seen."""
     pages = without_copies(responses.where(succeeded(F.col("status"))), "response_id")
-    document = well_formed(F.col("body"))
-    results = let(document, lambda page: array_objects(page, paged_feed.RESULTS_KEY))
+    results = array_objects(F.col("body"), paged_feed.RESULTS_KEY)
     records = pages.select("run_date", F.explode(F.array_compact(results)).alias("record"))
     # Each record also counts under a null field, which gives the total in the same pass.
     fields = F.array_append(value_types(F.col("record")), F.lit(None))

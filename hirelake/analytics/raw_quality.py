@@ -20,7 +20,7 @@ from hirelake.functions.parsing import (
     utc_date,
 )
 from hirelake.functions.text import compact_key
-from hirelake.operators.curation import REASON, reason_counts, screen
+from hirelake.operators.curation import REASON, passes_gate, reason_counts, screen
 from hirelake.schemas import POSTING_KEY
 
 # The raw fields worth profiling, each with the parser that normalization applies to it, if any.
@@ -72,7 +72,7 @@ def run_summaries(raw: DataFrame, rules: CurationRules = CURATION_RULES) -> Data
         accepted.alias("accepted"),
         (raw_count - accepted).alias("quarantined"),
         valid.alias("valid"),
-        (valid >= 1).alias("passed"),
+        passes_gate(valid).alias("passed"),
     )
 
 

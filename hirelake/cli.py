@@ -21,14 +21,17 @@ from hirelake.plans.database_sync import sync_database
 from hirelake.plans.ingest import ingest_board_feed, ingest_feeds, ingest_paged_feed
 from hirelake.plans.warehouse import export_listing, load_warehouse, relabel_seniority
 from hirelake.queries.catalog import QUERIES
+from hirelake.schemas import declared_fields
 from hirelake.session import build_session
 from hirelake.sources import raw_layer
+from hirelake.sources.array_files import ARRAY_FILE_ORDER, read_array_files
 from hirelake.sources.database import URL_SETTING, Database
 from hirelake.sources.snapshots import Lake, read_snapshot
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import read_warehouse
 from hirelake.streaming import monitors, reports
-from hirelake.streaming.curation import curate_stream, trusted_stream
+from hirelake.streaming.curation import follow_array_files
+from hirelake.streaming.landings import CuratedLayers, landed_reject_rates
 from hirelake.streaming.warehouse import warehouse_stream
 
 
@@ -64,7 +67,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Publish the run date's snapshot from an earlier one and the raw days since."""
     lake, landed = args.lake, F.col("run_date")
-    raw = raw_layer.read_landed(spark, lake.raw)
+    raw = raw_layer.read_landed(spark, lake.raw, declared_fields(args.rules.extra_fields))
     increment = raw.where((landed > args.stored_date) & (landed <= args.run_date))
     folders, clock = (lake.trusted, lake.quarantine), (args.run_date, args.run_time)
     merged = maintenance.merge_increment(increment, *folders, args.stored_date, *clock, args.rules)
@@ -74,7 +77,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Write the snapshots that are missing up to the run date."""
     lake, clock = args.lake, (args.since or args.run_date, args.run_date, args.run_time)
-    raw = raw_layer.read_landed(spark, lake.raw)
+    raw = raw_layer.read_landed(spark, lake.raw, declared_fields(args.rules.extra_fields))
     print(*maintenance.backfill(raw, lake.trusted, lake.quarantine, *clock, args.rules), sep="\n")
 
 
@@ -82,7 +85,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     """Check the run date's quarantine against the current rules and re-admit what passes."""
     lake, rules = args.lake, args.rules
     if "file_path" in read_snapshot(spark, lake.quarantine, args.run_date).columns:
-        rules = replace(rules, tiebreak=raw_layer.ARRAY_FILE_ORDER)
+        rules = replace(rules, tiebreak=ARRAY_FILE_ORDER)
     outcomes = maintenance.replay_quarantine(
         spark, lake.trusted, lake.quarantine, args.run_date, rules
     )
@@ -90,16 +93,28 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from newly landed raw files, once or at intervals."""
-    raw = raw_layer.stream_landed(spark, args.lake.raw, args.files_per_batch)
-    build_job, clock = _STREAM_JOBS[args.job]
-    job = build_job(raw, args.target, *(getattr(args, name) for name in clock), rules=args.rules)
+    """Keep tables current from what is landed in the raw layer, once or at intervals."""
+    folders, rules = (args.lake.raw, args.target), args.rules
+    if args.job == "trusted":
+        job = CuratedLayers(spark, *folders, args.run_time, rules).job
+    elif args.job == "rejects":
+        job = landed_reject_rates(spark, *folders, rules=rules)
+    else:
+        extras = declared_fields(rules.extra_fields)
+        raw = raw_layer.stream_landed(spark, args.lake.raw, args.files_per_batch, extras)
+        build_job, clock = _STREAM_JOBS[args.job]
+        job = build_job(raw, args.target, *(getattr(args, name) for name in clock), rules=rules)
     job.start(args.interval).awaitTermination()
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Update a trusted table and a quarantine with a folder's new JSON array files."""
+    follow_array_files(spark, args.source, args.target, args.run_time, args.rules).catch_up()
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a folder of JSON array files as JSON Lines by feed and run date."""
-    maintenance.compact_array_files(raw_layer.read_array_files(spark, args.source), args.target)
+    maintenance.compact_array_files(read_array_files(spark, args.source), args.target)
 
 
 def relabel(spark: SparkSession, args: Namespace) -> None:
@@ -151,10 +166,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-# What `follow` can maintain: the job, and which of the clock's arguments it takes.
+# The jobs that `follow` feeds with raw rows, and which of the clock's arguments they take.
 _STREAM_JOBS = {
-    "trusted": (trusted_stream, ["run_time"]),
-    "accepted": (curate_stream, ["run_time"]),
     "warehouse": (warehouse_stream, []),
     "salaries": (reports.salary_stats_stream, []),
     "companies": (reports.top_companies_stream, []),
@@ -163,7 +176,7 @@ _STREAM_JOBS = {
     "spells": (monitors.listing_spells_stream, []),
 }
 _ARGUMENTS = {
-    "job": {"choices": list(_STREAM_JOBS)},
+    "job": {"choices": ["trusted", "rejects", *_STREAM_JOBS]},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--tables": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--lake": {"required": True, "type": Lake.under, "help": "root folder of the four layers"},
@@ -200,6 +213,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     backfill: (*_RUN, "--since"),
     replay: ("--lake", "--run-date", "--rules"),
     follow: ("job", *_RUN, "--target", "--interval", "--files-per-batch"),
+    watch: ("--source", "--target", "--run-time", "--rules"),
     compact: ("--source", "--target"),
     relabel: ("--warehouse", "--target", "--rules"),
     export: ("--warehouse", "--target"),

@@ -81,13 +81,18 @@ class ListingMarkup(NamedTuple):
 
 @dataclass(frozen=True)
 class FeedRules:
-    """What ingestion takes from the captured responses."""
+    """What ingestion takes from the captured responses.
+
+    A field that `paged_fields` or `board_fields` adds is landed as text. `extra_fields` maps
+    further keys of the records to the SQL types that they are landed with. Other keys are dropped.
+    """
 
     countries: tuple[str, ...] = PAGED_COUNTRIES
     page_cap: int = 4
     keywords: tuple[str, ...] = DATA_KEYWORDS
     paged_fields: Mapping[str, tuple[str, ...]] = field(default_factory=PAGED_FIELDS.copy)
     board_fields: Mapping[str, tuple[str, ...]] = field(default_factory=BOARD_FIELDS.copy)
+    extra_fields: Mapping[str, str] = field(default_factory=dict)
     board_url: str = "https://board.example"
     markup: ListingMarkup = ListingMarkup()
 
@@ -107,8 +112,9 @@ class CurationRules:
 
     `tiebreak` names raw columns that together identify a record, or `CONTENT_HASH`; among versions
     ingested at the same instant the greatest wins. They are carried into the trusted layer, and so
-    are `extra_columns`. `extra_checks` are (reason, SQL condition) pairs that a normalized row has
-    to pass after the built-in checks, such as `("missing_id", "id <> ''")`.
+    are `extra_columns` and `extra_fields`. The latter map further keys of the raw JSON to their SQL
+    types; a value of another type is null. `extra_checks` are (reason, SQL condition) pairs that a
+    normalized row has to pass after the built-in checks, such as `("missing_id", "id <> ''")`.
     """
 
     countries: tuple[str, ...] = (*PAGED_COUNTRIES, BOARD_COUNTRY)
@@ -120,11 +126,12 @@ class CurationRules:
     usd_factors: Mapping[str, float] = field(default_factory=USD_FACTORS.copy)
     tiebreak: tuple[str, ...] = ("seq",)
     extra_columns: tuple[str, ...] = ()
+    extra_fields: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def carried_columns(self) -> tuple[str, ...]:
         """Raw columns that pass through normalization unchanged."""
-        return tuple(dict.fromkeys((*self.tiebreak, *self.extra_columns)))
+        return tuple(dict.fromkeys((*self.tiebreak, *self.extra_columns, *self.extra_fields)))
 
     @property
     def version_order(self) -> tuple[str, ...]:

@@ -2,86 +2,106 @@
 
 Feeds mix records with stray values, and send a field now as a number and now as text. Values are
 therefore read as text: strings unchanged, everything else as its JSON.
+
+Spark's parser would respell numbers, 7.5e4 as 75000.0. A document's numbers other than integers are
+therefore turned into marked strings before it is parsed, and turned back as values are read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, MapType, StructType
 
 from hirelake.functions.common import first_label, let
-from hirelake.schemas import TEXT, TEXTS, schema_of
+from hirelake.schemas import NO_FIELDS, TEXT, TEXTS, schema_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Any text that no feed would send.
+_MARK = "number-9f3b6c1e"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_NUMBER = rf'(?:[^"\d-]++|"{_STRING_CONTENT}"|(?:0|-?[1-9]\d*+)(?![.eE]))*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
 
 
 def well_formed(text: Column) -> Column:
-    """The compact form of `text` if it is exactly one JSON array or object, else null."""
-    # The parser stops after the first value and ignores what trails it. Framing the text in an
-    # array that ends in the text's own hash proves that all of it was read.
-    seal = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    document = let(
-        F.from_json(framed, TEXTS, _STANDARD_JSON),
-        lambda parts: F.when(F.get(parts, 1) == seal, F.get(parts, 0)),
-    )
+    """`text` compacted and marked, if it is exactly one JSON array or object; else null."""
     opening = F.left(F.ltrim(text, F.lit(" \t\r\n")), F.lit(1))
-    return F.when(opening.isin("[", "{"), document)
+    return F.when(opening.isin("[", "{"), _parse_whole(text, TEXT, "%s", lambda seal: seal))
 
 
-def array_objects(document: Column, key: str | None = None) -> Column:
-    """The elements of a `well_formed` array, or of the array under `key` of such an object.
+def array_objects(text: Column, key: str | None = None) -> Column:
+    """The elements of a JSON array, or of the array under `key` of an object, from one parse.
 
-    Objects are given as JSON text and all other elements as null, so that positions are kept.
-    The result is null if there is no such array.
+    Objects are given as marked JSON and all other elements as null, so that positions are kept.
+    The result is null if the text is not well-formed or has no such array.
     """
 
-    def elements(text: Column) -> Column:
+    def elements(document: Column) -> Column:
         if key is None:
-            return F.from_json(text, TEXTS)
-        return F.from_json(text, schema_of(**{key: TEXTS}))[key]
+            return _parse_whole(document, TEXTS, "[%s]", lambda seals: F.get(seals, 0))
+        holder, sample = schema_of(**{key: TEXTS}), f'{{"{key}":[%s]}}'
+        return _parse_whole(document, holder, sample, lambda seals: F.get(seals[key], 0))[key]
 
     # Read as text, a string that starts with a brace looks like an object. The rare document that
     # holds one is read a second time with those braces masked.
-    masked = F.replace(document, F.lit('"{'), F.lit('"_'))
+    masked = F.regexp_replace(text, r'"(?:\{|\\u007[bB])', '"_')
+    is_ambiguous = text.contains('"{') | text.contains('"\\u007')
     return F.zip_with(
-        elements(document),
-        F.when(document.contains('"{'), elements(masked)).otherwise(F.array()),
+        elements(text),
+        F.when(is_ambiguous, elements(masked)).otherwise(F.array()),
         lambda element, mask: F.when(F.coalesce(mask, element).startswith("{"), element),
     )
 
 
-def read_paths(record: Column, texts: Sequence[str], lists: Sequence[str] = ()) -> Column:
-    """A struct with one field per dotted path of a JSON object, named by that path.
+def as_written(marked: Column) -> Column:
+    """Marked JSON, or a value read from it, with its numbers as the document had them."""
+    unmarked = F.regexp_replace(marked, f'"?{_MARK}([^"]*+)"?', "$1")
+    return F.when(marked.contains(_MARK), unmarked).otherwise(marked)
+
+
+def read_paths(
+    record: Column, texts: Sequence[str], lists: Sequence[str] = (), typed: StructType = NO_FIELDS
+) -> Column:
+    """A struct with one field per dotted path of a marked JSON object, named by that path.
 
-    Paths in `texts` are read as text and those in `lists` as arrays of text. A field is null if
-    its value is absent, null or, for a list, not an array.
+    Paths in `texts` are read as text, those in `lists` as arrays of text, and the keys in `typed`
+    as their types. A field is null if its value is absent, null or not of such a type.
     """
     schema = _nested_schema(dict.fromkeys(texts, TEXT) | dict.fromkeys(lists, TEXTS))
 
     def flatten(parsed: Column) -> Column:
         values = F.array(*(_follow(parsed, path) for path in texts))
         return let(
-            F.transform(values, lambda value: _without_added_exponent(value, record)),
+            F.transform(values, as_written),
             lambda written: F.struct(
                 *(written[at].alias(path) for at, path in enumerate(texts)),
-                *(_follow(parsed, path).alias(path) for path in lists),
+                *(F.transform(_follow(parsed, path), as_written).alias(path) for path in lists),
             ),
         )
 
-    return let(F.from_json(record, schema), flatten)
+    paths = let(F.from_json(record, schema), flatten)
+    if not typed.names:
+        return paths
+    both = F.struct(paths.alias("paths"), F.from_json(record, _marked_type(typed)).alias("typed"))
+    return let(
+        both,
+        lambda read: F.struct(
+            *(read["paths"][path].alias(path) for path in (*texts, *lists)),
+            *(_unmark(read["typed"][key.name], key.dataType).alias(key.name) for key in typed),
+        ),
+    )
 
 
 def value_types(record: Column) -> Column:
-    """The (field, json_type) pairs of a JSON object's top-level keys."""
+    """The (field, json_type) pairs of a marked JSON object's top-level keys."""
 
     def describe(entry: Column) -> Column:
         value = entry["value"]
         starts = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
         kinds = [(kind, value.startswith(start)) for start, kind in starts.items()]
-        json_type = first_label([("null", value.isNull()), *kinds], default="number")
+        kinds = [("null", value.isNull()), ("number", value.startswith(f"s{_MARK}")), *kinds]
+        json_type = first_label(kinds, default="number")
         field = F.substr(entry["key"], F.lit(2))
         return F.struct(field.alias("field"), json_type.alias("json_type"))
 
@@ -92,7 +112,7 @@ def value_types(record: Column) -> Column:
         )
 
     # With an 's' put before every string, keys included, a value's first character tells its type.
-    marked = F.regexp_replace(record, _JSON_STRING, '"s$1"')
+    marked = F.regexp_replace(record, f'"({_STRING_CONTENT})"', '"s$1"')
     entries = F.map_entries(F.from_json(marked, "map<string, string>"))
     return F.transform(let(entries, last_of_each_key), describe)
 
@@ -116,12 +136,47 @@ def _follow(struct: Column, path: str) -> Column:
     return struct
 
 
-def _without_added_exponent(value: Column, record: Column) -> Column:
-    """Undo the parser's habit of printing the number 12000000.5 as 1.20000005E7."""
-    rewritten = (
-        (F.octet_length(value) < 25)
-        & value.rlike(r"\A-?\d\.\d+E(?:-4|[7-9]|1[0-5])\z")
-        & ~record.contains(F.concat(F.lit('"'), value, F.lit('"')))
-    )
-    padded = value.try_cast("decimal(38, 21)").cast("string")
-    return F.when(rewritten, F.regexp_replace(padded, r"(\.\d+?)0*\z", "$1")).otherwise(value)
+def _parse_whole(
+    text: Column, kind: DataType, sample: str, read_sample: Callable[[Column], Column]
+) -> Column:
+    """`text` marked and read as `kind`; null unless all of it is one sound value of that type.
+
+    The parser stops after the first value and ignores what trails it. The text is therefore framed
+    in an array, and followed by its own hash in a `sample` of the type. If that comes out second,
+    all of the text was read.
+    """
+    seal = F.xxhash64(text).cast("string")
+    marked = F.regexp_replace(text, rf"\G({_UP_TO_NUMBER})({_NUMBER})", f'$1"{_MARK}$2"')
+    before_seal, after_seal = f",{sample}]}}".split("%s")
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), marked, F.lit(before_seal), seal, F.lit(after_seal))
+    frame = schema_of(**{_MARK: ArrayType(kind)}, damage=TEXT)
+
+    def content(parsed: Column) -> Column:
+        is_whole = parsed["damage"].isNull() & (read_sample(F.get(parsed[_MARK], 1)) == seal)
+        return F.when(is_whole, F.get(parsed[_MARK], 0))
+
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "damage"}
+    return let(F.from_json(framed, frame, options), content)
+
+
+def _marked_type(kind: DataType) -> DataType:
+    """`kind` with text in the place of fractional numbers, which arrive as marked strings."""
+    if isinstance(kind, StructType):
+        return schema_of(**{field.name: _marked_type(field.dataType) for field in kind})
+    if isinstance(kind, ArrayType):
+        return ArrayType(_marked_type(kind.elementType))
+    if isinstance(kind, MapType):
+        return MapType(kind.keyType, _marked_type(kind.valueType))
+    return TEXT if isinstance(kind, FractionalType) else kind
+
+
+def _unmark(value: Column, kind: DataType) -> Column:
+    """A value of `_marked_type(kind)` as one of `kind`."""
+    if isinstance(kind, StructType):
+        fields = [_unmark(value[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _unmark(element, kind.elementType))
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, element: _unmark(element, kind.valueType))
+    return as_written(value).try_cast(kind) if _marked_type(kind) == TEXT else value

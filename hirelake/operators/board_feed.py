@@ -19,6 +19,7 @@ from hirelake.operators.feed_records import (
     succeeded,
 )
 from hirelake.operators.versions import without_copies
+from hirelake.schemas import declared_fields
 
 RUN = ("run_date", "crawl_id")
 SOURCE = "board"
@@ -28,21 +29,28 @@ def routed_runs(responses: DataFrame) -> DataFrame:
     """One row per run, with the `route` that serves it: 'api', 'html' or 'failed'.
 
     `json_problem` says why the JSON feed was passed over; an empty feed is no problem. The row
-    also has the `response_id`, `fetched_at` and `body` of the route's response.
+    also has the `response_id` and `fetched_at` of the route's response, and either the feed's
+    `objects` or the HTML `page`.
     """
     feed, page = F.col("feed"), F.col("page")
     latest = responses.groupBy(*RUN).agg(
-        let(latest_response(F.col("format") == "json"), _with_checked_body).alias("feed"),
+        let(latest_response(F.col("format") == "json"), _read_feed).alias("feed"),
         latest_response(F.col("format") == "html").alias("page"),
     )
-    problem = F.coalesce(fetch_problem(feed), F.when(feed["body"].isNull(), "unparseable"))
+    problem = F.coalesce(fetch_problem(feed), F.when(feed["objects"].isNull(), "unparseable"))
     by_feed, by_page = problem.isNull(), succeeded(page["status"])
-    served = F.when(by_feed, feed).when(by_page, page)
+
+    def served(name: str) -> Column:
+        return F.when(by_feed, feed[name]).when(by_page, page[name]).alias(name)
+
     return latest.select(
         *RUN,
         F.when(by_feed, "api").when(by_page, "html").otherwise("failed").alias("route"),
         problem.alias("json_problem"),
-        *(served[name].alias(name) for name in ("response_id", "fetched_at", "body")),
+        served("response_id"),
+        served("fetched_at"),
+        F.when(by_feed, feed["objects"]).alias("objects"),
+        F.when(~by_feed & by_page, page["body"]).alias("page"),
     )
 
 
@@ -51,11 +59,9 @@ def offered_records(responses: DataFrame, rules: FeedRules = FEED_RULES) -> Data
 
     A run without records keeps one row with a null `item`, so that it can still be reported.
     """
-    route, body = F.col("route"), F.col("body")
-    records = F.when(route == "api", _feed_records(body, rules)).otherwise(
-        _page_records(F.when(route == "html", body), rules)
-    )
-    found = routed_runs(responses).select(*RUN, route, "fetched_at", F.inline_outer(records))
+    objects, page = F.col("objects"), F.col("page")
+    records = F.coalesce(_feed_records(objects, rules), _page_records(page, rules))
+    found = routed_runs(responses).select(*RUN, "route", "fetched_at", F.inline_outer(records))
     text = title_and_tags(F.col("title"), F.col("tags"))
     return stamp_provenance(found, F.lit(BOARD_COUNTRY), SOURCE).withColumns(
         {
@@ -69,7 +75,7 @@ def offered_records(responses: DataFrame, rules: FeedRules = FEED_RULES) -> Data
 
 def unnest_feeds(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFrame:
     """Every job record of every successful JSON response, retries included."""
-    records = let(well_formed(F.col("body")), lambda document: _feed_records(document, rules))
+    records = _feed_records(array_objects(F.col("body")), rules)
     return _successful(responses, "json").select("response_id", F.inline(records))
 
 
@@ -84,21 +90,26 @@ def _successful(responses: DataFrame, body_format: str) -> DataFrame:
     return without_copies(wanted, "response_id")
 
 
-def _with_checked_body(response: Column) -> Column:
-    return response.withField("body", well_formed(response["body"]))
+def _read_feed(response: Column) -> Column:
+    """The response with `objects` for a body. A well-formed body that is no array has none."""
+    body = response["body"]
+    objects = F.coalesce(array_objects(body), F.when(well_formed(body).isNotNull(), F.array()))
+    return response.withField("objects", objects).dropFields("body")
 
 
-def _feed_records(document: Column, rules: FeedRules) -> Column:
-    """The objects of the array that have an id key, even a null one; the notice has none."""
+def _feed_records(objects: Column, rules: FeedRules) -> Column:
+    """The objects that have an id key, even a null one; the notice has none."""
+    layout = rules.board_fields, declared_fields(rules.extra_fields)
 
     def job(record: Column, item: Column) -> Column:
-        mapped = let(
-            parse_record(record, rules.board_fields),
-            lambda parsed: F.struct(item.alias("item"), *raw_fields(parsed, rules.board_fields)),
-        )
-        return F.when(F.array_contains(F.json_object_keys(record), "id"), mapped)
+        def mapped(parsed: Column) -> Column:
+            fields = F.struct(item.alias("item"), *raw_fields(parsed, *layout))
+            is_named = parsed["id"].isNotNull() if "id" in rules.board_fields["id"] else False
+            return F.when(is_named | F.array_contains(F.json_object_keys(record), "id"), fields)
+
+        return let(parse_record(record, *layout), mapped)
 
-    return F.array_compact(F.transform(array_objects(document), job))
+    return F.array_compact(F.transform(objects, job))
 
 
 def _page_records(page: Column, rules: FeedRules) -> Column:
@@ -108,6 +119,7 @@ def _page_records(page: Column, rules: FeedRules) -> Column:
         values = {name: listing[name] for name in ("id", "title", "company", "tags")}
         values["url"] = F.concat(F.lit(rules.board_url), listing["path"])
         fields = [values.get(name, absent_value(name)).alias(name) for name in rules.board_fields]
+        fields += [F.lit(None).cast(kind).alias(name) for name, kind in rules.extra_fields.items()]
         is_data_job = contains_any(listing["title"], rules.keywords)
         return F.when(is_data_job, F.struct(item.alias("item"), *fields))
 

@@ -92,6 +92,11 @@ def rejected(screened: DataFrame, run_time: datetime) -> DataFrame:
     return screened.where(F.col(REASON).isNotNull()).withColumn("quarantined_at", F.lit(instant))
 
 
+def passes_gate(accepted_rows: Column | int) -> Column | bool:
+    """Whether a run with so many valid rows may publish."""
+    return accepted_rows >= 1
+
+
 def reason_counts(rules: CurationRules = CURATION_RULES) -> list[Column]:
     """Aggregates that count the screened rows rejected for each reason, named after it."""
     reasons = [*REASONS, *(reason for reason, _ in rules.extra_checks)]

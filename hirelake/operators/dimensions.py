@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import null_safe_join, union_all
-from hirelake.operators.keys import assign_keys, hashed_key
+from hirelake.operators.keys import TakenIds, assign_keys, hashed_key
 from hirelake.operators.star import DIMENSIONS, Warehouse
 
 MEMBER = ("dimension", "member", "country")
@@ -42,10 +42,10 @@ def find_members(needed: DataFrame, stored: DataFrame, name: str = "existing_id"
     return null_safe_join(needed, least, MEMBER, "left")
 
 
-def key_members(found: DataFrame, stored: DataFrame) -> DataFrame:
+def key_members(found: DataFrame, taken: TakenIds) -> DataFrame:
     """Add `id` to the result of `find_members`: the existing id, or else one not yet in use."""
     is_new = F.col("existing_id").isNull()
-    new = assign_keys(found.where(is_new), MEMBER, "id", taken=stored.select("id"))
+    new = assign_keys(found.where(is_new), MEMBER, "id", taken)
     return new.unionByName(found.where(~is_new).withColumn("id", F.col("existing_id")))
 
 

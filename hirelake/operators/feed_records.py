@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.functions.json_text import read_paths
 from hirelake.functions.parsing import format_instant
@@ -34,14 +35,18 @@ def fetch_problem(response: Column) -> Column:
     )
 
 
-def parse_record(record: Column, fields: Mapping[str, tuple[str, ...]]) -> Column:
-    """Read from a JSON object, in one pass, all the paths that `raw_fields` needs."""
+def parse_record(
+    record: Column, fields: Mapping[str, tuple[str, ...]], extras: StructType
+) -> Column:
+    """Read from a JSON object all that `raw_fields` needs."""
     texts = {path for name, paths in fields.items() if name != "tags" for path in paths}
-    return read_paths(record, sorted(texts), fields.get("tags", ()))
+    return read_paths(record, sorted(texts), fields.get("tags", ()), extras)
 
 
-def raw_fields(parsed: Column, fields: Mapping[str, tuple[str, ...]]) -> list[Column]:
-    """The raw fields of a parsed record, each from the first of its paths that is not empty."""
+def raw_fields(
+    parsed: Column, fields: Mapping[str, tuple[str, ...]], extras: StructType
+) -> list[Column]:
+    """The raw fields, each from the first of its paths that is not empty, and then the extras."""
     columns = []
     for name, paths in fields.items():
         *preferred, last = (parsed[path] for path in paths)
@@ -49,7 +54,7 @@ def raw_fields(parsed: Column, fields: Mapping[str, tuple[str, ...]]) -> list[Co
         empty = absent if name == "tags" else ""
         filled = [F.when(value != empty, value) for value in preferred]
         columns.append(F.coalesce(*filled, last, absent).alias(name))
-    return columns
+    return columns + [parsed[name].alias(name) for name in extras.names]
 
 
 def absent_value(field: str) -> Column:

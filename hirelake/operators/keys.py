@@ -1,12 +1,15 @@
 """Surrogate keys that need no counter, and so no coordination between tasks or runs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.sources.scratch import materialize
 
+# Given a table of claimed `id`s, returns one that includes those of them that are in use.
+TakenIds = Callable[[DataFrame], DataFrame]
+
 _MAX_ATTEMPTS = 16
 
 
@@ -16,7 +19,7 @@ def hashed_key(parts: Sequence[Column | str], attempt: int = 0) -> Column:
 
 
 def assign_keys(
-    rows: DataFrame, natural_key: Sequence[str], name: str, taken: DataFrame | None = None
+    rows: DataFrame, natural_key: Sequence[str], name: str, taken: TakenIds | None = None
 ) -> DataFrame:
     """Give rows with distinct natural keys a unique number that is not among those `taken`.
 
@@ -27,7 +30,8 @@ def assign_keys(
     for attempt in range(1, _MAX_ATTEMPTS):
         claims = keyed.select(name)
         if taken is not None:
-            claims = claims.union(taken.toDF(name).join(claims, name, "left_semi"))
+            in_use = taken(claims.toDF("id")).select(F.col("id").alias(name))
+            claims = claims.union(in_use.join(claims, name, "left_semi"))
         clashes = claims.groupBy(name).agg(F.count("*").alias("_claims")).where("_claims > 1")
         if clashes.isEmpty():
             return keyed

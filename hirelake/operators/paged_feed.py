@@ -18,6 +18,7 @@ from hirelake.operators.feed_records import (
     stamp_provenance,
     succeeded,
 )
+from hirelake.schemas import declared_fields
 
 CRAWL = ("run_date", "crawl_id", "country")
 SOURCE = "paged"
@@ -28,7 +29,7 @@ def crawls(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFrame:
     """One row per crawl and country, with `pages` and the number of leading good ones.
 
     `pages` has one entry for each `page` up to the cap: its `problem` (null if it is good), its
-    `fetched_at` and its `results` as JSON text.
+    `fetched_at` and its `results` as marked JSON.
     """
     page_numbers = range(1, rules.page_cap + 1)
     latest = F.array(*(latest_response(F.col("page") == number) for number in page_numbers))
@@ -41,7 +42,7 @@ def crawls(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFrame:
 
 
 def unnest_pages(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFrame:
-    """One row per object on the kept pages of the configured countries, as JSON text."""
+    """One row per object on the kept pages of the configured countries, as marked JSON."""
     kept = F.slice("pages", 1, F.col("pages_kept").cast("int"))
     return (
         crawls(responses.where(F.col("country").isin(*rules.countries)), rules)
@@ -53,19 +54,21 @@ def unnest_pages(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFra
 
 def paged_records(responses: DataFrame, rules: FeedRules = FEED_RULES) -> DataFrame:
     """The feed's records as they are landed: flattened and stamped with their provenance."""
-    found = unnest_pages(responses, rules)
-    parsed = found.withColumn("record", parse_record(F.col("record"), rules.paged_fields))
+    found, extras = unnest_pages(responses, rules), declared_fields(rules.extra_fields)
+    parsed = found.withColumn("record", parse_record(F.col("record"), rules.paged_fields, extras))
     stamped = stamp_provenance(parsed, F.col("country"), SOURCE).drop("country")
-    fields = raw_fields(F.col("record"), rules.paged_fields)
+    fields = raw_fields(F.col("record"), rules.paged_fields, extras)
     return stamped.select("*", F.lit(SOURCE).alias("route"), *fields).drop("record")
 
 
 def _read_page(response: Column, index: Column) -> Column:
-    def describe(document: Column, results: Column) -> Column:
+    def describe(results: Column) -> Column:
+        # Only a page without an array of results is parsed a second time, to tell why it has none.
+        is_object = well_formed(response["body"]).startswith("{")
         problem = F.coalesce(
             fetch_problem(response),
-            F.when(document.isNull() | document.startswith("["), "unparseable"),
-            F.when(results.isNull() | (F.size(results) == 0), "empty"),
+            F.when(results.isNull(), F.when(is_object, "empty").otherwise("unparseable")),
+            F.when(F.size(results) == 0, "empty"),
         )
         return F.struct(
             (index + 1).alias("page"),
@@ -74,9 +77,5 @@ def _read_page(response: Column, index: Column) -> Column:
             results.alias("results"),
         )
 
-    return let(
-        F.when(succeeded(response["status"]), well_formed(response["body"])),
-        lambda document: let(
-            array_objects(document, RESULTS_KEY), lambda results: describe(document, results)
-        ),
-    )
+    results = array_objects(response["body"], RESULTS_KEY)
+    return let(F.when(succeeded(response["status"]), results), describe)

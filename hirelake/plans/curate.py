@@ -12,12 +12,16 @@ from hirelake.operators.curation import (
     CORRUPT_REASON,
     REASON,
     REASONS,
+    passes_gate,
     rejected,
     screen,
     trusted_postings,
 )
+from hirelake.operators.joins import union_all
+from hirelake.schemas import declared_fields
 from hirelake.sources import raw_layer
-from hirelake.sources.scratch import cached
+from hirelake.sources.array_files import ARRAY_FILE_ORDER, read_array_files
+from hirelake.sources.scratch import materialize, release
 from hirelake.sources.snapshots import read_snapshot, write_quarantine, write_trusted
 
 log = logging.getLogger(__name__)
@@ -55,25 +59,24 @@ def curate(
 ) -> RunSummary:
     """Replace the run date's quarantine and then its trusted snapshot.
 
-    Without any valid row the run fails between the two, so the quarantine shows what went wrong
-    and the trusted layer stays as it was. The counts come from the written files, which unlike
+    The raw rows are read and screened once, into a scratch table that is split by their verdict.
+    Without any valid row the run fails before the second write, so the quarantine shows what went
+    wrong and the trusted layer stays as it was. The counts come from written files, which unlike
     accumulators cannot count a retried task twice.
     """
-    spark = raw.sparkSession
-    screened = screen(raw, rules, run_date)
-
-    invalid = rejected(screened, run_time)
-    write_quarantine(invalid, quarantine_folder, run_date)
-    quarantine = read_snapshot(spark, quarantine_folder, run_date, invalid.schema)
-    reasons = dict(quarantine.groupBy(REASON).count().collect())
-    raw_count, quarantined = raw.count(), sum(reasons.values())
-    if raw_count == quarantined:
-        raise NoValidPostings(f"None of the {raw_count} raw rows is valid on {run_date}: {reasons}")
-
-    postings = trusted_postings(screened, rules)
-    write_trusted(postings, trusted_folder, run_date)
-    valid = read_snapshot(spark, trusted_folder, run_date, postings.schema).count()
-    summary = RunSummary(run_date, raw_count, raw_count - quarantined, valid, quarantined, reasons)
+    screened = materialize(screen(raw, rules, run_date), split_by=REASON)
+    try:
+        write_quarantine(rejected(screened, run_time), quarantine_folder, run_date)
+        reasons = dict(screened.groupBy(REASON).count().collect())
+        raw_count, accepted = sum(reasons.values()), reasons.pop(None, 0)
+        if not passes_gate(accepted):
+            raise NoValidPostings(f"None of {raw_count} raw rows is valid on {run_date}: {reasons}")
+        postings = trusted_postings(screened, rules)
+        write_trusted(postings, trusted_folder, run_date)
+    finally:
+        release(screened)
+    valid = read_snapshot(raw.sparkSession, trusted_folder, run_date, postings.schema).count()
+    summary = RunSummary(run_date, raw_count, accepted, valid, raw_count - accepted, reasons)
     log.info("Curated %s", summary)
     return summary
 
@@ -87,10 +90,10 @@ def curate_raw_layer(
     run_time: datetime,
     rules: CurationRules = CURATION_RULES,
 ) -> RunSummary:
-    """`curate` everything that ingestion has landed, parsing the JSON once."""
+    """`curate` everything that ingestion has landed."""
     rules = replace(rules, tiebreak=raw_layer.LANDED_ORDER)
-    with cached(raw_layer.read_landed(spark, raw_folder)) as raw:
-        return curate(raw, trusted_folder, quarantine_folder, run_date, run_time, rules)
+    raw = raw_layer.read_landed(spark, raw_folder, declared_fields(rules.extra_fields))
+    return curate(raw, trusted_folder, quarantine_folder, run_date, run_time, rules)
 
 
 def curate_array_files(
@@ -103,6 +106,21 @@ def curate_array_files(
     rules: CurationRules = CURATION_RULES,
 ) -> RunSummary:
     """`curate` a folder of JSON array files. A corrupt file is quarantined with its text."""
-    rules = replace(rules, tiebreak=raw_layer.ARRAY_FILE_ORDER)
-    with cached(raw_layer.read_array_files(spark, raw_folder)) as raw:
-        return curate(raw, trusted_folder, quarantine_folder, run_date, run_time, rules)
+    rules = replace(rules, tiebreak=ARRAY_FILE_ORDER)
+    raw = read_array_files(spark, raw_folder, declared_fields(rules.extra_fields))
+    return curate(raw, trusted_folder, quarantine_folder, run_date, run_time, rules)
+
+
+def curate_together(
+    landed: DataFrame,
+    scanned: DataFrame,
+    trusted_folder: str,
+    quarantine_folder: str,
+    run_date: date,
+    run_time: datetime,
+    rules: CurationRules = CURATION_RULES,
+) -> RunSummary:
+    """`curate` the rows of `read_landed` and of `read_array_files`. On a tie, a landed one wins."""
+    rules = replace(rules, tiebreak=("run_date", "crawl_id", "page", *ARRAY_FILE_ORDER))
+    raw = union_all([landed, scanned])
+    return curate(raw, trusted_folder, quarantine_folder, run_date, run_time, rules)

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.config import BOARD_COUNTRY, FEED_RULES, FeedRules
 from hirelake.functions.common import sum_or_zero
 from hirelake.operators.board_feed import offered_records
 from hirelake.operators.joins import union_all
 from hirelake.operators.paged_feed import paged_records
-from hirelake.schemas import LANDED_RECORD
+from hirelake.schemas import LANDED_RECORD, TEXT, declared_fields, schema_of
 from hirelake.sources.raw_layer import read_feed_days, write_feed_days
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import constants, empty_table
@@ -39,8 +40,9 @@ def ingest_paged_feed(
     responses: DataFrame, raw_folder: str, rules: FeedRules = FEED_RULES
 ) -> Ingestion:
     """Land the paged feed for the countries and up to the page cap in `rules`."""
-    dates = _land([paged_records(responses, rules)], [_paged_days(responses, rules)], raw_folder)
-    return _read_back(responses.sparkSession, raw_folder, rules.countries, dates)
+    records = _filed([paged_records(responses, rules)], rules)
+    dates = _land(records, [_paged_days(responses, rules)], raw_folder)
+    return _read_back(responses.sparkSession, raw_folder, rules, rules.countries, dates)
 
 
 def ingest_board_feed(
@@ -49,8 +51,8 @@ def ingest_board_feed(
     """Land the board's jobs that have one of the keywords in `rules`."""
     # The report reads these rows again, and parsing HTML is too slow to do twice.
     offered = materialize(offered_records(responses, rules))
-    dates = _land([offered.where("wanted")], [_board_days(responses)], raw_folder)
-    return _read_back(responses.sparkSession, raw_folder, [BOARD_COUNTRY], dates, offered)
+    dates = _land(_filed([offered.where("wanted")], rules), [_board_days(responses)], raw_folder)
+    return _read_back(responses.sparkSession, raw_folder, rules, [BOARD_COUNTRY], dates, offered)
 
 
 def ingest_feeds(
@@ -58,34 +60,46 @@ def ingest_feeds(
 ) -> Ingestion:
     """Land both feeds in one write, so that no stop can fall between them."""
     offered = materialize(offered_records(board, rules))
-    dates = _land_both(paged, board, offered, raw_folder, rules)
-    return _read_back(paged.sparkSession, raw_folder, rules.feeds, dates, offered)
+    records = _filed([paged_records(paged, rules), offered.where("wanted")], rules)
+    dates = _land(records, [_paged_days(paged, rules), _board_days(board)], raw_folder)
+    return _read_back(paged.sparkSession, raw_folder, rules, rules.feeds, dates, offered)
 
 
 def land_feeds(
     paged: DataFrame, board: DataFrame, raw_folder: str, rules: FeedRules = FEED_RULES
 ) -> None:
     """`ingest_feeds` without the report."""
-    _land_both(paged, board, offered_records(board, rules), raw_folder, rules)
+    days = [_paged_days(paged, rules), _board_days(board)]
+    _land(feed_records(paged, board, rules), days, raw_folder)
 
 
-def unite_feeds(records: Sequence[DataFrame]) -> DataFrame:
+def feed_records(paged: DataFrame, board: DataFrame, rules: FeedRules = FEED_RULES) -> DataFrame:
+    """The records that the responses land, each with its `feed` and `run_date`."""
+    offered = offered_records(board, rules)
+    return _filed([paged_records(paged, rules), offered.where("wanted")], rules)
+
+
+def landed_schema(rules: FeedRules = FEED_RULES) -> StructType:
+    """The raw schema with the fields that the rules add to it."""
+    mapped = (*rules.paged_fields, *rules.board_fields)
+    added = {name: TEXT for name in mapped if name not in LANDED_RECORD.names}
+    return schema_of(LANDED_RECORD, declared_fields(rules.extra_fields), **added)
+
+
+def unite_feeds(records: Sequence[DataFrame], rules: FeedRules = FEED_RULES) -> DataFrame:
     """The feeds' records in the one raw schema, with their `run_date`; absent columns are null."""
-    united = union_all([*records, empty_table(records[0].sparkSession, LANDED_RECORD)])
-    return united.select("run_date", *LANDED_RECORD.names)
+    schema = landed_schema(rules)
+    united = union_all([*records, empty_table(records[0].sparkSession, schema)])
+    return united.select("run_date", *schema.names)
 
 
-def _land_both(
-    paged: DataFrame, board: DataFrame, offered: DataFrame, raw_folder: str, rules: FeedRules
-) -> list[str]:
-    records = [paged_records(paged, rules), offered.where("wanted")]
-    return _land(records, [_paged_days(paged, rules), _board_days(board)], raw_folder)
+def _filed(records: Sequence[DataFrame], rules: FeedRules) -> DataFrame:
+    return unite_feeds(records, rules).withColumn("feed", F.col("_country"))
 
 
-def _land(records: Sequence[DataFrame], days: Sequence[DataFrame], raw_folder: str) -> list[str]:
+def _land(filed: DataFrame, days: Sequence[DataFrame], raw_folder: str) -> list[str]:
     """Replace the feeds' `days` by their records, and return the dates among them."""
     fetched = union_all(days).distinct().collect()
-    filed = unite_feeds(records).withColumn("feed", F.col("_country"))
     write_feed_days(filed, raw_folder, {(feed, day) for feed, day in fetched if feed})
     return sorted({day.isoformat() for _, day in fetched})
 
@@ -103,12 +117,13 @@ def _board_days(responses: DataFrame) -> DataFrame:
 def _read_back(
     spark: SparkSession,
     raw_folder: str,
+    rules: FeedRules,
     feeds: Sequence[str],
     dates: list[str],
     offered: DataFrame | None = None,
 ) -> Ingestion:
     ingested = F.col("feed").isin(*feeds) & F.col("run_date").isin(dates)
-    landed = read_feed_days(spark, raw_folder).where(ingested)
+    landed = read_feed_days(spark, raw_folder, landed_schema(rules)).where(ingested)
     return Ingestion(landed, _report(landed, offered, list(feeds), dates))
 
 

@@ -104,8 +104,7 @@ def replay_quarantine(
 ) -> DataFrame:
     """Check a date's quarantined rows against new rules and move the valid ones to its snapshot.
 
-    Only countries that gain rows are rewritten, and the quarantine is replaced last, so a repeated
-    replay changes nothing. If it stops within that last write, rebuild the date with `curate`.
+    The quarantine is replaced last, so a replay that stops loses nothing and can be repeated.
     Returns each distinct record with its `old_reason`, `new_reason` and `outcome`: 'rejected',
     'promoted' to the snapshot or 'superseded' by a later version.
     """
@@ -115,12 +114,12 @@ def replay_quarantine(
     countries = [row["country"] for row in readmitted.select("country").distinct().collect()]
 
     stored = empty_table(spark, readmitted.schema)
-    if published := is_published(spark, trusted_folder, run_date):
+    if is_published(spark, trusted_folder, run_date):
         stored = read_snapshot(spark, trusted_folder, run_date, readmitted.schema)
-    affected = stored.where(F.col("country").isin(countries))
-    merged = materialize(latest_versions(affected.unionByName(readmitted), rules))
+    gains_rows = F.col("country").isin(countries)
+    merged = materialize(latest_versions(stored.where(gains_rows).unionByName(readmitted), rules))
     if countries:
-        write_trusted(merged, trusted_folder, run_date, keep_other_countries=published)
+        write_trusted(merged.unionByName(stored.where(~gains_rows)), trusted_folder, run_date)
     still_invalid = rechecked.where(F.col(REASON).isNotNull()).drop("old_reason")
     write_quarantine(still_invalid, quarantine_folder, run_date)
 

@@ -12,9 +12,7 @@ from hirelake.operators.searches import answer_requests, refused_requests
 from hirelake.operators.serving import listing_order
 from hirelake.operators.star import Warehouse
 from hirelake.schemas import FACTS, POSTING_KEY
-from hirelake.sources import files
 from hirelake.sources.scratch import materialize
-from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import read_warehouse, write_tables
 
 # The columns of a trusted posting that the warehouse keeps.
@@ -49,30 +47,25 @@ def load_warehouse(postings: DataFrame, folder: str, id_column: str | None = Non
     """Replace the four tables in `folder` by `build_warehouse`, once its keys are found sound."""
     tables = build_warehouse(postings, id_column).tables()
     dimensions.check_keys(tables)
-    write_tables(tables, folder)
-    return read_warehouse(postings.sparkSession, folder)
+    return Warehouse(*write_tables(tables, folder).values())
 
 
 def merge_dimensions(postings: DataFrame, source_folder: str, target_folder: str) -> DataFrame:
     """Add the postings' new companies, places and dates to a warehouse, keeping its keys.
 
-    If the target is the source itself, only the new rows are written. Returns each member that the
-    postings need, with its `existing_id` (null if it is new) and its `id` as read back.
+    The target may be the source itself. Returns each member that the postings need, with its
+    `existing_id` (null if it is new) and its `id` as read back.
     """
     spark = postings.sparkSession
     source = read_warehouse(spark, source_folder)
     stored = dimensions.stored_members(source)
     found = materialize(dimensions.find_members(dimensions.needed_members(postings), stored))
-    new = dimensions.key_members(found, stored).where(F.col("existing_id").isNull())
-    additions = dimensions.dimension_tables(new)
-    if _is_same_folder(spark, source_folder, target_folder):
-        write_tables(additions, target_folder, mode="append")
-    else:
-        whole = {name: source.tables()[name].unionByName(rows) for name, rows in additions.items()}
-        write_tables(whole, target_folder)
-
-    merged = {name: read_table(spark, target_folder, name) for name in additions}
-    dimensions.check_keys(merged)
+    keyed = dimensions.key_members(found, taken=lambda _: stored)
+    additions = dimensions.dimension_tables(keyed.where(F.col("existing_id").isNull()))
+    whole = {name: source.tables()[name].unionByName(rows) for name, rows in additions.items()}
+    dimensions.check_keys(whole)
+
+    merged = write_tables(whole, target_folder)
     written = dimensions.stored_members(Warehouse(source.facts, *merged.values()))
     return dimensions.find_members(found, written, "id")
 
@@ -83,19 +76,18 @@ def relabel_seniority(
     target_folder: str,
     rules: CurationRules = CURATION_RULES,
 ) -> DataFrame:
-    """Write the fact table with seniority derived afresh, and return the facts that changed."""
-    name = "fact_job_postings"
-    facts = read_table(spark, source_folder, name)
-    if _is_same_folder(spark, source_folder, target_folder):
-        facts = materialize(facts)
+    """Publish the facts with seniority derived afresh, and return those that changed.
+
+    The target may be the source itself.
+    """
+    facts = read_warehouse(spark, source_folder).facts
     level = seniority_of(F.col("title"), rules)
-    write_tables({name: facts.withColumn("seniority", level)}, target_folder)
+    relabelled = {"fact_job_postings": facts.withColumn("seniority", level)}
+    (written,) = write_tables(relabelled, target_folder).values()
 
     outdated = facts.where(~F.col("seniority").eqNullSafe(level))
     before = outdated.select("id", "title", F.col("seniority").alias("old_seniority"))
-    after = read_table(spark, target_folder, name).select(
-        "id", F.col("seniority").alias("new_seniority")
-    )
+    after = written.select("id", F.col("seniority").alias("new_seniority"))
     return before.join(after, "id").withColumnRenamed("id", "job_id")
 
 
@@ -116,7 +108,3 @@ def export_listing(warehouse: Warehouse, folder: str, page_size: int = MAX_PAGE_
     pages = number_rows(warehouse.listing(), listing_order()).select(page.alias("page"), "*")
     pages.write.json(f"{folder}/listing", mode="overwrite")
     return pages.sparkSession.read.json(f"{folder}/listing", schema=pages.schema)
-
-
-def _is_same_folder(spark: SparkSession, one: str, other: str) -> bool:
-    return files.qualified(spark, one) == files.qualified(spark, other)

@@ -7,19 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.analytics import raw_quality
-from hirelake.config import CURATION_RULES
+from hirelake.config import CURATION_RULES, CurationRules, FeedRules
 from hirelake.operators import curation
 from hirelake.operators.joins import union_all
 from hirelake.plans import curate as daily_curation
 from hirelake.plans import maintenance
-from hirelake.queries.inputs import RUN_DATE, RUN_TIME, TRUSTED_COLUMNS, new_lake, raw_postings
-from hirelake.schemas import DATE, TRUSTED, schema_of
+from hirelake.plans.ingest import ingest_paged_feed
+from hirelake.queries.inputs import (
+    RUN_DATE,
+    RUN_TIME,
+    TRUSTED_COLUMNS,
+    new_lake,
+    paged_responses,
+    raw_postings,
+)
+from hirelake.schemas import DATE, TRUSTED, declared_fields, schema_of
 from hirelake.session import concurrently
 from hirelake.sources import snapshots
-from hirelake.sources.archive import restore_to_scratch
+from hirelake.sources.archive import read_archive, restore_to_scratch
+from hirelake.sources.raw_layer import read_landed
 from hirelake.sources.tables import constants, read_table
 
 WEEK_AGO = RUN_DATE - timedelta(days=7)
+# Keys that some records have beyond the raw schema, and their types.
+EXTRA_FIELDS = {
+    "category": "struct<label: string, rank: bigint>",
+    "contract": "struct<hours: bigint, permanent: boolean>",
+    "promoted": "string",
+    "perks": "array<string>",
+}
 
 
 def normalize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +88,22 @@ def curate_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carry_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra fields that paged responses and raw files carry into one trusted snapshot."""
+    lake, extras = new_lake(spark), declared_fields(EXTRA_FIELDS)
+    responses, archive = paged_responses(spark, data_dir), read_table(spark, data_dir, "raw_files")
+    ingest_paged_feed(responses, lake.raw, FeedRules(extra_fields=EXTRA_FIELDS))
+    raw = read_landed(spark, lake.raw, extras), read_archive(archive, extras)
+    rules = CurationRules(extra_fields=EXTRA_FIELDS)
+    daily_curation.curate_together(*raw, lake.trusted, lake.quarantine, RUN_DATE, RUN_TIME, rules)
+    nested = ("category.label", "category.rank", "contract.hours", "contract.permanent")
+    return snapshots.read_snapshot(spark, lake.trusted, RUN_DATE).select(
+        *("id", "country", "title", "ingested_at"),
+        *(F.col(path).alias(path.replace(".", "_")) for path in nested),
+        *("promoted", "perks"),
+    )
+
+
 def merge_trusted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last week's raw rows into the snapshot of a week ago, marking what changed."""
     lake, raw = new_lake(spark), raw_postings(spark, data_dir)

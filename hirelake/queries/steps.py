@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake.config import FEED_RULES, PAGED_FIELDS, CurationRules
 from hirelake.functions import parsing
+from hirelake.functions.json_text import as_written
 from hirelake.operators import curation, feed_records, paged_feed, serving
 from hirelake.operators.board_feed import offered_records
 from hirelake.operators.dimensions import MEMBER, needed_members
@@ -28,7 +29,8 @@ _PLACE_IN_FEED = ("run_date", "crawl_id", "_country", "page", "item")
 
 def paged_feed_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record on a crawl's kept pages as its whole JSON, unmapped keys included."""
-    return paged_feed.unnest_pages(inputs.paged_responses(spark, data_dir))
+    records = paged_feed.unnest_pages(inputs.paged_responses(spark, data_dir))
+    return records.withColumn("record", as_written(F.col("record")))
 
 
 def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,9 @@ def nonempty_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the gate: whether the raw table has a valid row, so that a run may publish."""
     valid = F.count_if(F.col(curation.REASON).isNull())
     return curation.screen(raw_postings(spark, data_dir)).agg(
-        F.count("*").alias("raw_count"), valid.alias("accepted"), (valid >= 1).alias("passed")
+        F.count("*").alias("raw_count"),
+        valid.alias("accepted"),
+        curation.passes_gate(valid).alias("passed"),
     )
 
 

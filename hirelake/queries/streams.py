@@ -14,13 +14,15 @@ from hirelake.queries.inputs import (
     paged_responses,
     raw_postings,
 )
+from hirelake.schemas import TRUSTED
+from hirelake.sources.archive import archived_path
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import read_warehouse
 from hirelake.streaming import monitors, reports
-from hirelake.streaming.curation import curate_stream, trusted_stream
-from hirelake.streaming.ingest import ingest_stream
-from hirelake.streaming.job import Replay, run_replayed
+from hirelake.streaming.curation import curate_stream, follow_array_files, trusted_stream
+from hirelake.streaming.ingest import feeds_to_trusted, ingest_stream
+from hirelake.streaming.job import FolderReplay, Replay, run_replayed
 from hirelake.streaming.warehouse import warehouse_stream
 
 
@@ -36,6 +38,27 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_feeds_to_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each landed record, as ingestion and curation follow arriving responses."""
+    paged = Replay(paged_responses(spark, data_dir))
+    board = Replay(board_responses(spark, data_dir))
+    folders = new_lake(spark).raw, _job_folder(spark)
+    chain = feeds_to_trusted(paged.stream, board.stream, *folders, RUN_TIME)
+    return run_replayed(chain, paged, board).select(
+        *("run_date", "crawl_id", "country", "page", "item"),
+        *("id", "title", "ingested_at", "outcome"),
+    )
+
+
+def stream_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted table as kept current while JSON array files land in a folder."""
+    landing = FolderReplay(read_table(spark, data_dir, "raw_files"))
+    folders = landing.folder, _job_folder(spark)
+    chain = follow_array_files(spark, *folders, RUN_TIME, known_as=archived_path)
+    columns = dict.fromkeys(("id", "country", "file_path", *TRUSTED.names))
+    return run_replayed(chain, landing).select(*columns)
+
+
 def incremental_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid raw row, enriched, from runs that each read only the newly landed JSON files."""
     raw = Replay(raw_postings(spark, data_dir), as_json=True)

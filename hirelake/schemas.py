@@ -1,5 +1,7 @@
 """Declared schemas of every layer. Nothing is inferred from JSON, which would cost a full scan."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -25,6 +27,12 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def declared_fields(types: Mapping[str, str]) -> StructType:
+    """The schema of fields that are given by name and SQL type."""
+    return schema_of(**{name: DataType.fromDDL(kind) for name, kind in types.items()})
+
+
+NO_FIELDS = schema_of()
 PAGED_RESPONSES = schema_of(
     response_id=LONG,
     run_date=DATE,

@@ -8,18 +8,20 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hirelake.schemas import NO_FIELDS
 from hirelake.sources import files
-from hirelake.sources.raw_layer import read_array_files
+from hirelake.sources.array_files import read_array_files
 from hirelake.sources.scratch import scratch_folder
 
 
 def restore_files(archive: DataFrame, folder: str) -> int:
     """Write each archived file below `folder`, from the executors, and count the files.
 
-    Ordinary names are kept. Others are escaped, so that no path from the data can leave the folder
-    or be hidden from Spark; `archived_path` gives the original back. The folder has to be on a
-    file system that PyArrow can write to.
+    Ordinary names are kept. Others are escaped, so that no path from the data can leave the
+    folder; `archived_path` gives the original back. The folder has to be on a file system that
+    PyArrow can write to.
     """
     root_uri = files.qualified(archive.sparkSession, folder)
 
@@ -43,9 +45,9 @@ def restore_to_scratch(archive: DataFrame) -> str:
     return folder
 
 
-def read_archive(archive: DataFrame) -> DataFrame:
+def read_archive(archive: DataFrame, extras: StructType = NO_FIELDS) -> DataFrame:
     """Restore the archive and read it like any raw folder, under the archived file names."""
-    records = read_array_files(archive.sparkSession, restore_to_scratch(archive))
+    records = read_array_files(archive.sparkSession, restore_to_scratch(archive), extras)
     return records.withColumn("file_path", archived_path(F.col("file_path")))
 
 
@@ -57,11 +59,11 @@ def archived_path(restored_path: Column) -> Column:
 def _escaped_path(path: Column) -> Column:
     """URL-encode the path, and then mend its parts with marks that the encoding never leaves.
 
-    '!/' breaks a part that has grown too long; '~' defuses one that Hadoop would skip or hide.
+    '!/' breaks a part that has grown too long; '~' defuses one that is empty, '.' or '..'.
     """
     encoded = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))
     broken = F.regexp_replace(encoded, "[^/]{200}(?=[^/]{20})", "$0!/")
-    return F.regexp_replace(broken, r"(?<![^/])(?=[._/]|\z)|(?=_COPYING_)", "~")
+    return F.regexp_replace(broken, r"(?<![^/])(?=\.{0,2}(?![^/]))", "~")
 
 
 def _write_file(file_system: FileSystem, path: str, content: bytes) -> None:

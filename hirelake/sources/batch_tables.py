@@ -8,20 +8,25 @@ Reading `before` a batch gives the table as that batch first found it.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.joins import narrow_to_keys, null_safe_join
-from hirelake.schemas import LONG, schema_of
+from hirelake.operators import joins
+from hirelake.schemas import BOOLEAN, LONG, schema_of
 from hirelake.session import concurrently
-from hirelake.sources import files
+from hirelake.sources import buckets, files
 from hirelake.sources.tables import read_partitions
 
+BATCH = "batch"
+# Marks a row of a `KeyedTable` that stands for the removal of its key.
+REMOVED = "_removed"
 # How many folders of one size a table merges into a larger one.
 MERGE_FACTOR = 8
+# Up to this many keys are named in a scan's filter, so that it skips the pages without them.
+MAX_LISTED_KEYS = 1000
 
-_BATCH = "batch"
+_HASH = "_hash"
 
 
 class BatchTable:
@@ -29,30 +34,37 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.spark, self.folder, self.schema = spark, folder, schema
+        self._written: set[int] = set()
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, unless that was done before."""
+    def write(self, rows: DataFrame, batch_id: int, expected_rows: int = 0) -> None:
+        """Store a batch's rows, unless that was done before. `expected_rows` tunes the layout.
+
+        Folders that this object wrote are removed once they are `expired`.
+        """
         last = self.last_batch()
         if batch_id not in (last, last + 1):
             raise RuntimeError(
                 f"{self.folder} is at batch {last}, so batch {batch_id} is from another checkpoint"
             )
         if batch_id > last:
-            typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-            writer = self._content(typed, batch_id).write.options(**files.MARK_SUCCESS)
-            writer.parquet(self._path(batch_id), mode="overwrite")
+            self._store(rows, batch_id, expected_rows)
+            self._written.add(batch_id)
+            for expired in self._written - self._needed(batch_id):
+                files.remove_own_folder(self.spark, self._path(expired))
+                self._written.remove(expired)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows."""
-        return self.stored_rows(before)
+        return self.read_batches(self.live_batches(before)).drop(BATCH)
 
-    def stored_rows(self, before: int | None = None) -> DataFrame:
-        """All that the `live_batches` hold, without any shuffle."""
-        return self._read(self.live_batches(before)).drop(_BATCH)
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """All that the folders of these batches hold, each row with its `batch`."""
+        schema = schema_of(self.schema, **{BATCH: LONG})
+        return read_partitions(self.spark, self.folder, schema, list(map(self._path, batches)))
 
     def last_batch(self) -> int:
         """The last complete batch, or -1. Batches run in turn, so only one can be unfinished."""
-        last = max(map(int, files.partition_values(self.spark, self.folder, _BATCH)), default=-1)
+        last = max(self._stored_batches(), default=-1)
         return last if last < 0 or files.is_complete(self.spark, self._path(last)) else last - 1
 
     def live_batches(self, before: int | None = None) -> list[int]:
@@ -63,19 +75,29 @@ class BatchTable:
             batch_id -= self._span(batch_id)
         return live[::-1]
 
+    def expired(self) -> list[str]:
+        """The folders that neither the current version nor the one before it needs."""
+        return list(map(self._path, self._stored_batches() - self._needed(self.last_batch())))
+
+    def _needed(self, last: int) -> set[int]:
+        return {*self.live_batches(last), *self.live_batches(last + 1), last + 1}
+
+    def _stored_batches(self) -> set[int]:
+        return set(map(int, files.partition_values(self.spark, self.folder, BATCH)))
+
     def _span(self, batch_id: int) -> int:
         """How many batches, up to and including its own, a folder stands for."""
         return 1
 
-    def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows
+    def _store(self, rows: DataFrame, batch_id: int, expected_rows: int) -> None:
+        writer = self._typed(rows).write.options(**files.MARK_SUCCESS)
+        writer.parquet(self._path(batch_id), mode="overwrite")
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.folder}/{_BATCH}={batch_id}"
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _read(self, batches: Sequence[int]) -> DataFrame:
-        schema = schema_of(self.schema, **{_BATCH: LONG})
-        return read_partitions(self.spark, self.folder, schema, list(map(self._path, batches)))
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder}/{BATCH}={batch_id}"
 
 
 class ReplacedTable(BatchTable):
@@ -86,7 +108,7 @@ class ReplacedTable(BatchTable):
 
 
 class MergedTable(BatchTable):
-    """A growing table that is read by every batch, and so keeps its folders few.
+    """A growing table that is read often, and so keeps its folders few.
 
     Every 8th batch takes the 7 before it into its own folder, every 64th the 63 before it, and so
     on. Both the folders to read and the rewrites of a row grow with the logarithm of the batches.
@@ -98,47 +120,88 @@ class MergedTable(BatchTable):
             span *= MERGE_FACTOR
         return span
 
-    def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def _absorbed(self, batch_id: int) -> list[int]:
         first = batch_id - self._span(batch_id) + 1
-        if first == batch_id:
-            return rows
-        earlier = self._read([live for live in self.live_batches(batch_id) if live >= first])
-        return self._merge(rows.withColumn(_BATCH, F.lit(batch_id)).unionByName(earlier))
+        return [live for live in self.live_batches(batch_id) if live >= first]
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(_BATCH).hint("rebalance")
+    def _store(self, rows: DataFrame, batch_id: int, expected_rows: int) -> None:
+        if absorbed := self._absorbed(batch_id):
+            earlier = self.read_batches(absorbed).drop(BATCH)
+            rows = self._typed(rows).unionByName(earlier).hint("rebalance")
+        super()._store(rows, batch_id, expected_rows)
 
 
 class KeyedTable(MergedTable):
     """A table in which a batch's rows replace all earlier rows with the same key.
 
-    A batch writes only the keys that it changes, so its writes do not grow with the table.
+    A batch writes only the keys that it changes. Folders are bucketed and sorted by a hash of the
+    key, so a lookup never shuffles the table, and one of a few keys reads only a few pages.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, folder, schema)
-        self.keys = keys
+        super().__init__(spark, folder, schema_of(schema, **{REMOVED: BOOLEAN, _HASH: LONG}))
+        self.columns, self.keys = schema.names, keys
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows. The oldest and largest folder is only filtered, not sorted."""
         batches = self.live_batches(before)
-        oldest = self._read(batches[:1]).drop(_BATCH)
-        if len(batches) < 2:
-            return oldest
-        changes = self._read(batches[1:])
-        unchanged = null_safe_join(oldest, changes.select(*self.keys), self.keys, "anti")
-        return self._merge(changes).unionByName(unchanged)
+        current = self.read_batches(batches[:1])
+        if len(batches) > 1:
+            changes = self.read_batches(batches[1:])
+            unchanged = joins.null_safe_join(current, changes.select(*self.keys), self.keys, "anti")
+            current = self._newest(changes).unionByName(unchanged)
+        return self._present(current)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows, narrowed to the keys in `wanted` as they are scanned."""
-        return self._merge(narrow_to_keys(self._read(self.live_batches(before)), wanted, self.keys))
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _BATCH)
-
-
-def write_batch(contents: Mapping[BatchTable, DataFrame], batch_id: int) -> None:
+        """The current rows with a key of `wanted`, and on rare occasions another of equal hash."""
+        batches = self.live_batches(before)
+        hashes = wanted.select(self._key_hash().alias(_HASH))
+        count = hashes.count() if batches else 0
+        if not count:
+            found = self.read_batches([])
+        elif count <= MAX_LISTED_KEYS:
+            listed = ", ".join(f"{value}L" for (value,) in hashes.collect())
+            found = self.read_batches(batches).where(f"{_HASH} IN ({listed})")
+        elif count <= joins.MAX_BROADCAST_HASHES:
+            found = self.read_batches(batches).join(F.broadcast(hashes), _HASH, "semi")
+        else:
+            found = joins.union_all(self._join(live, hashes.distinct(), count) for live in batches)
+        return self._present(self._newest(found))
+
+    def _join(self, batch_id: int, hashes: DataFrame, keys: int) -> DataFrame:
+        """Bring the hashes to a folder's buckets. Only a folder smaller than they are is moved."""
+        path = self._path(batch_id)
+        count = buckets.stored_count(self.spark, path)
+        if count < max(buckets.count_for(keys), 2):
+            return self.read_batches([batch_id]).join(hashes, _HASH, "semi")
+        stored = buckets.read(self.spark, path, self.schema, _HASH, count)
+        found = stored.join(hashes.repartition(count, _HASH), _HASH, "semi")
+        return found.withColumn(BATCH, F.lit(batch_id))
+
+    def _store(self, rows: DataFrame, batch_id: int, expected_rows: int) -> None:
+        removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
+        rows = self._typed(rows.withColumns({REMOVED: removed, _HASH: self._key_hash()}))
+        if absorbed := self._absorbed(batch_id):
+            earlier = self.read_batches(absorbed)
+            expected_rows += earlier.count()
+            rows = self._newest(rows.withColumn(BATCH, F.lit(batch_id)).unionByName(earlier))
+        count = buckets.count_for(expected_rows)
+        buckets.write(rows.drop(BATCH), self._path(batch_id), _HASH, count)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(REMOVED)).select(*self.columns)
+
+
+def write_batch(
+    contents: Mapping[BatchTable, DataFrame], batch_id: int, expected_rows: int = 0
+) -> None:
     """Write one batch's rows to several tables side by side."""
-    spark = next(iter(contents)).spark
-    concurrently(spark, [partial(table.write, rows, batch_id) for table, rows in contents.items()])
+    writes = [partial(table.write, contents[table], batch_id, expected_rows) for table in contents]
+    concurrently(next(iter(contents)).spark, writes)

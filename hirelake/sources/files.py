@@ -1,5 +1,7 @@
 """File-system questions, asked through Hadoop so that any path Spark can read will do."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Spark creates this file last, once everything else in a folder is written.
@@ -34,6 +36,30 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def find(spark: SparkSession, folder: str, name_glob: str) -> list[str]:
+    """The relative paths of the files below `folder` that have, or lie under, a matching name."""
+    file_system, _ = _locate(spark, folder)
+    root = absolute(spark, folder).rstrip("/")
+
+    def matches(pattern: str):
+        return file_system.globStatus(_locate(spark, pattern)[1]) or []
+
+    found, level = set(), re.sub(r"[][\\*?{}]", r"\\\g<0>", root)
+    while matches(f"{level}/*"):
+        for status in matches(f"{level}/{name_glob}"):
+            below = file_system.listFiles(status.getPath(), True)
+            while below.hasNext():
+                found.add(below.next().getPath().toString().removeprefix(f"{root}/"))
+        level += "/*"
+    return sorted(found)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from its root, but not escaped like a URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, which means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -46,6 +72,17 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which gets its name only once it is whole."""
+    file_system, unfinished = _locate(spark, f"{path}.tmp")
+    stream = file_system.create(unfinished)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, f"{path}.tmp", path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     file_system, origin = _locate(spark, source)
@@ -55,12 +92,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before and is removed when the application ends."""
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that did not exist before."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that did not exist before and is removed when the application ends."""
+    create_folder(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
 
 

@@ -1,30 +1,36 @@
 """The raw layer: postings as the feeds showed them, in JSON.
 
-Ingestion writes splittable UTF-8 JSON Lines under `feed=<feed>/run_date=<date>`. Folders of
-multi-line JSON array files, as a simple crawler saves them, can be read as well.
+Ingestion writes splittable UTF-8 JSON Lines under `feed=<feed>/run_date=<date>`. Each finished
+landing then names the days that it replaced in a log, which streaming jobs can follow.
 """
 
-from collections.abc import Set
+import json
+import uuid
+from collections.abc import Iterable, Set
 from datetime import date
-from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hirelake.functions.common import let
-from hirelake.functions.json_text import array_objects, read_paths, well_formed
-from hirelake.schemas import CORRUPT_COLUMN, DATE, LANDED_RECORD, RAW_RECORD, TEXT, schema_of
+from hirelake.schemas import (
+    CORRUPT_COLUMN,
+    DATE,
+    LANDED_RECORD,
+    NO_FIELDS,
+    RAW_RECORD,
+    TEXT,
+    schema_of,
+)
 from hirelake.sources import files
 from hirelake.sources.tables import empty_table, read_partitions, write_partitions
 
 FEED_DAY = schema_of(feed=TEXT, run_date=DATE)
-# Columns that identify a record of the JSON Lines layer, and one of a folder of array files.
+# Columns that identify a record of a feed.
 LANDED_ORDER = ("run_date", "crawl_id", "page", "item")
-ARRAY_FILE_ORDER = ("file_path", "item")
-
 # By default, a stream would silently skip a file that is a week older than the newest one.
-_STREAM_OPTIONS = {"pathGlobFilter": "*.json", "maxFileAge": "36500d"}
+STREAM_OPTIONS = {"pathGlobFilter": "*.json", "maxFileAge": "36500d"}
+
+_LOG = "_landings"
 
 
 def write_feed_days(
@@ -38,90 +44,67 @@ def write_feed_days(
     spark = records.sparkSession
     landed_before = _landed_days(spark, folder, covered)
     written = write_partitions(records, folder, FEED_DAY.names, "json")
-    for feed, run_date in landed_before - written:
-        day_folder = f"{folder}/feed={feed}/run_date={run_date}"
-        empty_table(spark, RAW_RECORD).write.json(day_folder, mode="overwrite")
+    for day in landed_before - written:
+        empty_table(spark, RAW_RECORD).write.json(_day_path(folder, *day), mode="overwrite")
+    if replaced := written | landed_before:
+        lines = (json.dumps(dict(zip(FEED_DAY.names, day))) for day in replaced)
+        files.write_text(spark, f"{folder}/{_LOG}/{uuid.uuid4().hex}.json", "\n".join(lines))
 
 
 def read_feed_days(
-    spark: SparkSession, folder: str, schema: StructType = LANDED_RECORD
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = LANDED_RECORD,
+    days: Iterable[tuple[str, date]] | None = None,
 ) -> DataFrame:
-    """All records of the JSON Lines layer, with their `feed` and `run_date`."""
-    paths = [folder] if files.exists(spark, folder) else []
+    """The records of all days or of some landed ones, with their `feed` and `run_date`."""
+    if days is None:
+        paths = [folder] if files.exists(spark, folder) else []
+    else:
+        paths = [_day_path(folder, *day) for day in days]
     return read_partitions(spark, folder, schema_of(schema, FEED_DAY), paths, "json")
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON Lines layer as input for curation: a damaged line is a row with its corrupt text."""
-    return read_feed_days(spark, folder, _with_corrupt_text(LANDED_RECORD))
+def read_landed(
+    spark: SparkSession,
+    folder: str,
+    extras: StructType = NO_FIELDS,
+    days: Iterable[tuple[str, date]] | None = None,
+) -> DataFrame:
+    """The records and their `extras` for curation. A damaged line is a row with its text."""
+    return read_feed_days(spark, folder, _with_corrupt_text(LANDED_RECORD, extras), days)
+
+
+def stream_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the `feed` and `run_date` of every day that is landed, replaced or emptied."""
+    return spark.readStream.options(**STREAM_OPTIONS).json(f"{folder}/{_LOG}/*.json", FEED_DAY)
 
 
 def stream_landed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    extras: StructType = NO_FIELDS,
 ) -> DataFrame:
-    """`read_landed` as a stream of new files. A day that is landed again arrives again."""
-    schema = schema_of(_with_corrupt_text(LANDED_RECORD), FEED_DAY)
+    """`read_landed` as a stream of new files, for jobs on which a repeated record has no effect."""
+    schema = schema_of(_with_corrupt_text(LANDED_RECORD, extras), FEED_DAY)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # A file that is replaced before its turn is skipped; its replacement is read instead.
-    reader = spark.readStream.options(ignoreMissingFiles=True, **_STREAM_OPTIONS, **limit)
+    reader = spark.readStream.options(ignoreMissingFiles=True, **STREAM_OPTIONS, **limit)
     return reader.json(folder, schema=schema)
 
 
 def stream_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream of the `.json` JSON Lines files that appear at `path`, damaged lines included."""
-    return spark.readStream.options(**_STREAM_OPTIONS).json(path, schema=_with_corrupt_text(schema))
-
-
-def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every `.json` file below `folder`, with `file_path` and their `item` number.
-
-    A file holds an array of records, a lone record or nothing. Any other file gives one row, with
-    the file's text in the corrupt column and no fields. Files are read whole and checked here
-    because Spark's JSON reader ignores trailing damage, yet rejects a whole file for one field of
-    an unexpected type. As everywhere in Spark, names that start with . or _ are hidden.
-    """
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder {folder}")
-    texts = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
-    if texts.isEmpty() and not texts.inputFiles():
-        raise FileNotFoundError(f"There is no .json file below {folder}")
-
-    file_path = _path_below(spark, folder).alias("file_path")
-    records = F.posexplode(_file_records(F.col("value"))).alias("item", "record")
-    columns = [F.col("record")[name].alias(name) for name in (*RAW_RECORD.names, CORRUPT_COLUMN)]
-    found = texts.where(F.col("value").rlike(r"\S")).select(file_path, records)
-    return found.select(*ARRAY_FILE_ORDER, *columns)
-
-
-def _file_records(text: Column) -> Column:
-    """A file's records; for a corrupt file, one empty record that carries the text."""
-    fields = [name for name in RAW_RECORD.names if name != "tags"]
-
-    def objects(document: Column) -> Column:
-        elements = F.when(document.startswith("{"), F.array(document))
-        return let(
-            elements.otherwise(array_objects(document)),
-            lambda found: F.when(F.forall(found, F.isnotnull), found),
-        )
-
-    def read(record: Column) -> Column:
-        parsed = read_paths(F.coalesce(record, F.lit("{}")), fields, ["tags"])
-        return let(parsed, lambda row: row.withField(CORRUPT_COLUMN, F.when(record.isNull(), text)))
-
-    return F.transform(F.coalesce(let(well_formed(text), objects), F.array(F.lit(None))), read)
+    return spark.readStream.options(**STREAM_OPTIONS).json(path, schema=_with_corrupt_text(schema))
 
 
-def _with_corrupt_text(schema: StructType) -> StructType:
-    return schema_of(schema, **{CORRUPT_COLUMN: TEXT})
+def _with_corrupt_text(*schemas: StructType) -> StructType:
+    return schema_of(*schemas, **{CORRUPT_COLUMN: TEXT})
 
 
-def _path_below(spark: SparkSession, folder: str) -> Column:
-    """The path of the file that a row came from, relative to `folder`."""
-    depth = urlsplit(files.qualified(spark, folder)).path.rstrip("/").count("/")
-    relative = F.regexp_replace("_metadata.file_path", rf"^[^/]*(//[^/]*)?/([^/]+/){{{depth}}}", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+def _day_path(folder: str, feed: str, run_date: date | str) -> str:
+    return f"{folder}/feed={feed}/run_date={run_date}"
 
 
 def _landed_days(

@@ -23,15 +23,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and continue from that table.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
-    true size of the rows, so a later join broadcasts them if, and only if, they are small.
+    true size of the rows, so a later join broadcasts them if, and only if, they are small. With
+    `split_by`, a filter on that column reads only the rows that pass it.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", partitionBy=split_by)
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _TABLE_FOLDERS[table] = folder
     return table

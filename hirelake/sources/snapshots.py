@@ -1,4 +1,7 @@
-"""The trusted layer and the quarantine: one full Parquet snapshot per run date."""
+"""The trusted layer and the quarantine: one full Parquet snapshot per run date.
+
+A rerun publishes a new version of its date, so one that fails leaves the earlier snapshot in force.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirelake.schemas import DATE, schema_of
-from hirelake.sources import files
+from hirelake.sources.publishing import VERSION, new_version, published_versions
 from hirelake.sources.tables import read_partitions
 
 
@@ -28,46 +31,48 @@ class Lake:
 
 
 def snapshot_path(folder: str, run_date: date) -> str:
-    """Where a layer keeps the snapshot of one run date."""
+    """Where a layer keeps the versions of one run date's snapshot."""
     return f"{folder}/snapshot_date={run_date.isoformat()}"
 
 
 def is_published(spark: SparkSession, folder: str, run_date: date) -> bool:
-    """Whether the date's snapshot was written to its end."""
-    return files.is_complete(spark, snapshot_path(folder, run_date))
+    """Whether a snapshot of the date was written to its end."""
+    return any(published_versions(spark, snapshot_path(folder, run_date)))
 
 
-def write_trusted(
-    postings: DataFrame, folder: str, run_date: date, keep_other_countries: bool = False
-) -> None:
-    """Replace the date's snapshot, or with `keep_other_countries` only the countries given.
+def write_trusted(postings: DataFrame, folder: str, run_date: date) -> None:
+    """Replace the date's snapshot.
 
     The rows are not regrouped by country first: with a handful of countries, that would leave all
     the writing to a handful of tasks.
     """
-    scope = "dynamic" if keep_other_countries else "static"
-    writer = postings.write.options(partitionOverwriteMode=scope, **files.MARK_SUCCESS)
-    writer.parquet(snapshot_path(folder, run_date), mode="overwrite", partitionBy="country")
+    with new_version(postings.sparkSession, snapshot_path(folder, run_date)) as version:
+        postings.write.parquet(version, mode="append", partitionBy="country")
 
 
 def write_quarantine(rejected: DataFrame, folder: str, run_date: date) -> None:
     """Replace the date's quarantine. No rows empty it, so a clean rerun clears old rejections."""
-    writer = rejected.write.options(**files.MARK_SUCCESS)
-    writer.parquet(snapshot_path(folder, run_date), mode="overwrite")
+    with new_version(rejected.sparkSession, snapshot_path(folder, run_date)) as version:
+        rejected.write.parquet(version, mode="append")
 
 
 def read_snapshot(
     spark: SparkSession, folder: str, run_date: date, schema: StructType | None = None
 ) -> DataFrame:
     """The date's trusted postings or quarantined rows. An unfinished snapshot is refused."""
-    if not is_published(spark, folder, run_date):
-        raise FileNotFoundError(f"{folder} has no finished snapshot for {run_date}")
-    return spark.read.load(snapshot_path(folder, run_date), format="parquet", schema=schema)
+    return spark.read.load(_current_version(spark, folder, run_date), "parquet", schema)
 
 
 def read_snapshots(
     spark: SparkSession, folder: str, run_dates: Sequence[date], schema: StructType
 ) -> DataFrame:
     """The rows of several dates' snapshots, each with its `snapshot_date`."""
-    paths = [snapshot_path(folder, run_date) for run_date in run_dates]
-    return read_partitions(spark, folder, schema_of(schema, snapshot_date=DATE), paths)
+    paths = [_current_version(spark, folder, run_date) for run_date in run_dates]
+    dated = read_partitions(spark, folder, schema_of(schema, snapshot_date=DATE), paths)
+    return dated.drop(VERSION)
+
+
+def _current_version(spark: SparkSession, folder: str, run_date: date) -> str:
+    for version in published_versions(spark, snapshot_path(folder, run_date)):
+        return version
+    raise FileNotFoundError(f"{folder} has no finished snapshot for {run_date}")

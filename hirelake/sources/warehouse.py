@@ -1,4 +1,8 @@
-"""The warehouse as a folder of four Parquet tables."""
+"""The warehouse as four Parquet tables, which are published together.
+
+A version may hold only some of the tables; the others stay as the versions before it left them. A
+folder that simply holds the four tables can be read, and updated, as well.
+"""
 
 from collections.abc import Mapping
 from functools import partial
@@ -8,29 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.operators.star import Warehouse
 from hirelake.schemas import WAREHOUSE_TABLES
 from hirelake.session import concurrently
+from hirelake.sources import files
+from hirelake.sources.publishing import new_version, published_versions
 from hirelake.sources.tables import read_table, table_path
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse stored in `folder`."""
-    return Warehouse(*(read_table(spark, folder, name) for name in WAREHOUSE_TABLES))
+    """The warehouse as it is published in `folder` now. Later updates do not affect it."""
+    places = _table_folders(spark, folder)
+    return Warehouse(*(read_table(spark, places[name], name) for name in WAREHOUSE_TABLES))
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "overwrite") -> None:
-    """Write the named tables into `folder`, side by side."""
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace the named tables of the warehouse in one step, and return them as read back."""
     spark = next(iter(tables.values())).sparkSession
-    writers = {table_path(folder, name): rows.write for name, rows in tables.items()}
-    concurrently(spark, [partial(writer.parquet, path, mode) for path, writer in writers.items()])
+    with new_version(spark, folder) as version:
+        writers = {table_path(version, name): rows.write for name, rows in tables.items()}
+        concurrently(spark, [partial(writer.parquet, path) for path, writer in writers.items()])
+    return {name: read_table(spark, version, name) for name in tables}
 
 
 def check_schemas(spark: SparkSession, folder: str) -> None:
     """Raise unless the stored tables have all the expected columns, with the expected types."""
-    faults = []
+    faults, places = [], _table_folders(spark, folder)
     for name, schema in WAREHOUSE_TABLES.items():
-        stored = dict(spark.read.parquet(table_path(folder, name)).dtypes)
+        stored = dict(spark.read.parquet(table_path(places[name], name)).dtypes)
         for field in schema:
             found, expected = stored.get(field.name, "missing"), field.dataType.simpleString()
             if found != expected:
                 faults.append(f"{name}.{field.name} is {found}, expected {expected}")
     if faults:
         raise TypeError("; ".join(faults))
+
+
+def _table_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each table, the latest version that holds it, or else the folder itself."""
+    places = {}
+    for version in published_versions(spark, folder):
+        for name in WAREHOUSE_TABLES.keys() - places.keys():
+            if files.exists(spark, table_path(version, name)):
+                places[name] = version
+        if len(places) == len(WAREHOUSE_TABLES):
+            break
+    return dict.fromkeys(WAREHOUSE_TABLES, folder) | places

@@ -1,15 +1,23 @@
-"""Curating raw rows as they land, without reading the raw history again."""
+"""Curating a stream of raw rows, without reading the raw history again.
 
+Rows only ever arrive here. A raw layer whose days are landed again is followed by `landings`.
+"""
+
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.operators.curation import accepted, enrich, rejected, screen
 from hirelake.operators.versions import revisions
-from hirelake.schemas import POSTING_KEY
+from hirelake.schemas import POSTING_KEY, declared_fields
+from hirelake.sources import array_files
 from hirelake.sources.batch_tables import BatchTable, KeyedTable, write_batch
-from hirelake.streaming.job import StreamJob
+from hirelake.streaming.job import Chain, StreamJob
 
 
 def curate_stream(
@@ -33,7 +41,7 @@ def trusted_stream(
 ) -> StreamJob:
     """Keep `trusted` at the latest valid version of each posting, and quarantine the invalid rows.
 
-    A batch reads only the keys and ingestion times of the stored table and writes only its winners.
+    A batch looks up the ingestion times of its own postings, and writes only its winners.
     """
     spark, screened = raw.sparkSession, screen(raw, rules)
     schema = enrich(accepted(screened), rules).schema
@@ -45,11 +53,32 @@ def trusted_stream(
         stored = trusted.lookup(incoming, batch_id)
         winners = revisions(stored, incoming, rules.tiebreak, rules).select("current.*")
         writes = {trusted: enrich(winners, rules), quarantine: rejected(batch, run_time)}
-        write_batch(writes, batch_id)
+        write_batch(writes, batch_id, batch.count())
 
     return StreamJob(screened, folder, apply_batch, trusted.read)
 
 
+def follow_array_files(
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    run_time: datetime,
+    rules: CurationRules = CURATION_RULES,
+    known_as: Callable[[Column], Column] = lambda path: path,
+) -> Chain:
+    """`trusted_stream` over the JSON array files that land below `raw_folder`.
+
+    A corrupt file is quarantined with its text. `known_as` turns a file's relative path into the
+    `file_path` that is recorded and that breaks ties.
+    """
+    places = spark, raw_folder, f"{folder}/hidden_files"
+    raw = array_files.stream_array_files(*places, declared_fields(rules.extra_fields))
+    named = raw.withColumn("file_path", known_as(F.col("file_path")))
+    rules = replace(rules, tiebreak=array_files.ARRAY_FILE_ORDER)
+    job = trusted_stream(named, folder, run_time, rules)
+    return Chain([partial(array_files.register_hidden_files, *places), job.catch_up], job.result)
+
+
 def quarantine_table(screened: DataFrame, folder: str, run_time: datetime) -> BatchTable:
     """The quarantine of the job in `folder`."""
     schema = rejected(screened, run_time).schema

@@ -1,14 +1,20 @@
-"""Keeping the raw layer current as responses arrive."""
+"""Keeping the raw layer, and the layers after it, current as responses arrive."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.config import BOARD_COUNTRY, FEED_RULES, FeedRules
-from hirelake.plans.ingest import land_feeds
-from hirelake.sources.raw_layer import FEED_DAY, read_feed_days
+from hirelake.config import BOARD_COUNTRY, CURATION_RULES, FEED_RULES, CurationRules, FeedRules
+from hirelake.operators.joins import union_all
+from hirelake.plans.ingest import feed_records
+from hirelake.sources.raw_layer import FEED_DAY, read_feed_days, write_feed_days
 from hirelake.sources.scratch import cached
 from hirelake.sources.tables import read_partitions, write_partitions
-from hirelake.streaming.job import StreamJob
+from hirelake.streaming.job import Chain, StreamJob
+from hirelake.streaming.landings import CuratedLayers
+
+_CRAWL = [*FEED_DAY.names, "crawl_id"]
 
 
 def ingest_stream(
@@ -18,27 +24,57 @@ def ingest_stream(
 
     What a response means depends on the others of its crawl: a late page releases the pages after
     it, a failed retry withdraws them, and a late JSON feed replaces the HTML fallback. Responses
-    are therefore archived by date, and each batch lands again just the feeds' days that it touches.
-    A replayed batch archives its responses twice, which is harmless as copies count once.
+    are therefore archived, and so are the records parsed from them. A batch parses just the crawls
+    that it touches, and lands their days from the archived records. A replayed batch archives
+    its rows twice, which is harmless as copies count once.
     """
     spark = paged.sparkSession
     ingested = paged.where(F.col("country").isin(*rules.countries))
     responses = ingested.withColumn("feed", F.col("country")).unionByName(
         board.withColumn("feed", F.lit(BOARD_COUNTRY)), allowMissingColumns=True
     )
-    archive = f"{folder}/responses"
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        dates = write_partitions(batch, archive, ["run_date"], mode="append")
-        if not dates:
-            return
-        day_folders = [f"{archive}/run_date={run_date}" for (run_date,) in dates]
-        known = read_partitions(batch.sparkSession, archive, batch.schema, day_folders)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        crawls, from_board = batch.select(*_CRAWL).distinct(), F.col("feed") == BOARD_COUNTRY
+        with cached(_archive(batch, f"{folder}/responses").join(crawls, _CRAWL, "semi")) as touched:
+            records = feed_records(touched.where(~from_board), touched.where(from_board), rules)
+            # A row without an item stands for each crawl, so that one without records counts too.
+            parsed = union_all([records, crawls]).withColumn("parsed_by", F.lit(batch_id))
+            known = _archive(parsed, f"{folder}/records")
         # At most one row per configured feed and calendar day.
-        touched = batch.select(*FEED_DAY.names).distinct()
-        affected = known.join(F.broadcast(touched), FEED_DAY.names, "semi")
-        from_board = F.col("feed") == BOARD_COUNTRY
-        with cached(affected):
-            land_feeds(affected.where(~from_board), affected.where(from_board), raw_folder, rules)
+        days = batch.select(*FEED_DAY.names).distinct()
+        current = _last_parsed(known.join(F.broadcast(days), FEED_DAY.names, "semi"))
+        write_feed_days(current, raw_folder, set(map(tuple, days.collect())))
 
     return StreamJob(responses, folder, apply_batch, lambda: read_feed_days(spark, raw_folder))
+
+
+def feeds_to_trusted(
+    paged: DataFrame,
+    board: DataFrame,
+    raw_folder: str,
+    folder: str,
+    run_time: datetime,
+    feed_rules: FeedRules = FEED_RULES,
+    curation_rules: CurationRules = CURATION_RULES,
+) -> Chain:
+    """Each run lands the new responses, and then curates what that landed, replaced or withdrew.
+
+    The result is every raw record with its outcome.
+    """
+    ingestion = ingest_stream(paged, board, raw_folder, f"{folder}/ingestion", feed_rules)
+    layers = CuratedLayers(paged.sparkSession, raw_folder, folder, run_time, curation_rules)
+    return Chain([ingestion.catch_up, layers.job.catch_up], layers.outcomes)
+
+
+def _archive(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the rows to an archive by run date, and return all that it holds of their dates."""
+    dates = write_partitions(rows, folder, ["run_date"], mode="append")
+    paths = [f"{folder}/run_date={run_date}" for (run_date,) in dates]
+    return read_partitions(rows.sparkSession, folder, rows.schema, paths)
+
+
+def _last_parsed(records: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*_CRAWL).orderBy(F.desc("parsed_by")))
+    newest = records.withColumn("parsed_by", age).where(F.col("parsed_by") == 1).drop("parsed_by")
+    return newest.where(F.col("item").isNotNull()).dropDuplicates([*_CRAWL, "page", "item"])

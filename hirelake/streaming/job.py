@@ -1,7 +1,7 @@
 """Running a streaming job, on live input or on an archived table."""
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.session import with_settings
 from hirelake.sources import files
+from hirelake.sources.archive import restore_files
 from hirelake.sources.raw_layer import stream_json_lines
 from hirelake.sources.scratch import cached, scratch_folder
 
@@ -60,6 +61,19 @@ class StreamJob:
             self.apply_batch(batch, batch_id)
 
 
+@dataclass(frozen=True)
+class Chain:
+    """Steps that make one run, such as streams of which each reads what the one before it wrote."""
+
+    steps: Sequence[Callable[[], None]]
+    result: Callable[[], DataFrame]
+
+    def catch_up(self) -> None:
+        """Run the steps in turn. One starts only if those before it have succeeded."""
+        for step in self.steps:
+            step()
+
+
 class Replay:
     """An archived table as a file stream: its rows arrive in no order, in several deliveries.
 
@@ -88,7 +102,23 @@ class Replay:
         return bool(waiting)
 
 
-def run_replayed(job: StreamJob, *replays: Replay) -> DataFrame:
+class FolderReplay:
+    """An archive of (file_path, body) rows as a `folder` whose files land in several deliveries."""
+
+    def __init__(self, archive: DataFrame, deliveries: int = 3):
+        self.folder = scratch_folder(archive.sparkSession, "replay")
+        delivery = F.pmod(F.xxhash64("file_path"), F.lit(deliveries))
+        self._waiting = [archive.where(delivery == number) for number in range(deliveries)]
+
+    def deliver(self) -> bool:
+        """Let the next delivery arrive. False if none was left."""
+        if not self._waiting:
+            return False
+        restore_files(self._waiting.pop(), self.folder)
+        return True
+
+
+def run_replayed(job: StreamJob | Chain, *replays: Replay | FolderReplay) -> DataFrame:
     """Restart the job from its stored progress after each delivery, and return its result."""
     while any([replay.deliver() for replay in replays]):
         job.catch_up()

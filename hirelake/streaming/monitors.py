@@ -10,33 +10,42 @@ from hirelake.analytics.lifecycle import SPELL_GAP, has_identity, merge_spells,
 from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.functions.common import sum_or_zero
 from hirelake.operators.curation import REASON, normalize, screen
-from hirelake.operators.joins import narrow_to_keys, null_safe_join, union_all
+from hirelake.operators.joins import null_safe_join, union_all
 from hirelake.operators.searches import CELL, cell_columns, match_cells, search_filters
 from hirelake.operators.star import Warehouse
 from hirelake.schemas import DATE, LONG, POSTING_KEY, schema_of
-from hirelake.sources.batch_tables import KeyedTable, MergedTable, ReplacedTable, write_batch
+from hirelake.sources.batch_tables import KeyedTable, ReplacedTable, write_batch
 from hirelake.sources.scratch import cached
 from hirelake.streaming.job import StreamJob
 
+REJECT_WINDOW = "10 minutes"
 SEARCH_COUNTS = schema_of(
     request_id=LONG, matches=LONG, recent_matches=LONG, newest_job_id=LONG, newest_date=DATE
 )
 
 
+def reject_counts(screened: DataFrame, window: str, *groups: str) -> DataFrame:
+    """The `row_count` and the rows `rejected` per `window_start`, `source` and further groups."""
+    return (
+        screened.groupBy(F.window("ingested_at", window).alias("window_start"), "source", *groups)
+        .agg(F.count("*").alias("row_count"), F.count(REASON).alias("rejected"))
+        .withColumn("window_start", F.col("window_start.start"))
+    )
+
+
+def with_reject_rate(counts: DataFrame) -> DataFrame:
+    """Add the share of rows that were rejected."""
+    return counts.withColumn("reject_rate", F.try_divide("rejected", "row_count"))
+
+
 def reject_rates_stream(
-    raw: DataFrame, folder: str, window: str = "10 minutes", rules: CurationRules = CURATION_RULES
+    raw: DataFrame, folder: str, window: str = REJECT_WINDOW, rules: CurationRules = CURATION_RULES
 ) -> StreamJob:
     """Rows and rejections per source and window of ingestion time, to see a feed go bad early.
 
     Spark's state store holds the counts, and each batch stores the windows that it changed.
     """
-    rates = (
-        screen(raw, rules)
-        .groupBy(F.window("ingested_at", window), "source")
-        .agg(F.count("*").alias("row_count"), F.count(REASON).alias("rejected"))
-        .select(F.col("window.start").alias("window_start"), "source", "row_count", "rejected")
-        .withColumn("reject_rate", F.col("rejected") / F.col("row_count"))
-    )
+    rates = with_reject_rate(reject_counts(screen(raw, rules), window))
     keys = ("window_start", "source")
     result = KeyedTable(raw.sparkSession, f"{folder}/result", rates.schema, keys)
     # The state is a row per window and source, so a few partitions hold it on any cluster.
@@ -59,15 +68,15 @@ def listing_spells_stream(
         .select(*POSTING_KEY, *rules.version_order)
     )
     record = ["country", *rules.tiebreak]
-    seen = MergedTable(spark, f"{folder}/seen", sightings.select(*record).schema)
+    seen = KeyedTable(spark, f"{folder}/seen", sightings.select(*record).schema, record)
     spells = KeyedTable(spark, f"{folder}/result", single_spells(sightings).schema, POSTING_KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        repeated = narrow_to_keys(seen.read(batch_id), batch, record)
+        repeated = seen.lookup(batch, batch_id)
         with cached(null_safe_join(batch.distinct(), repeated, record, "anti")) as new:
             stored = spells.lookup(batch, batch_id)
             merged = merge_spells(single_spells(new).unionByName(stored), gap)
-            write_batch({seen: new, spells: merged}, batch_id)
+            write_batch({seen: new, spells: merged}, batch_id, batch.count())
 
     return StreamJob(sightings, folder, apply_batch, spells.read)
 

@@ -2,7 +2,8 @@
 
 A revision has to withdraw what the posting's earlier version added, which Spark's streaming
 aggregates cannot do. Each job therefore keeps the few columns it needs of every posting's current
-version, and adds to its totals +1 for a new version and -1 for the one it replaces.
+version, and adds to its totals +1 for a new version and -1 for the one it replaces. A batch reads
+and writes only the versions and the totals that it changes.
 """
 
 from collections.abc import Callable, Sequence
@@ -49,6 +50,7 @@ def top_companies_stream(
         rules,
         add_up=partial(_count_by, "company"),
         present=lambda totals: country_leaders(totals, top_n),
+        relevant=partial(_contenders, top_n),
     )
 
 
@@ -74,6 +76,27 @@ def _count_by(column: str, postings: DataFrame, weight: Column) -> DataFrame:
     return known.groupBy("country", column).agg(F.sum(weight).alias("job_count"))
 
 
+def _contenders(top_n: int, totals: KeyedTable, changed: DataFrame, board: DataFrame) -> DataFrame:
+    """The totals that can be on the next leaderboard, given the last one.
+
+    An unchanged company can enter a board only if a leader has lost postings or it was not full.
+    Only then are all of the country's totals read.
+    """
+    key, count = ["country", "company"], F.col("job_count")
+    leaders = board.select(*key, count.alias("before")).join(changed, key, "left")
+    leaders = leaders.withColumn("job_count", F.coalesce(count, "before"))
+    held = leaders.groupBy("country").agg(F.count_if(count >= F.col("before")).alias("places"))
+    unsettled = [row["country"] for row in held.where(F.col("places") < top_n).collect()]
+    contenders = changed.unionByName(leaders.drop("before"))
+    if unsettled:
+        contenders = contenders.unionByName(totals.read().where(F.col("country").isin(unsettled)))
+    return contenders.distinct()
+
+
+def _all_totals(totals: KeyedTable, _changed: DataFrame, _report: DataFrame) -> DataFrame:
+    return totals.read()
+
+
 def _revised_report(
     postings: DataFrame,
     folder: str,
@@ -81,31 +104,33 @@ def _revised_report(
     add_up: Callable[[DataFrame, Column], DataFrame],
     present: Callable[[DataFrame], DataFrame],
     measures: Sequence[str] = ("job_count",),
+    relevant: Callable[[KeyedTable, DataFrame, DataFrame], DataFrame] = _all_totals,
 ) -> StreamJob:
-    """Maintain `present(totals)`, where `add_up` turns weighted postings into additive totals."""
+    """Maintain `present(totals)`, where `add_up` turns weighted postings into additive totals.
+
+    `relevant` picks the totals to present, from their table, the changed ones and the last report.
+    """
     spark = postings.sparkSession
     versions = KeyedTable(spark, f"{folder}/versions", postings.schema, POSTING_KEY)
     shape = add_up(postings, F.lit(1))
-    totals = ReplacedTable(spark, f"{folder}/totals", shape.schema)
-    result = ReplacedTable(spark, f"{folder}/result", present(shape).schema)
     groups = [name for name in shape.columns if name not in measures]
+    totals = KeyedTable(spark, f"{folder}/totals", shape.schema, groups)
+    result = ReplacedTable(spark, f"{folder}/result", present(shape).schema)
 
     def update_report(revised: DataFrame, batch_id: int) -> None:
         signed = F.create_map(F.lit(1), "current", F.lit(-1), "previous")
         weighted = revised.select(F.explode(signed).alias("weight", "posting")).dropna()
-        change = add_up(weighted.select("weight", "posting.*"), F.col("weight"))
-        summed = (
-            change.unionByName(totals.read(batch_id))
-            .groupBy(*groups)
-            .agg(*(F.sum(name).alias(name) for name in measures))
-        )
-        totals.write(summed.where(F.col("job_count") != 0), batch_id)
-        result.write(present(totals.read()), batch_id)
+        with cached(add_up(weighted.select("weight", "posting.*"), F.col("weight"))) as change:
+            parts = change.unionByName(totals.lookup(change, batch_id)).groupBy(*groups)
+            with cached(parts.agg(*(F.sum(name).alias(name) for name in measures))) as changed:
+                totals.write(changed, batch_id, changed.count())
+                shown = relevant(totals, changed, result.read(batch_id))
+                result.write(present(shown.where(F.col("job_count") != 0)), batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stored = versions.lookup(batch, batch_id)
         with cached(revisions(stored, batch, batch.columns, rules)) as revised:
-            store_versions = partial(versions.write, revised.select("current.*"), batch_id)
-            concurrently(spark, [store_versions, partial(update_report, revised, batch_id)])
+            store = partial(versions.write, revised.select("current.*"), batch_id, revised.count())
+            concurrently(spark, [store, partial(update_report, revised, batch_id)])
 
     return StreamJob(postings, folder, apply_batch, result.read)

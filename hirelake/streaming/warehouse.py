@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 
 from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.operators import dimensions
-from hirelake.operators.keys import assign_keys
+from hirelake.operators.keys import TakenIds, assign_keys
 from hirelake.operators.star import DIMENSIONS, Warehouse
 from hirelake.operators.versions import revisions
 from hirelake.plans.warehouse import LOADED_COLUMNS
-from hirelake.schemas import FACTS, POSTING_KEY, TEXT, WAREHOUSE_TABLES, schema_of
+from hirelake.schemas import FACTS, LONG, POSTING_KEY, TEXT, WAREHOUSE_TABLES, schema_of
 from hirelake.session import concurrently
 from hirelake.sources.batch_tables import KeyedTable, MergedTable, write_batch
 from hirelake.sources.scratch import cached
@@ -24,7 +24,10 @@ _FACT_NAMES = {"id": "posting_id", "country": "posting_country", "job_id": "id"}
 
 
 class StreamedWarehouse:
-    """A star schema whose facts also record the posting and the version that they stand for."""
+    """A star schema whose facts also record the posting and the version that they stand for.
+
+    Two indexes beside it let a batch look up its own members and ids without scanning the tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, version: StructType, rules: CurationRules):
         self.spark, self.rules = spark, rules
@@ -35,6 +38,9 @@ class StreamedWarehouse:
             name: MergedTable(spark, f"{folder}/{name}", WAREHOUSE_TABLES[name])
             for name in (f"dim_{dimension}" for dimension in DIMENSIONS)
         }
+        member = schema_of(**dict.fromkeys(dimensions.MEMBER, TEXT), id=LONG)
+        self.members = KeyedTable(spark, f"{folder}/members", member, dimensions.MEMBER)
+        self.used_ids = KeyedTable(spark, f"{folder}/used_ids", schema_of(id=LONG), ["id"])
 
     def read(self, before: int | None = None) -> Warehouse:
         """The current tables. Facts are written last and read first, so their keys all resolve."""
@@ -42,19 +48,21 @@ class StreamedWarehouse:
 
     def upsert(self, postings: DataFrame, batch_id: int) -> None:
         """Add the members that the batch's winning versions need, and then their facts."""
-        with cached(self._winners(postings, batch_id)) as winners:
-            stored = dimensions.stored_members(self.read(batch_id))
-            found = dimensions.find_members(dimensions.needed_members(winners), stored)
-            with cached(found):
-                members, identified = concurrently(
-                    self.spark,
-                    [
-                        partial(self._add_members, found, stored, batch_id),
-                        partial(self._with_job_ids, winners, batch_id),
-                    ],
-                )
-                facts = dimensions.with_foreign_keys(identified, members)
-                self.facts.write(facts.withColumnsRenamed(_FACT_NAMES), batch_id)
+        taken = partial(self.used_ids.lookup, before=batch_id)
+        with (
+            cached(self._winners(postings, batch_id)) as winners,
+            cached(dimensions.needed_members(winners)) as needed,
+            cached(dimensions.find_members(needed, self.members.lookup(needed, batch_id))) as found,
+        ):
+            steps = partial(dimensions.key_members, found), partial(_with_job_ids, winners)
+            members, identified = concurrently(self.spark, [partial(step, taken) for step in steps])
+            new = members.where(F.col("existing_id").isNull())
+            additions = dimensions.dimension_tables(new)
+            contents = {self.dimensions[name]: rows for name, rows in additions.items()}
+            ids, size = new.select("id").union(identified.select("job_id")), winners.count()
+            write_batch(contents | {self.members: new, self.used_ids: ids}, batch_id, size)
+            facts = dimensions.with_foreign_keys(identified, members)
+            self.facts.write(facts.withColumnsRenamed(_FACT_NAMES), batch_id, size)
 
     def _winners(self, postings: DataFrame, batch_id: int) -> DataFrame:
         """The versions that beat the stored facts, with the `job_id` of the fact they replace."""
@@ -65,19 +73,6 @@ class StreamedWarehouse:
         revised = revisions(stored, postings, ["job_id"], self.rules)
         return revised.select("current.*", "previous.job_id")
 
-    def _add_members(self, found: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
-        members = dimensions.key_members(found, stored)
-        additions = dimensions.dimension_tables(members.where(F.col("existing_id").isNull()))
-        tables = {self.dimensions[name]: rows for name, rows in additions.items()}
-        write_batch(tables, batch_id)
-        return members
-
-    def _with_job_ids(self, winners: DataFrame, batch_id: int) -> DataFrame:
-        is_new = F.col("job_id").isNull()
-        taken = self.facts.stored_rows(batch_id).select("id")
-        new = assign_keys(winners.where(is_new).drop("job_id"), POSTING_KEY, "job_id", taken)
-        return new.unionByName(winners.where(~is_new))
-
 
 def warehouse_stream(
     raw: DataFrame, folder: str, rules: CurationRules = CURATION_RULES
@@ -89,3 +84,9 @@ def warehouse_stream(
     return StreamJob(
         postings, folder, warehouse.upsert, lambda: warehouse.read().postings(*DIMENSIONS)
     )
+
+
+def _with_job_ids(winners: DataFrame, taken: TakenIds) -> DataFrame:
+    is_new = F.col("job_id").isNull()
+    new = assign_keys(winners.where(is_new).drop("job_id"), POSTING_KEY, "job_id", taken)
+    return new.unionByName(winners.where(~is_new))

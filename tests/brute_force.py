@@ -124,6 +124,19 @@ def board_records(responses: list[dict]) -> list[dict]:
     return [record for record in offered if has_keyword(record["title"], *record["tags"])]
 
 
+def file_records(archive: list[dict]) -> Iterable[dict]:
+    """The raw fields of the sound files' records, by path and then by place in the file."""
+    for file in sorted(archive, key=lambda row: row["file_path"]):
+        content = document(file | {"status": 200}) if file["file_path"].endswith(".json") else None
+        records = content if isinstance(content, list) else [content]
+        if all(isinstance(record, dict) for record in records):
+            for record in records:
+                tags = record.get("tags")
+                fields = {name: as_text(value) for name, value in record.items()}
+                fields["tags"] = list(map(as_text, tags)) if isinstance(tags, list) else None
+                yield fields | {"file_path": file["file_path"]}
+
+
 def least_connected(nodes: Iterable[int], are_linked: Callable[[int, int], bool]) -> dict[int, int]:
     """For each node the least one it is connected to, found by trying all pairs."""
     groups = {node: {node} for node in nodes}

@@ -1,11 +1,20 @@
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.operators import joins
 from hirelake.schemas import LONG, TEXT, schema_of
-from hirelake.sources import batch_tables
-from hirelake.sources.batch_tables import BatchTable, KeyedTable, MergedTable, ReplacedTable
+from hirelake.session import with_settings
+from hirelake.sources import batch_tables, buckets
+from hirelake.sources.batch_tables import (
+    REMOVED,
+    BatchTable,
+    KeyedTable,
+    MergedTable,
+    ReplacedTable,
+)
 from tests.support import column, frame, rows
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
@@ -37,9 +46,10 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_merges(spark, tmp_path):
     assert table.live_batches() == [7, 9, 10]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_a_lookup_finds_the_current_rows_of_its_keys(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
+@pytest.mark.parametrize(("listed", "sent"), [(10, 10), (0, 10), (0, 0)])
+def test_a_lookup_finds_the_current_rows_of_its_keys(spark, tmp_path, monkeypatch, listed, sent):
+    monkeypatch.setattr(batch_tables, "MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", sent)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch_id, keys in enumerate([[None, "a", "b"], ["a"], [None]]):
         table.write(entries(spark, dict.fromkeys(keys, batch_id)), batch_id)
@@ -47,6 +57,53 @@ def test_a_lookup_finds_the_current_rows_of_its_keys(spark, tmp_path, monkeypatc
     assert content(table.lookup(wanted)) == [("a", 1), (None, 2)]
 
 
+def numbered(spark, count: int):
+    return spark.range(count).selectExpr("string(id) AS key", "7 AS value")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_of_very_many_keys_does_not_shuffle_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 300)
+    table = KeyedTable(spark, str(tmp_path / "it's here"), SCHEMA, ["key"])
+    table.write(numbered(spark, 1000), 0, expected_rows=1000)
+    found = table.lookup(numbered(spark, 50))
+    assert sorted(found.collect()) == sorted(numbered(spark, 50).collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    from_join_to_scan = re.search(r"Join.*?FileScan.*?Bucketed: true", plan, re.S)[0]
+    assert "Exchange" not in from_join_to_scan and "Broadcast" not in plan
+    assert not [known for known in spark.catalog.listTables() if not known.isTemporary]
+
+
+def test_a_lookup_of_few_keys_reads_a_small_part_of_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.write(numbered(spark, 400_000).coalesce(1), 0)
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(numbered(spark, 2))
+        assert len(found.collect()) == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_a_removed_key_stays_removed_until_it_is_written_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    changes = [{"a": 1, "b": 1}, {}, {"a": None}, {"b": None}, {"a": 2}]
+    expected = [[("a", 1), ("b", 1)]] * 2 + [[("b", 1)], [], [("a", 2)]]
+    for batch_id, (values, current) in enumerate(zip(changes, expected)):
+        table.write(entries(spark, values).withColumn(REMOVED, F.isnull("value")), batch_id)
+        assert content(table.read()) == content(table.lookup(entries(spark, changes[0]))) == current
+
+
+def test_a_table_removes_the_dead_folders_that_it_wrote_and_names_the_others(spark, tmp_path):
+    ReplacedTable(spark, str(tmp_path), SCHEMA).write(entries(spark, {}), 0)
+    restarted = ReplacedTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(1, 5):
+        restarted.write(entries(spark, {}), batch_id)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["batch=0", "batch=3", "batch=4"]
+    assert restarted.expired() == [f"{tmp_path}/batch=0"]
+
+
 def test_merging_folders_keeps_repeated_rows(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), SCHEMA)
     for batch_id in range(5):

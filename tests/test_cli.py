@@ -73,7 +73,7 @@ def test_the_stages_and_repairs_run_one_by_one(spark, run, tables, tmp_path):
     ("job", "table", "size"),
     [
         ("trusted", "trusted", 3),
-        ("accepted", "accepted", 4),
+        ("trusted", "accepted", 4),
         ("warehouse", "fact_job_postings", 3),
         ("salaries", "result", 1),
         ("companies", "result", 1),
@@ -90,7 +90,7 @@ def test_every_stream_can_follow_the_raw_layer(spark, run, tmp_path, job, table,
     assert spark.read.parquet(str(tmp_path / "live" / table)).count() == size
 
 
-def test_array_files_can_be_curated_and_compacted(spark, run, tmp_path):
+def test_array_files_can_be_curated_compacted_and_watched(spark, run, tmp_path):
     source = tmp_path / "files"
     (source / "us").mkdir(parents=True)
     (source / "us" / f"{TODAY}.json").write_text('[{"title": "Cook", "_country": "us"}]')
@@ -99,6 +99,8 @@ def test_array_files_can_be_curated_and_compacted(spark, run, tmp_path):
     assert run("replay", *today) == []
     run("compact", "--source", source, "--target", tmp_path / "compact")
     assert spark.read.json(str(tmp_path / "compact" / "records")).first()["feed"] == "us"
+    run("watch", "--source", source, "--target", tmp_path / "live")
+    assert spark.read.parquet(str(tmp_path / "live" / "trusted")).count() == 1
 
 
 def test_any_query_can_be_written_out(spark, run, odd_dir, tmp_path):

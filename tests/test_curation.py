@@ -130,10 +130,24 @@ def test_a_run_reports_its_counts_and_partitions_by_country(spark, tmp_path):
     summary = curate(raw, lake.trusted, lake.quarantine, TODAY, NOW)
     assert (summary.raw_count, summary.accepted, summary.valid, summary.quarantined) == (4, 3, 2, 1)
     assert summary.reasons == {"missing_title": 1}
-    folders = Path(snapshot_path(lake.trusted, TODAY)).glob("country=*")
+    folders = Path(snapshot_path(lake.trusted, TODAY)).glob("*/country=*")
     assert sorted(folder.name for folder in folders) == ["country=gb", "country=us"]
 
 
+def test_a_run_reads_its_raw_rows_once_and_caches_none(spark, tmp_path, monkeypatch):
+    lake, seen = Lake.under(str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    raw = numbered(spark, {}, {"title": ""}, {"_country": "gb"})
+    monkeypatch.setattr(type(raw), "persist", None)
+    curate(raw.mapInArrow(counted, raw.schema), lake.trusted, lake.quarantine, TODAY, NOW)
+    assert seen.value == 3
+
+
 def test_a_clean_rerun_replaces_its_date_and_no_other(spark, tmp_path):
     lake = Lake.under(str(tmp_path))
     dirty = numbered(spark, {}, {"_country": "gb"}, {"title": ""})
@@ -159,6 +173,7 @@ def test_a_run_without_valid_rows_fills_the_quarantine_and_publishes_nothing(spa
 
 
 def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
-    Path(snapshot_path(str(tmp_path), TODAY), "country=us").mkdir(parents=True)
+    unfinished = Path(snapshot_path(str(tmp_path), TODAY), "published_version=1-a", "country=us")
+    unfinished.mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
         read_snapshot(spark, str(tmp_path), TODAY)

@@ -3,7 +3,16 @@
 import json
 import random
 
-from hirelake.functions.json_text import array_objects, read_paths, value_types, well_formed
+from pyspark.sql import functions as F
+
+from hirelake.functions.json_text import (
+    array_objects,
+    as_written,
+    read_paths,
+    value_types,
+    well_formed,
+)
+from hirelake.schemas import declared_fields
 from tests.support import evaluate
 
 
@@ -29,30 +38,58 @@ def test_well_formed_agrees_with_a_strict_parser_on_damaged_documents(spark):
     texts += ["[1],2", "[1],2]", "{} {}", "[NaN]", "{'a': 1}", "[1,]", "[/**/]"]
     texts += ['"[]"', "7", "\ufeff[]"]
 
-    found = evaluate(spark, well_formed, texts)
-    assert [text and json.loads(text) for text in found] == list(map(strict_load, texts))
+    found = evaluate(spark, lambda text: as_written(well_formed(text)), texts)
+    documents = list(map(strict_load, texts))
+    assert [text and json.loads(text) for text in found] == documents
+
+    under_key = [value.get("a") if isinstance(value, dict) else None for value in documents]
+    for key, arrays in ((None, documents), ("a", under_key)):
+        sizes = evaluate(spark, lambda text: F.array_size(array_objects(text, key)), texts)
+        assert sizes == [len(array) if isinstance(array, list) else None for array in arrays]
 
 
 def test_only_objects_count_as_records_and_they_keep_their_places(spark):
     array = '[7, {"id": 1}, "{\\"id\\": 2}", null, "\\u007b}", [{"id": 3}], {"text": "{"}]'
-    (found,) = evaluate(spark, lambda text: array_objects(well_formed(text)), [array])
+    (found,) = evaluate(spark, array_objects, [array])
     assert found == [None, '{"id":1}', None, None, None, None, '{"text":"{"}']
 
 
 def test_a_key_that_holds_no_array_gives_null(spark):
     texts = ['{"r": []}', '{"r": "[{}]"}', '{"r": {}}', '{"r": null}', "{}", '[{"r": [{}]}]']
-    found = evaluate(spark, lambda text: array_objects(well_formed(text), "r"), texts)
+    found = evaluate(spark, lambda text: array_objects(text, "r"), texts)
     assert found == [[], None, None, None, None, None]
 
 
 def test_values_that_are_not_text_become_their_json(spark):
     values = [7, 72000.0, 12000000.5, -1.5e15, 0.0005, 10**30, True, [1, "é"], {"b": 1, "a": 2}]
     texts = [json.dumps({"v": value}) for value in [*values, "1.5E7", " as is "]]
-    found = evaluate(spark, lambda text: read_paths(text, ["v"])["v"], texts)
+    found = evaluate(spark, lambda text: read_paths(well_formed(text), ["v"])["v"], texts)
     as_json = [json.dumps(value, separators=(",", ":"), ensure_ascii=False) for value in values]
     assert found == [*as_json, "1.5E7", " as is "]
 
 
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["7.5e4", "1.10", "12345678901234567.5", "0.00001", "-0", "1E+400"]
+    texts = [f'[{{"s": "\\"1.50,", "v": {n} , "o": {{"x":{n}}}, "l": [{n}]}}]' for n in numbers]
+    paths = ["s", "v", "o"], ["l"]
+    found = evaluate(spark, lambda text: read_paths(array_objects(text)[0], *paths), texts)
+    assert found == [{"s": '"1.50,', "v": n, "o": f'{{"x":{n}}}', "l": [n]} for n in numbers]
+
+
+def test_typed_fields_take_only_values_of_their_type(spark):
+    typed = declared_fields({"a": "struct<n: bigint, t: string, b: boolean>", "d": "array<double>"})
+    cases = {
+        '{"a": {"n": 7, "t": 1.50, "b": true}, "d": [1.50, 2]}': ([7, "1.50", True], [1.5, 2.0]),
+        '{"a": {"n": "7", "t": [1], "b": "true"}, "d": 1}': ([None, "[1]", None], None),
+        '{"a": {"n": 7.0, "b": 1, "t": "x"}, "d": []}': ([None, "x", None], []),
+        '{"a": {"n": 9223372036854775808, "b": false}}': ([None, None, False], None),
+        '{"a": {"n": {"b": true}, "t": null}}': ([None, None, None], None),
+        '{"a": [{"n": 7}], "d": [null]}': (None, [None]),
+    }
+    found = evaluate(spark, lambda text: read_paths(well_formed(text), ["id"], (), typed), cases)
+    assert [(row["a"] and list(row["a"].values()), row["d"]) for row in found] == [*cases.values()]
+
+
 def test_a_field_of_the_wrong_type_spoils_no_other(spark):
     record = '{"company": ["A"], "tags": {"x": [1]}, "ID": 1, "id": 2}'
     paths = ["company.name", "id"]
@@ -62,7 +99,7 @@ def test_a_field_of_the_wrong_type_spoils_no_other(spark):
 
 def test_value_types_count_a_repeated_key_once(spark):
     record = '{"a": 1, "b": "1", "c": null, "d": {"x": 1}, "e": [], "f": 1e3, "a": false, "": 0.5}'
-    (found,) = evaluate(spark, value_types, [record])
+    (found,) = evaluate(spark, lambda text: value_types(well_formed(text)), [record])
     assert sorted((pair["field"], pair["json_type"]) for pair in found) == [
         ("", "number"),
         ("a", "boolean"),

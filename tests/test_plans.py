@@ -70,7 +70,7 @@ def test_no_document_is_copied_into_each_of_its_records(spark, odd_dir, name):
     carried = re.findall(r", \[([^]\[]*)\], (?:true|false), \[", plan)
     names = set(re.findall(r"(\w+)#", " ".join(carried)))
     small = {"run_date", "crawl_id", "country", "page", "route", "fetched_at", "response_id"}
-    assert names and names <= small | {"_metadata"}
+    assert names and names <= small | {"file_path"}
 
 
 def test_html_is_parsed_once(spark, odd_dir):

@@ -10,7 +10,7 @@ from hirelake.operators import joins
 from hirelake.plans.curate import NoValidPostings
 from hirelake.queries import sql_statement
 from hirelake.queries.catalog import QUERIES
-from hirelake.sources import batch_tables
+from hirelake.sources import batch_tables, buckets
 from tests.support import assert_matches_sql
 
 STATED = [name for name in QUERIES if (files("hirelake.queries") / "sql" / f"{name}.sql").is_file()]
@@ -23,6 +23,7 @@ FAIL_WITHOUT_INPUT = {
     "daily_run": NoValidPostings,
     "predict_salary": ValueError,
     "curate_raw_folder": FileNotFoundError,
+    "carry_extra_fields": FileNotFoundError,
     "raw_json_scan": FileNotFoundError,
     "compact_raw_files": FileNotFoundError,
 }
@@ -64,4 +65,6 @@ def test_the_plans_for_large_tables_give_the_same_result(spark, odd_dir, monkeyp
     monkeypatch.setattr(skills, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
     monkeypatch.setattr(batch_tables, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(batch_tables, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 50)
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_statement(name))

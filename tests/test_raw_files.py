@@ -8,7 +8,7 @@ from hirelake.plans.curate import curate_array_files, curate_raw_layer
 from hirelake.plans.maintenance import compact_array_files
 from hirelake.schemas import CORRUPT_COLUMN, RAW_FILES, RAW_RECORD
 from hirelake.sources.archive import read_archive, restore_files
-from hirelake.sources.raw_layer import read_array_files
+from hirelake.sources.array_files import read_array_files
 from hirelake.sources.snapshots import Lake, read_snapshot
 from hirelake.sources.tables import read_table
 from tests.support import NOW, TODAY, assert_same_rows, column, frame, rows, stored_files
@@ -42,6 +42,15 @@ def test_paths_are_relative_to_a_root_of_any_name(spark, tmp_path):
     assert column(read_array_files(spark, root + "/"), "file_path") == ["a b/c+d%.json"]
 
 
+def test_names_that_spark_hides_are_read_too(spark, tmp_path):
+    names = ["us/a.json", "us/_b.json", "_old/c.json", ".x/d.json", "_a=b/_c/.e+%.json"]
+    contents = {name: json.dumps([{"id": name}]) for name in [*names, "_old/f.tmp"]}
+    found = rows(read_array_files(spark, write_files(tmp_path / "raw", contents)))
+    assert sorted(row["id"] for row in found) == sorted(names)
+    assert all(row["file_path"] == row["id"] for row in found)
+    assert column(read_array_files(spark, str(tmp_path / "raw" / "_a=b")), "id") == names[-1:]
+
+
 def test_archived_names_cannot_leave_the_folder_and_come_back_unchanged(spark, tmp_path):
     names = ["../up.json", "/rooted.json", "a//b.json", "a/./b.json", "_x/.y.json", "ü 🚀/~.json"]
     names += ["é" * 120 + ".json", "why!/b.json"]

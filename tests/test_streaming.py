@@ -13,7 +13,12 @@ from hirelake.schemas import BOARD_RESPONSES, FACTS, LISTING_REQUESTS, PAGED_RES
 from hirelake.sources.batch_tables import BatchTable
 from hirelake.sources.raw_layer import stream_json_lines
 from hirelake.streaming import ingest, monitors, reports
-from hirelake.streaming.curation import curate_stream, quarantine_table, trusted_stream
+from hirelake.streaming.curation import (
+    curate_stream,
+    follow_array_files,
+    quarantine_table,
+    trusted_stream,
+)
 from hirelake.streaming.warehouse import warehouse_stream
 from tests.responses import board_html, board_json, page
 from tests.support import NOW, TODAY, assert_same_rows, column, frame, raw_row, rows, warehouse_of
@@ -66,10 +71,10 @@ def values(result, *names: str) -> list[tuple]:
 def stop_once(build_job, monkeypatch, table: str, after_writing: bool) -> None:
     write = BatchTable.write
 
-    def interrupted(self, batch, batch_id):
+    def interrupted(self, *batch):
         is_target = self.folder.endswith(f"/{table}")
         if after_writing or not is_target:
-            write(self, batch, batch_id)
+            write(self, *batch)
         if is_target:
             raise InterruptedError
 
@@ -85,6 +90,7 @@ def stop_once(build_job, monkeypatch, table: str, after_writing: bool) -> None:
         ("trusted", "trusted", False),
         ("trusted", "trusted", True),
         ("warehouse", "dim_company", False),
+        ("warehouse", "used_ids", True),
         ("warehouse", "fact_job_postings", False),
         ("salaries", "totals", False),
         ("salaries", "totals", True),
@@ -181,6 +187,14 @@ def test_a_company_returns_to_the_leaderboard_with_its_full_count(inbox, folder)
     assert values(result, "company", "job_count") == [("B", 3)]
 
 
+def test_an_unchanged_company_takes_the_place_of_a_leader_that_falls(spark, inbox, folder):
+    job = reports.top_companies_stream(inbox.stream, folder, top_n=1)
+    inbox.feed(job, *(version(seq, str(seq), 1, company=name) for seq, name in enumerate("AABB")))
+    result = inbox.feed(job, version(9, "0", 2, company="C"))
+    assert values(result, "company", "job_count") == [("B", 2)]
+    assert sorted(column(spark.read.parquet(f"{folder}/totals/batch=1"), "company")) == ["A", "C"]
+
+
 def test_a_day_that_loses_its_postings_has_no_row(inbox, folder):
     job = reports.posting_trends_stream(inbox.stream, folder, TODAY)
     inbox.feed(job, version(1, "a", 1, posted_date="2026-03-01"))
@@ -221,9 +235,41 @@ def test_late_pages_retries_and_fallbacks_reach_the_raw_layer(spark, tmp_path, f
     assert landed(paged, page(5, 1, "first")) == ["first", "second"]
     paged.put(page(1, 1, "older"), page(2, 2, "second"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(ingest, "land_feeds")
+        patch.delattr(ingest, "write_feed_days")
         job.catch_up()
     assert landed(paged, page(6, 1, "newer")) == ["newer", "second"]
     assert landed(paged, page(7, 1, "failed", status=500)) == []
     assert landed(board, board_html(1, "Data page")) == ["Data page"]
     assert landed(board, board_json(2, "Data feed")) == ["Data feed"]
+
+
+def test_a_batch_parses_only_the_crawls_that_it_touches(spark, tmp_path, folder):
+    paged = Inbox(spark, tmp_path / "paged", PAGED_RESPONSES)
+    board = Inbox(spark, tmp_path / "board", BOARD_RESPONSES)
+    job = ingest.ingest_stream(paged.stream, board.stream, str(tmp_path / "raw"), folder)
+    paged.feed(job, page(1, 1, "a"), page(2, 1, "b", crawl_id=2))
+    assert sorted(column(paged.feed(job, page(3, 1, "c", crawl_id=2)), "id")) == ["a", "c"]
+    parsed = spark.read.parquet(f"{folder}/records").where("parsed_by = 1")
+    assert set(column(parsed, "crawl_id")) == {2}
+
+
+def test_a_folder_of_array_files_is_followed_whatever_their_names(spark, tmp_path, folder):
+    (landing := tmp_path / "landing").mkdir()
+    chain = follow_array_files(spark, str(landing), folder, NOW)
+
+    def land(name: str, text: str) -> list[tuple]:
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_text(text)
+        chain.catch_up()
+        return values(chain.result(), "id", "file_path")
+
+    def array(*records: dict) -> str:
+        return json.dumps(records, default=str, indent=2)
+
+    assert land("us/_a.json", array(version(1, "a", 2))) == [("a", "us/_a.json")]
+    both = [("a", "us/_a.json"), ("b", "old/us/z.json")]
+    assert land("old/us/z.json", array(version(2, "a", 1), version(3, "b", 1))) == both
+    # Made up for the test: a file that was cut off.
+    assert land(".cut/c.json", '[{"id": ') == land("ignored.log", "text") == both
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    assert values(quarantine, "file_path", "_corrupt_record") == [(".cut/c.json", '[{"id": ')]
