@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.config import CURATION_RULES, CurationRules
-from hirelake.functions.common import finite, is_finite, is_positive_finite
+from hirelake.functions.common import finite, is_finite, is_positive_finite, sum_or_zero
 from hirelake.functions.postings import in_usd
-from hirelake.operators.joins import null_safe_join
+from hirelake.functions.text import compact_key
+from hirelake.operators.joins import null_safe_join, union_all
 from hirelake.operators.ranking import exact_quantiles, value_ranks
 from hirelake.operators.star import Warehouse
 from hirelake.sources.scratch import materialize
@@ -103,3 +104,39 @@ def remote_share(warehouse: Warehouse) -> DataFrame:
             (mean_pay(remote) / mean_pay(~remote)).alias("pay_ratio"),
         )
     )
+
+
+def pay_growth(warehouse: Warehouse) -> DataFrame:
+    """By country and month, how pay moved against a month and a year before, for like jobs.
+
+    A job is a title with a seniority, and its pay in a month is its median salary. A `*_ratio` is
+    the median change over the `*_matches`, the jobs with pay in both months, so a changing mix of
+    postings is not taken for growth.
+    """
+    period, lags = ["country", "month_start"], {"month": 1, "year": 12}
+    paid = (
+        warehouse.with_lower_case_countries()
+        .postings("location", "date")
+        .where(is_positive_finite(F.col("salary_min")))
+        .dropna(subset=["title", "country", "posted_date"])
+        .withColumn("month_start", F.trunc("posted_date", "month"))
+        .withColumn("title", compact_key(F.lower("title")))
+    )
+    month_number = 12 * F.year("month_start") + F.month("month_start")
+    history = Window.partitionBy("country", "title", "seniority").orderBy(month_number)
+    changes = {
+        name: F.col("pay") / F.max("pay").over(history.rangeBetween(-lag, -lag))
+        for name, lag in lags.items()
+    }
+    pay = exact_quantiles(paid, [*period, "title", "seniority"], "salary_min", {"pay": 0.5})
+    jobs = materialize(pay.withColumns(changes).select(*period, "group_size", *lags))
+
+    ratios = jobs.unpivot(period, list(lags), "lag", "ratio").dropna(subset="ratio")
+    medians = exact_quantiles(ratios, [*period, "lag"], "ratio", {"median": 0.5})
+    volume = jobs.groupBy(*period).agg(F.sum("group_size").alias("job_count"))
+    figures = [F.sum("job_count").alias("job_count")]
+    for name in lags:
+        is_own = F.col("lag") == name
+        figures.append(sum_or_zero(F.when(is_own, F.col("group_size"))).alias(f"{name}_matches"))
+        figures.append(F.max(F.when(is_own, F.col("median"))).alias(f"{name}_ratio"))
+    return union_all([volume, medians]).groupBy(*period).agg(*figures)

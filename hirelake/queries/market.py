@@ -73,6 +73,11 @@ def remote_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.remote_share(read_warehouse(spark, data_dir))
 
 
+def pay_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pay of like jobs moved on the month and on the year, by country."""
+    return salaries.pay_growth(read_warehouse(spark, data_dir))
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings added and the fields changed since the snapshot at the end of last month."""
     raw = raw_postings(spark, data_dir).where(F.col("run_date") <= RUN_DATE)
