@@ -43,8 +43,8 @@ def tokenize_pieces(
     """A row per piece: `doc_id`, `piece`, its `start` in the document, `length` and binary `ids`.
 
     A document is its token ids and then `end_id`. Only one of more than `max_tokens` is cut: into
-    full pieces and a last one for the rest. The tokenizer file is read where the job is submitted,
-    by default from the folder in `TOKENIZER_DIR`.
+    full pieces, of which the first may be shorter. The tokenizer file is read where the job is
+    submitted, by default from the folder in `TOKENIZER_DIR`.
 
     A null or empty text is just `end_id`. Every row yields its pieces, also if it is repeated or
     has no id. Other columns are ignored.
@@ -126,9 +126,9 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _cut(ids: bytes, max_tokens: int) -> list[tuple[int, int, int, bytes]]:
-    step = max_tokens * ID_TYPE.itemsize
-    parts = (ids[start : start + step] for start in range(0, len(ids), step))
+    width = ID_TYPE.itemsize
+    ends = reversed(range(len(ids) // width, 0, -max_tokens))
     return [
-        (number, number * max_tokens, len(part) // ID_TYPE.itemsize, part)
-        for number, part in enumerate(parts)
+        (number, start, end - start, ids[start * width : end * width])
+        for number, (start, end) in enumerate(pairwise([0, *ends]))
     ]

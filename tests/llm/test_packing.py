@@ -27,8 +27,8 @@ def expected_pieces(records, name: str = TOKENIZER_FILE) -> list[dict]:
     tokenizer, pieces = Tokenizer.from_file(tokenizer_path(name)), []
     for doc_id, text in records:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], ID_TYPE)
-        for piece, start in enumerate(range(0, len(ids), 2048)):
-            part = ids[start : start + 2048]
+        starts = [0, *range(len(ids) % 2048 or 2048, len(ids), 2048)]
+        for piece, (start, part) in enumerate(zip(starts, np.split(ids, starts[1:]))):
             place = {"doc_id": doc_id, "piece": piece, "start": start, "length": len(part)}
             pieces.append(place | {"ids": part.tobytes()})
     return pieces
