@@ -5,7 +5,7 @@ import os
 import re
 import string
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hirelake.llm import arrays
 
@@ -25,6 +26,7 @@ ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
 
 _CACHE_ENTRY_BYTES = 130
+_WORDS_PER_CALL = 32
 _ALPHANUMERIC = arrays.byte_class((string.ascii_letters + string.digits).encode())
 _VISIBLE = arrays.byte_class(range(ord("!"), ord("~") + 1))
 _STOPS = arrays.byte_class(b".,;:!?")
@@ -51,15 +53,14 @@ def tokenize_pieces(
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     definition = Tokenizer.from_file(path).to_str()
-    by_word = _can_encode_by_word(json.loads(definition))
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast((definition, _token_widths(definition)))
     end = np.array(end_id, ID_TYPE).tobytes()
 
     @F.arrow_udf(from_arrow_type(pa.list_(_PIECE)))
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A task has one core, so the tokenizer's own threads would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = _Encoder(Tokenizer.from_str(shared.value), by_word)
+        encoder = _Encoder(*shared.value)
         for texts in batches:
             for rows in arrays.chunks(texts):
                 cut = [_cut(ids + end, max_tokens) for ids in encoder.encode(texts[rows])]
@@ -69,21 +70,23 @@ def tokenize_pieces(
 
 
 class _Encoder:
-    """Encodes each distinct word once. The ids are the same as for the whole text."""
+    """Encodes each distinct word once, where that gives the same ids as the whole text."""
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.tokenizer = tokenizer
-        self.by_word = by_word
+    def __init__(self, definition: str, widths: np.ndarray | None):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.widths = widths
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
+        if self.widths is None:
+            whole = self._tokenize(texts.fill_null("").to_pylist())
+            return [np.array(ids, ID_TYPE).tobytes() for ids in whole]
         data, bounds = arrays.flatten(texts)
-        cuts = np.concatenate([bounds, _safe_cuts(data)]) if self.by_word else bounds
-        cuts = arrays.sorted_distinct(cuts)
+        cuts = arrays.sorted_distinct(np.concatenate([bounds, _safe_cuts(data)]))
         words = arrays.unflatten(data, cuts).dictionary_encode()
         distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
         ids, word_bounds = arrays.flatten(distinct.take(words.indices))
@@ -94,27 +97,48 @@ class _Encoder:
         if self.known_bytes > CACHE_BYTES:
             self.known, self.known_bytes = {}, 0
         new = [word for word in words if word not in self.known]
-        texts = [word.decode() for word in new]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [np.array(one.ids, ID_TYPE).tobytes() for one in encoded]
+        ids = self._encode_words(new)
         self.known.update(zip(new, ids))
         self.known_bytes += sum(map(len, new + ids)) + _CACHE_ENTRY_BYTES * len(new)
         return pa.array([self.known[word] for word in words], pa.large_binary())
 
-
-def _can_encode_by_word(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one, whose tokens never span a safe cut."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not any(
-            added["lstrip"] or added["rstrip"] or re.search(r"[\s.,;:!?]|^\w", added["content"])
-            for added in definition["added_tokens"]
-        )
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words are joined at safe cuts and parted by width."""
+        texts = [word.decode() for word in words]
+        firsts = [
+            at
+            for at, text in enumerate(texts)
+            if at % _WORDS_PER_CALL == 0 or text[0] != " " or not text[1:2].isalnum()
+        ]
+        phrases = ["".join(texts[first:end]) for first, end in pairwise([*firsts, len(texts)])]
+        ids = np.fromiter(chain.from_iterable(self._tokenize(phrases)), ID_TYPE)
+        ends = np.cumsum(self.widths[ids]).searchsorted(np.cumsum(list(map(len, words))), "right")
+        packed, bounds = ids.tobytes(), [0, *(ends * ID_TYPE.itemsize).tolist()]
+        return [packed[first:end] for first, end in pairwise(bounds)]
+
+    def _tokenize(self, texts: list[str]) -> Iterator[list[int]]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return (encoding.ids for encoding in encoded)
+
+
+def _token_widths(definition: str) -> np.ndarray | None:
+    """The bytes of text per id; None unless tokens cover all bytes and never span a safe cut."""
+    parts = json.loads(definition)
+    model, splitter, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    is_plain = (
+        parts["normalizer"] is None
+        and (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and (splitter["use_regex"], splitter["add_prefix_space"]) == (True, False)
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(re.search(r"[\s.,;:!?]|^\w", token["content"]) for token in added)
     )
+    if not is_plain:
+        return None
+    widths = {number: len(token) for token, number in model["vocab"].items()}
+    widths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
