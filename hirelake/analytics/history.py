@@ -16,6 +16,7 @@ from hirelake.functions.parsing import MICROS_PER_HOUR, period_number
 from hirelake.operators.curation import accepted, screen
 from hirelake.operators.versions import latest_per_key
 from hirelake.schemas import POSTING_KEY
+from hirelake.sources.publishing import new_version
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import table_path
 
@@ -49,10 +50,10 @@ def posting_history(
 
 
 def write_history(history: DataFrame, folder: str) -> DataFrame:
-    """Replace the table `posting_history` in `folder`, and return it read back."""
-    path = table_path(folder, "posting_history")
-    history.write.parquet(path, mode="overwrite")
-    return history.sparkSession.read.schema(history.schema).parquet(path)
+    """Publish the table `posting_history` in `folder`, and return it read back."""
+    with new_version(history.sparkSession, table_path(folder, "posting_history")) as version:
+        history.write.parquet(version, mode="append")
+    return history.sparkSession.read.schema(history.schema).parquet(version)
 
 
 def _hourly_runs(sightings: DataFrame) -> DataFrame:

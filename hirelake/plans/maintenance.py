@@ -14,8 +14,9 @@ from hirelake.operators.joins import null_safe_join
 from hirelake.operators.versions import latest_per_key, latest_versions, merge_versions
 from hirelake.schemas import CORRUPT_COLUMN, INT, POSTING_KEY, RAW_RECORD, TEXT, schema_of
 from hirelake.session import concurrently
+from hirelake.sources.publishing import publish_json
 from hirelake.sources.raw_layer import read_feed_days, write_feed_days
-from hirelake.sources.scratch import cached, materialize
+from hirelake.sources.scratch import materialize, release
 from hirelake.sources.snapshots import is_published, read_snapshot, write_quarantine, write_trusted
 from hirelake.sources.tables import empty_table
 
@@ -143,11 +144,12 @@ def compact_array_files(scanned: DataFrame, target_folder: str) -> DataFrame:
         "feed": F.try_element_at(F.split(path, "/"), F.lit(-2)),
         "run_date": leading_date(F.substring_index(path, "/", -1)),
     }
-    with cached(scanned):
-        records = scanned.where(~is_corrupt).select(*COMPACTED_RECORD.names).withColumns(feed_day)
-        write_feed_days(records, f"{target_folder}/records")
-        corrupt = scanned.where(is_corrupt).select(path, F.length(CORRUPT_COLUMN).alias("length"))
-        corrupt.hint("rebalance").write.json(f"{target_folder}/corrupt_files", mode="overwrite")
+    stored = materialize(scanned)
+    records = stored.where(~is_corrupt).select(*COMPACTED_RECORD.names).withColumns(feed_day)
+    write_feed_days(records, f"{target_folder}/records")
+    corrupt = stored.where(is_corrupt).select(path, F.length(CORRUPT_COLUMN).alias("length"))
+    publish_json(corrupt.hint("rebalance"), f"{target_folder}/corrupt_files")
+    release(stored)
     return read_feed_days(scanned.sparkSession, f"{target_folder}/records", COMPACTED_RECORD)
 
 

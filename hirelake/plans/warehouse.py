@@ -12,6 +12,7 @@ from hirelake.operators.searches import answer_requests, refused_requests
 from hirelake.operators.serving import listing_order
 from hirelake.operators.star import Warehouse
 from hirelake.schemas import FACTS, POSTING_KEY
+from hirelake.sources.publishing import publish_json
 from hirelake.sources.scratch import materialize
 from hirelake.sources.warehouse import read_warehouse, write_tables
 
@@ -93,12 +94,12 @@ def relabel_seniority(
 
 def answer_saved_requests(warehouse: Warehouse, requests: DataFrame, folder: str) -> DataFrame:
     """The pages of all saved requests. Refused ones go to `<folder>/refused`, with the reason."""
-    refused_requests(requests).write.json(f"{folder}/refused", mode="overwrite")
+    publish_json(refused_requests(requests), f"{folder}/refused")
     return answer_requests(warehouse, requests)
 
 
 def export_listing(warehouse: Warehouse, folder: str, page_size: int = MAX_PAGE_SIZE) -> DataFrame:
-    """Write the whole listing in serving order to `<folder>/listing`, and return it read back.
+    """Publish the whole listing in serving order in `<folder>/listing`, and return it read back.
 
     Each JSON line carries its `page` and `row_no`. An earlier export is replaced.
     """
@@ -106,5 +107,4 @@ def export_listing(warehouse: Warehouse, folder: str, page_size: int = MAX_PAGE_
         raise ValueError(f"page_size must be at least 1, not {page_size}")
     page = F.call_function("div", F.col("row_no") - 1, F.lit(page_size)) + 1
     pages = number_rows(warehouse.listing(), listing_order()).select(page.alias("page"), "*")
-    pages.write.json(f"{folder}/listing", mode="overwrite")
-    return pages.sparkSession.read.json(f"{folder}/listing", schema=pages.schema)
+    return publish_json(pages, f"{folder}/listing")

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.sources import files
 
@@ -33,6 +33,20 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     files.touch(spark, f"{path}/{_MARKER}")
 
 
+def publish_json(rows: DataFrame, folder: str) -> DataFrame:
+    """Publish the rows as JSON Lines, and return them as read back."""
+    with new_version(rows.sparkSession, folder) as version:
+        rows.write.json(version, mode="append")
+    return rows.sparkSession.read.json(version, schema=rows.schema)
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The path of the latest finished version."""
+    for version in published_versions(spark, folder):
+        return version
+    raise FileNotFoundError(f"Nothing was published in {folder}")
+
+
 def published_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of the finished versions, from the current one back."""
     names = sorted(files.partition_values(spark, folder, VERSION), reverse=True)

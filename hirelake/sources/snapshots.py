@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirelake.schemas import DATE, schema_of
-from hirelake.sources.publishing import VERSION, new_version, published_versions
+from hirelake.sources.publishing import VERSION, current_version, new_version, published_versions
 from hirelake.sources.tables import read_partitions
 
 
@@ -60,19 +60,14 @@ def read_snapshot(
     spark: SparkSession, folder: str, run_date: date, schema: StructType | None = None
 ) -> DataFrame:
     """The date's trusted postings or quarantined rows. An unfinished snapshot is refused."""
-    return spark.read.load(_current_version(spark, folder, run_date), "parquet", schema)
+    version = current_version(spark, snapshot_path(folder, run_date))
+    return spark.read.load(version, "parquet", schema)
 
 
 def read_snapshots(
     spark: SparkSession, folder: str, run_dates: Sequence[date], schema: StructType
 ) -> DataFrame:
     """The rows of several dates' snapshots, each with its `snapshot_date`."""
-    paths = [_current_version(spark, folder, run_date) for run_date in run_dates]
+    paths = [current_version(spark, snapshot_path(folder, run_date)) for run_date in run_dates]
     dated = read_partitions(spark, folder, schema_of(schema, snapshot_date=DATE), paths)
     return dated.drop(VERSION)
-
-
-def _current_version(spark: SparkSession, folder: str, run_date: date) -> str:
-    for version in published_versions(spark, snapshot_path(folder, run_date)):
-        return version
-    raise FileNotFoundError(f"{folder} has no finished snapshot for {run_date}")

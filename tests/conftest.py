@@ -2,8 +2,10 @@ import os
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.errors import StreamingQueryException
 
 from hirelake.session import build_session, with_settings
+from hirelake.sources.batch_tables import BatchTable
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -75,3 +77,25 @@ def as_if_large(spark):
     }
     with with_settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session")
+def stop_once():
+    """A function that runs a streaming job and stops it at the write to one table's folder."""
+    write, stops = BatchTable.write, {}
+
+    def interruptible(table, *batch):
+        after_writing = stops.pop(table.folder, None)
+        if after_writing is not False:
+            write(table, *batch)
+        if after_writing is not None:
+            raise InterruptedError
+
+    def stop(job, table: str, after_writing: bool) -> None:
+        stops[f"{job.folder}/{table}"] = after_writing
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            job.catch_up()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchTable, "write", interruptible)
+        yield stop

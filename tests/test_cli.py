@@ -49,7 +49,8 @@ def test_a_daily_run_feeds_the_serving_commands(run, tables, tmp_path):
     assert run("salaries", *served) == run("trends", *served, "--run-date", TODAY) == []
     assert run("relabel", *served, "--target", tmp_path / "warehouse") == []
     run("export", *served, "--target", tmp_path)
-    assert sum(len(part.read_text().splitlines()) for part in tmp_path.glob("listing/*.json")) == 3
+    exported = tmp_path.glob("listing/*/*.json")
+    assert sum(len(part.read_text().splitlines()) for part in exported) == 3
 
 
 def test_the_stages_and_repairs_run_one_by_one(spark, run, tables, tmp_path):

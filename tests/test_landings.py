@@ -29,7 +29,6 @@ from tests.support import (
     table_rows,
     write_tables,
 )
-from tests.test_streaming import stop_once
 
 EARLIER = {"run_date": TODAY - timedelta(days=1), "fetched_at": NOW - timedelta(days=1)}
 
@@ -63,13 +62,13 @@ def test_following_equals_a_batch_run_after_every_landing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("table", ["days", "trusted"])
-def test_a_day_may_change_again_while_the_job_is_stopped(spark, tmp_path, monkeypatch, table):
+def test_a_day_may_change_again_while_the_job_is_stopped(spark, tmp_path, stop_once, table):
     raw = str(tmp_path / "raw")
     restart = partial(CuratedLayers, spark, raw, str(tmp_path / "curated"), NOW)
     ingest_paged_feed(paged_frame(spark, page(1, 1, "a")), raw)
     restart().job.catch_up()
     ingest_paged_feed(paged_frame(spark, page(2, 1, "b")), raw)
-    stop_once(lambda: restart().job, monkeypatch, table, after_writing=False)
+    stop_once(restart().job, table, after_writing=False)
     assert column(restart().trusted.read(), "id") == ["a"]
 
     ingest_paged_feed(paged_frame(spark, page(3, 1, "c")), raw)

@@ -9,6 +9,7 @@ from hirelake.plans.maintenance import compact_array_files
 from hirelake.schemas import CORRUPT_COLUMN, RAW_FILES, RAW_RECORD
 from hirelake.sources.archive import read_archive, restore_files
 from hirelake.sources.array_files import read_array_files
+from hirelake.sources.publishing import current_version
 from hirelake.sources.snapshots import Lake, read_snapshot
 from hirelake.sources.tables import read_table
 from tests.support import NOW, TODAY, assert_same_rows, column, frame, rows, stored_files
@@ -87,6 +88,6 @@ def test_compaction_keeps_every_field_and_touches_no_original(spark, odd_dir, tm
         assert_same_rows(compact_array_files(scanned, target).select(fields), sound)
 
     corrupt = [row["file_path"] for row in rows(scanned) if row[CORRUPT_COLUMN] is not None]
-    listed = column(spark.read.json(f"{target}/corrupt_files"), "file_path")
+    listed = column(spark.read.json(current_version(spark, f"{target}/corrupt_files")), "file_path")
     assert corrupt and sorted(listed) == sorted(corrupt)
     assert stored_files(source) == originals

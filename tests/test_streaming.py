@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -10,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from hirelake.operators.curation import screen
 from hirelake.schemas import BOARD_RESPONSES, FACTS, LISTING_REQUESTS, PAGED_RESPONSES, RAW_POSTINGS
-from hirelake.sources.batch_tables import BatchTable
 from hirelake.sources.raw_layer import stream_json_lines
 from hirelake.streaming import ingest, monitors, reports
 from hirelake.streaming.curation import (
@@ -68,55 +68,52 @@ def values(result, *names: str) -> list[tuple]:
     return sorted(tuple(row[name] for name in names) for row in rows(result))
 
 
-def stop_once(build_job, monkeypatch, table: str, after_writing: bool) -> None:
-    write = BatchTable.write
-
-    def interrupted(self, *batch):
-        is_target = self.folder.endswith(f"/{table}")
-        if after_writing or not is_target:
-            write(self, *batch)
-        if is_target:
-            raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchTable, "write", interrupted)
-        build_job().catch_up()
-
-
-@pytest.mark.parametrize(
-    ("name", "table", "after_writing"),
-    [
-        ("curate", "quarantine", False),
-        ("trusted", "trusted", False),
-        ("trusted", "trusted", True),
-        ("warehouse", "dim_company", False),
-        ("warehouse", "used_ids", True),
-        ("warehouse", "fact_job_postings", False),
-        ("salaries", "totals", False),
-        ("salaries", "totals", True),
-        ("salaries", "versions", False),
-        ("rejects", "result", False),
-        ("rejects", "result", True),
-        ("spells", "result", False),
-        ("spells", "seen", False),
-    ],
-)
-def test_a_stop_inside_a_batch_loses_and_doubles_nothing(
-    inbox, folder, monkeypatch, name, table, after_writing
-):
-    build_job = partial(RAW_JOBS[name], inbox.stream, folder)
+# A job, the table at which it is stopped, and whether that table's write is finished by then.
+STOPS = [
+    ("curate", "quarantine", False),
+    ("trusted", "trusted", False),
+    ("trusted", "trusted", True),
+    ("warehouse", "dim_company", False),
+    ("warehouse", "used_ids", True),
+    ("warehouse", "fact_job_postings", False),
+    ("salaries", "totals", False),
+    ("salaries", "totals", True),
+    ("salaries", "versions", False),
+    ("rejects", "result", False),
+    ("rejects", "result", True),
+    ("spells", "result", False),
+    ("spells", "seen", False),
+]
+
+
+def check_resumption(spark, root, stop_once, name: str, table: str, after_writing: bool) -> None:
+    inbox = Inbox(spark, root / "inbox")
+    build_job = partial(RAW_JOBS[name], inbox.stream, str(root / "job"))
     job = build_job()
     inbox.feed(job, version(1, "a", 1, company="A", salary_min="10"), version(2, "b", 1, title=""))
     inbox.put(version(3, "a", 2, company="B", salary_min="20"), version(4, "c", 1, salary_min="5"))
-    stop_once(build_job, monkeypatch, table, after_writing)
+    stop_once(build_job(), table, after_writing)
     assert job.result().count() > 0
 
     result = inbox.feed(build_job(), version(5, "c", 1, company="B", salary_min="7"))
-    at_once = RAW_JOBS[name](inbox.stream, f"{folder}-at-once")
+    at_once = RAW_JOBS[name](inbox.stream, str(root / "at-once"))
     at_once.catch_up()
     assert_same_rows(result, at_once.result())
 
 
+@pytest.fixture(scope="module")
+def resumptions(spark, tmp_path_factory, stop_once) -> dict:
+    """The cases, run a few at a time because each is too small to keep Spark busy."""
+    with ThreadPoolExecutor(5) as pool:
+        start = partial(pool.submit, check_resumption, spark)
+        return {case: start(tmp_path_factory.mktemp("stop"), stop_once, *case) for case in STOPS}
+
+
+@pytest.mark.parametrize(("name", "table", "after_writing"), STOPS)
+def test_a_stop_inside_a_batch_loses_and_doubles_nothing(resumptions, name, table, after_writing):
+    resumptions[name, table, after_writing].result()
+
+
 def test_finished_files_are_not_read_again_and_rejections_are_kept_once(inbox, folder):
     job = curate_stream(inbox.stream, folder, NOW)
     inbox.feed(job, raw_row(1), raw_row(1), raw_row(2, title=""))
@@ -208,7 +205,7 @@ def test_a_late_sighting_joins_two_spells_and_a_copy_adds_nothing(inbox, folder)
     assert column(inbox.feed(job, version(3, "a", 7), version(1, "a", 1)), "sightings") == [3]
 
 
-def test_search_counts_add_up_across_a_stop(spark, tmp_path, folder, monkeypatch):
+def test_search_counts_add_up_across_a_stop(spark, tmp_path, folder, stop_once):
     facts = Inbox(spark, tmp_path / "facts", FACTS)
     dimensions = warehouse_of(spark, dim_date=[{"id": 1, "date": TODAY}])
     saved = [{"request_id": 1}, {"request_id": 2, "country": "zz"}]
@@ -218,7 +215,7 @@ def test_search_counts_add_up_across_a_stop(spark, tmp_path, folder, monkeypatch
     job = build_job()
     facts.feed(job, {"id": 5, "date_id": 1}, {"id": 1})
     facts.put({"id": 3, "date_id": 1})
-    stop_once(build_job, monkeypatch, "result", after_writing=True)
+    stop_once(build_job(), "result", after_writing=True)
     result = facts.feed(job, {"id": 4, "date_id": 1})
     assert values(result, *result.columns) == [(1, 4, 3, 3, TODAY), (2, 0, 0, None, None)]
 
