@@ -48,7 +48,8 @@ def with_benchmark_overlap(
 
     Every row is judged by its own text, also if it is repeated or has no id. A null text has no
     words, and an item without words hits nothing. An item without an id hits but is not named.
-    Other columns are kept, except that one named `overlap` is replaced.
+    Other columns are kept, except that one named `overlap` is replaced. Texts of any length are
+    read whole, and an empty table gives an empty result. An empty benchmark hits nothing.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
     size = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))

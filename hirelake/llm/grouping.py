@@ -1,4 +1,4 @@
-"""Group totals, prefix sums and samples that stay balanced when one key holds most of the rows."""
+"""Group totals, joins and prefix sums that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Mapping, Sequence
 

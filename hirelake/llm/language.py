@@ -85,7 +85,8 @@ def with_language(
     - `code`: `nearest`, or `und` if the margin is below `min_margin`.
 
     A text that is null or has no letter is `und` with a margin of 0, as is every text if there are
-    no dictionaries. Every row is kept. A column named `language` is replaced.
+    no dictionaries. Every row is kept. A column named `language` is replaced. Texts of any length
+    are read whole, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(dictionaries))
 

@@ -40,8 +40,8 @@ def near_duplicate_components(
     For a threshold below the default, choose more `bands` or fewer `band_rows`.
 
     A text that is null or has no words is linked with nothing. So is a row without an id, whose
-    component is null. Rows that share an id each get a result, in one component. Other columns
-    are ignored.
+    component is null. Rows that share an id each get a result, in one component. Other columns are
+    ignored. Texts of any length are read whole, and an empty table gives an empty result.
     """
     signed = signature("text", shingle_words, bands, band_rows).alias("signed")
     signatures = stored(documents.select("doc_id", signed).select("doc_id", "signed.*"))

@@ -31,7 +31,8 @@ def pack_pieces(
     `pieces` has `doc_id`, `piece` and `length`, as from `tokenize_pieces`. Repeated rows and rows
     without an id are packed like any other. A length that is null or not from 1 to `capacity` gets
     no place: both results are null. Other columns are kept, except that those named `sequence_id`
-    and `offset` are replaced.
+    and `offset` are replaced. Equal lengths are placed in the order of their ids, and an empty
+    table gives an empty result.
     """
     numbered = with_prefix_sums(pieces, ["length", "doc_id", "piece"], "length")
     numbered = stored(numbered.select("row", "rows_before"))

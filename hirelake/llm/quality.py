@@ -41,7 +41,7 @@ def score_documents(
     A null text is judged as an empty one, and a null host or path is a site like any other. Null
     labels teach nothing, and of labels that disagree the defect counts. Without labels everything
     is kept. Every row gets a result, also if it is repeated or has no id. Other columns are
-    ignored.
+    ignored. Texts of any length are read whole, and an empty table gives an empty result.
     """
     marks = [F.bool_or(F.col(by) == value).alias(name) for name, (by, value) in DEFECTS.items()]
     known = labels.groupBy("doc_id").agg(*marks).join(documents.select("doc_id"), "doc_id", "semi")

@@ -48,7 +48,8 @@ def remove_repeats(
     character, which is why `kept` is binary.
 
     A null text is an empty one. Every row gets a result, also if it has no id, and repeated rows
-    are copies of each other. Other columns are ignored.
+    are copies of each other. Other columns are ignored. Texts of any length are read whole, and an
+    empty table gives an empty result.
     """
     key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))

@@ -64,7 +64,8 @@ def find_secrets(
     `trigram_index` of the documents; otherwise just the trigrams of the rules are indexed.
 
     Every row is scanned by itself, also if it is repeated or has no `doc_id`. A null or empty text
-    has no secrets. Other columns are kept, except that one named `secrets` is replaced.
+    has no secrets. Other columns are kept, except that one named `secrets` is replaced. Texts of
+    any length are read whole, and an empty table gives an empty result.
     """
     screened, suspected = _screen(documents, rules, index)
     secrets = _verify(F.col("row.text"), rules, suspected, F.length)

@@ -23,7 +23,8 @@ def assign_shards(
     row, and may be empty if there are few rows.
 
     Null keys come first and a null size counts as 0. Repeated rows each get a slot of their own.
-    Other columns are kept, except that those named `shard` and `slot` are replaced.
+    Other columns are kept, except that those named `shard` and `slot` are replaced. Rows that tie
+    in `order` keep the order in which they were read, and an empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

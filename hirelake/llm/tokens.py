@@ -49,7 +49,7 @@ def tokenize_pieces(
     submitted, by default from the folder in `TOKENIZER_DIR`.
 
     A null or empty text is just `end_id`. Every row yields its pieces, also if it is repeated or
-    has no id. Other columns are ignored.
+    has no id. Other columns are ignored. An empty table gives an empty result.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     definition = Tokenizer.from_file(path).to_str()

@@ -40,7 +40,7 @@ def top_k_neighbours(
     Rows whose id or vector is null or holds a null take no part. Shorter vectors count as padded
     with zeros. A repeated vector is found once for each of its rows. Queries that share an id are
     asked once, with the least of their vectors. Components so large that a score could exceed 64
-    bits are an error. Other columns are ignored.
+    bits are an error. Other columns are ignored. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -57,7 +57,8 @@ def judge_urls(
     without any label is allowed.
 
     A URL that is null or lacks `://` has an empty host and path, and is allowed. Every row gets a
-    result and counts, also if it is repeated or has no id. Other columns are ignored.
+    result and counts, also if it is repeated or has no id. Other columns are ignored. Paths of any
+    depth are read whole, and an empty table gives an empty result.
     """
     located = pages.select("page_id", *_host_and_path(F.col("url")), unwanted.alias("unwanted"))
     located = stored(located.withColumn("shape", F.xxhash64(_segments(F.col("path")))))
