@@ -2,7 +2,8 @@
 
 Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds the
 `documents`, `labels` and `benchmark` tables. All but the last return the columns that they are
-given, whatever their names, and every stage turns an empty table into an empty one.
+given, whatever their names. Every stage reads texts of any length whole, treats each repeated row
+like any other unless it says otherwise, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
