@@ -71,9 +71,9 @@ def fit_classifier(examples: DataFrame, target: str) -> TextClassifier:
         parts = [_features(texts[rows], [markers])[0] for rows in arrays.chunks(texts)]
         return pa.array(list(np.concatenate(parts, dtype=np.float32)), pa.list_(pa.float32()))
 
-    table = known.select(features("text").alias("features"), "label").toArrow()
-    matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(total, -1)
-    return TextClassifier(markers, _logistic_weights(matrix, table["label"].to_numpy()))
+    matrix, labels = _gathered(known.select(features("text").alias("features"), "label"))
+    pa.default_memory_pool().release_unused()
+    return TextClassifier(markers, _logistic_weights(matrix, labels))
 
 
 def log_odds(text: str, classifiers: Sequence[TextClassifier]) -> Column:
@@ -91,6 +91,12 @@ def log_odds(text: str, classifiers: Sequence[TextClassifier]) -> Column:
     return classify(text)
 
 
+def _gathered(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = examples.toArrow()
+    values = np.concatenate([chunk.flatten() for chunk in table["features"].chunks], dtype=float)
+    return values.reshape(len(table), -1), table["label"].to_numpy()
+
+
 def _marker_words(known: DataFrame, total: int, positives: int) -> Markers:
     """The words that are most clearly more common among the positives."""
 
@@ -177,7 +183,7 @@ def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         scores = features @ weights
         return np.sum(np.logaddexp(0, scores) - labels * scores) + RIDGE / 2 * weights @ weights
 
-    features, weights = features.astype(float), np.zeros(features.shape[1])
+    weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = np.exp(-np.logaddexp(0, -features @ weights))
         slope = features.T @ (chances - labels) + RIDGE * weights
