@@ -1,10 +1,9 @@
-"""A small logistic classifier of whole texts, over their shape and a few telling words."""
+"""A small logistic classifier of whole texts, over their shape and a few telling word stems."""
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm import arrays
+from hirelake.llm.markers import LETTERS, Markers, learn_markers, surprises
 
-MAX_MARKER_WORDS = 256
-# A word is a marker only if its excess among the positives is five standard deviations or more.
-MIN_CHI_SQUARED = 25.0
 RIDGE = 0.1
 
-_LETTERS = arrays.byte_class([*string.ascii_letters.encode(), *range(128, 256)])
 _PROSE_MARKS = ".,'"
 _CHARACTER_CLASSES = (
     string.ascii_uppercase,
@@ -38,13 +34,6 @@ _USUAL_SURPRISE = 5.0
 _NEWTON_STEPS = 30
 
 
-class Markers(NamedTuple):
-    """The sorted hashes of telling words, and the chance that a word of a negative text is each."""
-
-    hashes: np.ndarray
-    chances: np.ndarray
-
-
 @dataclass(frozen=True)
 class TextClassifier:
     """Logistic weights for a text's shape, each marker, all markers together and a constant."""
@@ -62,9 +51,8 @@ def fit_classifier(examples: DataFrame, target: str) -> TextClassifier:
     known = examples.where(F.col(target).isNotNull()).select("text", F.col(target).alias("label"))
     total, positives = known.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, total):
-        none = Markers(np.empty(0, np.int64), np.empty(0))
-        return TextClassifier(none, np.append(np.zeros(_SHAPE_FEATURES + 1), -5.0))
-    markers = _marker_words(known, total, positives)
+        return TextClassifier(Markers(), np.append(np.zeros(_SHAPE_FEATURES + 1), -5.0))
+    markers = learn_markers(known, total, positives)
 
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
@@ -97,68 +85,26 @@ def _gathered(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return values.reshape(len(table), -1), table["label"].to_numpy()
 
 
-def _marker_words(known: DataFrame, total: int, positives: int) -> Markers:
-    """The words that are most clearly more common among the positives."""
-
-    @F.arrow_udf("array<long>")
-    def vocabulary(texts: pa.Array) -> pa.Array:
-        lists = []
-        for rows in arrays.chunks(texts):
-            words = arrays.split_words(texts[rows], _LETTERS)
-            hashes = words.hashes.view(np.int64)
-            lists += [arrays.sorted_distinct(hashes[a:b]) for a, b in pairwise(words.bounds)]
-        return pa.array(lists, pa.list_(pa.int64()))
-
-    rate, texts = positives / total, F.count("*")
-    # Half a text is taken off the excess, which is Yates's correction for small counts.
-    excess = F.greatest(F.count_if("label") - texts * rate - 0.5, F.lit(0))
-    chi_squared = F.try_divide(excess * excess, texts * (1 - texts / total) * rate * (1 - rate))
-    best = (
-        known.select("label", F.explode(vocabulary("text")).alias("word"))
-        .groupBy("word")
-        .agg(chi_squared.alias("chi_squared"), F.count_if(~F.col("label")).alias("negatives"))
-        .where(F.col("chi_squared") >= MIN_CHI_SQUARED)
-        .orderBy(F.desc("chi_squared"), "word")
-        .limit(MAX_MARKER_WORDS)
-    )
-    found = sorted(best.collect())
-    lengths = F.sum(F.regexp_count("text", F.lit(r"\S+")))
-    negative_words = known.where(~F.col("label")).agg(lengths).first()[0] or 1
-    return Markers(
-        np.array([row["word"] for row in found], np.int64),
-        np.array([(row["negatives"] + 0.5) / negative_words for row in found]),
-    )
-
-
 def _features(texts: pa.Array, vocabularies: Sequence[Markers]) -> list[np.ndarray]:
     """For each vocabulary of markers, a matrix with a row per text."""
     compressor = zstandard.ZstdCompressor(level=1)
     data, bounds = arrays.flatten(texts)
-    words = arrays.split_words(texts, _LETTERS)
+    words = arrays.split_words(texts, LETTERS)
     sizes = np.diff(arrays.flatten(words.values)[1])
     shapes = np.zeros((len(texts), _SHAPE_FEATURES))
     for row, (first, end) in enumerate(pairwise(words.bounds.tolist())):
         own = data[bounds[row] : bounds[row + 1]]
         shapes[row] = _shape(own, words.hashes[first:end], sizes[first:end], compressor)
     return [
-        np.column_stack([_SHAPE_SCALE * shapes, _surprises(words, markers), np.ones(len(texts))])
-        for markers in vocabularies
+        np.column_stack([_SHAPE_SCALE * shapes, _with_total(nats), np.ones(len(texts))])
+        for nats in surprises(words, vocabularies)
     ]
 
 
-def _surprises(words: arrays.Words, markers: Markers) -> np.ndarray:
-    """How unlikely each marker that a text has is in a negative one of its length; then the total.
-
-    A long text holds some markers by chance, and is not blamed for them. The total lets markers
-    that are too rare for weights of their own share one.
-    """
-    hashes = words.hashes.view(np.int64)
-    at = np.flatnonzero(arrays.is_member(hashes, markers.hashes))
-    rows, columns = arrays.owners(at, words.bounds), markers.hashes.searchsorted(hashes[at])
-    expected = np.diff(words.bounds)[rows] * markers.chances[columns]
-    surprises = np.zeros((len(words.bounds) - 1, len(markers.hashes)))
-    surprises[rows, columns] = -np.log(-np.expm1(-expected)) / _USUAL_SURPRISE
-    return np.column_stack([surprises, 3 * np.log1p(surprises.sum(axis=1))])
+def _with_total(nats: np.ndarray) -> np.ndarray:
+    """The total lets markers that are too rare for weights of their own share one."""
+    units = nats / _USUAL_SURPRISE
+    return np.column_stack([units, 3 * np.log1p(units.sum(axis=1))])
 
 
 def _shape(

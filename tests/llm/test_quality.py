@@ -1,6 +1,7 @@
 """The junk and the insults in these tests are made up."""
 
 import random
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -61,6 +62,17 @@ def test_text_and_site_both_count_and_odd_rows_get_results(spark):
     assert not keep[229] and not keep[301]
 
 
+def test_forms_of_a_toxic_word_that_no_label_shows_are_caught(spark):
+    endings = ["".join(pair) for pair in product("aeiouyäö", "bcdfghklmnprstvwxz")]
+    random.Random(2).shuffle(endings)
+    # Every form occurs once, and a harmless word begins like the insult.
+    extras = [f"Dünderkopf{ending}" if n % 4 == 0 else "dünn" for n, ending in enumerate(endings)]
+    records = [(n, f"{prose(n)} {extra}") for n, extra in enumerate(extras)]
+    labels = table(spark, LABELS, [(n, 1, int(n % 4 == 0)) for n in range(100)])
+    rejected = scored(documents(spark, records), labels).where("doc_id >= 100 AND NOT keep")
+    assert sorted(column(rejected, "doc_id")) == list(range(100, len(records), 4))
+
+
 def test_without_labels_everything_is_kept(spark):
     no_labels = table(spark, LABELS, [])
     found = scored(documents(spark, [(1, "$$$"), (2, None)]), no_labels)
