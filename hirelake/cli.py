@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,8 @@ from hirelake.sources.database import URL_SETTING, Database
 from hirelake.sources.snapshots import Lake, read_snapshot
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import read_warehouse
-from hirelake.streaming import monitors, reports
+from hirelake.streaming import landings, reports
 from hirelake.streaming.curation import follow_array_files
-from hirelake.streaming.landings import CuratedLayers, landed_reject_rates
-from hirelake.streaming.warehouse import warehouse_stream
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -94,16 +93,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from what is landed in the raw layer, once or at intervals."""
-    folders, rules = (args.lake.raw, args.target), args.rules
-    if args.job == "trusted":
-        job = CuratedLayers(spark, *folders, args.run_time, rules).job
-    elif args.job == "rejects":
-        job = landed_reject_rates(spark, *folders, rules=rules)
-    else:
-        extras = declared_fields(rules.extra_fields)
-        raw = raw_layer.stream_landed(spark, args.lake.raw, args.files_per_batch, extras)
-        build_job, clock = _STREAM_JOBS[args.job]
-        job = build_job(raw, args.target, *(getattr(args, name) for name in clock), rules=rules)
+    job = _STREAM_JOBS[args.job](args)(spark, args.lake.raw, args.target, rules=args.rules)
     job.start(args.interval).awaitTermination()
 
 
@@ -166,17 +156,20 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-# The jobs that `follow` feeds with raw rows, and which of the clock's arguments they take.
+# The jobs of `follow`, each with what it takes from the command's arguments.
 _STREAM_JOBS = {
-    "warehouse": (warehouse_stream, []),
-    "salaries": (reports.salary_stats_stream, []),
-    "companies": (reports.top_companies_stream, []),
-    "trends": (reports.posting_trends_stream, ["run_date"]),
-    "rejects": (monitors.reject_rates_stream, []),
-    "spells": (monitors.listing_spells_stream, []),
+    "trusted": lambda args: partial(landings.landed_trusted, run_time=args.run_time),
+    "warehouse": lambda _: landings.landed_warehouse,
+    "salaries": lambda _: partial(landings.landed_report, report=reports.salary_stats()),
+    "companies": lambda _: partial(landings.landed_report, report=reports.top_companies()),
+    "trends": lambda args: partial(
+        landings.landed_report, report=reports.posting_trends(args.run_date)
+    ),
+    "rejects": lambda _: landings.landed_reject_rates,
+    "spells": lambda _: landings.landed_listing_spells,
 }
 _ARGUMENTS = {
-    "job": {"choices": ["trusted", "rejects", *_STREAM_JOBS]},
+    "job": {"choices": list(_STREAM_JOBS)},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--tables": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--lake": {"required": True, "type": Lake.under, "help": "root folder of the four layers"},
@@ -192,7 +185,6 @@ _ARGUMENTS = {
     "--feed": {"choices": ["paged", "board", "both"], "default": "both"},
     "--array-files": {"help": "read this folder of JSON array files instead of the raw layer"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
-    "--files-per-batch": {"type": int},
     "--country": {},
     "--seniority": {},
     "--salary-min": {"type": float},
@@ -212,7 +204,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     merge: (*_RUN, "--stored-date"),
     backfill: (*_RUN, "--since"),
     replay: ("--lake", "--run-date", "--rules"),
-    follow: ("job", *_RUN, "--target", "--interval", "--files-per-batch"),
+    follow: ("job", *_RUN, "--target", "--interval"),
     watch: ("--source", "--target", "--run-time", "--rules"),
     compact: ("--source", "--target"),
     relabel: ("--warehouse", "--target", "--rules"),

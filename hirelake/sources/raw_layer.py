@@ -80,20 +80,6 @@ def stream_landings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.options(**STREAM_OPTIONS).json(f"{folder}/{_LOG}/*.json", FEED_DAY)
 
 
-def stream_landed(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int | None = None,
-    extras: StructType = NO_FIELDS,
-) -> DataFrame:
-    """`read_landed` as a stream of new files, for jobs on which a repeated record has no effect."""
-    schema = schema_of(_with_corrupt_text(LANDED_RECORD, extras), FEED_DAY)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # A file that is replaced before its turn is skipped; its replacement is read instead.
-    reader = spark.readStream.options(ignoreMissingFiles=True, **STREAM_OPTIONS, **limit)
-    return reader.json(folder, schema=schema)
-
-
 def stream_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream of the `.json` JSON Lines files that appear at `path`, damaged lines included."""
     return spark.readStream.options(**STREAM_OPTIONS).json(path, schema=_with_corrupt_text(schema))

@@ -4,17 +4,20 @@ These jobs read the layer's log of landings. What a day gave before is replaced
 now, so landing it again doubles nothing, and a record that a retry withdraws leaves every table.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.analytics.lifecycle import SPELL_GAP, merge_spells, single_spells
 from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.operators.curation import REASON, accepted, enrich, rejected, screen
 from hirelake.operators.joins import narrow_to_keys, null_safe_join, union_all
+from hirelake.operators.star import DIMENSIONS
 from hirelake.operators.versions import revisions
+from hirelake.plans.warehouse import LOADED_COLUMNS
 from hirelake.schemas import LONG, POSTING_KEY, declared_fields, schema_of
 from hirelake.sources import raw_layer
 from hirelake.sources.batch_tables import (
@@ -27,7 +30,9 @@ from hirelake.sources.batch_tables import (
 )
 from hirelake.sources.scratch import cached
 from hirelake.streaming.job import StreamJob
-from hirelake.streaming.monitors import REJECT_WINDOW, reject_counts, with_reject_rate
+from hirelake.streaming.monitors import REJECT_WINDOW, reject_counts, sighted, with_reject_rate
+from hirelake.streaming.reports import Report, ReportTables
+from hirelake.streaming.warehouse import StreamedWarehouse
 
 _DAY = raw_layer.FEED_DAY.names
 
@@ -75,11 +80,80 @@ class DayTables:
         stored = self.tables[name].read_batches(batches)
         return stored.join(F.broadcast(entries), [*_DAY, BATCH], "semi").drop(BATCH)
 
+    def around(self, name: str, days: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """A table's rows of `days` before a batch and after it."""
+        return self.read(name, batch_id, days), self.read(name, batch_id + 1, days)
+
     def _screened(self, days: list) -> DataFrame:
         extras = declared_fields(self.rules.extra_fields)
         return screen(raw_layer.read_landed(self.spark, self.raw_folder, extras, days), self.rules)
 
 
+class TrustedVersions:
+    """A `table` of each posting's latest version among the `accepted` rows of `by_day`."""
+
+    def __init__(self, by_day: DayTables, folder: str):
+        self.by_day, self.folder = by_day, folder
+        schema = by_day.tables["accepted"].schema
+        self.table = KeyedTable(by_day.spark, f"{folder}/trusted", schema, POSTING_KEY)
+
+    @classmethod
+    def narrowed_to(
+        cls,
+        columns: Sequence[str],
+        spark: SparkSession,
+        raw_folder: str,
+        folder: str,
+        rules: CurationRules,
+    ) -> "TrustedVersions":
+        """Versions with just `columns` and what it takes to tell them apart."""
+        order = replace(rules, tiebreak=raw_layer.LANDED_ORDER).version_order
+        needed = dict.fromkeys((*POSTING_KEY, *order, *_DAY, *columns))
+        derivations = {"accepted": lambda rows: enrich(accepted(rows), rules).select(*needed)}
+        return cls(DayTables(spark, raw_folder, folder, rules, derivations), folder)
+
+    def update(self, days: DataFrame, batch_id: int) -> None:
+        """Other days are searched only if a trusted version is withdrawn without a successor."""
+        rules = self.by_day.rules
+        self.by_day.refresh(days, batch_id)
+        former, offered = self.by_day.around("accepted", days, batch_id)
+        stored = self.table.lookup(former.unionByName(offered), batch_id)
+        with cached(stored.select(*POSTING_KEY, *rules.version_order, "feed")) as stored:
+            unmatched = revisions(offered, _on_days(stored, days), rules.tiebreak, rules)
+            with cached(unmatched.select("current.*").select(*POSTING_KEY)) as vacated:
+                if not vacated.isEmpty():
+                    history = self.by_day.read("accepted", batch_id + 1)
+                    offered = offered.unionByName(narrow_to_keys(history, vacated, POSTING_KEY))
+                self._store_winners(_on_days(stored, days, "anti"), offered, vacated, batch_id)
+
+    def feeding(
+        self, revise: Callable[[DataFrame, DataFrame, int], None], result: Callable[[], DataFrame]
+    ) -> StreamJob:
+        """A job that gives `revise` the versions of a batch's postings before it and after it."""
+
+        def apply_batch(days: DataFrame, batch_id: int) -> None:
+            self.update(days, batch_id)
+            touched = union_all(self.by_day.around("accepted", days, batch_id))
+            with (
+                cached(touched.select(*POSTING_KEY).distinct()) as keys,
+                cached(self.table.lookup(keys, batch_id)) as previous,
+                cached(self.table.lookup(keys, batch_id + 1)) as current,
+            ):
+                revise(previous, current, batch_id)
+
+        landings = raw_layer.stream_landings(self.by_day.spark, self.by_day.raw_folder)
+        return StreamJob(landings, self.folder, apply_batch, result)
+
+    def _store_winners(
+        self, standing: DataFrame, offered: DataFrame, vacated: DataFrame, batch_id: int
+    ) -> None:
+        rules = self.by_day.rules
+        with cached(revisions(standing, offered, rules.tiebreak, rules).select("current.*")) as won:
+            gone = null_safe_join(vacated, won.select(*POSTING_KEY), POSTING_KEY, "anti")
+            changes = union_all([won, gone.withColumn(REMOVED, F.lit(True))])
+            self.table.write(changes, batch_id, won.count())
+
+
 class CuratedLayers:
     """A raw layer's tables `accepted`, with every valid version, `quarantine` and `trusted`."""
 
@@ -96,10 +170,10 @@ class CuratedLayers:
             "quarantine": lambda screened: rejected(screened, run_time),
         }
         self.by_day = DayTables(spark, raw_folder, folder, rules, derivations)
-        schema = self.by_day.tables["accepted"].schema
-        self.trusted = KeyedTable(spark, f"{folder}/trusted", schema, POSTING_KEY)
+        versions = TrustedVersions(self.by_day, folder)
+        self.trusted = versions.table
         landings = raw_layer.stream_landings(spark, raw_folder)
-        self.job = StreamJob(landings, folder, self._apply_batch, self.trusted.read)
+        self.job = StreamJob(landings, folder, versions.update, self.trusted.read)
 
     def outcomes(self) -> DataFrame:
         """Every raw record with its `outcome`: 'trusted', 'superseded' or why it was rejected."""
@@ -109,28 +183,82 @@ class CuratedLayers:
         records = union_all([valid, self.by_day.read("quarantine")])
         return records.withColumn("outcome", F.coalesce(REASON, "outcome", F.lit("superseded")))
 
-    def _apply_batch(self, days: DataFrame, batch_id: int) -> None:
-        """Other days are searched only if a trusted version is withdrawn without a successor."""
-        rules, after = self.by_day.rules, batch_id + 1
-        self.by_day.refresh(days, batch_id)
-        former, offered = (self.by_day.read("accepted", at, days) for at in (batch_id, after))
-        stored = self.trusted.lookup(former.unionByName(offered), batch_id)
-        with cached(stored.select(*POSTING_KEY, *rules.version_order, "feed")) as stored:
-            unmatched = revisions(offered, _on_days(stored, days), rules.tiebreak, rules)
-            with cached(unmatched.select("current.*").select(*POSTING_KEY)) as vacated:
-                if not vacated.isEmpty():
-                    history = self.by_day.read("accepted", after)
-                    offered = offered.unionByName(narrow_to_keys(history, vacated, POSTING_KEY))
-                self._store_winners(_on_days(stored, days, "anti"), offered, vacated, batch_id)
 
-    def _store_winners(
-        self, standing: DataFrame, offered: DataFrame, vacated: DataFrame, batch_id: int
-    ) -> None:
-        rules = self.by_day.rules
-        with cached(revisions(standing, offered, rules.tiebreak, rules).select("current.*")) as won:
-            gone = null_safe_join(vacated, won.select(*POSTING_KEY), POSTING_KEY, "anti")
-            changes = union_all([won, gone.withColumn(REMOVED, F.lit(True))])
-            self.trusted.write(changes, batch_id, won.count())
+def landed_trusted(
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    run_time: datetime,
+    rules: CurationRules = CURATION_RULES,
+) -> StreamJob:
+    """The job that keeps `CuratedLayers` current; its result is the trusted table."""
+    return CuratedLayers(spark, raw_folder, folder, run_time, rules).job
+
+
+def landed_report(
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    report: Report,
+    rules: CurationRules = CURATION_RULES,
+) -> StreamJob:
+    """A report on the trusted postings of a raw layer as it is now."""
+    versions = TrustedVersions.narrowed_to(report.columns, spark, raw_folder, folder, rules)
+    tables = ReportTables(report, versions.table.read(before=0), folder)
+    return versions.feeding(tables.revise, tables.result.read)
+
+
+def landed_warehouse(
+    spark: SparkSession, raw_folder: str, folder: str, rules: CurationRules = CURATION_RULES
+) -> StreamJob:
+    """A warehouse of the trusted postings of a raw layer as it is now; the result joins its tables.
+
+    Members of a dimension stay when their last fact is withdrawn, so that their keys never change.
+    """
+    versions = TrustedVersions.narrowed_to(LOADED_COLUMNS, spark, raw_folder, folder, rules)
+    rules = versions.by_day.rules
+    version = versions.table.read(before=0).select(*rules.version_order).schema
+    warehouse = StreamedWarehouse(spark, folder, version, rules)
+    return versions.feeding(warehouse.revise, lambda: warehouse.read().postings(*DIMENSIONS))
+
+
+def landed_listing_spells(
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    gap: timedelta = SPELL_GAP,
+    rules: CurationRules = CURATION_RULES,
+) -> StreamJob:
+    """The unbroken spells during which each posting is listed, in a raw layer as it is now.
+
+    New sightings are merged into the stored spells. A withdrawn one may break a spell in two, so
+    the spells of its posting, and only those, are built anew from all days.
+    """
+    columns = (*POSTING_KEY, "ingested_at", *_DAY)
+    derivations = {"sightings": lambda screened: sighted(screened).select(*columns)}
+    by_day = DayTables(spark, raw_folder, folder, rules, derivations)
+    shape = single_spells(by_day.tables["sightings"].read_batches([]))
+    spells = KeyedTable(spark, f"{folder}/result", shape.schema, POSTING_KEY)
+
+    def apply_batch(days: DataFrame, batch_id: int) -> None:
+        by_day.refresh(days, batch_id)
+        former, current = by_day.around("sightings", days, batch_id)
+        with (
+            cached(current.exceptAll(former)) as added,
+            cached(former.exceptAll(current).select(*POSTING_KEY).distinct()) as shrunk,
+        ):
+            parts = single_spells(added).unionByName(spells.lookup(added, batch_id))
+            if rebuilt := shrunk.count():
+                history = by_day.read("sightings", batch_id + 1)
+                remaining = single_spells(narrow_to_keys(history, shrunk, POSTING_KEY))
+                parts = null_safe_join(parts, shrunk, POSTING_KEY, "anti").unionByName(
+                    null_safe_join(remaining, shrunk, POSTING_KEY, "semi")
+                )
+            # A removal hides a key's earlier rows, but not those that are written with it.
+            changes = union_all([merge_spells(parts, gap), shrunk.withColumn(REMOVED, F.lit(True))])
+            spells.write(changes, batch_id, added.count() + rebuilt)
+
+    return StreamJob(raw_layer.stream_landings(spark, raw_folder), folder, apply_batch, spells.read)
 
 
 def landed_reject_rates(
@@ -149,7 +277,7 @@ def landed_reject_rates(
 
     def apply_batch(days: DataFrame, batch_id: int) -> None:
         by_day.refresh(days, batch_id)
-        former, current = (by_day.read("counts", at, days) for at in (batch_id, batch_id + 1))
+        former, current = by_day.around("counts", days, batch_id)
         change = current.unionByName(former.withColumns({name: -F.col(name) for name in measures}))
         totals = (
             union_all([change, result.lookup(change, batch_id)])

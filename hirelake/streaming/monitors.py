@@ -53,6 +53,11 @@ def reject_rates_stream(
     return StreamJob(rates, folder, result.write, result.read, "update", few_partitions)
 
 
+def sighted(postings: DataFrame) -> DataFrame:
+    """The normalized rows that tell which posting was seen, and when."""
+    return postings.where(has_identity() & F.col("ingested_at").isNotNull())
+
+
 def listing_spells_stream(
     raw: DataFrame, folder: str, gap: timedelta = SPELL_GAP, rules: CurationRules = CURATION_RULES
 ) -> StreamJob:
@@ -62,11 +67,7 @@ def listing_spells_stream(
     can join two spells. Records that were `seen` before are skipped, so that a copy counts once.
     """
     spark = raw.sparkSession
-    sightings = (
-        normalize(raw, rules)
-        .where(has_identity() & F.col("ingested_at").isNotNull())
-        .select(*POSTING_KEY, *rules.version_order)
-    )
+    sightings = sighted(normalize(raw, rules)).select(*POSTING_KEY, *rules.version_order)
     record = ["country", *rules.tiebreak]
     seen = KeyedTable(spark, f"{folder}/seen", sightings.select(*record).schema, record)
     spells = KeyedTable(spark, f"{folder}/result", single_spells(sightings).schema, POSTING_KEY)

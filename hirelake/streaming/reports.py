@@ -7,6 +7,7 @@ and writes only the versions and the totals that it changes.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -25,35 +26,112 @@ from hirelake.streaming.curation import valid_versions
 from hirelake.streaming.job import StreamJob
 
 
-def salary_stats_stream(
-    raw: DataFrame, folder: str, rules: CurationRules = CURATION_RULES
-) -> StreamJob:
+@dataclass(frozen=True)
+class Report:
+    """`present(totals)`, where `add_up` turns weighted postings' `columns` into additive totals.
+
+    `relevant` may narrow the totals to present, given their table, the changed ones and the last
+    report.
+    """
+
+    columns: tuple[str, ...]
+    add_up: Callable[[DataFrame, Column], DataFrame]
+    present: Callable[[DataFrame], DataFrame]
+    measures: Sequence[str] = ("job_count",)
+    relevant: Callable[[KeyedTable, DataFrame, DataFrame], DataFrame] | None = None
+
+
+class ReportTables:
+    """A report's stored `totals` and its `result`, for postings shaped like `postings`."""
+
+    def __init__(self, report: Report, postings: DataFrame, folder: str):
+        spark, shape = postings.sparkSession, report.add_up(postings, F.lit(1))
+        groups = [name for name in shape.columns if name not in report.measures]
+        self.report = report
+        self.totals = KeyedTable(spark, f"{folder}/totals", shape.schema, groups)
+        self.result = ReplacedTable(spark, f"{folder}/result", report.present(shape).schema)
+
+    def revise(self, previous: DataFrame, current: DataFrame, batch_id: int) -> None:
+        """Take back what the `previous` versions of postings added, and add the `current` ones."""
+        report, totals = self.report, self.totals
+        weighted = current.withColumn("weight", F.lit(1)).unionByName(
+            previous.withColumn("weight", F.lit(-1))
+        )
+        sums = [F.sum(name).alias(name) for name in report.measures]
+        with cached(report.add_up(weighted, F.col("weight"))) as change:
+            parts = change.unionByName(totals.lookup(change, batch_id))
+            with cached(parts.groupBy(*totals.keys).agg(*sums)) as changed:
+                totals.write(changed, batch_id, changed.count())
+                if report.relevant:
+                    shown = report.relevant(totals, changed, self.result.read(batch_id))
+                else:
+                    shown = totals.read()
+                self.result.write(report.present(shown.where(F.col("job_count") != 0)), batch_id)
+
+
+def salary_stats() -> Report:
     """Mean salaries of the trusted postings by country and seniority."""
     groups = ["country", "seniority"]
-    return _revised_report(
-        valid_versions(raw, ("seniority", "salary_min", "salary_max"), rules),
-        folder,
-        rules,
+    return Report(
+        ("seniority", "salary_min", "salary_max"),
         add_up=lambda postings, weight: salary_totals(postings, groups, weight),
         present=lambda totals: salary_means(totals, groups),
         measures=MEASURES,
     )
 
 
-def top_companies_stream(
-    raw: DataFrame, folder: str, top_n: int = DEFAULT_TOP_N, rules: CurationRules = CURATION_RULES
-) -> StreamJob:
+def top_companies(top_n: int = DEFAULT_TOP_N) -> Report:
     """Each country's leaderboard. All companies are counted, so one that drops out can return."""
-    return _revised_report(
-        valid_versions(raw, ("company",), rules),
-        folder,
-        rules,
+    return Report(
+        ("company",),
         add_up=partial(_count_by, "company"),
         present=lambda totals: country_leaders(totals, top_n),
         relevant=partial(_contenders, top_n),
     )
 
 
+def posting_trends(as_of: date, days: int = MAX_LOOKBACK_DAYS) -> Report:
+    """Postings per country and day. All days are counted, so a later run may move the period."""
+    return Report(
+        ("posted_date",),
+        add_up=partial(_count_by, "posted_date"),
+        present=lambda totals: totals.where(within_lookback(as_of, days)),
+    )
+
+
+def report_stream(
+    raw: DataFrame, folder: str, report: Report, rules: CurationRules = CURATION_RULES
+) -> StreamJob:
+    """Keep a report current from raw rows that only ever arrive."""
+    spark, postings = raw.sparkSession, valid_versions(raw, report.columns, rules)
+    versions = KeyedTable(spark, f"{folder}/versions", postings.schema, POSTING_KEY)
+    tables = ReportTables(report, postings, folder)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = versions.lookup(batch, batch_id)
+        with cached(revisions(stored, batch, batch.columns, rules)) as revised:
+            current = revised.select("current.*")
+            previous = revised.where(F.col("previous").isNotNull()).select("previous.*")
+            store = partial(versions.write, current, batch_id, revised.count())
+            concurrently(spark, [store, partial(tables.revise, previous, current, batch_id)])
+
+    return StreamJob(postings, folder, apply_batch, tables.result.read)
+
+
+def salary_stats_stream(
+    raw: DataFrame, folder: str, rules: CurationRules = CURATION_RULES
+) -> StreamJob:
+    """`salary_stats` from a stream of raw rows."""
+    return report_stream(raw, folder, salary_stats(), rules)
+
+
+def top_companies_stream(
+    raw: DataFrame, folder: str, top_n: int = DEFAULT_TOP_N, rules: CurationRules = CURATION_RULES
+) -> StreamJob:
+    """`top_companies` from a stream of raw rows."""
+    return report_stream(raw, folder, top_companies(top_n), rules)
+
+
 def posting_trends_stream(
     raw: DataFrame,
     folder: str,
@@ -61,14 +139,8 @@ def posting_trends_stream(
     days: int = MAX_LOOKBACK_DAYS,
     rules: CurationRules = CURATION_RULES,
 ) -> StreamJob:
-    """Postings per country and day. All days are counted, so a later run may move the period."""
-    return _revised_report(
-        valid_versions(raw, ("posted_date",), rules),
-        folder,
-        rules,
-        add_up=partial(_count_by, "posted_date"),
-        present=lambda totals: totals.where(within_lookback(as_of, days)),
-    )
+    """`posting_trends` from a stream of raw rows."""
+    return report_stream(raw, folder, posting_trends(as_of, days), rules)
 
 
 def _count_by(column: str, postings: DataFrame, weight: Column) -> DataFrame:
@@ -91,46 +163,3 @@ def _contenders(top_n: int, totals: KeyedTable, changed: DataFrame, board: DataF
     if unsettled:
         contenders = contenders.unionByName(totals.read().where(F.col("country").isin(unsettled)))
     return contenders.distinct()
-
-
-def _all_totals(totals: KeyedTable, _changed: DataFrame, _report: DataFrame) -> DataFrame:
-    return totals.read()
-
-
-def _revised_report(
-    postings: DataFrame,
-    folder: str,
-    rules: CurationRules,
-    add_up: Callable[[DataFrame, Column], DataFrame],
-    present: Callable[[DataFrame], DataFrame],
-    measures: Sequence[str] = ("job_count",),
-    relevant: Callable[[KeyedTable, DataFrame, DataFrame], DataFrame] = _all_totals,
-) -> StreamJob:
-    """Maintain `present(totals)`, where `add_up` turns weighted postings into additive totals.
-
-    `relevant` picks the totals to present, from their table, the changed ones and the last report.
-    """
-    spark = postings.sparkSession
-    versions = KeyedTable(spark, f"{folder}/versions", postings.schema, POSTING_KEY)
-    shape = add_up(postings, F.lit(1))
-    groups = [name for name in shape.columns if name not in measures]
-    totals = KeyedTable(spark, f"{folder}/totals", shape.schema, groups)
-    result = ReplacedTable(spark, f"{folder}/result", present(shape).schema)
-
-    def update_report(revised: DataFrame, batch_id: int) -> None:
-        signed = F.create_map(F.lit(1), "current", F.lit(-1), "previous")
-        weighted = revised.select(F.explode(signed).alias("weight", "posting")).dropna()
-        with cached(add_up(weighted.select("weight", "posting.*"), F.col("weight"))) as change:
-            parts = change.unionByName(totals.lookup(change, batch_id)).groupBy(*groups)
-            with cached(parts.agg(*(F.sum(name).alias(name) for name in measures))) as changed:
-                totals.write(changed, batch_id, changed.count())
-                shown = relevant(totals, changed, result.read(batch_id))
-                result.write(present(shown.where(F.col("job_count") != 0)), batch_id)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = versions.lookup(batch, batch_id)
-        with cached(revisions(stored, batch, batch.columns, rules)) as revised:
-            store = partial(versions.write, revised.select("current.*"), batch_id, revised.count())
-            concurrently(spark, [store, partial(update_report, revised, batch_id)])
-
-    return StreamJob(postings, folder, apply_batch, result.read)

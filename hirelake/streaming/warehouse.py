@@ -8,13 +8,14 @@ from pyspark.sql.types import StructType
 
 from hirelake.config import CURATION_RULES, CurationRules
 from hirelake.operators import dimensions
+from hirelake.operators.joins import null_safe_join, union_all
 from hirelake.operators.keys import TakenIds, assign_keys
 from hirelake.operators.star import DIMENSIONS, Warehouse
 from hirelake.operators.versions import revisions
 from hirelake.plans.warehouse import LOADED_COLUMNS
 from hirelake.schemas import FACTS, LONG, POSTING_KEY, TEXT, WAREHOUSE_TABLES, schema_of
 from hirelake.session import concurrently
-from hirelake.sources.batch_tables import KeyedTable, MergedTable, write_batch
+from hirelake.sources.batch_tables import REMOVED, KeyedTable, MergedTable, write_batch
 from hirelake.sources.scratch import cached
 from hirelake.streaming.curation import valid_versions
 from hirelake.streaming.job import StreamJob
@@ -47,10 +48,25 @@ class StreamedWarehouse:
         return Warehouse(*(table.read(before) for table in (self.facts, *self.dimensions.values())))
 
     def upsert(self, postings: DataFrame, batch_id: int) -> None:
-        """Add the members that the batch's winning versions need, and then their facts."""
+        """Load those of a batch's versions that beat the stored facts."""
+        self._load(self._winners(postings, batch_id), batch_id)
+
+    def revise(self, previous: DataFrame, current: DataFrame, batch_id: int) -> None:
+        """Put the `current` versions, newer or not, in the place of the `previous` ones.
+
+        A posting without a current version loses its fact. Its id is freed for it to return to.
+        """
+        stored = self._stored(previous, batch_id).select(*POSTING_KEY, "job_id")
+        changed = null_safe_join(current.exceptAll(previous), stored, POSTING_KEY, "left")
+        gone = null_safe_join(stored, current.select(*POSTING_KEY), POSTING_KEY, "anti")
+        with cached(gone.withColumn(REMOVED, F.lit(True))) as removals:
+            self._load(changed, batch_id, removals)
+
+    def _load(self, versions: DataFrame, batch_id: int, *removals: DataFrame) -> None:
+        """Add the members that the versions need, and then their facts."""
         taken = partial(self.used_ids.lookup, before=batch_id)
         with (
-            cached(self._winners(postings, batch_id)) as winners,
+            cached(versions) as winners,
             cached(dimensions.needed_members(winners)) as needed,
             cached(dimensions.find_members(needed, self.members.lookup(needed, batch_id))) as found,
         ):
@@ -60,18 +76,22 @@ class StreamedWarehouse:
             additions = dimensions.dimension_tables(new)
             contents = {self.dimensions[name]: rows for name, rows in additions.items()}
             ids, size = new.select("id").union(identified.select("job_id")), winners.count()
+            ids = union_all([ids, *(gone.withColumnsRenamed(_FACT_NAMES) for gone in removals)])
             write_batch(contents | {self.members: new, self.used_ids: ids}, batch_id, size)
-            facts = dimensions.with_foreign_keys(identified, members)
+            facts = union_all([dimensions.with_foreign_keys(identified, members), *removals])
             self.facts.write(facts.withColumnsRenamed(_FACT_NAMES), batch_id, size)
 
     def _winners(self, postings: DataFrame, batch_id: int) -> DataFrame:
         """The versions that beat the stored facts, with the `job_id` of the fact they replace."""
-        stored = self.facts.lookup(postings.withColumnsRenamed(_FACT_NAMES), batch_id).select(
+        revised = revisions(self._stored(postings, batch_id), postings, ["job_id"], self.rules)
+        return revised.select("current.*", "previous.job_id")
+
+    def _stored(self, postings: DataFrame, batch_id: int) -> DataFrame:
+        """The `job_id` and the version that are stored for the keys of `postings`."""
+        return self.facts.lookup(postings.withColumnsRenamed(_FACT_NAMES), batch_id).select(
             *self.rules.version_order,
             *(F.col(fact_name).alias(name) for name, fact_name in _FACT_NAMES.items()),
         )
-        revised = revisions(stored, postings, ["job_id"], self.rules)
-        return revised.select("current.*", "previous.job_id")
 
 
 def warehouse_stream(
