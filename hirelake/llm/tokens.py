@@ -6,9 +6,11 @@ import re
 import string
 from collections.abc import Iterator
 from itertools import chain, pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -22,10 +24,11 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
-# The memory that a task spends on remembering the ids of words.
-CACHE_BYTES = 96 << 20
+# The memory that a Python worker spends on remembering the ids of words.
+CACHE_BYTES = 40 << 20
 
-_CACHE_ENTRY_BYTES = 130
+# Every chunk of texts costs one pass over the remembered words.
+_CHUNK_BYTES = 2 << 20
 _WORDS_PER_CALL = 32
 _ALPHANUMERIC = arrays.byte_class((string.ascii_letters + string.digits).encode())
 _VISIBLE = arrays.byte_class(range(ord("!"), ord("~") + 1))
@@ -53,17 +56,21 @@ def tokenize_pieces(
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     definition = Tokenizer.from_file(path).to_str()
-    shared = documents.sparkSession.sparkContext.broadcast((definition, _token_widths(definition)))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        SimpleNamespace(definition=definition, widths=_token_widths(definition), encoder=None)
+    )
     end = np.array(end_id, ID_TYPE).tobytes()
 
     @F.arrow_udf(from_arrow_type(pa.list_(_PIECE)))
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A task has one core, so the tokenizer's own threads would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = _Encoder(*shared.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it the known words.
+        own = shared.value
+        own.encoder = own.encoder or _Encoder(own.definition, own.widths)
         for texts in batches:
-            for rows in arrays.chunks(texts):
-                cut = [_cut(ids + end, max_tokens) for ids in encoder.encode(texts[rows])]
+            for rows in arrays.chunks(texts, _CHUNK_BYTES):
+                cut = [_cut(ids + end, max_tokens) for ids in own.encoder.encode(texts[rows])]
                 yield pa.array(cut, pa.list_(_PIECE))
 
     return documents.select("doc_id", F.inline(pieces("text")))
@@ -77,8 +84,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.widths = widths
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
+        self.words = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
@@ -88,33 +94,40 @@ class _Encoder:
         data, bounds = arrays.flatten(texts)
         cuts = arrays.sorted_distinct(np.concatenate([bounds, _safe_cuts(data)]))
         words = arrays.unflatten(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_bounds = arrays.flatten(distinct.take(words.indices))
+        ids, word_bounds = arrays.flatten(self._ids_of(words.dictionary).take(words.indices))
         text_bounds = word_bounds[np.searchsorted(cuts, bounds)]
         return [ids[first:end].tobytes() for first, end in pairwise(text_bounds)]
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        if self.known_bytes > CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        new = [word for word in words if word not in self.known]
-        ids = self._encode_words(new)
-        self.known.update(zip(new, ids))
-        self.known_bytes += sum(map(len, new + ids)) + _CACHE_ENTRY_BYTES * len(new)
-        return pa.array([self.known[word] for word in words], pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        if self.words.nbytes + self.ids.nbytes > CACHE_BYTES:
+            # Common words are met early, so the later half is the one to forget.
+            kept = len(self.words) // 2
+            self.words, self.ids = self.words[:kept], self.ids[:kept]
+        places = pc.index_in(self.words, words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(new := np.flatnonzero(entries < 0)):
+            entries[new] = len(self.words) + np.arange(len(new))
+            unknown = words.take(new)
+            self.words, self.ids = (
+                pa.concat_arrays([self.words, unknown]),
+                pa.concat_arrays([self.ids, self._encode_words(unknown)]),
+            )
+        return self.ids.take(entries)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """A call costs more than a word, so words are joined at safe cuts and parted by width."""
-        texts = [word.decode() for word in words]
-        firsts = [
-            at
-            for at, text in enumerate(texts)
-            if at % _WORDS_PER_CALL == 0 or text[0] != " " or not text[1:2].isalnum()
-        ]
-        phrases = ["".join(texts[first:end]) for first, end in pairwise([*firsts, len(texts)])]
-        ids = np.fromiter(chain.from_iterable(self._tokenize(phrases)), ID_TYPE)
-        ends = np.cumsum(self.widths[ids]).searchsorted(np.cumsum(list(map(len, words))), "right")
-        packed, bounds = ids.tobytes(), [0, *(ends * ID_TYPE.itemsize).tolist()]
-        return [packed[first:end] for first, end in pairwise(bounds)]
+        data, bounds = arrays.flatten(words)
+        starts = bounds[:-1]
+        second_bytes = data[np.minimum(starts + 1, bounds[1:] - 1)]
+        is_joined = (data[starts] == ord(" ")) & _ALPHANUMERIC[second_bytes]
+        is_joined[::_WORDS_PER_CALL] = False
+        phrases = arrays.unflatten(data, np.append(starts[~is_joined], len(data)))
+        encoded = self._tokenize(phrases.cast(pa.large_string()).to_pylist())
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        id_bounds = np.cumsum(self.widths[ids]).searchsorted(bounds, "right")
+        return arrays.unflatten(ids.view(np.uint8), id_bounds * ID_TYPE.itemsize)
 
     def _tokenize(self, texts: list[str]) -> Iterator[list[int]]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
