@@ -20,8 +20,8 @@ from hirelake.llm import arrays
 
 LETTERS = arrays.byte_class([*string.ascii_letters.encode(), *range(128, 256)])
 STEM_BYTES = (*range(4, 13), 64)
-MAX_CANDIDATES = 4096
-MAX_MARKERS = 256
+# The best markers are reported one by one, and all the others as one sum.
+SEPARATE_MARKERS = 256
 # A stem is a marker only if its excess among the positives is five standard deviations or more.
 MIN_CHI_SQUARED = 25.0
 
@@ -34,7 +34,7 @@ class Markers(NamedTuple):
 
 
 def learn_markers(examples: DataFrame, total: int, positives: int) -> Markers:
-    """The stems that are most clearly more common where `label` is true, none within another.
+    """All stems that are clearly more common where `label` is true, best first, none in another.
 
     `examples` has `total` rows of `text` and `label`, and both outcomes occur.
     """
@@ -50,10 +50,11 @@ def learn_markers(examples: DataFrame, total: int, positives: int) -> Markers:
         counts.groupBy("stem")
         .agg(*sums)
         .where(chi_squared >= MIN_CHI_SQUARED)
-        .orderBy(chi_squared.desc(), F.length("stem").desc(), "stem")
-        .limit(MAX_CANDIDATES)
+        .withColumns({"score": chi_squared, "size": F.length("stem")})
+        .toArrow()
+        .sort_by([("score", "descending"), ("size", "descending"), ("stem", "ascending")])
     )
-    among_negatives = {bytes(row["stem"]): row["negative_words"] for row in candidates.collect()}
+    among_negatives = dict(zip(*candidates.select(["stem", "negative_words"]).to_pydict().values()))
     stems = _unrelated(among_negatives)
 
     @F.arrow_udf("long")
@@ -70,19 +71,22 @@ def surprises(words: arrays.Words, marker_sets: Sequence[Markers]) -> list[np.nd
 
     A long text holds some markers by chance, and is not blamed for them. Their number is taken to
     be geometric, not Poisson, as a stem's forms flock together in the texts of its own language.
+
+    The markers after the first `SEPARATE_MARKERS` add up in one last column, so every marker counts
+    and the matrices stay narrow.
     """
     vocabulary = _Vocabulary(words)
-    forms = [np.zeros((len(vocabulary.per_text), len(markers.stems))) for markers in marker_sets]
+    exposure = vocabulary.per_text
+    known = [pa.array(markers.stems, vocabulary.words.type) for markers in marker_sets]
+    chances = [np.array(markers.chances) for markers in marker_sets]
+    found = [np.zeros((len(exposure), min(len(own), SEPARATE_MARKERS + 1))) for own in known]
     for stems, rows, codes in vocabulary.stems():
-        for counts, markers in zip(forms, marker_sets):
-            places = pc.index_in(stems, pa.array(markers.stems, stems.type))
-            columns = places.fill_null(-1).to_numpy()[codes]
-            np.add.at(counts, (rows[columns >= 0], columns[columns >= 0]), 1)
-    exposure = np.maximum(vocabulary.per_text, 1)
-    return [
-        counts * np.log1p(1 / np.outer(exposure, markers.chances))
-        for counts, markers in zip(forms, marker_sets)
-    ]
+        for nats, own, chance in zip(found, known, chances):
+            places = pc.index_in(stems, own).fill_null(-1).to_numpy()[codes]
+            texts, places = rows[places >= 0], places[places >= 0]
+            surprise = np.log1p(1 / (exposure[texts] * chance[places]))
+            np.add.at(nats, (texts, np.minimum(places, SEPARATE_MARKERS)), surprise)
+    return found
 
 
 class _Vocabulary:
@@ -133,10 +137,10 @@ def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np
 
 def _unrelated(best_first: Iterable[bytes]) -> list[bytes]:
     """The stems that neither begin nor continue a better one, so that no word counts twice."""
-    chosen = []
+    chosen, begun = {}, set()
     for stem in best_first:
-        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
-            chosen.append(stem)
-        if len(chosen) == MAX_MARKERS:
-            break
-    return chosen
+        beginnings = [stem[:length] for length in STEM_BYTES]
+        if stem not in begun and chosen.keys().isdisjoint(beginnings):
+            chosen[stem] = None
+            begun.update(beginnings)
+    return list(chosen)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.common import all_of
 from hirelake.llm.grouping import salted_join, stored, uniform, with_group_totals
+from hirelake.llm.near_duplicates import near_duplicate_components
 from hirelake.llm.text_classifier import TextClassifier, fit_classifier, log_odds
+from hirelake.operators.joins import narrow_to_keys
 from hirelake.sources.scratch import release
 
 # Each defect, and the column and value of the labels that mark it.
@@ -36,7 +38,8 @@ def score_documents(
     For `junk` and for `toxic` there is the site's `<defect>_prior` and the document's posterior
     `<defect>_risk`. A document is kept if no risk exceeds `max_risk`. `labels` has `doc_id`,
     `quality` and `toxic` (0 or 1) for some documents. The text classifiers learn from at most
-    `max_examples` of them; the site rates use every document and every label.
+    `max_examples` of them, drawn after exact and near copies with the same label are reduced to
+    one; the site rates use every document and every label.
 
     A null text is judged as an empty one, and a null host or path is a site like any other. Null
     labels teach nothing, and of labels that disagree the defect counts. Without labels everything
@@ -107,16 +110,40 @@ def _fit_classifiers(
     documents: DataFrame, known: DataFrame, max_examples: int
 ) -> list[TextClassifier]:
     draw = uniform("doc_id")
-    thinned = known.where(draw < 2 * max_examples / max(known.count(), 1))
+    originals = _without_copies(documents, known)
+    thinned = originals.where(draw < 2 * max_examples / max(originals.count(), 1))
     chosen = thinned.orderBy(draw, "doc_id").limit(max_examples)
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = stored(texts.withColumn("place", first).where(F.col("place") == 1))
     classifiers = [fit_classifier(examples, name) for name in DEFECTS]
-    release(examples)
+    release(originals, examples)
     return classifiers
 
 
+def _without_copies(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """The labels, with each outcome of a defect only once per group of exact or near copies.
+
+    Copies are not independent evidence: counted singly, they make every word of their text look
+    telling. Near copies with different labels both stay, as what differs may be the defect.
+    """
+    labelled = narrow_to_keys(documents.select("doc_id", "text"), known, ["doc_id"])
+    # Texts without words are linked with nothing, and here form the null group.
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group")
+    firsts = (
+        near_duplicate_components(labelled)
+        .join(known, "doc_id")
+        .groupBy(group, *DEFECTS)
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+
+    def once(name: str) -> Column:
+        place = F.row_number().over(Window.partitionBy("group", name).orderBy("doc_id"))
+        return F.when(place == 1, F.col(name)).alias(name)
+
+    return stored(firsts.select("doc_id", *map(once, DEFECTS)))
+
+
 def _hyperparameters(sites: DataFrame, outcome: str) -> tuple[float, tuple[float, float]]:
     """The overall rate, and the strength of the prior of a host and of a path.
 

@@ -1,4 +1,4 @@
-"""A small logistic classifier of whole texts, over their shape and a few telling word stems."""
+"""A small logistic classifier of whole texts, over their shape and their telling word stems."""
 
 import string
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm import arrays
-from hirelake.llm.markers import LETTERS, Markers, learn_markers, surprises
+from hirelake.llm.markers import LETTERS, SEPARATE_MARKERS, Markers, learn_markers, surprises
 
 RIDGE = 0.1
 
@@ -36,7 +36,7 @@ _NEWTON_STEPS = 30
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Logistic weights for a text's shape, each marker, all markers together and a constant."""
+    """Logistic weights for a text's shape, the best markers, all markers together, a constant."""
 
     markers: Markers
     weights: np.ndarray
@@ -104,7 +104,7 @@ def _features(texts: pa.Array, vocabularies: Sequence[Markers]) -> list[np.ndarr
 def _with_total(nats: np.ndarray) -> np.ndarray:
     """The total lets markers that are too rare for weights of their own share one."""
     units = nats / _USUAL_SURPRISE
-    return np.column_stack([units, 3 * np.log1p(units.sum(axis=1))])
+    return np.column_stack([units[:, :SEPARATE_MARKERS], 3 * np.log1p(units.sum(axis=1))])
 
 
 def _shape(

@@ -1,6 +1,7 @@
 """The insults in these tests are made up."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,15 @@ def test_a_family_of_forms_gives_its_stem_and_a_fixed_word_itself(spark):
     assert markers.chances == pytest.approx([0.5 / 173, 1.5 / 173])
 
 
+def test_every_significant_stem_counts_however_many_there_are(spark):
+    insults = ["".join(letters) for letters in product("bdgkmpaiu", repeat=4)]
+    records = [(" ".join(insults), True)] * 20 + [("the loaf", False)] * 60
+    markers = learn_markers(table(spark, EXAMPLES, records), len(records), 20)
+    assert sorted(markers.stems) == sorted(f"{insult} ".encode() for insult in insults)
+    (found,) = surprises(arrays.split_words(pa.array(insults), LETTERS), [markers])
+    assert found.sum(axis=1) == pytest.approx(math.log1p(120 / 0.5))
+
+
 def test_each_distinct_form_adds_surprise_and_a_longer_text_less():
     texts = ["Blorka blorka", "blorka blorkb", "blorka x y z", "unblork oafs", "oaf", "", None]
     words = arrays.split_words(pa.array(texts), LETTERS)

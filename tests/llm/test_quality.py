@@ -3,6 +3,7 @@
 import random
 from itertools import product
 from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,21 @@ def test_forms_of_a_toxic_word_that_no_label_shows_are_caught(spark):
     assert sorted(column(rejected, "doc_id")) == list(range(100, len(records), 4))
 
 
+def test_a_toxic_text_copied_into_a_third_of_the_rows_counts_once(spark):
+    rng = random.Random(3)
+    harmless = ["".join(rng.choices(ascii_lowercase, k=7)) for _ in range(400)]
+    texts = [prose(n) + " dunderhead" * (n % 4 == 0) for n in range(200)]
+    # Some clean texts without a label use harmless words of the copied text.
+    for n in range(161, 200, 4):
+        texts[n] = " ".join([prose(n, 50), *rng.sample(harmless, 10)])
+    copied = " ".join([*harmless, "dunderhead"])
+    texts += [copied] * 50 + [f"{copied} {prose(n, 5)}" for n in range(50)]
+    labels = [(n, 1, int(n % 4 == 0)) for n in range(160)] + [(n, 1, 1) for n in range(200, 300)]
+    found = scored(documents(spark, enumerate(texts)), table(spark, LABELS, labels))
+    rejected = column(found.where("doc_id >= 160 AND NOT keep"), "doc_id")
+    assert sorted(rejected) == [*range(160, 200, 4), *range(200, 300)]
+
+
 def test_without_labels_everything_is_kept(spark):
     no_labels = table(spark, LABELS, [])
     found = scored(documents(spark, [(1, "$$$"), (2, None)]), no_labels)
