@@ -6,7 +6,7 @@ its postings apart from the market, and joins the commoner role that it resemble
 resembles none founds a family, so there are as many families as the postings have trades.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.common import is_positive_finite
@@ -25,6 +25,8 @@ DECORATIONS = r"remote|hybrid|on.?site|urgent|m/w/d|m/f/d|ref\W*\d+"
 
 # A role joins another if their words have at least this cosine similarity.
 SAME_FAMILY = 0.18
+# Bounds on a similarity are widened by this much, so that rounding never excludes a pair.
+_ROUNDING = 1e-9
 
 
 def role_of(title: Column) -> Column:
@@ -81,30 +83,72 @@ def _word_weights(described: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def _resemblances(weights: DataFrame, min_similarity: float) -> DataFrame:
-    """Link each role to the commoner one that most of its words point to, if the two are alike.
+    """Link each role that resembles any commoner role to one of them.
 
-    A word points to the role whose postings give it the most weight. Each role is thus compared in
-    full with a single other one, and the work grows only with the number of weights.
+    Most roles resemble the one that their words point to, which takes linear work to confirm. Each
+    of the others is searched for exactly, and joins the commoner role that it resembles most.
     """
-    weight, product = F.col("weight"), F.sum(F.col("weight") * F.col("other_weight"))
-    evidence = F.struct(weight * F.col("postings"), -F.col("row_no"))
+    voted = materialize(_most_alike(_voted_candidates(weights), weights, min_similarity))
+    unlinked = weights.join(voted, "row_no", "anti")
+    further = _prefix_candidates(unlinked, weights, min_similarity)
+    pairs = voted.unionByName(_most_alike(further, weights, min_similarity))
+    return links_between(pairs, "row_no", "other")
+
+
+def _voted_candidates(weights: DataFrame) -> DataFrame:
+    """Pair each role with the commoner one that most of its words point to.
+
+    A word points to the role whose postings give it the most weight.
+    """
+    evidence = F.struct(F.col("weight") * F.col("postings"), -F.col("row_no"))
     pointers = weights.groupBy("word").agg(
         F.max_by("row_no", evidence).alias("other"),
-        F.max_by(weight, evidence).alias("other_weight"),
-    )
-    nearest = (
-        hot_key_join(weights, pointers, ["word"])
-        .where(F.col("other") < F.col("row_no"))
-        .groupBy("row_no", "other")
-        .agg(F.round(product, 9).alias("votes"))
-        .groupBy("row_no")
-        .agg(F.max_by("other", F.struct("votes", -F.col("other"))).alias("other"))
+        F.max_by("weight", evidence).alias("other_weight"),
     )
-    others = weights.select(F.col("row_no").alias("other"), "word", weight.alias("other_weight"))
-    alike = (
-        hot_key_join(weights, nearest, ["row_no"])
-        .join(others, ["other", "word"])
-        .groupBy("row_no", "other")
-        .agg(product.alias("similarity"))
+    votes = hot_key_join(weights, pointers, ["word"]).where(F.col("other") < F.col("row_no"))
+    return _best(_products(votes))
+
+
+def _prefix_candidates(unlinked: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs that include every commoner role that a role of `unlinked` resembles.
+
+    Against a unit vector, some words add at most their own norm to a cosine. So a role's most
+    widespread words are skipped for as long as their norm is too small: a similar role has to share
+    one of the others, and those have to make up the difference.
+    """
+    spread = weights.groupBy("word").agg(F.count("*").alias("roles")).where(F.col("roles") > 1)
+    widespread_first = Window.partitionBy("row_no").orderBy(F.desc("roles"), "word")
+    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(widespread_first)) + _ROUNDING
+    is_skipped = F.col("reach") < min_similarity
+    skipped = F.max(F.when(is_skipped, F.col("reach")).otherwise(_ROUNDING))
+    prefixes = (
+        hot_key_join(unlinked, spread, ["word"])
+        .withColumn("reach", reach)
+        .withColumn("skipped", skipped.over(widespread_first))
+        .where(~is_skipped)
     )
-    return links_between(alike.where(F.col("similarity") >= min_similarity), "row_no", "other")
+    shared = prefixes.join(_as_other(weights), "word").where(F.col("other") < F.col("row_no"))
+    at_best = F.col("product") + F.col("skipped")
+    return _products(shared, "skipped").where(at_best >= min_similarity).select("row_no", "other")
+
+
+def _most_alike(candidates: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Each role's most similar candidate, compared on all their words, if it is similar enough."""
+    own = hot_key_join(weights, candidates, ["row_no"])
+    cosines = _products(own.join(_as_other(weights), ["other", "word"]))
+    return _best(cosines.where(F.col("product") >= min_similarity))
+
+
+def _as_other(weights: DataFrame) -> DataFrame:
+    return weights.select("row_no", "word", "weight").toDF("other", "word", "other_weight")
+
+
+def _products(shared: DataFrame, *kept: str) -> DataFrame:
+    product = F.sum(F.col("weight") * F.col("other_weight"))
+    return shared.groupBy("row_no", "other", *kept).agg(product.alias("product"))
+
+
+def _best(products: DataFrame) -> DataFrame:
+    """Per role, the other one with the greatest product; the commonest on ties."""
+    order = F.struct(F.round("product", 9), -F.col("other"))
+    return products.groupBy("row_no").agg(F.max_by("other", order).alias("other"))

@@ -285,6 +285,27 @@ def test_families_join_titles_that_share_no_word(spark):
     assert column(found.orderBy("seq"), "family") == [family for _, _, family in jobs]
 
 
+def families_of(spark, jobs: list[tuple[str, str]]) -> dict[str, str]:
+    raw = [raw_row(seq, title=title, description=work) for seq, (title, work) in enumerate(jobs)]
+    found = roles.role_families(trusted_postings(screen(raw_frame(spark, *raw))))
+    return {row["role"]: row["family"] for row in rows(found)}
+
+
+def test_a_role_joins_a_commoner_one_that_its_words_do_not_point_to(spark):
+    def duties(trade: str, count: int) -> str:
+        return " ".join(trade + letter for letter in ascii_lowercase[:count])
+
+    # The shared words weigh most in the rarer role, and so point to that role itself.
+    jobs = [("Cook", duties("menu", 26))] * 3 + [("Cozinheiro", duties("menu", 4))] * 2
+    # This rarer role's only vote goes to the clerk, whom it does not resemble.
+    jobs += [("Accountant", duties("ledger", 26))] * 3 + [("Clerk", "filing stamps post")] * 8
+    jobs += [("Contador", duties("ledger", 6) + " filing")] * 2 + [("Nurse", "wards")] * 20
+    assert families_of(spark, jobs) == {
+        **{role: role for role in ("cook", "accountant", "clerk", "nurse")},
+        **{"cozinheiro": "cook", "contador": "accountant"},
+    }
+
+
 def test_there_are_as_many_families_as_unrelated_trades(spark):
     rng = random.Random(4)
 
