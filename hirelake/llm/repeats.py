@@ -9,6 +9,9 @@ bytes, their window, could be equal have to be sorted together.
 3. The bytes of the distinct runs are fetched, and each group is sorted within one task by
    bucket-pointer refinement. A suffix that still shares its bucket at full depth is repeated.
 4. A group too large for a task is divided again by longer q-grams, and at last by whole windows.
+
+Repeated passages of words are found in the same way, with each word's hash in the place of a byte.
+Positions and lengths count such symbols, and `width` is the number of bytes that one takes.
 """
 
 from collections.abc import Iterator
@@ -32,6 +35,9 @@ GROUP_BYTES = 1 << 17
 
 # Each further division offers a window this many times fewer q-grams to choose from.
 _NARROWING = 16
+# A window of words has few q-grams to begin with; so steep a step would leave a run per window.
+_WORD_NARROWING = 4
+_WORD_WIDTH = 8
 # Rows are told apart by their id and a hash of their text, in case an id is null or used twice.
 _DOCUMENT = "document struct<id: long, version: long>"
 _SPANS = f"{_DOCUMENT}, start int, end int"
@@ -39,7 +45,10 @@ _RUNS = f"{_SPANS}, base int, gram long, occurrences int, digest binary"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, group_bytes: int = GROUP_BYTES
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    group_bytes: int = GROUP_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_bytes`, the `removed` spans of its UTF-8 bytes and the bytes `kept`.
 
@@ -47,6 +56,11 @@ def remove_repeats(
     document or in its own; no copy is spared. Spans are maximal and in order. They may divide a
     character, which is why `kept` is binary.
 
+    A passage of many short words can be under `min_bytes`. With `min_words`, the added column
+    `passages` has the maximal spans of words that lie in a repeated sequence of that many. They
+    are reported only, and do not change `kept`. Words are split at ASCII white space, have A to Z
+    in lower case, and are compared by their 64-bit hashes.
+
     A null text is an empty one. Every row gets a result, also if it has no id, and repeated rows
     are copies of each other. Other columns are ignored. Texts of any length are read whole, and an
     empty table gives an empty result.
@@ -54,35 +68,64 @@ def remove_repeats(
     key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = documents.select(key.alias("document"), data.alias("data"))
-    found = _repeated_spans(_excerpts(texts, min_bytes, group_bytes), min_bytes, group_bytes)
-    merged = merge_spans(F.collect_list(span(F.col("start"), F.col("end"))))
-    by_document = stored(union_all(found).groupBy("document").agg(merged.alias("removed")))
-    release(*found)
+    strings = _repeats_by_document(texts, min_bytes, group_bytes, width=1)
+    marked = texts.join(strings.toDF("document", "removed"), "document", "left")
 
     removed = F.coalesce("removed", F.array())
-    return texts.join(by_document, "document", "left").select(
+    columns = [
         F.col("document.id").alias("doc_id"),
         F.octet_length("data").cast("long").alias("n_bytes"),
         removed.alias("removed"),
         replace_spans(F.col("data"), removed).alias("kept"),
-    )
+    ]
+    if min_words is not None:
+        passages = _repeats_by_document(_hashed_words(texts), min_words, group_bytes, _WORD_WIDTH)
+        marked = marked.join(passages.toDF("document", "passages"), "document", "left")
+        columns.append(F.coalesce("passages", F.array()).alias("passages"))
+    return marked.select(*columns)
+
+
+def _hashed_words(texts: DataFrame) -> DataFrame:
+    """The texts with the hashes of their words, in a row, as their `data`."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrays.chunks(batch["data"]):
+                words = arrays.split_words(batch["data"][rows], arrays.NOT_SPACE)
+                data = arrays.unflatten(words.hashes, words.bounds * _WORD_WIDTH).cast(pa.binary())
+                yield pa.record_batch({"document": batch["document"][rows], "data": data})
+
+    return texts.mapInArrow(encode, f"{_DOCUMENT}, data binary")
+
+
+def _repeats_by_document(texts: DataFrame, length: int, group_bytes: int, width: int) -> DataFrame:
+    """A stored table of the documents that have repeated windows, with the `spans` these cover."""
+    excerpts = _excerpts(texts, length, max(group_bytes // width, 1), width)
+    found = _repeated_spans(excerpts, length, group_bytes, width)
+    merged = merge_spans(F.collect_list(span(F.col("start"), F.col("end"))))
+    by_document = stored(union_all(found).groupBy("document").agg(merged.alias("spans")))
+    release(*found)
+    return by_document
 
 
-def _excerpts(texts: DataFrame, length: int, stride: int) -> DataFrame:
+def _excerpts(texts: DataFrame, length: int, stride: int, width: int) -> DataFrame:
     """Parts of the texts, each at some `base`, that hold every window exactly once."""
-    last_window = F.octet_length("data") - length
+    last_window = (F.octet_length("data") / width).cast("int") - length
     bases = F.explode(F.sequence(F.lit(0), last_window, F.lit(stride)))
-    part = F.col("data").substr(F.col("base") + 1, F.lit(stride + length - 1))
+    part = F.col("data").substr(F.col("base") * width + 1, F.lit((stride + length - 1) * width))
     return texts.where(last_window >= 0).withColumn("base", bases).withColumn("data", part)
 
 
-def _repeated_spans(excerpts: DataFrame, length: int, group_bytes: int) -> list[DataFrame]:
+def _repeated_spans(
+    excerpts: DataFrame, length: int, group_bytes: int, width: int
+) -> list[DataFrame]:
     """Stored tables of spans that together cover just the repeated windows of the excerpts."""
     found, choices = [], max(2 * length // 3, 1)
+    narrowing = _WORD_NARROWING if width == _WORD_WIDTH else _NARROWING
     while True:
-        runs = _shared_runs(excerpts, length, choices)
+        runs = _shared_runs(excerpts, length, choices, width)
         found.append(stored(_copied_runs(runs)))
-        contested = stored(_contested_runs(runs, excerpts))
+        contested = stored(_contested_runs(runs, excerpts, width))
         release(runs, excerpts)
 
         # With one choice left, the q-gram is the whole window and cannot be divided further.
@@ -91,22 +134,22 @@ def _repeated_spans(excerpts: DataFrame, length: int, group_bytes: int) -> list[
         fitting_bytes, oversized = totals.first()
         if fitting_bytes:
             cells = fitting_bytes // group_bytes + 1
-            found.append(stored(_sort_groups(contested.where(fits), length, cells)))
+            found.append(stored(_sort_groups(contested.where(fits), length, cells, width)))
         if not oversized:
             release(contested)
             return found
         excerpts = stored(contested.where(~fits).select("document", "base", "data"))
-        choices = max(choices // _NARROWING, 1)
+        choices = max(choices // narrowing, 1)
         release(contested)
 
 
-def _shared_runs(excerpts: DataFrame, length: int, choices: int) -> DataFrame:
+def _shared_runs(excerpts: DataFrame, length: int, choices: int, width: int) -> DataFrame:
     """The runs whose q-gram occurs more than once, each with a 128-bit digest of its bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.chunks(batch["data"], GROUP_BYTES):
-                yield _describe_runs(batch[rows], length, choices)
+                yield _describe_runs(batch[rows], length, choices, width)
 
     runs = stored(excerpts.mapInArrow(cut, _RUNS))
     is_shared = {"is_shared": F.sum("occurrences") > 1}
@@ -123,15 +166,15 @@ def _copied_runs(runs: DataFrame) -> DataFrame:
     return copied.select("document", "start", "end")
 
 
-def _contested_runs(runs: DataFrame, excerpts: DataFrame) -> DataFrame:
+def _contested_runs(runs: DataFrame, excerpts: DataFrame, width: int) -> DataFrame:
     """One copy of each run, as an excerpt, for the groups in which some run has no other copy."""
-    size = (F.col("end") - F.col("start")).alias("size")
+    size = ((F.col("end") - F.col("start")) * width).alias("size")
     distinct = runs.groupBy("gram", "digest", size).agg(
         F.count("*").alias("copies"), F.min(F.struct("document", "base", "start")).alias("place")
     )
     totals = {"group_bytes": F.sum("size"), "is_open": F.min("copies") == 1}
     contested = with_group_totals(distinct, ["gram"], totals, ["digest"], F.col("is_open"))
-    own_bytes = F.col("data").substr(F.col("start") - F.col("base") + 1, F.col("size"))
+    own_bytes = F.col("data").substr((F.col("start") - F.col("base")) * width + 1, F.col("size"))
     return (
         contested.select("place.*", "size", "gram", "group_bytes")
         .join(excerpts, ["document", "base"])
@@ -140,12 +183,12 @@ def _contested_runs(runs: DataFrame, excerpts: DataFrame) -> DataFrame:
     )
 
 
-def _sort_groups(runs: DataFrame, length: int, cells: int) -> DataFrame:
+def _sort_groups(runs: DataFrame, length: int, cells: int, width: int) -> DataFrame:
     """The spans of repeated windows. Small groups share a cell, and are sorted together."""
 
     def refine(cell: pa.Table) -> pa.Table:
         (excerpts,) = cell.combine_chunks().to_batches()
-        data, bounds = arrays.flatten(excerpts["data"])
+        data, bounds = _symbols(excerpts, width)
         found = repeated_windows(data, bounds, length)
         chains = arrays.run_starts(found - np.arange(len(found)), arrays.owners(found, bounds))
         starts = found[chains]
@@ -157,10 +200,19 @@ def _sort_groups(runs: DataFrame, length: int, cells: int) -> DataFrame:
     return dealt.applyInArrow(refine, _SPANS)
 
 
-def _describe_runs(excerpts: pa.RecordBatch, length: int, choices: int) -> pa.RecordBatch:
+def _symbols(excerpts: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All symbols of the excerpts in a row, and the bounds of each excerpt."""
     data, bounds = arrays.flatten(excerpts["data"])
+    return data.view(f"u{width}"), bounds // width
+
+
+def _describe_runs(
+    excerpts: pa.RecordBatch, length: int, choices: int, width: int
+) -> pa.RecordBatch:
+    data, bounds = _symbols(excerpts, width)
     runs = window_runs(data, bounds, length, choices)
-    whole, ranges = data.tobytes(), zip(runs.starts.tolist(), runs.ends.tolist())
+    whole = data.tobytes()
+    ranges = zip((runs.starts * width).tolist(), (runs.ends * width).tolist())
     digests = [xxhash.xxh3_128_digest(whole[start:end]) for start, end in ranges]
     described = {
         "gram": runs.grams.view(np.int64),

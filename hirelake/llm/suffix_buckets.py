@@ -1,7 +1,7 @@
 """What a task does with its suffixes: routing them by a q-gram, and sorting them into buckets.
 
-Texts come flattened: their bytes in a row, and the bounds of each. A window is the first `length`
-bytes of a suffix, and never crosses a bound.
+Texts come flattened: their symbols in a row, and the bounds of each. A symbol is a byte or the hash
+of a word. A window is the first `length` symbols of a suffix, and never crosses a bound.
 """
 
 from collections.abc import Iterable
@@ -12,7 +12,7 @@ import numpy as np
 from hirelake.llm import arrays
 
 # Suffixes start out in buckets by their first eight bytes, which are one machine word.
-INITIAL_DEPTH = 8
+INITIAL_BYTES = 8
 
 
 class Runs(NamedTuple):
@@ -47,16 +47,16 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.nd
     """The sorted starts of all windows that are equal to another window.
 
     This is bucket-pointer refinement (Schürmann and Stoye, 2007), taken to a depth of `length`.
-    Every suffix points to its bucket: the suffixes known to share `depth` bytes with it. Sorting a
-    bucket by the pointers of the suffixes `depth` bytes later refines it without reading any text,
+    Every suffix points to its bucket: the suffixes known to share `depth` symbols with it. Sorting
+    a bucket by the pointers of the suffixes `depth` symbols later refines it without reading text,
     and the new pointers are the keys of the next pass. A suffix alone in its bucket is finished.
     """
     room = arrays.room_left(bounds)
     pointer_bits = max(len(data).bit_length(), 1)
     pointers = np.zeros(len(data), np.uint64)
-    depth = min(INITIAL_DEPTH, length)
+    depth = min(INITIAL_BYTES // data.itemsize, length)
     suffixes = np.flatnonzero(room >= depth)
-    keys = _packed(data, suffixes, range(depth), 8)
+    keys = _packed(data, suffixes, range(depth), 8 * data.itemsize)
     while True:
         order = np.argsort(keys)
         suffixes = suffixes[order]

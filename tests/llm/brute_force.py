@@ -82,3 +82,16 @@ def repeats(texts: Sequence[str | None], length: int) -> list[dict]:
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         results.append({"n_bytes": len(data), "removed": true_runs(gone), "kept": kept})
     return results
+
+
+def repeated_words(texts: Sequence[str | None], length: int) -> list[list[bool]]:
+    split = [tuple(re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(_LOWER))) for t in texts]
+    seen = Counter(words[i : i + length] for words in split for i in range(len(words) - length + 1))
+    results = []
+    for words in split:
+        repeated = [False] * len(words)
+        for i in range(len(words) - length + 1):
+            if seen[words[i : i + length]] > 1:
+                repeated[i : i + length] = [True] * length
+        results.append(repeated)
+    return results
